@@ -7,6 +7,7 @@ Each conversion checks the form of the text before casting it. Spark's casts alo
 from __future__ import annotations
 
 import datetime
+import string
 
 from lapledger.functions.sql_text import literal, matches
 
@@ -47,6 +48,11 @@ def without_blanks(cell: str) -> str:
     return f"regexp_replace({cell}, {outer_blanks}, '')"
 
 
+def ascii_lower(cell: str) -> str:
+    """The text with A to Z in lower case and all other letters as they are."""
+    return f"translate({cell}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def _to_whole_number(cell: str, sql_type: str) -> str:
     # Nearly every cell is plain digits, which the cast handles without the cost of a regular expression.
     # The cast would also skip a trailing U+007F, which is not a blank.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from lapledger.functions.sql_text import literal, matches
 
-_BYTE_ORDER_MARK = literal("﻿")
+_BYTE_ORDER_MARK = literal("\ufeff")
 _LINE_END = literal(r"\r\n?|\n")
 _FILLED_LINE = literal(r"(?<![^\r\n])[\x00-\x09\x0b\x0c\x0e-\x20]*+[^\r\n]++")
 _NOT_BLANK = literal(r"[^\x00-\x20]")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 # The dollar sign is escaped because Spark would otherwise expand ${...} as a variable.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -18,6 +18,15 @@ def literal(text: str) -> str:
     return "'" + text.translate(_ESCAPES) + "'"
 
 
+def is_among(cell: str, values: Collection[str | int | None]) -> str:
+    """Whether the cell equals one of the values, with null equal to ``None``."""
+    constants = [literal(value) if isinstance(value, str) else str(value) for value in values if value is not None]
+    tests = [f"{cell} IN ({', '.join(constants)})" if constants else "false"]
+    if None in values:
+        tests.append(f"{cell} IS NULL")
+    return f"({' OR '.join(tests)})"
+
+
 def matches(cell: str, pattern: str) -> str:
     """Whether the whole cell matches a regular expression."""
     anchored = rf"\A(?:{pattern})\z"

@@ -26,7 +26,8 @@ def by_position(table: DataFrame) -> tuple[DataFrame, dict[str, T.StructField]]:
     return table.toDF(*fields), fields
 
 
-def _rewrite_columns(table: DataFrame, rewrite: Callable[[str, T.StructField], str]) -> DataFrame:
+def rewrite_columns(table: DataFrame, rewrite: Callable[[str, T.StructField], str]) -> DataFrame:
+    """Replace every column by the SQL that ``rewrite`` returns for its cell and field."""
     renamed, fields = by_position(table)
     rewritten = [f"{rewrite(cell, field)} AS {cell}" for cell, field in fields.items()]
     return renamed.selectExpr(*rewritten).toDF(*table.columns)
@@ -47,7 +48,7 @@ def conformed(
 
 def null_sentinel(table: DataFrame, marker: str = conversions.MARKER) -> DataFrame:
     """Turn text cells that are exactly ``marker`` into nulls, and change nothing else."""
-    return _rewrite_columns(
+    return rewrite_columns(
         table, lambda cell, field: conversions.without_marker(cell, marker) if is_text(field) else cell
     )
 
@@ -61,7 +62,7 @@ def conform_schema(
     keep their type, and the order stays. Cells that don't fit their type become null.
     """
     declared = parse_schema(schema)
-    return _rewrite_columns(table, lambda cell, field: conformed(cell, field, declared.get(field.name), anchor_date))
+    return rewrite_columns(table, lambda cell, field: conformed(cell, field, declared.get(field.name), anchor_date))
 
 
 def conform_catalog(tables: Mapping[str, DataFrame], catalog: Catalog) -> dict[str, DataFrame]:

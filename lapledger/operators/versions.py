@@ -13,34 +13,66 @@ from pyspark.sql import DataFrame
 from lapledger.catalog import ARRIVAL, NATURAL_KEYS, ROW_TABLES
 from lapledger.functions.conversions import convert
 from lapledger.functions.sql_text import identifier
-from lapledger.operators.conform import conform_schema, conformed, is_text
+from lapledger.operators.conform import conform_schema, is_text
 
 AS_DELIVERED = "as_delivered"
 
 
-def typed_key(raw: DataFrame, table: str) -> dict[str, str]:
-    """SQL for each part of the natural key in its declared type, so that laps ``7`` and ``07`` meet."""
-    schema = ROW_TABLES[table]
-    return {name: conformed(identifier(name), raw.schema[name], schema[name]) for name in NATURAL_KEYS[table]}
-
-
-def latest_versions(raw: DataFrame, table: str, per: Sequence[str] = ()) -> DataFrame:
-    """The winning row, still as delivered, for each complete natural key and each value of ``per``.
+def _winners(raw: DataFrame, table: str, per: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The winning rows with their key's text parts also in typed form, and the names of those added columns.
 
     Spark applies a ``row_number() = 1`` filter on both sides of the shuffle, so a key with any number
     of copies sends at most one row from each task.
     """
-    key = {f"key_{name}": value for name, value in typed_key(raw, table).items()}
-    precedence = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in [ARRIVAL, *ROW_TABLES[table]])
-    return (
-        raw.selectExpr("*", *(f"{value} AS {name}" for name, value in key.items()))
+    schema = ROW_TABLES[table]
+    typed = {name: f"typed_{name}" for name in NATURAL_KEYS[table] if is_text(raw.schema[name])}
+    key = [typed.get(name, name) for name in NATURAL_KEYS[table]]
+    precedence = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in [ARRIVAL, *schema])
+    winners = (
+        raw.selectExpr("*", *(f"{convert(name, schema[name])} AS {added}" for name, added in typed.items()))
         .where(" AND ".join(f"{name} IS NOT NULL" for name in key))
         .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join([*key, *per])} ORDER BY {precedence}) AS recency")
         .where("recency = 1")
-        .selectExpr(*map(identifier, raw.columns))
     )
+    return winners, typed
+
+
+def latest_versions(raw: DataFrame, table: str) -> DataFrame:
+    """The current version of every fact, still as delivered. Keys meet as typed: lap ``7`` equals lap ``07``."""
+    winners, _ = _winners(raw, table, per=())
+    return winners.selectExpr(*map(identifier, raw.columns))
+
+
+def current_rows(raw: DataFrame, table: str, per: Sequence[str] = ()) -> DataFrame:
+    """The current version of every fact, or one for each value of ``per``, typed.
+
+    Rows with a null in the natural key are left out.
+    """
+    winners, typed = _winners(raw, table, per)
+    keyed = winners.selectExpr(*(f"{identifier(typed.get(name, name))} AS {identifier(name)}" for name in raw.columns))
+    return conform_schema(keyed, ROW_TABLES[table])
+
+
+def to_mergeable(raw: DataFrame, table: str) -> DataFrame:
+    """Type rows for storing, keeping what a later merge needs to break a tie against them.
+
+    The added ``as_delivered`` struct holds the text of those cells that aren't simply their value written
+    out, such as ``007`` or junk. Elsewhere it is null and takes next to no space.
+    """
+    schema = ROW_TABLES[table]
+    values = {name: convert(identifier(name), kind) for name, kind in schema.items() if is_text(raw.schema[name])}
+    spellings = ", ".join(f"nullif({identifier(name)}, string({value})) AS {name}" for name, value in values.items())
+    typed = [f"{values.get(name, identifier(name))} AS {identifier(name)}" for name in raw.columns]
+    return raw.selectExpr(*typed, f"struct({spellings}) AS {AS_DELIVERED}")
+
+
+def as_delivered(stored: DataFrame) -> DataFrame:
+    """Undo :func:`to_mergeable` exactly."""
+    spelled = stored.schema[AS_DELIVERED].dataType.names
+    texts = {name: f"coalesce({AS_DELIVERED}.{name}, string({identifier(name)})) AS {name}" for name in spelled}
+    return stored.selectExpr(*(texts.get(name, identifier(name)) for name in stored.columns if name != AS_DELIVERED))
 
 
-def current_rows(raw: DataFrame, table: str) -> DataFrame:
-    """The current version of every fact, typed. Rows with a null in the natural key are left out."""
-    return conform_schema(latest_versions(raw, table), ROW_TABLES[table])
+def merge_versions(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """Merge delivered rows into stored current rows. The order of batches and replays of them don't matter."""
+    return to_mergeable(latest_versions(batch.unionByName(as_delivered(stored)), table), table)

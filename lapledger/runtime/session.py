@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapledger.catalog import struct_type
 
@@ -59,8 +60,13 @@ def with_retries(step: Callable[[], Result], retries: int) -> Result:
     return step()
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
     """A few metadata rows, such as table names, as a frame whose exact size Spark knows."""
-    schema = struct_type(columns)
+    schema = struct_type(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, columns: str | StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return literal_rows(spark, [], columns)

@@ -36,6 +36,18 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    """Whether a folder is there."""
+    system, path = resolve(spark, uri)
+    return system.isDirectory(path)
+
+
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two addresses are spellings of the same place."""
+    first, second = (system.makeQualified(path) for system, path in (resolve(spark, one), resolve(spark, other)))
+    return first.equals(second)
+
+
 def list_folder(spark: SparkSession, uri: str) -> list[Entry]:
     """The direct children of a folder, by name. A missing folder raises ``FileNotFoundError``."""
     system, path = resolve(spark, uri)
@@ -54,6 +66,13 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(path) or ())
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The first name that matches a glob pattern, if any does."""
+    system, path = resolve(spark, pattern)
+    found = system.globStatus(path)
+    return found[0].getPath().getName() if found else None
+
+
 def total_bytes(spark: SparkSession, uri: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, path = resolve(spark, uri)

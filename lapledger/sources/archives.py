@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapledger.catalog import struct_type
 from lapledger.functions import delimited
+from lapledger.functions.wall_clock import utc_wall_clock
 from lapledger.sources import exports, unzip
 
 cloudpickle.register_pickle_by_value(unzip)
@@ -39,7 +40,7 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path) AS archive_id",
         "element_at(split(path, '/'), -2) AS feed",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
+        f"{utc_wall_clock('modificationTime')} AS fetched_at",
         "content",
     )
 
@@ -56,9 +57,9 @@ def describe_archives(archives: DataFrame) -> DataFrame:
 
 
 def newest_readable(archives: DataFrame) -> DataFrame:
-    """``feed``, ``fetched_at`` and ``archive_id`` of each feed's last readable archive."""
+    """``feed``, ``fetched_at``, ``archive_id`` and ``filled_members`` of each feed's last readable archive."""
     described = describe_archives(archives.select("archive_id", "feed", "fetched_at", "content"))
-    newest = F.max(F.struct("fetched_at", "archive_id")).alias("newest")
+    newest = F.max(F.struct("fetched_at", "archive_id", "filled_members")).alias("newest")
     return described.where("readable").groupBy("feed").agg(newest).select("feed", "newest.*")
 
 

@@ -37,13 +37,21 @@ def read_export_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def is_table_path(path: str) -> str:
+    """SQL for whether a path inside an export is that of a table."""
+    return matches(path, TABLE_PATH)
+
+
+def table_name(path: str) -> str:
+    """SQL for a table file's path without its one suffix."""
+    return f"left({path}, length({path}) - {len(TABLE_SUFFIX)})"
+
+
 def table_files(files: DataFrame, *tables: str) -> DataFrame:
     """Keep the non-empty files that are tables, or only the named tables, and add ``table_name``."""
     if tables:
         files = files.where(F.col("path").isin([table + TABLE_SUFFIX for table in tables]))
-    return files.where(f"{matches('path', TABLE_PATH)} AND content <> ''").withColumn(
-        "table_name", F.expr(f"left(path, length(path) - {len(TABLE_SUFFIX)})")
-    )
+    return files.where(f"{is_table_path('path')} AND content <> ''").withColumn("table_name", F.expr(table_name("path")))
 
 
 def _one_export_per_feed(files: DataFrame, export_date: Column) -> DataFrame:

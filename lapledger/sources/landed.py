@@ -55,6 +55,11 @@ class Landing:
         """The table as delivered."""
         return self.spark.read.schema(landed_schema(table)).parquet(self.path(table))
 
+    def stream(self, table: str, **options) -> DataFrame:
+        """The table as delivered, as a stream of the files that arrive anywhere below its folder."""
+        reader = self.spark.readStream.schema(landed_schema(table)).options(recursiveFileLookup=True, **options)
+        return reader.parquet(self.path(table))
+
     def raw_tables(self, tables: Iterable[str] = tuple(ROW_TABLES)) -> dict[str, DataFrame]:
         """Row tables as delivered, without the arrival time that landing added."""
         return {table: self.raw(table).drop(ARRIVAL) for table in tables}
@@ -66,3 +71,7 @@ class Landing:
     def current(self, table: str) -> DataFrame:
         """The latest typed version of each fact in an event table."""
         return current_rows(self.raw(table), table)
+
+    def race_years(self) -> DataFrame:
+        """``race_id`` and typed ``year`` of every race."""
+        return self.typed("races").select("race_id", "year")

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 _READ_BYTES = 1 << 20
 _BATCH_CHARACTERS = 16 << 20
-_FILLED_LINE = re.compile(r"(?:\A﻿?+|(?<=[\r\n]))[\x00-\x09\x0b\x0c\x0e-\x20]*+[^\r\n]++")
+_FILLED_LINE = re.compile(r"(?:\A\ufeff?+|(?<=[\r\n]))[\x00-\x09\x0b\x0c\x0e-\x20]*+[^\r\n]++")
 
 # What the standard library raises for truncated, damaged, encrypted or oddly compressed archives.
 _DAMAGE = (
