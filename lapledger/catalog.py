@@ -149,6 +149,7 @@ ID_OWNERS = {
 }
 
 
-def columns_of_type(schema: Schema, *kinds: str) -> list[str]:
-    """The columns declared with one of the given types, in table order."""
-    return [name for name, kind in schema.items() if kind in kinds]
+def columns_by_table(catalog: Catalog, *kinds: str) -> dict[str, list[str]]:
+    """The columns declared with one of the given types, for the tables that have some."""
+    found = {table: [name for name, kind in schema.items() if kind in kinds] for table, schema in catalog.items()}
+    return {table: names for table, names in found.items() if names}

@@ -19,7 +19,8 @@ DEFAULT_ANCHOR = datetime.date(1970, 1, 1)
 
 # Accepted text forms, as Java regular expressions. Digits are ASCII; blanks are U+0000 to U+0020.
 BLANKS = r"[\x00-\x20]*+"
-DECIMAL = r"([+-]?)(?=\.?\d)(\d*+)(?:\.\d*+)?"
+DECIMAL = r"[+-]?\d++(?:\.\d*+)?"
+BARE_FRACTION = r"[+-]?\.\d++"
 EXPONENT = r"(?:[eE][+-]?\d++)?"
 YEAR = r"(?!0000)\d{4}"
 FULL_DATE = YEAR + r"-\d\d?-\d\d?"
@@ -57,11 +58,10 @@ def _to_whole_number(cell: str, sql_type: str) -> str:
     # Nearly every cell is plain digits, which the cast handles without the cost of a regular expression.
     # The cast would also skip a trailing U+007F, which is not a blank.
     plain = f"{cell} >= '0' AND {cell} < ':' AND NOT contains({cell}, '.') AND NOT contains({cell}, chr(127))"
-    parts = literal(rf"\A{BLANKS}{DECIMAL}{BLANKS}\z")
     return (
-        f"CASE WHEN {plain} THEN try_cast({cell} AS {sql_type})"
-        f" WHEN {cell} < ':' AND {cell} RLIKE {parts}"
-        f" THEN try_cast(regexp_replace({cell}, {parts}, '$10$2') AS {sql_type}) END"
+        f"try_cast(CASE WHEN {plain} THEN {cell}"
+        f" WHEN {_has_form(cell, DECIMAL)} THEN substring_index({cell}, '.', 1)"
+        f" WHEN {_has_form(cell, BARE_FRACTION)} THEN '0' END AS {sql_type})"
     )
 
 
@@ -83,9 +83,8 @@ def has_fraction(cell: str) -> str:
 def to_double(cell: str) -> str:
     """A finite decimal with an optional exponent: ``2.5E-1`` is 0.25, ``16:44.718`` is null."""
     value = f"try_cast({cell} AS DOUBLE)"
-    surely_finite = matches(cell, r"-?\d{1,15}+(?:\.\d*+)?")
-    finite = f"{_has_form(cell, DECIMAL + EXPONENT)} AND abs({value}) < double('Infinity')"
-    return f"CASE WHEN {cell} < ':' AND ({surely_finite} OR {finite}) THEN {value} END"
+    is_number = _has_form(cell, f"(?:{DECIMAL}|{BARE_FRACTION}){EXPONENT}")
+    return f"CASE WHEN {is_number} AND abs({value}) < double('Infinity') THEN {value} END"
 
 
 def to_date(cell: str) -> str:
@@ -95,12 +94,12 @@ def to_date(cell: str) -> str:
 
 
 def _on_day(clock: str, day: str) -> str:
-    return f"try_cast(concat(string({day}), ' ', regexp_extract({clock}, '[0-9:.]+', 0)) AS TIMESTAMP_NTZ)"
+    return f"concat(string({day}), ' ', regexp_extract({clock}, '[0-9:.]+', 0))"
 
 
 def clock_on(cell: str, day: str) -> str:
     """A clock time (``H:M``, ``H:M:S`` or ``H:M:S.fraction``) placed on the date expression ``day``."""
-    return f"CASE WHEN {_has_form(cell, CLOCK)} THEN {_on_day(cell, day)} END"
+    return f"CASE WHEN {_has_form(cell, CLOCK)} THEN try_cast({_on_day(cell, day)} AS TIMESTAMP_NTZ) END"
 
 
 def to_timestamp(cell: str, anchor_date: datetime.date = DEFAULT_ANCHOR) -> str:
@@ -108,10 +107,12 @@ def to_timestamp(cell: str, anchor_date: datetime.date = DEFAULT_ANCHOR) -> str:
 
     A lap time such as ``1:38.109`` is none of these; :func:`span_millis` reads it.
     """
-    form = f"{CLOCK}|{BARE_DATE}|{FULL_DATE}[ T]{CLOCK}"
-    clock_only = f"contains({cell}, ':') AND NOT contains({cell}, '-')"
+    # A point before the second colon rules out every lap time without the cost of a regular expression.
+    could_fit = f"NOT contains(substring_index({cell}, ':', 2), '.')"
+    dated = _has_form(cell, f"{BARE_DATE}|{FULL_DATE}[ T]{CLOCK}")
     anchored = _on_day(cell, literal(anchor_date.isoformat()))
-    return f"CASE WHEN {_has_form(cell, form)} THEN if({clock_only}, {anchored}, try_cast({cell} AS TIMESTAMP_NTZ)) END"
+    text = f"CASE WHEN {_has_form(cell, CLOCK)} THEN {anchored} WHEN {dated} THEN {cell} END"
+    return f"CASE WHEN {could_fit} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def to_boolean(cell: str) -> str:
@@ -147,8 +148,12 @@ def convert(cell: str, kind: str, anchor_date: datetime.date = DEFAULT_ANCHOR) -
     return to_timestamp(cell, anchor_date) if kind == "timestamp" else _CONVERSIONS[kind](cell)
 
 
+def converts(cell: str, kind: str) -> str:
+    """Whether the cell converts to a value, where the type name ``kind`` is itself an expression."""
+    cases = " ".join(f"WHEN '{each}' THEN {convert(cell, each)} IS NOT NULL" for each in [*_CONVERSIONS, "timestamp"])
+    return f"CASE {kind} {cases} END"
+
+
 def is_lost(cell: str, kind: str) -> str:
     """Whether the cell holds something other than the marker, yet converts to null."""
-    if kind == "string":
-        return "false"
     return f"({cell} IS NOT NULL AND NOT {is_marker(cell)} AND {convert(cell, kind)} IS NULL)"

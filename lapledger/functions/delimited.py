@@ -16,9 +16,9 @@ _LINE_END = literal(r"\r\n?|\n")
 _FILLED_LINE = literal(r"(?<![^\r\n])[\x00-\x09\x0b\x0c\x0e-\x20]*+[^\r\n]++")
 _NOT_BLANK = literal(r"[^\x00-\x20]")
 
-# A quoted field up to, but without, its closing quote.
-_BACKSLASH_QUOTED = r'"(?:[^"\\]++|\\"?+)*+'
-_DOUBLE_QUOTED = r'"(?:[^"]++|"")*+'
+# What may stand between the quotes of a field, in each dialect.
+_BACKSLASH_QUOTED = r'(?:[^"\\]++|\\"?+)*+'
+_DOUBLE_QUOTED = r'(?:[^"]++|"")*+'
 
 # A line whose quotes only wrap fields that would read the same without them.
 _PLAINLY_QUOTED = r'[^"]*+(?:(?<![^,])"[^",]*+(?<!\\)"[^"]*+)*+'
@@ -44,35 +44,38 @@ def filled_lines(text: str) -> str:
     return f"regexp_extract_all({text}, {_FILLED_LINE}, 0)"
 
 
-def _split_fields(record: str, quoted: str, escaped_quote: str) -> str:
-    field = literal(f",({quoted}|[^,]*+)[^,]*+")
-    unquoted = f"""if(startswith(field, '"'), replace(substr(field, 2), {literal(escaped_quote)}, '"'), field)"""
-    return f"transform(regexp_extract_all(concat(',', {record}), {field}, 1), field -> {unquoted})"
+def _one_field_per_line(line: str) -> str:
+    # A line holds neither LF nor CR, so each field can be rewritten as LF, quoted text, CR, unquoted text.
+    # The second pass drops the backslashes that escape a quote, but steps over the unquoted text.
+    field, marked = literal(f',(?:"({_BACKSLASH_QUOTED})"?)?([^,]*+)'), literal("\n$1\r$2")
+    to_drop = literal(r'\A\n|\\(?=")|\r([^\n]*+)')
+    return f"regexp_replace(regexp_replace(concat(',', {line}), {field}, {marked}), {to_drop}, '$1')"
 
 
 def line_fields(line: str) -> str:
     """The unquoted, untrimmed fields of one line of a table file."""
     plain = f"""split(replace({line}, '"', ''), ',')"""
-    general = _split_fields(line, _BACKSLASH_QUOTED, '\\"')
-    return f"if({matches(line, _PLAINLY_QUOTED)}, {plain}, {general})"
+    return f"if({matches(line, _PLAINLY_QUOTED)}, {plain}, split({_one_field_per_line(line)}, chr(10)))"
 
 
 def header_names(text: str) -> str:
     """The names in the first filled line of a table file; null if it has no such line."""
     line = f"regexp_substr({without_byte_order_mark(text)}, {_FILLED_LINE})"
-    return _split_fields(line, _BACKSLASH_QUOTED, '\\"')
+    return f"split({_one_field_per_line(line)}, chr(10))"
 
 
 def multiline_records(text: str) -> str:
     """The records of a multi-line file, including those that are all blanks."""
-    field = rf"(?:{_DOUBLE_QUOTED})?+[^,\r\n]*+"
+    field = rf'(?:"{_DOUBLE_QUOTED})?+[^,\r\n]*+'
     record = literal(rf"(?=[^\r\n]){field}(?:,{field})*+")
     return f"regexp_extract_all({text}, {record}, 0)"
 
 
 def multiline_fields(record: str) -> str:
     """The unquoted, untrimmed fields of one record of a multi-line file."""
-    return _split_fields(record, _DOUBLE_QUOTED, '""')
+    field = literal(f',("{_DOUBLE_QUOTED}|[^,]*+)[^,]*+')
+    unquoted = """if(startswith(field, '"'), replace(substr(field, 2), '""', '"'), field)"""
+    return f"transform(regexp_extract_all(concat(',', {record}), {field}, 1), field -> {unquoted})"
 
 
 def field_at(fields: str, index: str) -> str:
@@ -80,6 +83,6 @@ def field_at(fields: str, index: str) -> str:
     return f"nullif(get({fields}, {index}), '')"
 
 
-def index_of(header: str, name: str) -> str:
-    """The zero-based index of an exactly spelled name in a header; -1 if the header lacks it."""
-    return f"int(array_position({header}, {literal(name)})) - 1"
+def indexes_of(header: str, names: str) -> str:
+    """The zero-based index in a header of each exactly spelled name in an array; -1 where the header lacks it."""
+    return f"transform({names}, name -> int(array_position({header}, name)) - 1)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable
 
 # The dollar sign is escaped because Spark would otherwise expand ${...} as a variable.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -33,7 +33,11 @@ def matches(cell: str, pattern: str) -> str:
     return f"({cell} RLIKE {literal(anchored)})"
 
 
-def records(rows: Iterable[Mapping[str, str]]) -> str:
-    """An array of structs, each given as field name to expression; ``inline`` turns it into rows."""
-    structs = (", ".join(f"{literal(name)}, {value}" for name, value in row.items()) for row in rows)
-    return "array(" + ", ".join(f"named_struct({fields})" for fields in structs) + ")"
+def array(items: Iterable[str]) -> str:
+    """An array of expressions."""
+    return f"array({', '.join(items)})"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string constants."""
+    return array(map(literal, texts))

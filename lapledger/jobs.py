@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh.refresh_replaces_previous,
         recovery.refresh_retry_after_stop,
         incremental.changed_files_refresh,
+        publishing.publish_tables,
         publishing.publish_snapshots,
         publishing.gated_publish,
         publishing.quarantine_bad_results,
@@ -51,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         conversions.cast_string,
         conversions.cast_date,
         conversions.cast_timestamp,
+        conversions.suggest_column_types,
         files.explore_exports,
         files.archive_integrity_check,
         files.ragged_line_report,
@@ -69,6 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         integrity.duplicate_key_report,
         integrity.orphan_reference_report,
         integrity.reconcile_laps_with_results,
+        integrity.reconcile_constructor_points,
         merges.upsert_results,
         merges.late_laps_backfill,
         changes.result_history,

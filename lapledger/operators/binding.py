@@ -11,20 +11,12 @@ from pyspark.sql import types as T
 
 from lapledger.catalog import SPARK_TYPES, Catalog, Schema
 from lapledger.functions import inference
-from lapledger.functions.conversions import convert
 from lapledger.functions.sql_text import identifier, literal
 from lapledger.sources import csv_text
+from lapledger.sources.exports import FILE_TABLE_OPTIONS
 
 _HEADER_METADATA = "header"
 
-# Small row groups let several tasks share a staged file, and keep a reader's batch of file texts small.
-_STAGING_OPTIONS = {
-    "parquet.block.size": 4 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 16,
-    "parquet.enable.dictionary#content": False,
-}
-
 
 class BoundColumn(NamedTuple):
     """A column of a bound table: how headers spell it, the name it is stored under, and its type."""
@@ -70,18 +62,18 @@ def stored_schema(columns: Sequence[BoundColumn]) -> T.StructType:
 def name_columns(table: DataFrame, columns: Sequence[BoundColumn], lineage: Sequence[str] = ()) -> DataFrame:
     """Give a table of ``lineage`` columns followed by ``columns`` its stored names."""
     named = table.toDF(*lineage, *(column.name for column in columns))
-    for column in columns:
-        if column.metadata:
-            described = F.col(identifier(column.name)).alias(column.name, metadata=column.metadata)
-            named = named.withColumn(column.name, described)
-    return named
+    described = {
+        column.name: F.col(identifier(column.name)).alias(column.name, metadata=column.metadata)
+        for column in columns
+        if column.metadata
+    }
+    return named.withColumns(described) if described else named
 
 
 def bind_table(files: DataFrame, columns: Sequence[BoundColumn], lineage: Sequence[str] = ("feed",)) -> DataFrame:
     """The typed data rows of one table's files, each with the ``lineage`` columns of its file."""
-    cells = csv_text.named_cells(files, [column.header for column in columns], lineage)
-    typed = [f"{convert(csv_text.cell_column(i), column.kind)} AS typed_{i}" for i, column in enumerate(columns)]
-    return name_columns(cells.selectExpr(*lineage, *typed), columns, lineage)
+    typed = csv_text.typed_rows(files, {column.header: column.kind for column in columns}, lineage)
+    return name_columns(typed, columns, lineage)
 
 
 def declared_types(catalog: Catalog) -> str:
@@ -107,7 +99,7 @@ class StagedFiles:
             "*", f"size({undeclared}) > 0 AS has_undeclared", "md5(table_name) AS table_key"
         )
         regrouped = prepared.hint("rebalance", "table_key").sortWithinPartitions("table_key", "has_undeclared")
-        regrouped.write.options(**_STAGING_OPTIONS).parquet(folder, partitionBy="table_key")
+        regrouped.write.options(**FILE_TABLE_OPTIONS).parquet(folder, partitionBy="table_key")
         self.files = files.sparkSession.read.schema(prepared.schema).parquet(folder)
         self._undeclared = undeclared
 

@@ -7,69 +7,62 @@ per band, and the two results are combined. Both routes give the same answer.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.skew import HotKeys
 from lapledger.runtime.scratch import materialize
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 @dataclass(frozen=True)
 class Measure:
-    """Something to know about the other rows of a group, in a form that can be worked out band by band."""
+    """Something to know about the other rows of a group, as SQL templates that can work band by band."""
 
     value: str
-    """SQL for the input on each row."""
-    over: Callable[[Column, WindowSpec], Column]
-    """The window function, applied alike to the rows of a band and to the summaries of a group's bands."""
-    summarize: Callable[[Column, Column], Column]
-    """The aggregate that stands for a whole band, given the value and the sort key."""
-    combine: Callable[[Column, Column], Column]
-    """The result, from that within the band and that over the other bands."""
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """The input on each row."""
+    over: str
+    """The function of ``{x}`` over ``{window}``, applied alike to a band's rows and to a group's band summaries."""
+    summary: str
+    """The aggregate of ``{x}`` that stands for a whole band, whose rows sort by ``{order}``."""
+    combined: str
+    """The result, from that ``{within}`` the band and that ``{across}`` the bands."""
 
 
 def sum_before(value: str) -> Measure:
     """The sum over the earlier rows; 0 without any."""
-    return Measure(
-        value, lambda x, w: F.coalesce(F.sum(x).over(_earlier(w)), F.lit(0)), lambda x, _: F.sum(x), operator.add
-    )
+    return Measure(value, "coalesce(sum({x}) OVER ({window} " + _EARLIER + "), 0)", "sum({x})", "{within} + {across}")
 
 
 def group_sum(value: str) -> Measure:
     """The sum over the whole group."""
-    return Measure(value, lambda x, w: F.sum(x).over(_whole(w)), lambda x, _: F.sum(x), lambda _, total: total)
+    return Measure(value, "sum({x}) OVER ({window} " + _WHOLE + ")", "sum({x})", "{across}")
 
 
 def min_before(value: str) -> Measure:
     """The least value in the earlier rows; null without any."""
-    return Measure(value, lambda x, w: F.min(x).over(_earlier(w)), lambda x, _: F.min(x), F.least)
-
-
-def max_before(value: str) -> Measure:
-    """The greatest value in the earlier rows; null without any."""
-    return Measure(value, lambda x, w: F.max(x).over(_earlier(w)), lambda x, _: F.max(x), F.greatest)
+    return Measure(value, "min({x}) OVER ({window} " + _EARLIER + ")", "min({x})", "least({within}, {across})")
 
 
 def previous(value: str) -> Measure:
-    """The value, which must not be null, in the row before; null for the first row."""
-    return Measure(value, lambda x, w: F.lag(x).over(w), F.max_by, F.coalesce)
+    """The nearest non-null value in the earlier rows."""
+    last = "max_by({x}, {order}) FILTER (WHERE {x} IS NOT NULL)"
+    return Measure(value, "lag({x}) IGNORE NULLS OVER ({window})", last, "coalesce({within}, {across})")
 
 
 def following(value: str) -> Measure:
-    """The value, which must not be null, in the row after; null for the last row."""
-    return Measure(value, lambda x, w: F.lead(x).over(w), F.min_by, F.coalesce)
+    """The nearest non-null value in the later rows."""
+    first = "min_by({x}, {order}) FILTER (WHERE {x} IS NOT NULL)"
+    return Measure(value, "lead({x}) IGNORE NULLS OVER ({window})", first, "coalesce({within}, {across})")
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
 @dataclass(frozen=True)
@@ -100,35 +93,34 @@ class OrderedGroups:
         return placed.selectExpr("* EXCEPT (n_below, n_values)", f"{middle} AS middle")
 
     def sum_below(self, rows: DataFrame, name: str, amount: str) -> DataFrame:
-        """Add ``name``: the sum of a non-negative ``amount`` over the rows strictly lower in the first sort column.
+        """Add ``name``: the sum of ``amount`` over the rows strictly lower in the first sort column.
 
         That column must not be null. With an amount of 1 this is a rank from 0 that ties share.
         """
         value = self.order[0]
         summed = self.annotate(rows, amount_before=sum_before(amount), value_before=previous(value))
         at_first_of_tie = f"CASE WHEN NOT {value} <=> value_before THEN amount_before END"
-        return self.annotate(summed, carried_in_tie=max_before(at_first_of_tie)).selectExpr(
+        return self.annotate(summed, carried_in_tie=previous(at_first_of_tie)).selectExpr(
             "* EXCEPT (amount_before, value_before, carried_in_tie)",
             f"coalesce({at_first_of_tie}, carried_in_tie) AS {name}",
         )
 
     def _windowed(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*self.order)
-        return rows.withColumns({name: each.over(F.expr(each.value), window) for name, each in measures.items()})
+        window = _window(keys, self.order)
+        added = [f"{each.over.format(x=each.value, window=window)} AS {name}" for name, each in measures.items()]
+        return rows.selectExpr("*", *added)
 
     def _banded(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         n_bands = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranges = rows.repartitionByRange(n_bands, *self.keys, *self.order)
         # Spark picks range boundaries anew on every evaluation. Storing the bands fixes them for both windows.
-        banded = materialize(ranges.withColumn("band", F.spark_partition_id()), "bands")
-
-        band, sort_key = [*self.keys, "band"], F.struct(*self.order)
-        summaries = banded.groupBy(*band).agg(
-            *(each.summarize(F.expr(each.value), sort_key).alias(name) for name, each in measures.items())
-        )
-        bands = Window.partitionBy(*self.keys).orderBy("band")
-        carried = summaries.select(
-            *band, F.struct(*(each.over(F.col(name), bands).alias(name) for name, each in measures.items())).alias("carried")
-        )
-        combined = {name: each.combine(F.col(name), F.col(f"carried.{name}")) for name, each in measures.items()}
-        return self._windowed(banded, band, measures).join(carried, band).withColumns(combined).drop("band", "carried")
+        banded = materialize(ranges.selectExpr("*", "spark_partition_id() AS band"), "bands")
+
+        band, order, over_bands = [*self.keys, "band"], f"struct({', '.join(self.order)})", _window(self.keys, ["band"])
+        summaries, across, combined = [], [], []
+        for name, each in measures.items():
+            summaries.append(F.expr(f"{each.summary.format(x=f'({each.value})', order=order)} AS {name}"))
+            across.append(f"{each.over.format(x=name, window=over_bands)} AS across_{name}")
+            combined.append(f"{each.combined.format(within=name, across=f'across_{name}')} AS {name}")
+        carried = banded.groupBy(*band).agg(*summaries).selectExpr(*band, *across)
+        return self._windowed(banded, band, measures).join(carried, band).selectExpr(*rows.columns, *combined)

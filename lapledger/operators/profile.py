@@ -11,31 +11,33 @@ from pyspark.sql import types as T
 
 from lapledger.catalog import Catalog, Schema, type_name
 from lapledger.functions import inference
-from lapledger.functions.conversions import is_marker
-from lapledger.functions.sql_text import identifier, literal, records
-from lapledger.operators.conform import by_position, conformed, is_text
+from lapledger.functions.sql_text import array, identifier, literal
+from lapledger.operators.conform import by_position, conformed
 from lapledger.runtime.session import no_rows
 
 Measures = Callable[[str, T.StructField], Mapping[str, str]]
 """From SQL for a column's cell, and its field, to the name and SQL of each measure."""
 
 
+def _aggregate_to_rows(table: DataFrame, rows: Sequence[Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Compute all rows, each a mapping of output column to aggregate or constant, in a single aggregation."""
+    names = list(rows[0])
+    columns = [F.expr(f"{array(row[name] for row in rows)} AS {name}") for name in names]
+    return table.groupBy(*by).agg(*columns).selectExpr(*by, f"inline(arrays_zip({', '.join(names)}))")
+
+
 def per_column(
     table: DataFrame, measures: Measures, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per column, and per group of ``by``, with ``column_name`` and the aggregate ``measures``."""
     renamed, fields = by_position(table)
-    cell_of = {field.name: cell for cell, field in fields.items()}
-    rows = records(
+    groups = {cell: field.name for cell, field in fields.items() if field.name in by}
+    rows = [
         {"column_name": literal(field.name), **measures(cell, field)}
         for cell, field in fields.items()
         if columns is None or field.name in columns
-    )
-    return (
-        renamed.groupBy(*(cell_of[name] for name in by))
-        .agg(F.expr(f"{rows} AS measured"))
-        .selectExpr(*(f"{cell_of[name]} AS {identifier(name)}" for name in by), "inline(measured)")
-    )
+    ]
+    return _aggregate_to_rows(renamed, rows, list(groups)).withColumnsRenamed(groups)
 
 
 def across_tables(
@@ -54,6 +56,19 @@ def across_tables(
     return reduce(DataFrame.union, parts)
 
 
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``n_rows`` of every table."""
+    return across_tables(spark, tables, lambda _, table: table.selectExpr("count(*) AS n_rows"), "n_rows bigint")
+
+
+def fingerprint(table: DataFrame) -> DataFrame:
+    """One row with ``n_rows`` and a ``checksum`` that ignores row order but notices any changed or repeated row."""
+    renamed, fields = by_position(table)
+    # The hash passes over nulls, so it is also told where they are.
+    row_hash = f"xxhash64({', '.join(f'{cell}, {cell} IS NULL' for cell in fields)})"
+    return renamed.selectExpr("count(*) AS n_rows", f"string(coalesce(sum(CAST({row_hash} AS DECIMAL(28))), 0)) AS checksum")
+
+
 def all_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per cell, with ``table_name``, ``column_name`` and ``value``. The columns must share a type."""
     return across_tables(spark, tables, lambda _, table: table.unpivot([], None, "column_name", "value"))
@@ -82,16 +97,6 @@ def null_counts(table: DataFrame) -> DataFrame:
     return per_column(table, lambda cell, _: {"null_count": f"count(*) - count({cell})"}).where("null_count > 0")
 
 
-def cell_fates(cell: str, field: T.StructField, kind: str) -> dict[str, str]:
-    """Measures for why a column's cells end up null in type ``kind``: ``n_null``, ``n_marker`` and ``n_failed``."""
-    markers = f"count_if({is_marker(cell)})" if is_text(field) else "0L"
-    return {
-        "n_null": f"count(*) - count({cell})",
-        "n_marker": markers,
-        "n_failed": f"count({cell}) - {markers} - count({conformed(cell, field, kind)})",
-    }
-
-
 def null_rows(table: DataFrame, column: str) -> DataFrame:
     """The rows in which ``column`` is null."""
     return table.where(F.col(identifier(column)).isNull())
@@ -115,7 +120,7 @@ def profile_table(table: DataFrame, schema: Schema) -> DataFrame:
             }
             for stage, (dtype, value) in stages.items()
         ]
-    return renamed.selectExpr(f"{records(rows)} AS measured").selectExpr("inline(measured)")
+    return _aggregate_to_rows(renamed, rows)
 
 
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:

@@ -76,3 +76,11 @@ def as_delivered(stored: DataFrame) -> DataFrame:
 def merge_versions(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame:
     """Merge delivered rows into stored current rows. The order of batches and replays of them don't matter."""
     return to_mergeable(latest_versions(batch.unionByName(as_delivered(stored)), table), table)
+
+
+def merge_few_versions(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """:func:`merge_versions` for a batch much smaller than the table: stored rows of other keys pass straight on."""
+    key = list(NATURAL_KEYS[table])
+    keys = conform_schema(batch.select(*key), ROW_TABLES[table])
+    contested = stored.join(keys, key, "left_semi")
+    return merge_versions(contested, batch, table).unionByName(stored.join(keys, key, "left_anti"))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import ARRIVAL, CATALOG, ENTRY, Schema
 from lapledger.functions.sql_text import identifier, literal
-from lapledger.operators.binding import bind_columns, bind_table
 from lapledger.operators.ordered import OrderedGroups, following, previous, sum_before
-from lapledger.operators.skew import find_hot_keys
 from lapledger.operators.versions import current_rows
 from lapledger.runtime.scratch import output_folder
 from lapledger.sinks.snapshots import write_snapshot
+from lapledger.sources.csv_text import typed_rows
 from lapledger.sources.exports import table_files
 from lapledger.sources.landed import Landing
 
@@ -25,10 +24,12 @@ def result_history(spark: SparkSession, data_dir: str, destination: str | None =
 
     Sending the same values again opens no version, but returning to earlier values does.
     """
-    raw = Landing(spark, data_dir).raw("results")
-    entries = OrderedGroups(ENTRY, [ARRIVAL], find_hot_keys(raw, ["race_id"]).narrow(raw, ENTRY))
-    deliveries = current_rows(raw, "results", per=[ARRIVAL]).select(*ENTRY, ARRIVAL, F.struct(*TRACKED_COLUMNS).alias("state"))
-    changes = entries.annotate(deliveries, state_before=previous("state")).where("NOT state <=> state_before")
+    landing = Landing(spark, data_dir)
+    _, hot_entries = landing.hot_races_and_entries("results")
+    entries = OrderedGroups(ENTRY, [ARRIVAL], hot_entries)
+    deliveries = current_rows(hot_entries.gather(landing.raw("results")), "results", per=[ARRIVAL])
+    states = deliveries.select(*ENTRY, ARRIVAL, F.struct(*TRACKED_COLUMNS).alias("state"))
+    changes = entries.annotate(states, state_before=previous("state")).where("NOT state <=> state_before")
     history = entries.annotate(changes, n_before=sum_before("1"), valid_to=following(ARRIVAL)).selectExpr(
         *ENTRY, "int(n_before + 1) AS version", "state.*", f"{ARRIVAL} AS valid_from", "valid_to"
     )
@@ -50,7 +51,7 @@ def diff_exports(files: DataFrame, schema: Schema, key: str) -> DataFrame:
     ).dropna()
 
     lineage = ["feed", "export_date", "previous_date", "is_later", "row_no"]
-    rows = bind_table(files.drop("export_date").join(roles, "file_id"), bind_columns(schema, schema), lineage)
+    rows = typed_rows(files.drop("export_date").join(roles, "file_id"), schema, lineage).toDF(*lineage, *schema)
     numbered = f"struct(row_no, {', '.join(map(identifier, schema))})"
     pairs = (
         rows.dropna(subset=[key])

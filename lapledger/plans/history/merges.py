@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapledger.catalog import ARRIVAL, ENTRY
 from lapledger.functions.sql_text import is_among
 from lapledger.operators.skew import find_hot_keys, lookup
-from lapledger.operators.versions import latest_versions, merge_versions, to_mergeable
+from lapledger.operators.versions import latest_versions, merge_few_versions, merge_versions, to_mergeable
 from lapledger.runtime.scratch import materialize, output_folder
 from lapledger.sinks.partitions import BucketedTable, buckets_for, clustered, replace_partitions
 from lapledger.sinks.snapshots import table_folder, write_snapshot
@@ -42,7 +42,7 @@ def merge_by_season(laps: DataFrame, root: str) -> DataFrame:
     reader = laps.sparkSession.read.schema(to_mergeable(laps, "lap_times").schema)
     folder = table_folder(root, "lap_times")
     years = [year for (year,) in laps.select("year").distinct().collect()]
-    merged = merge_versions(reader.parquet(folder).where(is_among("year", years)), laps, "lap_times")
+    merged = merge_few_versions(reader.parquet(folder).where(is_among("year", years)), laps, "lap_times")
     replace_partitions(clustered(merged, "year"), folder, "year")
     return reader.parquet(folder)
 

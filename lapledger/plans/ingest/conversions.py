@@ -6,12 +6,24 @@ import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapledger.catalog import ROW_TABLES, columns_of_type
+from lapledger.catalog import ROW_TABLES, columns_by_table
 from lapledger.functions import casts
+from lapledger.functions.conversions import convert, has_fraction, is_marker, span_millis
 from lapledger.operators import conform
 from lapledger.operators.profile import value_counts
-from lapledger.sources.landed import Landing
+from lapledger.runtime.session import literal_rows
+from lapledger.sources.landed import Landing, text_columns
+
+# Ways to read a cell's ``value`` without losing any of it, from narrowest to widest. A span is an elapsed time.
+_READINGS = {
+    "int": f"if({has_fraction('value')}, NULL, {convert('value', 'int')})",
+    "double": convert("value", "double"),
+    "date": f"if(contains(value, ':'), NULL, {convert('value', 'date')})",
+    "timestamp": convert("value", "timestamp"),
+    "span": span_millis("value"),
+}
 
 
 def _outcomes(landing: Landing, columns: Mapping[str, Sequence[str]], value: Column) -> DataFrame:
@@ -21,10 +33,6 @@ def _outcomes(landing: Landing, columns: Mapping[str, Sequence[str]], value: Col
     return texts.select("table_name", "column_name", "raw", value.alias("value"), "n_rows")
 
 
-def _declared_as(kind: str, tables: Sequence[str] = tuple(ROW_TABLES)) -> dict[str, list[str]]:
-    return {table: names for table in tables if (names := columns_of_type(ROW_TABLES[table], kind))}
-
-
 def null_sentinel(spark: SparkSession, data_dir: str, table: str = "results") -> DataFrame:
     """Turn the missing-value marker into real nulls in every column of a table, changing nothing else."""
     return conform.null_sentinel(Landing(spark, data_dir).raw(table))
@@ -32,13 +40,13 @@ def null_sentinel(spark: SparkSession, data_dir: str, table: str = "results") ->
 
 def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each distinct text in the integer columns of race and sprint results becomes."""
-    columns = _declared_as("int", ["results", "sprint_results"])
+    columns = columns_by_table({table: ROW_TABLES[table] for table in ("results", "sprint_results")}, "int")
     return _outcomes(Landing(spark, data_dir), columns, casts.cast_int("raw"))
 
 
 def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each distinct text in the columns declared double becomes."""
-    return _outcomes(Landing(spark, data_dir), _declared_as("double"), casts.cast_double("raw"))
+    return _outcomes(Landing(spark, data_dir), columns_by_table(ROW_TABLES, "double"), casts.cast_double("raw"))
 
 
 def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +59,8 @@ def cast_timestamp(
     spark: SparkSession, data_dir: str, anchor_date: datetime.date = datetime.date(2024, 1, 1)
 ) -> DataFrame:
     """Show what each distinct text in the timestamp columns becomes, with bare clock times on ``anchor_date``."""
-    return _outcomes(Landing(spark, data_dir), _declared_as("timestamp"), casts.cast_timestamp("raw", anchor_date))
+    columns = columns_by_table(ROW_TABLES, "timestamp")
+    return _outcomes(Landing(spark, data_dir), columns, casts.cast_timestamp("raw", anchor_date))
 
 
 def cast_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +68,36 @@ def cast_string(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["circuit_id", "year", "round", "date", "name", "time"]
     texts = [casts.cast_string(name).alias(f"{name.removesuffix('_id')}_text") for name in columns]
     return Landing(spark, data_dir).typed("races").select("race_id", *texts)
+
+
+def suggest_column_types(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
+    """Suggest a type for every text column, beside the share of its values that the declared type keeps whole.
+
+    Plain inference gives up at the first junk cell. Here a column is typed if some reading keeps nine in ten
+    of its values, and gets the narrowest reading that is within ``tolerance`` of the best. This is how
+    a lap time declared as a timestamp, or half points declared as integers, come to light.
+    """
+    landing = Landing(spark, data_dir)
+    texts = value_counts(spark, {table: landing.raw(table).select(text_columns(table)) for table in ROW_TABLES})
+    shares = (
+        texts.where(f"NOT {is_marker('value')}")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(n_rows) AS n_values"),
+            *(F.expr(f"sum(nvl2({kept}, n_rows, 0)) / sum(n_rows) AS {name}_share") for name, kept in _READINGS.items()),
+        )
+    )
+    declared = [(table, name, kind) for table, schema in ROW_TABLES.items() for name, kind in schema.items()]
+    catalog = literal_rows(spark, declared, "table_name string, column_name string, declared_type string")
+    best = f"greatest({', '.join(f'{name}_share' for name in _READINGS)})"
+    choices = " ".join(f"WHEN {name}_share >= {best} - {tolerance}D THEN '{name}'" for name in _READINGS)
+    share_by_type = " ".join(f"WHEN '{name}' THEN {name}_share" for name in _READINGS)
+    return shares.join(catalog, ["table_name", "column_name"]).selectExpr(
+        "table_name",
+        "column_name",
+        "n_values",
+        "declared_type",
+        f"CASE declared_type {share_by_type} ELSE 1 END AS declared_share",
+        f"CASE WHEN {best} < 0.9 THEN 'string' {choices} END AS suggested_type",
+        f"CASE suggested_type {share_by_type} ELSE 1 END AS suggested_share",
+    )

@@ -1,4 +1,4 @@
-"""Getting the landed row tables to a destination: through staging, behind a quality gate, or with a quarantine."""
+"""Getting the landed row tables to a destination: directly, through staging, a quality gate or a quarantine."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.catalog import ENTRY, ROW_TABLES, Catalog, Schema
 from lapledger.functions.conversions import is_lost
 from lapledger.functions.sql_text import identifier, literal
-from lapledger.operators.conform import conform_catalog, conform_schema, is_text
+from lapledger.operators.conform import conform_catalog, conform_schema, conformed, is_text
+from lapledger.operators.profile import across_tables, fingerprint
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder, output_folder
-from lapledger.runtime.session import concurrently, literal_rows
-from lapledger.operators.profile import across_tables
+from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings
 from lapledger.sinks import snapshots
 from lapledger.sources.landed import Landing
 
@@ -32,10 +32,8 @@ class Quarantined(NamedTuple):
     rejected: DataFrame
 
 
-def _losses(raw: DataFrame, schema: Schema) -> dict[str, str]:
-    """For each text column that gets another type, SQL for whether its cell would be lost."""
-    converted = [field.name for field in raw.schema if is_text(field) and schema.get(field.name, "string") != "string"]
-    return {name: is_lost(identifier(name), schema[name]) for name in converted}
+def _converted_columns(raw: DataFrame, schema: Schema) -> list[str]:
+    return [field.name for field in raw.schema if is_text(field) and schema.get(field.name, "string") != "string"]
 
 
 def publish_if_sound(
@@ -48,10 +46,11 @@ def publish_if_sound(
 
     def judge(table: str) -> tuple:
         raw, schema = tables[table], catalog.get(table, {})
-        losses = _losses(raw, schema)
-        [(n_rows, *counts)] = raw.selectExpr("count(*)", *(f"count_if({lost})" for lost in losses.values())).collect()
+        converted = _converted_columns(raw, schema)
+        losses = [f"count_if({is_lost(identifier(name), schema[name])})" for name in converted]
+        [(n_rows, *counts)] = raw.selectExpr("count(*)", *losses).collect()
         lost_cells = max(counts, default=0)
-        worst_column = list(losses)[counts.index(lost_cells)] if lost_cells else None
+        worst_column = converted[counts.index(lost_cells)] if lost_cells else None
         sound = lost_cells <= Fraction(str(max_lost_share)) * n_rows
         n_published = snapshots.write_snapshot(conform_schema(raw, schema), destination, table).count() if sound else None
         return table, worst_column, lost_cells, n_rows, sound, n_published
@@ -66,26 +65,38 @@ def load_with_quarantine(raw: DataFrame, schema: Schema, required: list[str], ro
 
     These go to ``<table>_quarantine`` as delivered, with ``bad_columns`` and the ``first_bad_text``.
     """
-    faults = {**_losses(raw, schema), **{name: f"{identifier(name)} IS NULL" for name in required}}
+    faults = {name: is_lost(identifier(name), schema[name]) for name in _converted_columns(raw, schema)}
+    faults |= {name: f"{conformed(identifier(name), raw.schema[name], schema.get(name))} IS NULL" for name in required}
     checked = [name for name in raw.columns if name in faults]
     bad_columns = ", ".join(f"CASE WHEN {faults[name]} THEN {literal(name)} END" for name in checked)
-    first_bad_text = " ".join(f"WHEN {faults[name]} THEN string({identifier(name)})" for name in checked)
+    first_bad_text = " ".join(f"WHEN {literal(name)} THEN string({identifier(name)})" for name in checked)
     is_bad = " OR ".join(faults.values())
 
-    outputs = {
-        table: conform_schema(raw.where(f"NOT ({is_bad})"), schema),
-        f"{table}_quarantine": raw.where(is_bad).selectExpr(
-            "*", f"concat_ws(',', {bad_columns}) AS bad_columns", f"CASE {first_bad_text} END AS first_bad_text"
-        ),
-    }
+    rejected = (
+        raw.where(is_bad)
+        .selectExpr("*", f"concat_ws(',', {bad_columns}) AS bad_columns")
+        .selectExpr("*", f"CASE substring_index(bad_columns, ',', 1) {first_bad_text} END AS first_bad_text")
+    )
+    outputs = {table: conform_schema(raw.where(f"NOT ({is_bad})"), schema), f"{table}_quarantine": rejected}
     spark = raw.sparkSession
-    stored = Quarantined(*snapshots.write_snapshots(spark, outputs, root).values())
+    with temporary_settings(spark, WIDE_TABLE_SETTINGS):
+        stored = Quarantined(*snapshots.write_snapshots(spark, outputs, root).values())
     n_input, n_accepted, n_rejected = concurrently(spark, lambda rows: rows.count(), [raw, *stored]).values()
     if n_accepted + n_rejected != n_input:
         raise RuntimeError(f"{table}: {n_accepted} accepted and {n_rejected} rejected rows don't add up to {n_input}")
     return stored
 
 
+def publish_tables(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish the row tables without staging, and prove by checksum that the destination holds exactly their rows."""
+    tables = conform_catalog(Landing(spark, data_dir).raw_tables(), ROW_TABLES)
+    published = snapshots.write_snapshots(spark, tables, output_folder(spark, destination))
+    meant, found = (across_tables(spark, side, lambda _, table: fingerprint(table)) for side in (tables, published))
+    return found.join(meant.toDF("table_name", "meant_rows", "meant_checksum"), "table_name").selectExpr(
+        "table_name", "n_rows", "n_rows = meant_rows AND checksum = meant_checksum AS verified"
+    )
+
+
 def publish_snapshots(spark: SparkSession, data_dir: str, destination: str | None = None, runs: int = 2) -> DataFrame:
     """Stage and publish the row tables ``runs`` times, and count the single copy that the destination then holds."""
     destination = output_folder(spark, destination)
@@ -93,13 +104,13 @@ def publish_snapshots(spark: SparkSession, data_dir: str, destination: str | Non
     for _ in range(runs):
         with ScratchFolder(spark, "staging") as staging:
             snapshots.write_snapshots(spark, tables, staging.uri)
-            snapshots.publish_staged(spark, staging.uri, destination)
+            published = snapshots.publish_staged(spark, staging.uri, destination)
 
     def counts(_name: str, table: DataFrame) -> DataFrame:
         nulls = " + ".join(f"count(*) - count({identifier(column)})" for column in table.columns)
         return table.selectExpr("count(*) AS n_rows", f"{len(table.columns)} AS n_columns", f"{nulls} AS null_cells")
 
-    return across_tables(spark, snapshots.read_snapshots(spark, destination), counts)
+    return across_tables(spark, published, counts)
 
 
 def gated_publish(

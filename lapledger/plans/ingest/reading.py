@@ -9,6 +9,7 @@ from lapledger.catalog import CATALOG, snake_case
 from lapledger.functions import conversions, delimited, inference
 from lapledger.functions.sql_text import literal
 from lapledger.operators.binding import declared_types
+from lapledger.runtime.session import spread
 from lapledger.sources import csv_text
 from lapledger.sources.archives import archive_lines
 from lapledger.sources.exports import table_files
@@ -31,20 +32,20 @@ def table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every table file under its own header into one row per cell, with nothing cleaned or converted."""
-    cells = csv_text.cells(table_files(Landing(spark, data_dir).raw("csv_files")))
+    cells = csv_text.cells(table_files(spread(Landing(spark, data_dir).raw("csv_files"))))
     return cells.select("file_id", "row_no", "ordinal", "column_name", "value")
 
 
 def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the bulletins of every export, whose quoted texts hold doubled quotes and line breaks."""
     files = Landing(spark, data_dir).raw("csv_files").where(F.col("path") == BULLETINS_PATH)
-    bulletins = csv_text.multiline_named_cells(files, BULLETIN_HEADER, keep=["file_id"])
+    bulletins = csv_text.multiline_rows(files, BULLETIN_HEADER, keep=["file_id"])
     return bulletins.toDF("file_id", *map(snake_case, BULLETIN_HEADER))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type from all files of its table, with and without markers, beside its declared type."""
-    cells = csv_text.cells(table_files(Landing(spark, data_dir).raw("csv_files")), header_row=True)
+    cells = csv_text.cells(table_files(spread(Landing(spark, data_dir).raw("csv_files"))), header_row=True)
     columns = (
         cells.withColumn("unmarked", F.expr(conversions.without_marker("value")))
         .groupBy("table_name", "column_name")
@@ -74,11 +75,8 @@ def conform_schema(spark: SparkSession, data_dir: str, table: str = "pit_stops")
     files = csv_text.with_header(table_files(Landing(spark, data_dir).raw("csv_files"), table)).withColumn(
         "undeclared", F.expr(f"array_compact(transform(header, (name, i) -> if({is_declared}, NULL, i)))")
     )
-    cells = csv_text.named_cells(files, list(schema), keep=["file_id", "row_no", "header", "undeclared", "fields"])
-    typed = [
-        f"{conversions.convert(csv_text.cell_column(i), kind)} AS {snake_case(name)}"
-        for i, (name, kind) in enumerate(schema.items())
-    ]
+    keep, names = ["file_id", "row_no", "header", "undeclared", "fields"], list(map(snake_case, schema))
+    typed = csv_text.typed_rows(files, schema, keep).toDF(*keep, *names)
     extra = f"concat(get(header, i), '=', {conversions.without_marker(delimited.field_at('fields', 'i'))})"
     extras = f"nullif(array_join(transform(undeclared, i -> {extra}), ';'), '')"
-    return cells.selectExpr("file_id", "row_no", *typed, f"{extras} AS extras")
+    return typed.selectExpr("file_id", "row_no", *names, f"{extras} AS extras")

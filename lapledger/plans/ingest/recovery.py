@@ -39,8 +39,8 @@ class StoppingWriter:
 
 def refresh_retry_after_stop(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Run the drill, and report each table's totals with the attempt that wrote its surviving copy."""
-    destination, writer = output_folder(spark, destination), StoppingWriter()
-    refresh(Landing(spark, data_dir).raw("zip_archives"), destination, retries=1, write=writer)
+    archives, writer = Landing(spark, data_dir).raw("zip_archives"), StoppingWriter()
+    load = refresh(archives, output_folder(spark, destination), retries=1, write=writer)
     attempts = literal_rows(spark, writer.writes.items(), "table_name string, attempt int")
-    totals = audit.row_totals(snapshots.read_snapshots(spark, destination), CATALOG, attempts)
+    totals = audit.row_totals(load.tables, CATALOG, attempts)
     return totals.select("table_name", "n_rows", "filled_cells", "attempt")

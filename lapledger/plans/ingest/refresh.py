@@ -2,45 +2,61 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.catalog import CATALOG, Catalog
 from lapledger.operators.binding import StagedFiles, bind_columns, bind_table, name_columns
 from lapledger.operators.conform import conform_schema
-from lapledger.operators.profile import infer_types
+from lapledger.operators.profile import infer_types, row_counts
 from lapledger.plans.ingest import audit
-from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder, materialize, output_folder
-from lapledger.runtime.session import concurrently, literal_rows, with_retries
+from lapledger.runtime.session import (
+    WIDE_TABLE_SETTINGS,
+    concurrently,
+    literal_rows,
+    temporary_settings,
+    together,
+    with_retries,
+)
 from lapledger.sinks import snapshots
 from lapledger.sources import csv_folders, exports
 from lapledger.sources.archives import newest_table_files
 from lapledger.sources.landed import Landing
 
 
-def load_tables(files: DataFrame, destination: str, catalog: Catalog = CATALOG) -> DataFrame:
-    """Store table files as one typed snapshot per table name, and return the files loaded, without content.
+class Load(NamedTuple):
+    """What a refresh stored."""
+
+    tables: dict[str, DataFrame]
+    """The tables it wrote, as read back."""
+    files: DataFrame
+    """One row per table file that went into them, without its content."""
+
+
+def load_tables(files: DataFrame, destination: str, catalog: Catalog = CATALOG) -> Load:
+    """Store table files as one typed snapshot per table name.
 
     Every row keeps its ``feed``. Declared columns get their declared types and all others inferred ones.
     Tables at the destination for which there is no file are left as they are.
     """
     spark = files.sparkSession
-    storage.make_folder(spark, destination)
-    with ScratchFolder(spark, "files") as scratch:
+    with ScratchFolder(spark, "files") as scratch, temporary_settings(spark, WIDE_TABLE_SETTINGS):
         staged = StagedFiles(files, catalog, scratch.child("by-table"))
-        schemas = staged.schemas(infer=True)
+        listing = staged.files.select(*files.drop("content").columns).distinct()
+        schemas, listing = together(spark, lambda: staged.schemas(infer=True), lambda: materialize(listing, "listing"))
 
-        def store(table: str) -> None:
+        def store(table: str) -> DataFrame:
             columns = bind_columns(schemas[table], catalog.get(table, {}), taken=["feed"])
-            snapshots.write_snapshot(bind_table(staged.of_table(table), columns), destination, table)
+            return snapshots.write_snapshot(bind_table(staged.of_table(table), columns), destination, table)
 
-        concurrently(spark, store, schemas)
-        return materialize(staged.files.select(*files.drop("content").columns).distinct(), "loaded-files")
+        return Load(concurrently(spark, store, schemas), listing)
 
 
-def extract(archives: DataFrame, staging: str, catalog: Catalog = CATALOG) -> DataFrame:
-    """Store the tables of each feed's newest readable archive as typed snapshots; return the files loaded."""
+def extract(archives: DataFrame, staging: str, catalog: Catalog = CATALOG) -> Load:
+    """Store the tables of each feed's newest readable archive as typed snapshots."""
     return load_tables(newest_table_files(archives), staging, catalog)
 
 
@@ -50,20 +66,23 @@ def refresh(
     catalog: Catalog = CATALOG,
     retries: int = 1,
     write: snapshots.SnapshotWriter = snapshots.write_snapshot,
-) -> DataFrame:
-    """Extract to scratch space and, only once that has succeeded, publish; return the files loaded.
+) -> Load:
+    """Extract to scratch space and, only once that has succeeded, publish to the destination.
 
     Each of the two steps is tried again up to ``retries`` times. ``write`` stores one table at the destination.
     """
     spark = archives.sparkSession
     with ScratchFolder(spark, "staging") as staging:
-        loaded = with_retries(lambda: extract(archives, staging.uri, catalog), retries)
-        with_retries(lambda: snapshots.publish_staged(spark, staging.uri, destination, write), retries)
-    return loaded
+        staged = with_retries(lambda: extract(archives, staging.uri, catalog), retries)
 
+        def publish(table: str) -> DataFrame:
+            return snapshots.copy_snapshot(staged.tables[table], staging.uri, destination, table, write)
 
-def ingest_exports(files: DataFrame, destination: str, catalog: Catalog = CATALOG) -> DataFrame:
-    """Publish the tables of each feed's newest unpacked export; return the files loaded."""
+        return Load(with_retries(lambda: concurrently(spark, publish, staged.tables), retries), staged.files)
+
+
+def ingest_exports(files: DataFrame, destination: str, catalog: Catalog = CATALOG) -> Load:
+    """Publish the tables of each feed's newest unpacked export."""
     return load_tables(exports.table_files(exports.newest_exports(files)), destination, catalog)
 
 
@@ -86,7 +105,8 @@ def ingest_folder(
         typed = conform_schema(text, {column.header: column.kind for column in columns})
         return snapshots.write_snapshot(name_columns(typed, columns), destination, table)
 
-    return {table: stored for table, stored in concurrently(spark, store, found).items() if stored is not None}
+    with temporary_settings(spark, WIDE_TABLE_SETTINGS):
+        return {table: stored for table, stored in concurrently(spark, store, found).items() if stored is not None}
 
 
 def ingest_folder_report(
@@ -103,28 +123,27 @@ def ingest_folder_report(
     )
 
 
+def _column_totals(spark: SparkSession, load: Load, catalog: Catalog) -> DataFrame:
+    return audit.column_totals(spark, {table: rows.drop("feed") for table, rows in load.tables.items()}, catalog)
+
+
 def daily_full_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Run the daily job on the downloaded archives, and report control totals for each published table."""
-    destination = output_folder(spark, destination)
-    loaded = refresh(Landing(spark, data_dir).raw("zip_archives"), destination)
-    tables = loaded.groupBy("table_name").agg(F.count("*").alias("n_files"))
-    return audit.row_totals(snapshots.read_snapshots(spark, destination), CATALOG, tables)
+    load = refresh(Landing(spark, data_dir).raw("zip_archives"), output_folder(spark, destination))
+    return audit.row_totals(load.tables, CATALOG, load.files.groupBy("table_name").agg(F.count("*").alias("n_files")))
 
 
 def extract_typed_snapshots(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Run only the extraction, and report type, nulls and a control sum for each declared column stored."""
-    staging = output_folder(spark, destination)
-    extract(Landing(spark, data_dir).raw("zip_archives"), staging)
-    stored = {table: rows.drop("feed") for table, rows in snapshots.read_snapshots(spark, staging).items()}
-    return audit.column_totals(spark, stored, CATALOG).where("declared").drop("declared")
+    load = extract(Landing(spark, data_dir).raw("zip_archives"), output_folder(spark, destination))
+    return _column_totals(spark, load, CATALOG).where("declared").drop("declared")
 
 
 def ingest_csv_folders(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish the newest unpacked exports, and report what each feed contributed to each table."""
-    destination = output_folder(spark, destination)
-    loaded = ingest_exports(Landing(spark, data_dir).raw("csv_files"), destination)
-    listing = loaded.select("feed", "table_name", "export_date")
-    return audit.row_totals(snapshots.read_snapshots(spark, destination), CATALOG, listing).drop("int_total")
+    load = ingest_exports(Landing(spark, data_dir).raw("csv_files"), output_folder(spark, destination))
+    listing = load.files.select("feed", "table_name", "export_date")
+    return audit.row_totals(load.tables, CATALOG, listing).drop("int_total")
 
 
 def conform_catalog(
@@ -136,25 +155,17 @@ def conform_catalog(
     """
     if catalog is None:
         catalog = {table: schema for table, schema in CATALOG.items() if table not in ("drivers", "pit_stops")}
-    destination = output_folder(spark, destination)
-    ingest_exports(Landing(spark, data_dir).raw("csv_files"), destination, catalog)
-    stored = {table: rows.drop("feed") for table, rows in snapshots.read_snapshots(spark, destination).items()}
-    return audit.column_totals(spark, stored, catalog).selectExpr(
+    load = ingest_exports(Landing(spark, data_dir).raw("csv_files"), output_folder(spark, destination), catalog)
+    return _column_totals(spark, load, catalog).selectExpr(
         "table_name", "column_name", "declared", "dtype", "n_rows - null_count AS n_filled"
     )
 
 
 def refresh_replaces_previous(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish each feed's first export and then its newest to one destination, and compare the tables' sizes."""
-    destination = output_folder(spark, destination)
-    files = Landing(spark, data_dir).raw("csv_files")
-
-    def totals() -> DataFrame:
-        stored = snapshots.read_snapshots(spark, destination)
-        return audit.row_totals(stored, CATALOG, literal_rows(spark, zip(stored), "table_name string"))
-
-    load_tables(exports.table_files(exports.earliest_exports(files)), destination)
-    first = materialize(totals().selectExpr("table_name", "n_rows AS rows_first"), "first-totals")
-    ingest_exports(files, destination)
-    both = totals().join(first, "table_name", "left")
-    return both.selectExpr("table_name", "rows_first", "n_rows AS rows_second", "filled_cells")
+    files, destination = Landing(spark, data_dir).raw("csv_files"), output_folder(spark, destination)
+    first = load_tables(exports.table_files(exports.earliest_exports(files)), destination).tables
+    rows_first = dict(row_counts(spark, first).collect())
+    stored = first | ingest_exports(files, destination).tables
+    listing = literal_rows(spark, [(name, rows_first.get(name)) for name in stored], "table_name string, rows_first bigint")
+    return audit.row_totals(stored, CATALOG, listing).withColumnRenamed("n_rows", "rows_second").drop("int_total")

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.catalog import CATALOG, snake_case
-from lapledger.operators.binding import bind_columns, bind_table
 from lapledger.operators.profile import across_tables
 from lapledger.runtime.scratch import ScratchFolder, output_folder
 from lapledger.sinks import calendars
 from lapledger.sinks.snapshots import write_snapshot, write_snapshots
-from lapledger.sources import exports
+from lapledger.sources import csv_text, exports
 from lapledger.sources.archives import newest_table_files
 from lapledger.sources.landed import Landing
 
@@ -24,16 +23,15 @@ def load_row_table(spark: SparkSession, data_dir: str, table: str, destination:
 
 def declared_rows(files: DataFrame, table: str, lineage: Sequence[str] = ("feed",)) -> DataFrame:
     """The rows of one table's files in exactly its declared columns, named in snake case like landed tables."""
-    schema = CATALOG[table]
-    rows = bind_table(files.where(files.table_name == table), bind_columns(schema, schema), lineage)
-    return rows.toDF(*map(snake_case, rows.columns))
+    rows = csv_text.typed_rows(files.where(files.table_name == table), CATALOG[table], lineage)
+    return rows.toDF(*lineage, *map(snake_case, CATALOG[table]))
 
 
 def _load_from_files(files: DataFrame, tables: Sequence[str], destination: str | None) -> dict[str, DataFrame]:
     spark = files.sparkSession
     with ScratchFolder(spark, "files") as scratch:
         # Several writes share one read of the source.
-        chosen = scratch.materialize(files, "chosen") if len(tables) > 1 else files
+        chosen = scratch.materialize(files, "chosen", **exports.FILE_TABLE_OPTIONS) if len(tables) > 1 else files
         typed = {table: declared_rows(chosen, table) for table in tables}
         return write_snapshots(spark, typed, output_folder(spark, destination))
 

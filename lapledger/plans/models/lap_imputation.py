@@ -7,14 +7,16 @@ and the model learns from the timed laps how far off that is in each situation.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.catalog import ENTRY
-from lapledger.operators.ordered import OrderedGroups, max_before, sum_before
-from lapledger.operators.skew import HotKeys, find_hot_keys, lookup
+from lapledger.catalog import ARRIVAL, ENTRY, ROW_TABLES
+from lapledger.operators.ordered import OrderedGroups, following, previous
+from lapledger.operators.skew import HotKeys, lookup
+from lapledger.plans.racing.laps import laps_in_stints
 from lapledger.runtime.scratch import ScratchFolder, output_folder
 from lapledger.sinks.snapshots import write_snapshot
 from lapledger.sources.landed import Landing
@@ -37,25 +39,16 @@ def _geometric_mean(value: str) -> str:
     return f"exp(try_divide(sum({_log_steps(value)}), count({value})) / {_LOG_STEPS})"
 
 
-def describe_laps(laps: DataFrame, stops: DataFrame, hot_entries: HotKeys) -> DataFrame:
-    """Add what the model needs to current laps. Only laps marked ``is_known`` lend it their durations.
+def describe_laps(laps: DataFrame, hot_entries: HotKeys) -> DataFrame:
+    """Add what the model needs to laps in stints. Only laps marked ``is_known`` lend it their durations.
 
     ``nearby_ms`` is the driving time of the nearest other known laps, and ``situation`` says which those are.
     """
-    stop_ms = "CASE WHEN milliseconds > 0 THEN milliseconds WHEN duration > 0 THEN try_cast(duration * 1000 AS INT) END"
-    pits = stops.groupBy(*ENTRY, "lap").agg(F.expr(f"coalesce(sum({stop_ms}), 0) AS pit_ms"))
-    driven = laps.join(pits, [*ENTRY, "lap"], "left").selectExpr(
-        "*", "CASE WHEN is_known THEN nullif(greatest(milliseconds - coalesce(pit_ms, 0), 0), 0) END AS driving_ms"
+    driving_ms = "CASE WHEN is_known THEN nullif(greatest(milliseconds - coalesce(pit_ms, 0), 0), 0) END"
+    usable = "CASE WHEN driving_ms IS NOT NULL AND lap <> 1 THEN struct(stint, driving_ms) END"
+    neighbours = OrderedGroups(ENTRY, ["lap"], hot_entries).annotate(
+        laps.withColumn("driving_ms", F.expr(driving_ms)), earlier=previous(usable), later=following(usable)
     )
-
-    def nearest(order: str) -> str:
-        return f"CASE WHEN driving_ms IS NOT NULL AND lap <> 1 THEN struct({order}, stint, driving_ms) END"
-
-    forward, backward = OrderedGroups(ENTRY, ["lap"], hot_entries), OrderedGroups(ENTRY, ["reversed"], hot_entries)
-    stints = forward.annotate(driven, stint=sum_before("int(pit_ms IS NOT NULL)"))
-    looked_back = forward.annotate(stints, earlier=max_before(nearest("lap"))).selectExpr("*", "-bigint(lap) AS reversed")
-    neighbours = backward.annotate(looked_back, later=max_before(nearest("reversed")))
-
     situation = """
         CASE WHEN lap = 1 THEN 'start'
              WHEN earlier.stint = stint AND later.stint = stint THEN 'mid_stint'
@@ -67,7 +60,7 @@ def describe_laps(laps: DataFrame, stops: DataFrame, hot_entries: HotKeys) -> Da
                        WHEN 'end_of_stint' THEN earlier.driving_ms
                        ELSE coalesce(later.driving_ms, earlier.driving_ms) END"""
     return neighbours.withColumn("situation", F.expr(situation)).selectExpr(
-        *laps.columns, "coalesce(pit_ms, 0) AS pit_ms", "driving_ms", "situation", f"{nearby_ms} AS nearby_ms"
+        *laps.columns, "driving_ms", "situation", f"{nearby_ms} AS nearby_ms"
     )
 
 
@@ -80,24 +73,33 @@ class LapModel:
 
     @classmethod
     def fit(cls, described: DataFrame) -> LapModel:
-        """Learn from the known laps, in one aggregation."""
-        # The median keeps a count per distinct value, and the clipped steps have a fixed number of those.
+        """Learn from the known laps, in one pass."""
         ratio = _log_steps("driving_ms / nearby_ms")
-        clipped = f"CASE WHEN abs({ratio}) <= {_LOG_STEPS} THEN {ratio} END"
-        learned = described.rollup("situation").agg(
-            F.expr(f"exp(median({clipped}) / {_LOG_STEPS}) AS factor"), F.expr(f"{_geometric_mean('driving_ms')} AS typical_ms")
+        # Ratios beyond e times are outliers. Without them the histogram has a fixed number of steps.
+        histogram = described.groupBy("situation", F.expr(f"if(abs({ratio}) <= {_LOG_STEPS}, {ratio}, NULL) AS step")).agg(
+            F.expr("count(driving_ms) AS n_laps"), F.expr(f"sum({_log_steps('driving_ms')}) AS log_total")
+        )
+        learned = (
+            histogram.where("n_laps > 0")
+            .groupBy("situation")
+            .agg(
+                F.expr(f"exp(percentile(step, 0.5, n_laps) / {_LOG_STEPS}) AS factor"),
+                F.expr("sum(n_laps) AS n_laps"),
+                F.expr("sum(log_total) AS log_total"),
+            )
+            .collect()
         )
-        rows = {row.situation: row for row in learned.collect()}
-        overall = rows.pop(None, None)
-        factors = {situation: row.factor for situation, row in rows.items() if row.factor}
-        return cls(factors, (overall and overall.typical_ms) or FALLBACK_MS)
+        if not learned:
+            return cls({}, FALLBACK_MS)
+        mean_log = sum(row.log_total for row in learned) / sum(row.n_laps for row in learned) / _LOG_STEPS
+        return cls({row.situation: row.factor for row in learned if row.factor}, math.exp(mean_log))
 
     def predict(self, described: DataFrame, hot_races: HotKeys) -> DataFrame:
         """Add ``predicted_ms``. A car without other laps gets the typical pace of its race, or failing that of all."""
         races = described.groupBy("race_id").agg(F.expr(f"{_geometric_mean('driving_ms')} AS race_ms"))
         factor = F.coalesce(*(F.when(F.col("situation") == name, value) for name, value in self.factors.items()), F.lit(1.0))
         driving_ms = F.coalesce("nearby_ms", "race_ms", F.lit(self.typical_ms)) * factor
-        return lookup(described, races, hot_races, "left").withColumn("predicted_ms", driving_ms + F.col("pit_ms"))
+        return lookup(described, races, hot_races, "left").withColumn("predicted_ms", driving_ms + F.zeroifnull("pit_ms"))
 
 
 def impute_lap_milliseconds(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -106,21 +108,22 @@ def impute_lap_milliseconds(spark: SparkSession, data_dir: str, destination: str
     Hidden laps keep their real duration in the stored table, and show it as ``actual_ms`` beside the estimate.
     """
     landing = Landing(spark, data_dir)
-    raw, current = landing.raw("lap_times"), landing.current("lap_times")
-    hot_races = find_hot_keys(raw, ["race_id"])
-    laps = current.withColumn("is_imputed", F.expr("(milliseconds > 0) IS NOT TRUE")).withColumn(
-        "is_known", F.expr(f"NOT is_imputed AND lap % {HIDE_EVERY} <> 0")
+    hot_races, hot_entries = landing.hot_races_and_entries("lap_times", "pit_stops")
+    laps = (
+        laps_in_stints(landing, hot_entries)
+        .withColumn("is_imputed", F.expr("(milliseconds > 0) IS NOT TRUE"))
+        .withColumn("is_known", F.expr(f"NOT is_imputed AND lap % {HIDE_EVERY} <> 0"))
     )
 
     with ScratchFolder(spark, "imputation") as scratch:
-        described = describe_laps(laps, landing.current("pit_stops"), hot_races.narrow(raw, ENTRY))
-        described = scratch.materialize(described, "laps")
+        described = scratch.materialize(describe_laps(laps, hot_entries), "laps")
         estimate = f"int(least(greatest(rint(predicted_ms), 1), {2**31 - 1}))"
         filled = (
             LapModel.fit(described)
             .predict(described, hot_races)
             .withColumn("milliseconds", F.expr(f"if(is_imputed, {estimate}, milliseconds)"))
-            .selectExpr(*current.columns, "is_imputed", "CASE WHEN NOT is_known THEN predicted_ms END AS predicted_ms")
+            .withColumn("predicted_ms", F.expr("if(is_known, NULL, predicted_ms)"))
+            .select(*ROW_TABLES["lap_times"], ARRIVAL, "is_imputed", "predicted_ms")
         )
         stored = write_snapshot(filled, output_folder(spark, destination), "lap_times")
 

@@ -3,6 +3,9 @@
 Each export is reduced to *signals*: how many rows each table has and how that changed since the feed's last
 export, and what share of each column is null, numeric or a date or time. The usual range of a signal is
 learned from all exports with quantiles, which a minority of broken exports can't shift.
+
+A table with a signal far outside its range is *suspect*. Where small faults are routine, most exports have
+such a table, so an export is *flagged* only if its faults also stand out among those of the other exports.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import CATALOG, Catalog
 from lapledger.functions import conversions
-from lapledger.functions.sql_text import literal
+from lapledger.functions.sql_text import array, text_array
 from lapledger.operators.binding import declared_types
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import spread
 from lapledger.sources import csv_text
 from lapledger.sources.exports import table_files
 from lapledger.sources.landed import Landing
@@ -35,7 +39,7 @@ SIZE_NOISE = 0.15
 
 def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Per export and declared table: ``n_rows``, null without a file, and cell counts per declared column."""
-    declared = table_files(files, *catalog).withColumn("declared", F.expr(f"map_keys({declared_types(catalog)})"))
+    declared = table_files(spread(files), *catalog).withColumn("declared", F.expr(f"map_keys({declared_types(catalog)})"))
     per_column = (
         csv_text.cells(declared, header_row=True)
         .where("array_contains(declared, column_name)")
@@ -51,7 +55,7 @@ def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
         F.expr("max(n_rows) AS n_rows"),
         F.expr("map_from_entries(collect_list((column_name, (n_filled, n_numeric, n_temporal)))) AS counts"),
     )
-    expected = files.select(*EXPORT).distinct().selectExpr("*", f"explode(array({', '.join(map(literal, catalog))})) AS table_name")
+    expected = files.select(*EXPORT).distinct().selectExpr("*", f"explode({text_array(catalog)}) AS table_name")
     return expected.join(per_file, [*EXPORT, "table_name"], "left")
 
 
@@ -65,7 +69,8 @@ def export_signals(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     )
 
     def signal(column: str, name: str, value: str, noise: str) -> str:
-        return f"struct(string({column}) AS column_name, '{name}' AS signal, double({value}) AS value, double({noise}) AS noise)"
+        numbers = f"double({value}) AS value, double({noise}) AS noise"
+        return f"struct(string({column}) AS column_name, '{name}' AS signal, {numbers})"
 
     def share(name: str, part: str, whole: str) -> str:
         return signal("name", name, f"try_divide({part}, {whole})", f"{SHARE_NOISE} + try_divide(0.5, sqrt({whole}))")
@@ -82,8 +87,8 @@ def export_signals(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
         share("numeric_share", f"{counts}.n_numeric", f"{counts}.n_filled"),
         share("date_or_time_share", f"{counts}.n_temporal", f"{counts}.n_filled"),
     ]
-    of_columns = f"flatten(transform(map_keys({declared_types(catalog)}), name -> array({', '.join(of_column)})))"
-    signals = measured.selectExpr(*EXPORT, "table_name", f"inline(concat(array({', '.join(of_table)}), {of_columns}))")
+    of_columns = f"flatten(transform(map_keys({declared_types(catalog)}), name -> {array(of_column)}))"
+    signals = measured.selectExpr(*EXPORT, "table_name", f"inline(concat({array(of_table)}, {of_columns}))")
     return signals.dropna(subset="value")
 
 
@@ -96,25 +101,34 @@ def usual_ranges(signals: DataFrame) -> DataFrame:
 
 
 def score_exports(signals: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
-    """One row per export with its most unusual signal.
+    """One row per export with its ``suspect_tables``, a ``score`` over them, and its most unusual signal.
 
-    A signal's ``score`` is its distance from the usual range, in units of that range's width plus the noise.
+    A signal's ``deviation`` is its distance from the usual range, in units of that range's width plus the noise.
     """
     keyed_signals, keyed_ranges = (rows.withColumn("key", F.struct(*SIGNAL)) for rows in (signals, ranges))
     distance = "greatest(usual_low - value, value - usual_high, 0)"
+    if_suspect = f"FILTER (WHERE worst.deviation >= {threshold})"
     return (
         keyed_signals.join(F.broadcast(keyed_ranges.drop(*SIGNAL)), "key", "left")
-        .withColumn("score", F.expr(f"coalesce({distance} / (usual_high - usual_low + noise), 0)"))
+        .withColumn("deviation", F.expr(f"coalesce({distance} / (usual_high - usual_low + noise), 0)"))
+        .groupBy(*EXPORT, "table_name")
+        .agg(F.max(F.struct("deviation", *SIGNAL, "value", "usual_low", "usual_high")).alias("worst"))
         .groupBy(*EXPORT)
         .agg(
-            F.count_if(F.col("score") >= threshold).alias("n_unusual"),
-            F.max(F.struct("score", *SIGNAL, "value", "usual_low", "usual_high")).alias("worst"),
+            F.expr(f"coalesce(sum(ceil(log2(1 + worst.deviation))) {if_suspect}, 0) AS score"),
+            F.expr(f"array_join(sort_array(collect_list(table_name) {if_suspect}), ',') AS suspect_tables"),
+            F.max("worst").alias("worst_of_all"),
         )
-        .selectExpr(*EXPORT, "n_unusual > 0 AS flagged", "n_unusual", "worst.*")
+        .select(*EXPORT, "score", "suspect_tables", "worst_of_all.*")
     )
 
 
 def flag_unusual_exports(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Say for every export whether it looks suspicious, and which of its signals lies furthest from normal."""
+    """Say for every export whether to hold it back, which tables are suspect, and what lies furthest from normal.
+
+    An export is flagged if its score lies beyond Tukey's upper fence for the scores of all exports.
+    """
     signals = materialize(export_signals(Landing(spark, data_dir).raw("csv_files")), "signals")
-    return score_exports(signals, usual_ranges(signals), threshold)
+    scored = materialize(score_exports(signals, usual_ranges(signals), threshold), "export-scores")
+    lower, upper = scored.agg(F.percentile("score", [0.25, 0.75])).first()[0] or (0, 0)
+    return scored.selectExpr(*EXPORT, f"score > {upper + 1.5 * (upper - lower)} AS flagged", "* EXCEPT (feed, export_date)")

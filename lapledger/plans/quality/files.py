@@ -7,16 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.catalog import CATALOG, SPARK_TYPES, Catalog
+from lapledger.catalog import CATALOG, Catalog
 from lapledger.functions import conversions, inference
-from lapledger.functions.sql_text import literal
-from lapledger.operators.binding import StagedFiles, declared_types
+from lapledger.functions.sql_text import text_array
+from lapledger.operators.binding import declared_types
 from lapledger.operators.profile import preview
 from lapledger.operators.skew import find_hot_keys, lookup
-from lapledger.runtime.scratch import ScratchFolder, materialize
+from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import spread
 from lapledger.sources import csv_text
 from lapledger.sources.archives import describe_archives, newest_table_files
-from lapledger.sources.exports import TABLE_SUFFIX, table_files
+from lapledger.sources.exports import FILE_TABLE_OPTIONS, TABLE_SUFFIX, table_files
 from lapledger.sources.landed import Landing
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def profile_files(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     """For each feed's table file and header column: type and nulls as read, and after conforming."""
     kinds = f"transform(header, name -> try_element_at({declared_types(catalog)}, name))"
     cells = csv_text.cells(csv_text.with_header(files).withColumn("kinds", F.expr(kinds)), header_row=True)
-    is_kept = " ".join(f"WHEN '{kind}' THEN {conversions.convert('value', kind)} IS NOT NULL" for kind in SPARK_TYPES)
+    is_kept = conversions.converts("value", "coalesce(declared, 'string')")
     return (
         cells.withColumn("declared", F.expr("get(kinds, ordinal - 1)"))
         .groupBy("feed", "table_name", "ordinal", "column_name", "declared")
@@ -34,7 +35,7 @@ def profile_files(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
             F.expr(f"bit_and({inference.fitting_types('value')}) AS fits"),
             F.expr("count_if(row_no > 0) AS n_rows"),
             F.expr("count(value) AS n_read"),
-            F.expr(f"count_if(CASE coalesce(declared, 'string') {is_kept} END) AS n_kept"),
+            F.expr(f"count_if({is_kept}) AS n_kept"),
         )
         .selectExpr(
             "feed",
@@ -51,10 +52,11 @@ def profile_files(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
 
 def explore(archives: DataFrame, catalog: Catalog = CATALOG, preview_table: str = "circuits") -> DataFrame:
     """Unpack each feed's newest readable archive once, log a preview of one table, and profile every file."""
-    staged = StagedFiles(newest_table_files(archives), catalog, ScratchFolder(archives.sparkSession, "files").child("all"))
-    for feed, header, fields in preview(csv_text.rows(staged.of_table(preview_table)).select("feed", "header", "fields")).collect():
-        log.info("%s of %s: %s", preview_table, feed, dict(zip(header, fields, strict=False)))
-    return profile_files(staged.files, catalog)
+    files = materialize(newest_table_files(archives), "files", **FILE_TABLE_OPTIONS)
+    first_rows = preview(csv_text.rows(files.where(F.col("table_name") == preview_table)))
+    for row in first_rows.select("feed", "header", "fields").collect():
+        log.info("%s of %s: %s", preview_table, row.feed, dict(zip(row.header, row.fields, strict=False)))
+    return profile_files(spread(files), catalog)
 
 
 def header_drift(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
@@ -97,7 +99,7 @@ def archive_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     same_bytes = ["feed", "digest"]
     firsts = described.groupBy(*same_bytes).agg(F.min_by("archive_id", F.struct("fetched_at", "archive_id")).alias("first"))
-    tables = f"array({', '.join(map(literal, sorted(CATALOG)))})"
+    tables = text_array(sorted(CATALOG))
     missing = f"filter({tables}, name -> NOT array_contains(filled_members, concat(name, '{TABLE_SUFFIX}')))"
     return lookup(described, firsts, find_hot_keys(described, same_bytes)).selectExpr(
         "archive_id",
@@ -111,7 +113,7 @@ def archive_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines with more or fewer fields than their header, which reading would silently cut or pad."""
-    lines = csv_text.numbered_lines(table_files(Landing(spark, data_dir).raw("csv_files")))
+    lines = csv_text.numbered_lines(table_files(spread(Landing(spark, data_dir).raw("csv_files"))))
     return lines.selectExpr(
         "file_id", "line_no", "table_name", "size(header) AS expected_fields", "size(fields) AS found_fields", "line"
     ).where("found_fields <> expected_fields")

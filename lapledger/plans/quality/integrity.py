@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.catalog import ARRIVAL, ENTRY, EVENT_TABLES, ID_OWNERS, NATURAL_KEYS, ROW_TABLES
+from lapledger.catalog import ARRIVAL, CATALOG, ENTRY, EVENT_TABLES, ID_OWNERS, NATURAL_KEYS, ROW_TABLES
 from lapledger.functions.conversions import to_int
 from lapledger.operators import profile
 from lapledger.runtime.session import literal_rows
+from lapledger.sources import exports
+from lapledger.sources.csv_text import typed_rows
 from lapledger.sources.landed import Landing
 
 
@@ -71,8 +73,9 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_laps_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries whose current laps have no result, or differ from it in number or in total time."""
     landing = Landing(spark, data_dir)
+    _, hot_entries = landing.hot_races_and_entries("lap_times")
     driven = (
-        landing.current("lap_times")
+        landing.current("lap_times", hot_entries)
         .groupBy(*ENTRY)
         .agg(
             F.expr("count(*) AS lap_rows"),
@@ -92,3 +95,30 @@ def reconcile_laps_with_results(spark: SparkSession, data_dir: str) -> DataFrame
         .selectExpr(*ENTRY, f"{finding} AS finding", "result_laps", "lap_rows", "result_ms", "lap_ms")
         .where("finding IS NOT NULL")
     )
+
+
+def reconcile_constructor_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the teams whose stated points for a race aren't the sum of their cars', in each feed's newest export.
+
+    An export holds both figures in separate files, so a difference shows that one of them is stale or has lost rows.
+    """
+    newest = exports.newest_exports(Landing(spark, data_dir).raw("csv_files"))
+    files = exports.table_files(newest, "results", "constructor_results")
+    shared_columns = {name: CATALOG["results"][name] for name in ("raceId", "constructorId", "points")}
+    team = ["feed", "race_id", "constructor_id"]
+
+    def total(table: str) -> Column:
+        return F.expr(f"sum(coalesce(points, 0)) FILTER (WHERE table_name = '{table}')")
+
+    finding = """
+        CASE WHEN stated_points IS NULL THEN 'not_stated' WHEN summed_points IS NULL THEN 'no_results'
+             WHEN abs(stated_points - summed_points) > 1e-6 THEN 'points' END"""
+    return (
+        typed_rows(files, shared_columns, keep=["table_name", "feed"])
+        .toDF("table_name", *team, "points")
+        .dropna(subset=team)
+        .groupBy(*team)
+        .agg(total("constructor_results").alias("stated_points"), total("results").alias("summed_points"))
+        .withColumn("finding", F.expr(finding))
+        .where("finding IS NOT NULL")
+    )

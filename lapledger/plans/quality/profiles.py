@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lapledger.catalog import ARRIVAL, ENTRY, EVENT_TABLES, ROW_TABLES, columns_of_type
+from lapledger.catalog import ARRIVAL, ENTRY, EVENT_TABLES, ROW_TABLES, columns_by_table
 from lapledger.functions import casts, conversions
 from lapledger.operators import profile
 from lapledger.operators.conform import null_sentinel
@@ -17,6 +18,12 @@ from lapledger.sources.landed import Landing, text_columns
 COLUMN_KEY = ["table_name", "column_name"]
 
 
+def _listed(spark: SparkSession, columns: Mapping[str, list[str]]) -> DataFrame:
+    """The columns as rows, which keeps those of empty tables in a report."""
+    rows = [(table, name) for table, names in columns.items() for name in names]
+    return literal_rows(spark, rows, "table_name string, column_name string")
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells that are null or the marker, for every column that has some."""
     tables = Landing(spark, data_dir).raw_tables()
@@ -44,27 +51,33 @@ def preview_rows(spark: SparkSession, data_dir: str, table: str = "lap_times", n
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every converted column, the values that the lenient conversions silently lose or cut."""
-    converted = {
-        table: names
-        for table, schema in ROW_TABLES.items()
-        if (names := columns_of_type(schema, "int", "double", "date", "timestamp"))
-    }
-
-    def report(table: str, raw: DataFrame) -> DataFrame:
-        def measures(cell: str, field: T.StructField) -> dict[str, str]:
-            kind = ROW_TABLES[table][field.name]
-            value = conversions.convert(cell, kind)
-            is_cut = f"{conversions.has_fraction(cell)} AND {value} IS NOT NULL" if kind == "int" else "false"
-            return {
-                **profile.cell_fates(cell, field, kind),
-                "n_converted": f"count({value})",
-                "n_truncated": f"count_if({is_cut})",
-                "failed_example": f"min(CASE WHEN {conversions.is_lost(cell, kind)} THEN {cell} END)",
-            }
-
-        return profile.per_column(raw, measures, converted[table])
-
-    return profile.across_tables(spark, Landing(spark, data_dir).raw_tables(converted), report)
+    landing, converted = Landing(spark, data_dir), columns_by_table(ROW_TABLES, "int", "double", "date", "timestamp")
+
+    def outcome(cell: str, kind: str) -> str:
+        is_cut = conversions.has_fraction(cell) if kind == "int" else "false"
+        return f"""
+            CASE WHEN {cell} IS NULL THEN 'null' WHEN {conversions.is_marker(cell)} THEN 'marker'
+                 WHEN {conversions.convert(cell, kind)} IS NULL THEN concat('!', {cell})
+                 WHEN {is_cut} THEN 'cut' ELSE 'whole' END"""
+
+    def outcomes(table: str, raw: DataFrame) -> DataFrame:
+        # Most rows fare alike in all their columns, so they are counted before being split into cells.
+        per_column = [F.expr(outcome(name, ROW_TABLES[table][name])).alias(name) for name in converted[table]]
+        return raw.groupBy(*per_column).agg(F.count("*").alias("n")).unpivot("n", None, "column_name", "outcome")
+
+    counts = (
+        profile.across_tables(spark, landing.raw_tables(converted), outcomes)
+        .groupBy(*COLUMN_KEY)
+        .agg(
+            F.expr("sum(n) FILTER (WHERE outcome = 'null') AS n_null"),
+            F.expr("sum(n) FILTER (WHERE outcome = 'marker') AS n_marker"),
+            F.expr("sum(n) FILTER (WHERE outcome LIKE '!%') AS n_failed"),
+            F.expr("sum(n) FILTER (WHERE outcome IN ('whole', 'cut')) AS n_converted"),
+            F.expr("sum(n) FILTER (WHERE outcome = 'cut') AS n_truncated"),
+            F.expr("min(substr(outcome, 2)) FILTER (WHERE outcome LIKE '!%') AS failed_example"),
+        )
+    )
+    return _listed(spark, converted).join(counts, COLUMN_KEY, "left").fillna(0)
 
 
 def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +101,12 @@ def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report range, spread and exact distinct count of every numeric column after conforming."""
-    landing = Landing(spark, data_dir)
-    numeric = {table: names for table, schema in ROW_TABLES.items() if (names := columns_of_type(schema, "int", "double"))}
+    landing, numeric = Landing(spark, data_dir), columns_by_table(ROW_TABLES, "int", "double")
     numbers = {
         table: landing.typed(table).selectExpr(*(f"double({name}) AS {name}" for name in names))
         for table, names in numeric.items()
     }
-    # One null per column keeps the columns of empty tables in the report.
-    listed = [(table, name, None) for table, names in numeric.items() for name in names]
-    cells = profile.all_cells(spark, numbers).union(
-        literal_rows(spark, listed, "table_name string, column_name string, value double")
-    )
+    cells = profile.all_cells(spark, numbers).unionByName(_listed(spark, numeric), allowMissingColumns=True)
     return cells.groupBy(*COLUMN_KEY).agg(
         F.count("value").alias("n_values"),
         F.count_distinct("value").alias("n_distinct"),

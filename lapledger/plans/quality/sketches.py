@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from lapledger.catalog import EVENT_TABLES
 from lapledger.operators import profile
-from lapledger.operators.conform import null_sentinel
+from lapledger.operators.conform import null_sentinel, rewrite_columns
 from lapledger.operators.skew import find_hot_keys, lookup
 from lapledger.sources.landed import Landing
 
@@ -28,14 +28,17 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each delivered column's distinct values, markers aside, to spot keys and constant columns."""
 
     def measures(cell: str, _field: T.StructField) -> dict[str, str]:
-        # Cells are hashed because the sketch would skip empty text. A sketch's estimate depends on the order of
-        # its input until it has been merged, so it is merged with itself.
-        sketch = f"hll_sketch_agg(nvl2({cell}, xxhash64({cell}), NULL), {DISTINCT_SKETCH_BITS})"
+        # A sketch's estimate depends on the order of its input until it has been merged, if only with itself.
+        sketch = f"hll_sketch_agg({cell}, {DISTINCT_SKETCH_BITS})"
         estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
         return {"n_values": f"count({cell})", "approx_distinct": f"least({estimate}, count({cell}))"}
 
-    tables = Landing(spark, data_dir).raw_tables()
-    return profile.across_tables(spark, tables, lambda _, table: profile.per_column(null_sentinel(table), measures))
+    def report(_table: str, raw: DataFrame) -> DataFrame:
+        # The sketch would skip empty text, so it is given hashes.
+        hashes = rewrite_columns(null_sentinel(raw), lambda cell, _: f"nvl2({cell}, xxhash64({cell}), NULL)")
+        return profile.per_column(hashes, measures)
+
+    return profile.across_tables(spark, Landing(spark, data_dir).raw_tables(), report)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.045) -> DataFrame:

@@ -7,22 +7,45 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import ENTRY
 from lapledger.operators.ordered import OrderedGroups, following, min_before, previous, sum_before
-from lapledger.operators.skew import find_hot_keys
+from lapledger.operators.skew import HotKeys, find_hot_keys
+from lapledger.operators.versions import current_rows
 from lapledger.sources.landed import Landing
 
 
+def laps_in_stints(landing: Landing, hot_entries: HotKeys) -> DataFrame:
+    """The current laps with their ``stint`` and, on laps with a stop, the ``pit_ms`` spent in the pits.
+
+    A stop ends a stint even if the row of its lap was lost.
+    """
+    raw_laps, stops = landing.raw("lap_times"), landing.current("pit_stops", hot_entries)
+    stop_ms = "CASE WHEN milliseconds > 0 THEN milliseconds WHEN duration > 0 THEN try_cast(duration * 1000 AS INT) END"
+    stop_laps = stops.groupBy(*ENTRY, F.expr("string(lap) AS lap")).agg(F.expr(f"coalesce(sum({stop_ms}), 0) AS pit_ms"))
+    # Stops travel with the laps as rows of their own, each sorting right after its lap. That saves a join.
+    both = raw_laps.unionByName(stop_laps, allowMissingColumns=True).withColumn("is_stop", F.isnotnull("pit_ms"))
+    timeline = OrderedGroups(ENTRY, ["lap", "is_stop"], hot_entries).annotate(
+        current_rows(hot_entries.gather(both), "lap_times", per=["is_stop"]),
+        stops_before=sum_before("int(is_stop)"),
+        next_lap=following("lap"),
+        next_pit_ms=following("pit_ms"),
+    )
+    return timeline.where("NOT is_stop").selectExpr(
+        *raw_laps.columns, "int(stops_before + 1) AS stint", "if(next_lap = lap, next_pit_ms, NULL) AS pit_ms"
+    )
+
+
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each race lap by lap: elapsed time, and the gaps to the leader and to the car ahead.
 
     A lost or untimed lap ends a car's trace, since its elapsed time is unknown from there on.
     """
     landing = Landing(spark, data_dir)
-    delivered, same_lap = landing.typed("lap_times"), ["race_id", "lap"]
-    hot_races = find_hot_keys(delivered, ["race_id"])
-    entries = OrderedGroups(ENTRY, ["lap"], hot_races.narrow(delivered, ENTRY))
-    fields = OrderedGroups(same_lap, ["elapsed_ms", "driver_id"], hot_races.narrow(delivered, same_lap))
+    hot_races, hot_entries = landing.hot_races_and_entries("lap_times")
+    hot_fields = hot_races.narrow(landing.typed("lap_times"), ["race_id", "lap"])
+    entries = OrderedGroups(ENTRY, ["lap"], hot_entries)
+    fields = OrderedGroups(["race_id", "lap"], ["elapsed_ms", "driver_id"], hot_fields)
 
-    timed = landing.current("lap_times").select(*ENTRY, "lap", "milliseconds").where("lap >= 1 AND milliseconds > 0")
+    laps = landing.current("lap_times", hot_entries)
+    timed = laps.select(*ENTRY, "lap", "milliseconds").where("lap >= 1 AND milliseconds > 0")
     traces = (
         entries.annotate(timed, laps_before=sum_before("1"), ms_before=sum_before("milliseconds"))
         .where("laps_before = lap - 1")
@@ -43,22 +66,9 @@ def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     Pace is taken from clean laps: timed, and neither the standing start nor one with a stop.
     """
     landing = Landing(spark, data_dir)
-    delivered = landing.raw("lap_times").select(*ENTRY).union(landing.raw("pit_stops").select(*ENTRY))
-    hot_entries = find_hot_keys(delivered, ["race_id"]).narrow(delivered, ENTRY)
-
-    laps = landing.current("lap_times").selectExpr(*ENTRY, "lap", "milliseconds", "false AS is_stop")
-    stop_laps = landing.current("pit_stops").selectExpr(*ENTRY, "lap", "true AS is_stop").dropna().distinct()
-    # A stop sorts right after the lap it was made on, and ends a stint even if that lap's row was lost.
-    timeline = OrderedGroups(ENTRY, ["lap", "is_stop"], hot_entries).annotate(
-        laps.unionByName(stop_laps, allowMissingColumns=True),
-        stops_before=sum_before("int(is_stop)"),
-        next_lap=following("lap"),
-    )
-    stints = timeline.where("NOT is_stop").selectExpr(
-        *ENTRY,
-        "int(stops_before + 1) AS stint",
-        "lap",
-        "CASE WHEN milliseconds > 0 AND lap <> 1 AND NOT next_lap <=> lap THEN milliseconds END AS clean_ms",
+    _, hot_entries = landing.hot_races_and_entries("lap_times", "pit_stops")
+    stints = laps_in_stints(landing, hot_entries).selectExpr(
+        *ENTRY, "stint", "lap", "if(milliseconds > 0 AND lap <> 1 AND pit_ms IS NULL, milliseconds, NULL) AS clean_ms"
     )
     return (
         OrderedGroups([*ENTRY, "stint"], ["clean_ms", "lap"], hot_entries)

@@ -49,9 +49,9 @@ class ScratchFolder:
         """The address of something inside the folder."""
         return storage.child(self.uri, *names)
 
-    def materialize(self, rows: DataFrame, name: str) -> DataFrame:
+    def materialize(self, rows: DataFrame, name: str, **parquet_options) -> DataFrame:
         """Compute ``rows`` once into the folder and return them without their lineage."""
-        rows.write.parquet(self.child(name))
+        rows.write.options(**parquet_options).parquet(self.child(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.child(name))
 
     def rename(self, old: str, new: str) -> None:
@@ -62,12 +62,12 @@ class ScratchFolder:
             raise OSError(f"could not rename {self.child(old)} to {self.child(new)}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **parquet_options) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts as long as the application.
 
     Unlike a cached frame, the table has a measured size, which Spark uses to choose how to join it.
     """
-    return ScratchFolder(rows.sparkSession, label).materialize(rows, "rows")
+    return ScratchFolder(rows.sparkSession, label).materialize(rows, "rows", **parquet_options)
 
 
 def output_folder(spark: SparkSession, destination: str | None) -> str:

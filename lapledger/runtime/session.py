@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,7 +19,20 @@ from lapledger.catalog import struct_type
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
+
+# The JVM interprets methods over 8000 bytes instead of compiling them, which halves the speed on wide tables.
+# With this limit Spark generates several short methods for such tables.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# Settings that make the jobs faster. Results never depend on them.
+RECOMMENDED_SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
+    # A refresh generates more classes than the default cache holds, and streams reuse them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every Column slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +63,11 @@ def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
     return {key: future.result() for key, future in futures.items()}
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side and return their results in order."""
+    return list(concurrently(spark, lambda action: action(), actions).values())
+
+
 def with_retries(step: Callable[[], Result], retries: int) -> Result:
     """Run a repeatable step, trying again up to ``retries`` times. The last failure is raised."""
     for left in range(retries, 0, -1):
@@ -60,6 +78,15 @@ def with_retries(step: Callable[[], Result], retries: int) -> Result:
     return step()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a stored table's rows out to all cores if it has too few splits to occupy them; no shuffle otherwise.
+
+    A few megabytes of compressed file contents hold millions of cells, but Spark sizes tasks by stored bytes.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
     """A few metadata rows, such as table names, as a frame whose exact size Spark knows."""
     schema = struct_type(columns) if isinstance(columns, str) else columns

@@ -5,6 +5,7 @@ Only names, sizes and empty marker files go through here. Executors read and wri
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def exactly(uri: str) -> str:
+    """The address as a glob pattern that matches only itself. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder is there."""
     system, path = resolve(spark, uri)

@@ -11,7 +11,7 @@ from lapledger.catalog import Catalog, struct_type
 from lapledger.operators.binding import BoundColumn, StagedFiles, bind_columns, bind_table, stored_schema
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder
-from lapledger.runtime.session import concurrently, literal_rows
+from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings
 from lapledger.sinks.partitions import BucketedTable
 from lapledger.sinks.snapshots import table_folder
 
@@ -47,7 +47,7 @@ class FeedTables:
 
         Doing so twice has the same effect as once.
         """
-        with ScratchFolder(self.spark, "files") as scratch:
+        with ScratchFolder(self.spark, "files") as scratch, temporary_settings(self.spark, WIDE_TABLE_SETTINGS):
             staged = StagedFiles(files.select(*FILE_KEY, "content"), self.catalog, scratch.child("by-table"))
             columns = self._add_columns(staged)
 

@@ -40,11 +40,6 @@ def buckets_for(expected_bytes: int) -> int:
     return min(MAX_BUCKETS, expected_bytes // BYTES_PER_BUCKET + 1)
 
 
-def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    same = " AND ".join(f"kept.{name} <=> unwanted.{name}" for name in map(identifier, unwanted.columns))
-    return rows.alias("kept").join(unwanted.alias("unwanted"), F.expr(same), "left_anti")
-
-
 class BucketedTable:
     """A table partitioned by a hash of one column, so that an update reads and writes only its keys' buckets.
 
@@ -82,7 +77,10 @@ class BucketedTable:
         listed = [key for (key,) in keys.select(self.key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
         if len(listed) <= MAX_LISTED_KEYS:
             stored = stored.where(is_among(identifier(self.key), listed))
-        self._placed(_without(rows.distinct(), stored)).write.parquet(self.folder, "append", self._column)
+        both = rows.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+        distinct = both.groupBy(*map(identifier, self.schema.names)).agg(F.bool_or("is_stored").alias("is_stored"))
+        new = distinct.where("NOT is_stored").drop("is_stored")
+        self._placed(new).write.parquet(self.folder, "append", self._column)
 
     def replace(self, rows: DataFrame, buckets: Sequence[int]) -> None:
         """Make ``rows``, which must all lie in ``buckets``, the whole content of those buckets."""
@@ -96,7 +94,9 @@ class BucketedTable:
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that equal a row of ``keys`` in all its columns, and put ``rows`` in their place."""
         buckets = self.buckets_of(keys)
-        self.replace(_without(self.read(buckets), keys).unionByName(rows), buckets)
+        same = " AND ".join(f"stored.{name} <=> outdated.{name}" for name in map(identifier, keys.columns))
+        kept = self.read(buckets).alias("stored").join(keys.alias("outdated"), F.expr(same), "left_anti")
+        self.replace(kept.unionByName(rows), buckets)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))

@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lapledger.operators.profile import across_tables
 from lapledger.runtime import storage
 from lapledger.runtime.session import concurrently
 
@@ -60,12 +60,12 @@ def list_snapshots(spark: SparkSession, root: str) -> list[str]:
     return [unquote(entry.name) for entry in entries if entry.is_folder and not entry.name.startswith((".", "_"))]
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A finished snapshot, in the schema that its files carry."""
+def read_snapshot(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """A finished snapshot. Giving the schema it was written with saves Spark a job to look that up."""
     folder = table_folder(root, table)
     if not storage.exists(spark, storage.child(folder, "_SUCCESS")):
         raise UnfinishedSnapshotError(f"{folder} holds no finished snapshot")
-    return spark.read.parquet(folder)
+    return spark.read.load(folder, "parquet", schema)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -73,34 +73,33 @@ def read_snapshots(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return concurrently(spark, lambda table: read_snapshot(spark, root, table), list_snapshots(spark, root))
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], destination: str) -> DataFrame:
-    """Write tables straight to a destination and return ``table_name`` and ``n_rows`` as counted there."""
-    published = write_snapshots(spark, tables, destination)
-    return across_tables(spark, published, lambda _, rows: rows.selectExpr("count(*) AS n_rows"), "n_rows bigint")
-
-
-def publish_staged(
-    spark: SparkSession, staging: str, destination: str, write: SnapshotWriter = write_snapshot
-) -> list[str]:
-    """Copy every staged snapshot to the same place below ``destination``; return the tables copied.
+def copy_snapshot(
+    staged: DataFrame, staging: str, destination: str, table: str, write: SnapshotWriter = write_snapshot
+) -> DataFrame:
+    """Copy one snapshot, read as ``staged``, to the destination and return it as read back from there.
 
-    Nothing is copied unless all staged snapshots are finished. Each copy ends with a receipt naming the
-    write it came from, so running again after a failure copies only the tables that are still missing.
+    A copy ends with a receipt that names the write it came from, and isn't made again while that receipt stands.
     """
+    spark = staged.sparkSession
     if storage.is_same(spark, staging, destination):
         raise ValueError("staging and destination must be different folders")
+    # Spark puts an id that is unique to the write in the name of every data file.
+    first_file = storage.first_match(spark, storage.child(table_folder(staging, table), "part-*-*.parquet"))
+    if not first_file:
+        return write(staged, destination, table)
+    receipt = storage.child(table_folder(destination, table), "_COPY_OF_" + first_file.partition(".")[0])
+    if storage.exists(spark, receipt):
+        return read_snapshot(spark, destination, table, staged.schema)
+    copied = write(staged, destination, table)
+    storage.touch(spark, receipt)
+    return copied
+
+
+def publish_staged(spark: SparkSession, staging: str, destination: str) -> dict[str, DataFrame]:
+    """Copy every snapshot in a staging folder to the same place below ``destination``; return them as read back.
+
+    Nothing is copied unless all staged snapshots are finished. After a failure, running again copies only
+    the tables that are still missing.
+    """
     staged = read_snapshots(spark, staging)
-    storage.make_folder(spark, destination)
-
-    def copy(table: str) -> bool:
-        # Spark puts an id that is unique to the write in the name of every data file.
-        first_file = storage.first_match(spark, storage.child(table_folder(staging, table), "*.parquet"))
-        receipt = first_file and storage.child(table_folder(destination, table), f"_COPY_OF_{first_file.split('.')[0]}")
-        if receipt and storage.exists(spark, receipt):
-            return False
-        write(staged[table], destination, table)
-        if receipt:
-            storage.touch(spark, receipt)
-        return True
-
-    return [table for table, copied in concurrently(spark, copy, staged).items() if copied]
+    return concurrently(spark, lambda table: copy_snapshot(staged[table], staging, destination, table), staged)

@@ -40,7 +40,7 @@ def _alike_files(spark: SparkSession, uri: str, multiline: bool, whole_file_byte
     blocks = lines.groupBy("file", "file_size", "block").agg(
         F.expr("min_by(xxhash64(line), position) AS header"),
         F.expr(r"min_by(endswith(line, '\r'), position) AS crlf"),
-        F.expr(f"max({multiline_files.has_odd_quotes('line') if multiline else 'false'}) AS has_breaks"),
+        F.expr(f"max({multiline_files.has_inner_break('line') if multiline else 'false'}) AS has_breaks"),
     )
     files = blocks.groupBy("file", (F.col("file_size") > whole_file_bytes).alias("large")).agg(
         F.expr("min_by(header, block) AS header"),
@@ -68,12 +68,12 @@ def csv_scan(
     """Read one table as text, binding the columns of its files by exact header name.
 
     By default a record is a line and a backslash escapes a quote. With ``multiline``, files follow RFC 4180:
-    quotes are doubled and quoted fields may hold line breaks. Either way a large file is read by many tasks.
-    ``options`` go to Spark's CSV reader.
+    records end at LF or CRLF, quotes are doubled, and quoted fields may hold line breaks. Either way
+    a large file is read by many tasks. ``options`` go to Spark's CSV reader.
     """
 
     def read(paths: list[str], **dialect) -> DataFrame:
-        return spark.read.options(**{"header": True, **dialect, **options}).csv(paths)
+        return spark.read.options(**{"header": True, **dialect, **options}).csv(list(map(storage.exactly, paths)))
 
     if not multiline and not storage.is_folder(spark, uri):
         return read([uri])

@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.catalog import Schema
 from lapledger.functions import delimited
-from lapledger.functions.sql_text import identifier
+from lapledger.functions.conversions import convert
+from lapledger.functions.sql_text import text_array
 
 _TEXT = delimited.without_byte_order_mark("content")
 
@@ -57,36 +59,29 @@ def cells(files: DataFrame, header_row: bool = False) -> DataFrame:
     )
 
 
-def cell_column(position: int) -> str:
-    """The name under which :func:`named_cells` returns the cell for ``names[position]``."""
-    return f"cell_{position}"
+def _indexed_fields(count: int) -> list[str]:
+    return [f"{delimited.field_at('fields', f'get(indexes, {i})')} AS _{i}" for i in range(count)]
 
 
-def _with_indexes(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    return files.selectExpr("*", f"array({', '.join(delimited.index_of('header', name) for name in names)}) AS indexes")
+def typed_rows(files: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFrame:
+    """One row per data row: the ``keep`` columns of :func:`rows`, then one typed column per name in ``schema``.
 
-
-def _pick_cells(records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    picked = [f"{delimited.field_at('fields', f'get(indexes, {i})')} AS {cell_column(i)}" for i in range(len(names))]
-    return records.selectExpr(*map(identifier, keep), *picked)
-
-
-def named_cells(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per data row: the ``keep`` columns of :func:`rows`, then the text under each of ``names``.
-
-    Names match exactly, wherever they stand in a header. A name that a header lacks gives null.
+    Names match exactly, wherever they stand in a header, and give null where a header lacks them. The typed
+    columns are named by position, since header names may clash with each other or with ``keep``.
     """
-    return _pick_cells(rows(_with_indexes(with_header(files), names)), names, keep)
+    indexed = with_header(files).selectExpr("*", f"{delimited.indexes_of('header', text_array(schema))} AS indexes")
+    typed = [f"{convert(f'_{i}', kind)} AS _{i}" for i, kind in enumerate(schema.values())]
+    return rows(indexed).selectExpr(*keep, *_indexed_fields(len(schema))).selectExpr(*keep, *typed)
 
 
-def multiline_named_cells(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Like :func:`named_cells`, for files whose quoted fields hold doubled quotes and line breaks."""
+def multiline_rows(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like :func:`typed_rows`, for files with doubled quotes and line breaks in quoted fields. Cells stay as read."""
     filled = f"filter({delimited.multiline_records(_TEXT)}, record -> {delimited.is_filled('record')})"
-    split = files.withColumn("records", F.expr(filled))
-    headed = split.withColumn("header", F.expr(delimited.multiline_fields("get(records, 0)")))
-    records = (
-        _with_indexes(headed, names)
+    return (
+        files.selectExpr(*keep, f"{filled} AS records")
+        .selectExpr("*", f"{delimited.multiline_fields('get(records, 0)')} AS header")
+        .selectExpr("*", f"{delimited.indexes_of('header', text_array(names))} AS indexes")
         .selectExpr("*", "explode(slice(records, 2, size(records))) AS record")
-        .withColumn("fields", F.expr(delimited.multiline_fields("record")))
+        .selectExpr("*", f"{delimited.multiline_fields('record')} AS fields")
+        .selectExpr(*keep, *_indexed_fields(len(names)))
     )
-    return _pick_cells(records, names, keep)

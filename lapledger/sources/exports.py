@@ -16,6 +16,15 @@ TABLE_SUFFIX = ".csv"
 # Paths of table files: at the top of the export, not hidden, and with the suffix in lower case.
 TABLE_PATH = r"[^/_.][^/]*\.csv"
 
+# Parquet options for storing rows that each hold a whole file. Small row groups let several tasks share
+# a Parquet file, and keep the batch of texts that a reader holds in memory small.
+FILE_TABLE_OPTIONS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary#content": False,
+}
+
 
 def read_export_folders(spark: SparkSession, root: str) -> DataFrame:
     """Read many small exports laid out on storage as ``<root>/<feed>/<yyyy-mm-dd>/<table>.csv``.

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lapledger.catalog import ARRIVAL, EVENT_TABLES, ROW_TABLES, struct_type
+from lapledger.catalog import ARRIVAL, ENTRY, EVENT_TABLES, ROW_TABLES, struct_type
 from lapledger.operators.conform import conform_schema
+from lapledger.operators.skew import HotKeys, find_hot_keys
 from lapledger.operators.versions import current_rows
 from lapledger.runtime import storage
 
@@ -68,10 +70,20 @@ class Landing:
         """Every row of a row table, with markers as nulls and cells in their declared types."""
         return conform_schema(self.raw(table), ROW_TABLES[table])
 
-    def current(self, table: str) -> DataFrame:
-        """The latest typed version of each fact in an event table."""
-        return current_rows(self.raw(table), table)
+    def current(self, table: str, hot_entries: HotKeys | None = None) -> DataFrame:
+        """The latest typed version of each fact in an event table.
+
+        Work that goes on per entry should pass the table's hot entries: without any, it needs no second shuffle.
+        """
+        raw = self.raw(table)
+        return current_rows(raw if hot_entries is None else hot_entries.gather(raw), table)
 
     def race_years(self) -> DataFrame:
         """``race_id`` and typed ``year`` of every race."""
         return self.typed("races").select("race_id", "year")
+
+    def hot_races_and_entries(self, *tables: str) -> tuple[HotKeys, HotKeys]:
+        """The races, and the entries within them, that have too many rows in these event tables for one task."""
+        delivered = reduce(DataFrame.union, (self.raw(table).select(*ENTRY) for table in tables))
+        hot_races = find_hot_keys(delivered, ["race_id"])
+        return hot_races, hot_races.narrow(delivered, ENTRY)

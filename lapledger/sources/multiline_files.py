@@ -15,6 +15,7 @@ from lapledger.functions import delimited
 from lapledger.functions.sql_text import matches
 from lapledger.operators.ordered import OrderedGroups, sum_before
 from lapledger.operators.skew import find_hot_keys
+from lapledger.runtime import storage
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
@@ -25,7 +26,7 @@ def placed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Positions are handed out as a task reads its block, so a repeated task hands out the same ones.
     """
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
+    return spark.read.text(list(map(storage.exactly, paths)), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS block",
@@ -34,14 +35,19 @@ def placed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def has_odd_quotes(line: str) -> str:
+def _has_odd_quotes(line: str) -> str:
     """Whether a line opens or closes a quoted field that spans lines."""
     return f"""((octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1)"""
 
 
+def has_inner_break(line: str) -> str:
+    """Whether a line shows that its file can't be read line by line."""
+    return rf"({_has_odd_quotes(line)} OR contains({line}, '\r') AND {line} RLIKE '(?s)\r.')"
+
+
 def read_in_parallel(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
     """The data rows, as text, of files that share ``header``. A stray quote fails the read rather than merge rows."""
-    lines = placed_lines(spark, paths).selectExpr("* EXCEPT (file_size)", f"int({has_odd_quotes('line')}) AS odd")
+    lines = placed_lines(spark, paths).selectExpr("* EXCEPT (file_size)", f"int({_has_odd_quotes('line')}) AS odd")
     files = OrderedGroups(["file"], ["block", "position"], find_hot_keys(lines, ["file"]))
     counted = files.annotate(
         lines, odd_before=sum_before("odd"), filled_before=sum_before(f"int({delimited.is_filled('line')})")

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapledger.catalog import ARRIVAL, ROW_TABLES, struct_type
-from lapledger.operators.conform import conform_schema
-from lapledger.operators.profile import cell_fates, per_column
+from lapledger.functions.conversions import is_marker
+from lapledger.operators.conform import conform_schema, conformed, is_text
+from lapledger.operators.profile import per_column
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
 from lapledger.sinks.partitions import BucketedTable, buckets_for
@@ -32,15 +33,24 @@ def append_distinct_laps(laps: DataFrame, store: BucketedTable) -> DataStreamWri
     No watermark could bound how late a repeat comes, so streaming state would grow into a second copy of the
     table. Each batch is checked against the stored rows of its races instead, which also makes replays harmless.
     """
-    typed = conform_schema(laps.drop(ARRIVAL), LAP_COLUMNS)
-    return typed.writeStream.foreachBatch(lambda batch, _: store.append_new(batch, keys=batch))
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        store.append_new(conform_schema(batch, LAP_COLUMNS), keys=batch)
+
+    return laps.drop(ARRIVAL).writeStream.foreachBatch(apply_batch)
 
 
 def daily_profile(laps: DataFrame) -> DataFrame:
     """Rows, nulls, markers and failed conversions per delivery day and column, for a table or a stream."""
 
     def measures(cell: str, field: T.StructField) -> dict[str, str]:
-        return {"n_rows": "count(*)", **cell_fates(cell, field, LAP_COLUMNS[field.name])}
+        n_marker = f"count_if({is_marker(cell)})" if is_text(field) else "0L"
+        return {
+            "n_rows": "count(*)",
+            "n_null": f"count(*) - count({cell})",
+            "n_marker": n_marker,
+            "n_failed": f"count({cell}) - {n_marker} - count({conformed(cell, field, LAP_COLUMNS[field.name])})",
+        }
 
     dated = laps.withColumn("delivery_date", F.to_date(ARRIVAL))
     return per_column(dated, measures, list(LAP_COLUMNS), by=["delivery_date"])

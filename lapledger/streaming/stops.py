@@ -7,8 +7,9 @@ executor state. Here both sides are kept as Parquet, and each batch reads only t
 from __future__ import annotations
 
 import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +18,7 @@ from lapledger.functions import wall_clock
 from lapledger.operators.conform import conform_schema
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
+from lapledger.runtime.session import together
 from lapledger.sinks.partitions import BucketedTable, buckets_for
 from lapledger.sinks.snapshots import table_folder
 from lapledger.sources.landed import Landing
@@ -29,59 +31,79 @@ _LAP = [*ENTRY, "lap"]
 _MATCHES = struct_type("race_id bigint, driver_id bigint, lap int, stop int, stop_ms int, lap_ms int, driving_ms bigint")
 
 
+class _Side(NamedTuple):
+    """The stops or the laps: those of this batch, all seen so far, and the period that this batch's cover."""
+
+    new: DataFrame
+    seen: DataFrame
+    start: Column
+    end: Column
+
+
 def match_store(spark: SparkSession, root: str, buckets: int) -> BucketedTable:
     """The table of matches below ``root``."""
     return BucketedTable(spark, table_folder(root, "stops_with_laps"), _MATCHES, "race_id", buckets)
 
 
-def _sightings(rows: DataFrame) -> DataFrame:
-    """Fold the copies of a row into their first and last delivery within each period of ``MAX_APART``.
+def _typed(batch: DataFrame, table: str, *columns: str) -> DataFrame:
+    rows = batch.where(F.col("source") == table).select(*_LAP, *columns, ARRIVAL)
+    return conform_schema(rows, ROW_TABLES[table]).dropna(subset=_LAP)
+
+
+def _open_periods(stops: DataFrame) -> DataFrame:
+    """For each distinct stop, the periods in which a lap must be delivered to match it.
 
-    Copies in between lie closer than that to both ends, so they could match nothing that the ends don't.
+    Copies delivered within ``MAX_APART`` of each other fold into one period, so however often a stop is sent,
+    a lap meets it only a few times.
     """
-    period = f"floor({wall_clock.seconds_between(wall_clock.EPOCH, ARRIVAL)} / {int(MAX_APART.total_seconds())})"
+    slot = f"floor({wall_clock.seconds_between(wall_clock.EPOCH, ARRIVAL)} / {int(MAX_APART.total_seconds())})"
     return (
-        rows.groupBy(*rows.drop(ARRIVAL).columns, F.expr(period).alias("period"))
-        .agg(F.min(ARRIVAL).alias("first_seen"), F.max(ARRIVAL).alias("last_seen"))
-        .drop("period")
+        stops.groupBy(*_LAP, "stop", F.col("milliseconds").alias("stop_ms"), F.expr(slot).alias("slot"))
+        .agg((F.min(ARRIVAL) - MAX_APART).alias("open_from"), (F.max(ARRIVAL) + MAX_APART).alias("open_to"))
+        .drop("slot")
     )
 
 
-def _matches(with_stops: DataFrame, with_laps: DataFrame) -> DataFrame:
-    stops = with_stops.where("is_stop").selectExpr(*_LAP, "stop", "milliseconds AS stop_ms", "first_seen", "last_seen")
-    laps = with_laps.where("NOT is_stop").select(
-        *_LAP,
-        F.col("milliseconds").alias("lap_ms"),
-        (F.col("first_seen") - MAX_APART).alias("open_from"),
-        (F.col("last_seen") + MAX_APART).alias("open_to"),
-    )
+def _remember(rows: DataFrame, folder: str, batch_id: int, start: str, end: str) -> _Side:
+    """Store one side of a batch, replacing what an earlier try of that batch stored."""
+    reader, batch_folder = rows.sparkSession.read.schema(rows.schema), storage.child(folder, f"batch={batch_id}")
+    rows.write.parquet(batch_folder, "overwrite")
+    new = reader.parquet(batch_folder)
+    [span] = new.selectExpr(f"string(min({start}))", f"string(max({end}))").collect()
+    return _Side(new, reader.parquet(folder), *(F.lit(moment).cast("timestamp_ntz") for moment in span))
+
+
+def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
     return (
         stops.join(laps, _LAP)
-        .where("first_seen <= open_to AND last_seen >= open_from")
-        .selectExpr(*_LAP, "stop", "stop_ms", "lap_ms", "bigint(lap_ms) - stop_ms AS driving_ms")
+        .where(f"{ARRIVAL} BETWEEN open_from AND open_to")
+        .selectExpr(*_LAP, "stop", "stop_ms", "milliseconds AS lap_ms", "bigint(milliseconds) - stop_ms AS driving_ms")
     )
 
 
 def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int) -> DataStreamWriter:
     """Append each distinct match of a stop and its lap once, whichever of the two arrives first."""
-    store, seen_folder = match_store(stops.sparkSession, root, buckets), storage.child(root, "_stops_and_laps_seen")
-    shared = [*_LAP, "milliseconds", ARRIVAL]
-    typed_stops = conform_schema(stops, ROW_TABLES["pit_stops"]).selectExpr(*shared, "true AS is_stop", "stop")
-    typed_laps = conform_schema(laps, ROW_TABLES["lap_times"]).selectExpr(*shared, "false AS is_stop")
+    store = match_store(stops.sparkSession, root, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sightings = _sightings(batch)
-        sightings.write.parquet(storage.child(seen_folder, f"batch={batch_id}"), "overwrite")
-        seen = batch.sparkSession.read.schema(sightings.schema).parquet(seen_folder)
-        new = seen.where(F.col("batch") == batch_id)
-
-        reach = new.select((F.min("first_seen") - MAX_APART).cast("string"), (F.max("last_seen") + MAX_APART).cast("string"))
-        earliest, latest = (F.lit(moment).cast("timestamp_ntz") for moment in reach.first())
-        near = seen.where((F.col("last_seen") >= earliest) & (F.col("first_seen") <= latest))
-        store.append_new(_matches(new, near).union(_matches(near.where(F.col("batch") != batch_id), new)), keys=new)
-
-    both = typed_stops.unionByName(typed_laps, allowMissingColumns=True).dropna(subset=_LAP)
-    return both.writeStream.foreachBatch(apply_batch)
+        periods = _open_periods(_typed(batch, "pit_stops", "stop", "milliseconds"))
+        timed = _typed(batch, "lap_times", "milliseconds")
+        stop_side, lap_side = together(
+            batch.sparkSession,
+            lambda: _remember(periods, storage.child(root, "_stops_seen"), batch_id, "open_from", "open_to"),
+            lambda: _remember(timed, storage.child(root, "_laps_seen"), batch_id, ARRIVAL, ARRIVAL),
+        )
+        near_laps = lap_side.seen.where(F.col(ARRIVAL).between(stop_side.start, stop_side.end))
+        waiting_stops = stop_side.seen.where(
+            (F.col("batch") != batch_id) & (F.col("open_to") >= lap_side.start) & (F.col("open_from") <= lap_side.end)
+        )
+        found = _matches(stop_side.new, near_laps).union(_matches(waiting_stops, lap_side.new))
+        store.append_new(found, keys=stop_side.new.select("race_id").union(waiting_stops.select("race_id")))
+
+    both = stops.withColumn("source", F.lit("pit_stops")).unionByName(
+        laps.withColumn("source", F.lit("lap_times")), allowMissingColumns=True
+    )
+    return both.select("source", *_LAP, "stop", "milliseconds", ARRIVAL).writeStream.foreachBatch(apply_batch)
 
 
 def stream_stops_with_laps(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lapledger.operators.skew import HOT_ROWS_SETTING
+from lapledger.runtime.session import RECOMMENDED_SETTINGS
 from tests.support import messy_data
-from tests.support.datasets import Dataset, write_landing
+from tests.support.datasets import TIME_ZONE, Dataset, fork_session, write_landing
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +22,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config(map=RECOMMENDED_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,10 +33,7 @@ def spark():
 @pytest.fixture(scope="session")
 def awkward_spark(spark):
     """A session in a time zone with daylight saving, in which a handful of rows already makes a key hot."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    session.conf.set(HOT_ROWS_SETTING, "12")
-    return session
+    return fork_session(spark, {TIME_ZONE: "America/New_York", HOT_ROWS_SETTING: "12"})
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +48,12 @@ def messy(awkward_spark, tmp_path_factory):
     return write_landing(awkward_spark, tmp_path_factory.mktemp("messy"), **messy_data.tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    """A landing area whose tables have no rows."""
+    return write_landing(spark, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session", params=["sample", "messy"])
 def dataset(request):
     return request.getfixturevalue(request.param)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -15,10 +17,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lapledger import crosscheck
 from lapledger.catalog import ROW_TABLES
 from lapledger.jobs import JOBS
+from lapledger.operators.skew import HOT_ROWS_SETTING
 from lapledger.sources.landed import landed_schema
 
 TABLES = [*ROW_TABLES, "csv_files", "zip_archives"]
 
+TIME_ZONE = "spark.sql.session.timeZone"
+ANSI = "spark.sql.ansi.enabled"
+
+
+def fork_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A separate session with the same settings, but for those given."""
+    session = spark.newSession()
+    inherited = {key: value for key in (TIME_ZONE, ANSI, HOT_ROWS_SETTING) if (value := spark.conf.get(key, None))}
+    for key, value in (inherited | (settings or {})).items():
+        session.conf.set(key, value)
+    return session
+
 
 @dataclass
 class Dataset:
@@ -35,6 +50,15 @@ class Dataset:
     def run(self, job: str, **arguments) -> DataFrame:
         return JOBS[job](self.spark, self.folder, **arguments)
 
+    def run_all(self, jobs: Iterable[str]) -> dict[str, Future[pa.Table]]:
+        """Run jobs side by side, each in its own session. A job's failure is raised when its result is asked for."""
+
+        def result_of(job: str) -> pa.Table:
+            return JOBS[job](fork_session(self.spark), self.folder).toArrow()
+
+        with ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(result_of, job) for job in jobs}
+
     def query(self, sql: str) -> list[tuple]:
         """Run DuckDB SQL that may use the cross-check views and functions."""
         return self.duck.sql(crosscheck.standalone(sql)).fetchall()

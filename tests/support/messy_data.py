@@ -20,7 +20,7 @@ ODD_CELLS = {
     "timestamp": ["1896-12-28", "1500-03-01 1:2", "2024-03-10 02:30:00", "1:38", "2:05:07.547", "25:61:00", "0:0:0.1234567"],
     "string": ['Team "A", Ltd.', " padded ", "007", "\u00e9", "e\u0301", "\U0001f3c1", "\uffee", "a\\\\b"],
 }
-MULTILINE_CELLS = ["two\nlines", "cr\rand\r\ncrlf", '"', "ends in \\"]
+MULTILINE_CELLS = ["two\nlines", "lone\rreturn", "both\r\nends", '"', "ends in \\"]
 
 # Few distinct moments, so that ties are common. They sit on batch borders, exactly a day and a week apart,
 # and inside an hour that daylight saving skips.

@@ -9,6 +9,17 @@ from lapledger.catalog import CATALOG
 from tests.support import plain_rules
 from tests.support.compare import assert_same_rows, tuples
 
+ARCHIVE_JOBS = [
+    "daily_full_refresh",
+    "extract_typed_snapshots",
+    "refresh_retry_after_stop",
+    "stream_ingest_archives",
+    "explore_exports",
+    "load_standings",
+    "zip_expand",
+    "archive_integrity_check",
+]
+
 CONTROL_VALUES = {
     "int": float,
     "double": float,
@@ -18,6 +29,11 @@ CONTROL_VALUES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(dataset):
+    return dataset.run_all(ARCHIVE_JOBS)
+
+
 @pytest.fixture(scope="module")
 def files(dataset):
     return plain_rules.newest_table_files(dataset.records("zip_archives"))
@@ -35,15 +51,15 @@ def totals(files):
     return sum(file.n_rows for file in files), sum(len(file.values()) for file in files)
 
 
-def test_daily_full_refresh(dataset, tables):
+def test_daily_full_refresh(results, tables):
     expected = [
         (table, len(files), *totals(files), sum(sum(file.values("int")) for file in files))
         for table, files in tables.items()
     ]
-    assert_same_rows(dataset.run("daily_full_refresh"), expected)
+    assert_same_rows(results["daily_full_refresh"].result(), expected)
 
 
-def test_extract_typed_snapshots(dataset, tables):
+def test_extract_typed_snapshots(results, tables):
     expected = []
     for table, files in tables.items():
         for name, kind in CATALOG.get(table, {}).items():
@@ -52,22 +68,22 @@ def test_extract_typed_snapshots(dataset, tables):
                 values = [cell for cell in cells if cell is not None]
                 total = float(sum(map(CONTROL_VALUES[kind], values))) if values and kind != "bigint" else None
                 expected.append((table, name, kind, len(cells), len(cells) - len(values), total))
-    assert_same_rows(dataset.run("extract_typed_snapshots"), expected)
+    assert_same_rows(results["extract_typed_snapshots"].result(), expected)
 
 
-def test_retry_after_stop_ends_like_an_unbroken_run_and_redoes_one_table(dataset, tables):
-    rows = tuples(dataset.run("refresh_retry_after_stop"))
+def test_retry_after_stop_ends_like_an_unbroken_run_and_redoes_one_table(results, tables):
+    rows = tuples(results["refresh_retry_after_stop"].result())
 
     assert_same_rows([row[:3] for row in rows], [(table, *totals(files)) for table, files in tables.items()])
     assert sorted(row[3] for row in rows) == [1] * (len(tables) - 1) + [2]
 
 
-def test_stream_ingest_archives(dataset, files):
+def test_stream_ingest_archives(results, files):
     expected = [(file.feed, file.table, file.archive_id, *totals([file])) for file in files]
-    assert_same_rows(dataset.run("stream_ingest_archives"), expected)
+    assert_same_rows(results["stream_ingest_archives"].result(), expected)
 
 
-def test_explore_exports(dataset, files):
+def test_explore_exports(results, files):
     expected = []
     for file in files:
         for ordinal, (name, cells) in enumerate(file.columns.items(), start=1):
@@ -75,30 +91,30 @@ def test_explore_exports(dataset, files):
             final = CATALOG.get(file.table, {}).get(name, inferred)
             nulls_after = sum(plain_rules.convert(cell, final) is None for cell in cells)
             expected.append((file.feed, file.table, ordinal, name, inferred, cells.count(None), final, nulls_after))
-    assert_same_rows(dataset.run("explore_exports"), expected)
+    assert_same_rows(results["explore_exports"].result(), expected)
 
 
-def test_load_standings(dataset, files):
+def test_load_standings(results, files):
     expected = [
         (file.table, file.feed, *row)
         for file in files
         if file.table.endswith("_standings")
         for row in zip(*map(file.typed, CATALOG[file.table]), strict=True)
     ]
-    assert_same_rows(dataset.run("load_standings"), expected)
+    assert_same_rows(results["load_standings"].result(), expected)
 
 
-def test_zip_expand(dataset):
+def test_zip_expand(results, dataset):
     expected = [
         (archive["archive_id"], path, *line)
         for archive in dataset.records("zip_archives")
         for path, data in (plain_rules.members(archive["content"]) or {}).items()
         for line in plain_rules.numbered_lines(data.decode())
     ]
-    assert_same_rows(dataset.run("zip_expand"), expected)
+    assert_same_rows(results["zip_expand"].result(), expected)
 
 
-def test_archive_integrity_check(dataset):
+def test_archive_integrity_check(results, dataset):
     firsts, expected = {}, []
     for archive in sorted(dataset.records("zip_archives"), key=lambda row: (row["fetched_at"], row["archive_id"])):
         number, content = archive["archive_id"], archive["content"]
@@ -109,4 +125,4 @@ def test_archive_integrity_check(dataset):
             missing = sorted(set(CATALOG) - set(plain_rules.table_members(content)))
             found = (True, len(members), sum(map(len, members.values())), ",".join(missing))
         expected.append((number, *found, None if first == number else first))
-    assert_same_rows(dataset.run("archive_integrity_check"), expected)
+    assert_same_rows(results["archive_integrity_check"].result(), expected)

@@ -8,9 +8,15 @@ from tests.support.compare import assert_same_rows
 STATEMENTS = crosscheck.statements()
 
 
+@pytest.fixture(scope="module")
+def results(dataset, request):
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    return dataset.run_all(dict.fromkeys(selected))
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(dataset, job):
-    actual, expected = dataset.run(job).toArrow(), dataset.duck.sql(STATEMENTS[job]).to_arrow_table()
+def test_job_matches_its_statement(dataset, results, job):
+    actual, expected = results[job].result(), dataset.duck.sql(STATEMENTS[job]).to_arrow_table()
 
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
