@@ -15,8 +15,10 @@ from lapledger.catalog import CATALOG, Catalog, parse_catalog
 from lapledger.jobs import JOBS
 from lapledger.operators.profile import row_counts
 from lapledger.plans.ingest import refresh
+from lapledger.plans.ingest.incremental import sync_exports
 from lapledger.plans.quality.files import explore
 from lapledger.runtime.session import RECOMMENDED_SETTINGS
+from lapledger.sinks.feed_tables import FeedTables
 from lapledger.sinks.snapshots import publish_staged
 from lapledger.sources.archives import read_archives
 from lapledger.sources.exports import read_export_folders
@@ -45,9 +47,17 @@ def _ingest_exports(spark: SparkSession, given: argparse.Namespace) -> DataFrame
     return row_counts(spark, load.tables)
 
 
+def _sync_exports(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Like ingest-exports, but reload only the files that changed since the last sync to DESTINATION."""
+    dataset = FeedTables(spark, given.destination, given.catalog, given.buckets)
+    return sync_exports(read_export_folders(spark, given.source), dataset)
+
+
 def _ingest_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Publish the large tables in the folder SOURCE, each a <table>.csv file or folder of parts."""
-    return refresh.ingest_folder_report(spark, given.source, given.destination, given.catalog, multiline=given.multiline)
+    return refresh.ingest_folder_report(
+        spark, given.source, given.destination, given.catalog, multiline=given.multiline
+    )
 
 
 def _explore(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -72,6 +82,7 @@ _ARGUMENTS = {
     "--destination": {"help": "folder for the tables that the job stores (default: scratch space)"},
     "--catalog": {"type": _read_catalog, "default": CATALOG, "help": 'JSON file like {"seasons": "year int"}'},
     "--retries": {"type": int, "default": 1, "help": "how often a failed step is tried again (default: 1)"},
+    "--buckets": {"type": int, "default": 16, "help": "groups of feeds that a new table is split into (default: 16)"},
     "--multiline": {"action": "store_true", "help": "quotes are doubled and quoted fields may hold line breaks"},
     "--report": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
 }
@@ -81,6 +92,7 @@ _COMMANDS = {
     "extract": (_extract, ["source", "destination", "--catalog"]),
     "publish": (_publish, ["source", "destination"]),
     "ingest-exports": (_ingest_exports, ["source", "destination", "--catalog"]),
+    "sync-exports": (_sync_exports, ["source", "destination", "--catalog", "--buckets"]),
     "ingest-csv": (_ingest_csv, ["source", "destination", "--catalog", "--multiline"]),
     "explore": (_explore, ["source", "--catalog"]),
     "run": (_run, ["job", "source", "--destination"]),

@@ -34,7 +34,9 @@ def _table_views() -> list[str]:
     for table, schema in ROW_TABLES.items():
         typed = ", ".join(f"as_{kind}(t.{name}) AS {name}" for name, kind in schema.items() if kind != "bigint")
         views.append(f"typed_{table} AS (SELECT * REPLACE ({typed}) FROM {table} t)")
-        texts = ", ".join(f"{{column_name: '{name}', kind: '{kind}', cell: t.{name}::VARCHAR}}" for name, kind in schema.items())
+        texts = ", ".join(
+            f"{{column_name: '{name}', kind: '{kind}', cell: t.{name}::VARCHAR}}" for name, kind in schema.items()
+        )
         cells.append(f"SELECT '{table}' AS table_name, unnest([{texts}], recursive := true) FROM {table} t")
         if key := NATURAL_KEYS.get(table):
             order = ", ".join(f"stored.{name} DESC NULLS LAST" for name in [ARRIVAL, *schema])

@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (merges and remaining.isEmpty()):
         level = len(merges)
         candidates = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-        chosen = candidates.groupBy("node").agg(F.min_by("candidate", F.xxhash64(F.lit(level), "candidate")).alias("into"))
-        merge = scratch.materialize(chosen, f"merge-{level}")
+        lowest = F.min_by("candidate", F.xxhash64(F.lit(level), "candidate"))
+        merge = scratch.materialize(candidates.groupBy("node").agg(lowest.alias("into")), f"merge-{level}")
         merges.append(merge)
         contracted = (
             remaining.join(merge.toDF("a", "new_a"), "a")

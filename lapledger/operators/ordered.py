@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.skew import HotKeys
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import shuffle_partitions
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -111,8 +112,7 @@ class OrderedGroups:
         return rows.selectExpr("*", *added)
 
     def _banded(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        n_bands = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = rows.repartitionByRange(n_bands, *self.keys, *self.order)
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *self.order)
         # Spark picks range boundaries anew on every evaluation. Storing the bands fixes them for both windows.
         banded = materialize(ranges.selectExpr("*", "spark_partition_id() AS band"), "bands")
 

@@ -66,7 +66,8 @@ def fingerprint(table: DataFrame) -> DataFrame:
     renamed, fields = by_position(table)
     # The hash passes over nulls, so it is also told where they are.
     row_hash = f"xxhash64({', '.join(f'{cell}, {cell} IS NULL' for cell in fields)})"
-    return renamed.selectExpr("count(*) AS n_rows", f"string(coalesce(sum(CAST({row_hash} AS DECIMAL(28))), 0)) AS checksum")
+    checksum = f"coalesce(sum(CAST({row_hash} AS DECIMAL(28))), 0)"
+    return renamed.selectExpr("count(*) AS n_rows", f"{checksum} AS checksum")
 
 
 def all_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Finding keys that hold too many rows for one task, and joining around them."""
+"""Finding keys that hold too many rows for one task, and joining around them.
+
+A key is *hot* if it alone has more rows than an evenly filled shuffle partition, and enough of them to matter.
+The setting ``spark.lapledger.hotKeyRows`` replaces that rule by a fixed number of rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.runtime.session import literal_rows
+from lapledger.runtime.session import literal_rows, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.lapledger.hotKeyRows"
-DEFAULT_HOT_ROWS = 1_000_000
+MIN_HOT_ROWS = 100_000
 
 # The list of hot keys is broadcast, hence the bound. A key beyond it holds under 0.01% of the rows
 # and takes the ordinary route, which gives the same result.
@@ -20,9 +24,10 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some columns. False if there are none."""
+    """The values of ``columns`` that have more than ``above`` rows. False if there are none."""
 
     columns: list[str]
+    above: int
     keys: DataFrame | None = None
 
     def __bool__(self) -> bool:
@@ -42,31 +47,31 @@ class HotKeys:
 
     def narrow(self, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """The hot values of more columns. These lie within the present keys, so usually nothing is counted."""
-        return find_hot_keys(self.only(rows), columns) if self else HotKeys(list(columns))
-
-
-def hot_row_count(spark: SparkSession) -> int:
-    """How many rows of one key a single task is trusted with."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        return find_hot_keys(self.only(rows), columns, self.above) if self else HotKeys(list(columns), self.above)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], above: int | None = None) -> HotKeys:
-    """Count rows per non-null key now, and keep the keys with more than ``above`` or :func:`hot_row_count`.
+    """Count the rows per non-null key now, and keep the hot keys, or those with more than ``above`` rows.
 
     ``rows`` may be any cheap stand-in with at least as many rows per key, such as the table before deduplication.
     """
     spark = rows.sparkSession
-    limit = hot_row_count(spark) if above is None else above
-    counts = rows.select(*columns).dropna().groupBy(*columns).count().where(F.col("count") > limit)
-    heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count")
-    found = heaviest.collect()
-    return HotKeys(list(columns), literal_rows(spark, found, heaviest.schema) if found else None)
+    fixed = above or int(spark.conf.get(HOT_ROWS_SETTING, "0"))
+    above = fixed or MIN_HOT_ROWS
+    counts = rows.select(*columns).dropna().groupBy(*columns).count()
+    heaviest = counts.where(F.col("count") > above).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if heaviest and not fixed:
+        above = max(above, rows.count() // shuffle_partitions(spark))
+    hot = [key for *key, n_rows in heaviest if n_rows > above]
+    return HotKeys(list(columns), above, literal_rows(spark, hot, counts.drop("count").schema) if hot else None)
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join on ``hot.columns`` with a dimension that has one row per key, without gathering any hot key.
 
     Rows with a hot key stay where they are and meet a broadcast of just those keys' dimension rows.
+    Spark's own skew handling steps aside when the next operation could reuse the join's partitioning,
+    or when the dimension was just aggregated by the key. This doesn't.
     """
     joined = hot.others(rows).join(dimension, hot.columns, how)
     if not hot:

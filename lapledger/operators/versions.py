@@ -81,6 +81,6 @@ def merge_versions(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame
 def merge_few_versions(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame:
     """:func:`merge_versions` for a batch much smaller than the table: stored rows of other keys pass straight on."""
     key = list(NATURAL_KEYS[table])
-    keys = conform_schema(batch.select(*key), ROW_TABLES[table])
+    keys = conform_schema(batch.select(*key), ROW_TABLES[table]).distinct()
     contested = stored.join(keys, key, "left_semi")
     return merge_versions(contested, batch, table).unionByName(stored.join(keys, key, "left_anti"))

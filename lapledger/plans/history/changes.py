@@ -46,9 +46,9 @@ def diff_exports(files: DataFrame, schema: Schema, key: str) -> DataFrame:
     by_date = Window.partitionBy("feed").orderBy("export_date")
     previous_date, next_date = F.lag("export_date").over(by_date), F.lead("export_date").over(by_date)
     neighbours = files.select("file_id", "export_date", previous_date.alias("before"), next_date.alias("after"))
-    roles = neighbours.selectExpr(
-        "file_id", "stack(2, before, export_date, true, export_date, after, false) AS (previous_date, export_date, is_later)"
-    ).dropna()
+    # Each file is the later side of one comparison and the earlier side of the next.
+    sides = "stack(2, before, export_date, true, export_date, after, false) AS (previous_date, export_date, is_later)"
+    roles = neighbours.selectExpr("file_id", sides).dropna()
 
     lineage = ["feed", "export_date", "previous_date", "is_later", "row_no"]
     rows = typed_rows(files.drop("export_date").join(roles, "file_id"), schema, lineage).toDF(*lineage, *schema)

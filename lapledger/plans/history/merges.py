@@ -93,5 +93,7 @@ def late_laps_backfill(spark: SparkSession, data_dir: str, destination: str | No
     return (
         after.join(before.toDF("year_before", "rows_before"), F.expr("year <=> year_before"), "left")
         .fillna(0, ["rows_before", "total_ms"])
-        .selectExpr("year", "rows_before", "rows_after", "n_late - (rows_after - rows_before) AS rows_replaced", "total_ms")
+        .selectExpr(
+            "year", "rows_before", "rows_after", "n_late - (rows_after - rows_before) AS rows_replaced", "total_ms"
+        )
     )

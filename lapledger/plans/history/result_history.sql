@@ -12,7 +12,8 @@ WITH deliveries AS (
     ) = 1
 ),
 changes AS (
-    FROM deliveries QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY race_id, driver_id ORDER BY delivered_at)
+    FROM deliveries
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY race_id, driver_id ORDER BY delivered_at)
 )
 SELECT race_id, driver_id, (row_number() OVER entry)::INTEGER AS version, state.*,
        delivered_at AS valid_from, lead(delivered_at) OVER entry AS valid_to

@@ -32,7 +32,9 @@ def row_totals(tables: Mapping[str, DataFrame], catalog: Catalog, listing: DataF
     """
 
     def contributions(name: str, table: DataFrame) -> DataFrame:
-        declared = {identifier(column): kind for column, kind in catalog.get(name, {}).items() if column in table.columns}
+        declared = {
+            identifier(column): kind for column, kind in catalog.get(name, {}).items() if column in table.columns
+        }
         filled = [f"int({cell} IS NOT NULL)" for cell in declared]
         integers = [f"coalesce({cell}, 0)" for cell, kind in declared.items() if kind == "int"]
         return table.selectExpr(
@@ -40,7 +42,9 @@ def row_totals(tables: Mapping[str, DataFrame], catalog: Catalog, listing: DataF
         )
 
     keys = [name for name in ("feed", "table_name") if name in listing.columns]
-    rows = across_tables(listing.sparkSession, tables, contributions, "feed string, filled_cells bigint, int_total bigint")
+    rows = across_tables(
+        listing.sparkSession, tables, contributions, "feed string, filled_cells bigint, int_total bigint"
+    )
     totals = rows.groupBy(*keys).agg(
         F.count("*").alias("n_rows"), F.sum("filled_cells").alias("filled_cells"), F.sum("int_total").alias("int_total")
     )

@@ -14,7 +14,7 @@ from lapledger.functions.conversions import convert, has_fraction, is_marker, sp
 from lapledger.operators import conform
 from lapledger.operators.profile import value_counts
 from lapledger.runtime.session import literal_rows
-from lapledger.sources.landed import Landing, text_columns
+from lapledger.sources.landed import Landing
 
 # Ways to read a cell's ``value`` without losing any of it, from narrowest to widest. A span is an elapsed time.
 _READINGS = {
@@ -77,16 +77,9 @@ def suggest_column_types(spark: SparkSession, data_dir: str, tolerance: float =
     of its values, and gets the narrowest reading that is within ``tolerance`` of the best. This is how
     a lap time declared as a timestamp, or half points declared as integers, come to light.
     """
-    landing = Landing(spark, data_dir)
-    texts = value_counts(spark, {table: landing.raw(table).select(text_columns(table)) for table in ROW_TABLES})
-    shares = (
-        texts.where(f"NOT {is_marker('value')}")
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("sum(n_rows) AS n_values"),
-            *(F.expr(f"sum(nvl2({kept}, n_rows, 0)) / sum(n_rows) AS {name}_share") for name, kept in _READINGS.items()),
-        )
-    )
+    texts = value_counts(spark, Landing(spark, data_dir).text_cells(ROW_TABLES)).where(f"NOT {is_marker('value')}")
+    kept = [f"sum(nvl2({value}, n_rows, 0)) / sum(n_rows) AS {name}_share" for name, value in _READINGS.items()]
+    shares = texts.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("n_values"), *map(F.expr, kept))
     declared = [(table, name, kind) for table, schema in ROW_TABLES.items() for name, kind in schema.items()]
     catalog = literal_rows(spark, declared, "table_name string, column_name string, declared_type string")
     best = f"greatest({', '.join(f'{name}_share' for name in _READINGS)})"

@@ -44,20 +44,22 @@ def publish_if_sound(
     A table that is held back keeps its earlier copy. The verdicts are stored beside the tables and returned.
     """
 
-    def judge(table: str) -> tuple:
+    def verdict(table: str) -> tuple:
         raw, schema = tables[table], catalog.get(table, {})
         converted = _converted_columns(raw, schema)
         losses = [f"count_if({is_lost(identifier(name), schema[name])})" for name in converted]
         [(n_rows, *counts)] = raw.selectExpr("count(*)", *losses).collect()
         lost_cells = max(counts, default=0)
         worst_column = converted[counts.index(lost_cells)] if lost_cells else None
-        sound = lost_cells <= Fraction(str(max_lost_share)) * n_rows
-        n_published = snapshots.write_snapshot(conform_schema(raw, schema), destination, table).count() if sound else None
-        return table, worst_column, lost_cells, n_rows, sound, n_published
-
-    verdicts = literal_rows(spark, concurrently(spark, judge, tables).values(), _VERDICT_COLUMNS)
-    verdicts.coalesce(1).write.parquet(storage.child(destination, VERDICTS_FOLDER), "overwrite")
-    return verdicts
+        if lost_cells > Fraction(str(max_lost_share)) * n_rows:
+            return table, worst_column, lost_cells, n_rows, False, None
+        published = snapshots.write_snapshot(conform_schema(raw, schema), destination, table)
+        return table, worst_column, lost_cells, n_rows, True, published.count()
+
+    verdicts = literal_rows(spark, concurrently(spark, verdict, tables).values(), _VERDICT_COLUMNS)
+    report = storage.child(destination, VERDICTS_FOLDER)
+    verdicts.coalesce(1).write.parquet(report, "overwrite")
+    return spark.read.schema(verdicts.schema).parquet(report)
 
 
 def load_with_quarantine(raw: DataFrame, schema: Schema, required: list[str], root: str, table: str) -> Quarantined:

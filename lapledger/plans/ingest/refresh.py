@@ -167,5 +167,7 @@ def refresh_replaces_previous(spark: SparkSession, data_dir: str, destination: s
     first = load_tables(exports.table_files(exports.earliest_exports(files)), destination).tables
     rows_first = dict(row_counts(spark, first).collect())
     stored = first | ingest_exports(files, destination).tables
-    listing = literal_rows(spark, [(name, rows_first.get(name)) for name in stored], "table_name string, rows_first bigint")
+    listing = literal_rows(
+        spark, [(name, rows_first.get(name)) for name in stored], "table_name string, rows_first bigint"
+    )
     return audit.row_totals(stored, CATALOG, listing).withColumnRenamed("n_rows", "rows_second").drop("int_total")

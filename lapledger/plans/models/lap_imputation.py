@@ -76,7 +76,8 @@ class LapModel:
         """Learn from the known laps, in one pass."""
         ratio = _log_steps("driving_ms / nearby_ms")
         # Ratios beyond e times are outliers. Without them the histogram has a fixed number of steps.
-        histogram = described.groupBy("situation", F.expr(f"if(abs({ratio}) <= {_LOG_STEPS}, {ratio}, NULL) AS step")).agg(
+        step = F.expr(f"if(abs({ratio}) <= {_LOG_STEPS}, {ratio}, NULL) AS step")
+        histogram = described.groupBy("situation", step).agg(
             F.expr("count(driving_ms) AS n_laps"), F.expr(f"sum({_log_steps('driving_ms')}) AS log_total")
         )
         learned = (
@@ -97,9 +98,10 @@ class LapModel:
     def predict(self, described: DataFrame, hot_races: HotKeys) -> DataFrame:
         """Add ``predicted_ms``. A car without other laps gets the typical pace of its race, or failing that of all."""
         races = described.groupBy("race_id").agg(F.expr(f"{_geometric_mean('driving_ms')} AS race_ms"))
-        factor = F.coalesce(*(F.when(F.col("situation") == name, value) for name, value in self.factors.items()), F.lit(1.0))
-        driving_ms = F.coalesce("nearby_ms", "race_ms", F.lit(self.typical_ms)) * factor
-        return lookup(described, races, hot_races, "left").withColumn("predicted_ms", driving_ms + F.zeroifnull("pit_ms"))
+        factors = [F.when(F.col("situation") == situation, factor) for situation, factor in self.factors.items()]
+        driving_ms = F.coalesce("nearby_ms", "race_ms", F.lit(self.typical_ms)) * F.coalesce(*factors, F.lit(1.0))
+        with_races = lookup(described, races, hot_races, "left")
+        return with_races.withColumn("predicted_ms", driving_ms + F.zeroifnull("pit_ms"))
 
 
 def impute_lap_milliseconds(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

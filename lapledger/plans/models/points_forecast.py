@@ -42,7 +42,8 @@ def describe_entries(landing: Landing) -> DataFrame:
     """The current results with points and a season: ``year``, whether they ``scored``, and the ``FEATURES``."""
     qualifying = landing.current("qualifying").selectExpr(*ENTRY, "position AS qualified")
     fields = qualifying.groupBy("race_id").agg(F.count("*").alias("n_qualified"))
-    races = landing.typed("races").select("race_id", "year", "date").dropna(subset="year").join(fields, "race_id", "left")
+    races = landing.typed("races").select("race_id", "year", "date").dropna(subset="year")
+    races = races.join(fields, "race_id", "left")
     results = landing.current("results").dropna(subset="points").join(qualifying, ENTRY, "left")
 
     field_size = f"least(coalesce(n_qualified, {USUAL_FIELD}), {LAST_PLACE})"
@@ -84,11 +85,8 @@ class PointsModel:
             return cls(intercept=2.5, weights={"start_place": -0.25})
 
         used = FEATURES[: max(1, sum(outcomes.values()) // ROWS_PER_FEATURE)]
-        examples = (
-            counts.coalesce(1)
-            .sortWithinPartitions("scored", *FEATURES)
-            .select(F.col("scored").cast("double").alias("label"), array_to_vector(F.array(*used)).alias("features"), "count")
-        )
+        in_order = counts.coalesce(1).sortWithinPartitions("scored", *FEATURES)
+        examples = in_order.withColumns({"label": F.expr("double(scored)"), "features": array_to_vector(F.array(used))})
         fitted = LogisticRegression(weightCol="count", regParam=REGULARIZATION).fit(examples)
         return cls(fitted.intercept, dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True)))
 

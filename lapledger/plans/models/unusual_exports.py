@@ -39,7 +39,9 @@ SIZE_NOISE = 0.15
 
 def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Per export and declared table: ``n_rows``, null without a file, and cell counts per declared column."""
-    declared = table_files(spread(files), *catalog).withColumn("declared", F.expr(f"map_keys({declared_types(catalog)})"))
+    declared = table_files(spread(files), *catalog).withColumn(
+        "declared", F.expr(f"map_keys({declared_types(catalog)})")
+    )
     per_column = (
         csv_text.cells(declared, header_row=True)
         .where("array_contains(declared, column_name)")
@@ -131,4 +133,6 @@ def flag_unusual_exports(spark: SparkSession, data_dir: str, threshold: float =
     signals = materialize(export_signals(Landing(spark, data_dir).raw("csv_files")), "signals")
     scored = materialize(score_exports(signals, usual_ranges(signals), threshold), "export-scores")
     lower, upper = scored.agg(F.percentile("score", [0.25, 0.75])).first()[0] or (0, 0)
-    return scored.selectExpr(*EXPORT, f"score > {upper + 1.5 * (upper - lower)} AS flagged", "* EXCEPT (feed, export_date)")
+    return scored.selectExpr(
+        *EXPORT, f"score > {upper + 1.5 * (upper - lower)} AS flagged", "* EXCEPT (feed, export_date)"
+    )

@@ -76,13 +76,13 @@ def header_drift(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     names_to_check = f"CASE WHEN header <> declared THEN concat(header, {missing}) END"
     kind = f"""
         CASE WHEN index >= size(header) THEN 'missing'
-             WHEN NOT array_contains(declared, column_name) THEN if({among("column_name", "declared")}, 'recased', 'extra')
+             WHEN NOT array_contains(declared, column_name)
+             THEN if({among("column_name", "declared")}, 'recased', 'extra')
              WHEN {place("header", "declared")} <> {place("declared", "header")} THEN 'moved' END"""
+    ordinal = "if(index < size(header), index + 1, NULL)"
     return (
         headers.selectExpr("*", f"posexplode({names_to_check}) AS (index, column_name)")
-        .selectExpr(
-            "file_id", "column_name", "table_name", f"{kind} AS kind", "if(index < size(header), index + 1, NULL) AS ordinal"
-        )
+        .selectExpr("file_id", "column_name", "table_name", f"{kind} AS kind", f"{ordinal} AS ordinal")
         .where("kind IS NOT NULL")
     )
 
@@ -98,7 +98,9 @@ def archive_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     described = materialize(describe_archives(archives), "archives")
 
     same_bytes = ["feed", "digest"]
-    firsts = described.groupBy(*same_bytes).agg(F.min_by("archive_id", F.struct("fetched_at", "archive_id")).alias("first"))
+    firsts = described.groupBy(*same_bytes).agg(
+        F.min_by("archive_id", F.struct("fetched_at", "archive_id")).alias("first")
+    )
     tables = text_array(sorted(CATALOG))
     missing = f"filter({tables}, name -> NOT array_contains(filled_members, concat(name, '{TABLE_SUFFIX}')))"
     return lookup(described, firsts, find_hot_keys(described, same_bytes)).selectExpr(

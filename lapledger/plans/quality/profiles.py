@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapledger.catalog import ARRIVAL, ENTRY, EVENT_TABLES, ROW_TABLES, columns_by_table
 from lapledger.functions import casts, conversions
@@ -13,7 +14,7 @@ from lapledger.operators import profile
 from lapledger.operators.conform import null_sentinel
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import literal_rows
-from lapledger.sources.landed import Landing, text_columns
+from lapledger.sources.landed import Landing
 
 COLUMN_KEY = ["table_name", "column_name"]
 
@@ -85,8 +86,7 @@ def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run of ASCII digits becomes ``9`` and a run of ASCII letters ``A``. The marker is a shape of its own.
     """
-    landing = Landing(spark, data_dir)
-    texts = profile.value_counts(spark, {table: landing.raw(table).select(text_columns(table)) for table in EVENT_TABLES})
+    texts = profile.value_counts(spark, Landing(spark, data_dir).text_cells(EVENT_TABLES))
     shape = "regexp_replace(regexp_replace(value, '[0-9]+', '9'), '[A-Za-z]+', 'A')"
     shapes = texts.groupBy(*COLUMN_KEY, F.expr(f"if({conversions.is_marker('value')}, value, {shape}) AS shape")).agg(
         F.sum("n_rows").alias("n_rows"), F.min("value").alias("example"), F.max(F.length("value")).alias("max_length")
@@ -122,11 +122,12 @@ def null_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each event column is filled in each season, to tell the gaps of an era from faults."""
     landing = Landing(spark, data_dir)
 
-    def per_race(_table: str, rows: DataFrame) -> DataFrame:
-        return profile.per_column(rows, lambda cell, _: {"n_rows": "count(*)", "n_filled": f"count({cell})"}, by=["race_id"])
+    def measures(cell: str, _field: T.StructField) -> dict[str, str]:
+        return {"n_rows": "count(*)", "n_filled": f"count({cell})"}
 
     # Counting per race first leaves the join a few rows per race, however large a race is.
-    races = profile.across_tables(spark, {table: landing.typed(table).drop(ARRIVAL) for table in EVENT_TABLES}, per_race)
+    tables = {table: landing.typed(table).drop(ARRIVAL) for table in EVENT_TABLES}
+    races = profile.across_tables(spark, tables, lambda _, rows: profile.per_column(rows, measures, by=["race_id"]))
     return (
         races.join(landing.race_years(), "race_id", "left")
         .groupBy("table_name", "year", "column_name")

@@ -51,7 +51,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float
         # No more than 1 / min_share values can reach the share. Null may take one more place.
         places = math.ceil(1 / min_share) + 1
         top = f"approx_top_k({cell}, {places}, {max(TRACKED_VALUES, places)})"
-        return {"n_values": f"count({cell})", "top": f"CAST({top} AS ARRAY<STRUCT<value: STRING, approx_count: BIGINT>>)"}
+        return {
+            "n_values": f"count({cell})", "top": f"CAST({top} AS ARRAY<STRUCT<value: STRING, approx_count: BIGINT>>)"
+        }
 
     tables = Landing(spark, data_dir).raw_tables(EVENT_TABLES)
     return (

@@ -9,6 +9,7 @@ SELECT *, lag(record_ms) OVER circuit - record_ms AS improved_ms,
 FROM best_laps b
 WHERE NOT EXISTS (
     FROM best_laps e
-    WHERE e.circuit_id = b.circuit_id AND (e.race_date, e.race_id) < (b.race_date, b.race_id) AND e.record_ms <= b.record_ms
+    WHERE e.circuit_id = b.circuit_id AND (e.race_date, e.race_id) < (b.race_date, b.race_id)
+      AND e.record_ms <= b.record_ms
 )
 WINDOW circuit AS (PARTITION BY circuit_id ORDER BY race_date, race_id)

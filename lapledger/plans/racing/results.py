@@ -63,15 +63,15 @@ def season_points_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     sprints = landing.current("sprint_results").selectExpr(*ENTRY, "points AS sprint_points")
     weekends = (
         races.join(sprints, ENTRY, "full")
-        .selectExpr(
-            *ENTRY, "coalesce(race_points, 0) + coalesce(sprint_points, 0) AS weekend_points", "int(position <=> 1) AS won"
-        )
+        .fillna(0, ["race_points", "sprint_points"])
+        .selectExpr(*ENTRY, "race_points + sprint_points AS weekend_points", "int(position <=> 1) AS won")
         .join(landing.typed("races").select("race_id", "year", "date").dropna(), "race_id")
     )
 
     starts = landing.raw("results").select("driver_id").union(landing.raw("sprint_results").select("driver_id"))
     seasons = OrderedGroups(["driver_id", "year"], ["date", "race_id"], find_hot_keys(starts, ["driver_id"]))
-    return seasons.annotate(weekends, points_before=sum_before("weekend_points"), wins_before=sum_before("won")).selectExpr(
+    progress = seasons.annotate(weekends, points_before=sum_before("weekend_points"), wins_before=sum_before("won"))
+    return progress.selectExpr(
         *ENTRY,
         "year",
         "weekend_points",

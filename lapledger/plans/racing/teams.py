@@ -11,8 +11,9 @@ from lapledger.catalog import ENTRY
 from lapledger.functions.casts import cast_span
 from lapledger.operators.graphs import pagerank
 from lapledger.operators.ordered import OrderedGroups, group_sum
-from lapledger.operators.skew import HotKeys, find_hot_keys, hot_row_count, lookup
+from lapledger.operators.skew import HotKeys, find_hot_keys, lookup
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import shuffle_partitions, together
 from lapledger.sources.landed import Landing
 
 # One team in one race.
@@ -20,8 +21,8 @@ TEAM = ["race_id", "constructor_id"]
 
 QUALIFYING_SESSIONS = ["q1", "q2", "q3"]
 
-# Up to this size a team's defeats are stored as edges between drivers. Larger teams use running sums instead.
-MAX_LINKED_TEAM = 32
+# Up to this many cars, a team's entries are simply paired up. Larger teams take a route that doesn't gather them.
+MAX_PAIRED_TEAM = 32
 
 
 def pit_stop_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,31 +47,31 @@ def pit_stop_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr(*season_team, "n_stops", "best_ms", "median_ms", "int(n_quicker + 1) AS season_rank")
 
 
-def _teammates(entries: DataFrame, large_teams: HotKeys) -> DataFrame:
-    """Each two entries of a team as structs ``a`` and ``b``, with the smaller ``driver_id`` in ``a``.
+def _side(entries: DataFrame, name: str, *more: str) -> DataFrame:
+    return entries.selectExpr(*TEAM, f"struct(* EXCEPT ({', '.join(TEAM)})) AS {name}", *more)
 
-    A large team's comparisons are cut into a grid of tiles, so that many tasks share them.
-    """
 
-    def side(rows: DataFrame, name: str, *tile: str) -> DataFrame:
-        return rows.selectExpr(*TEAM, f"struct(* EXCEPT ({', '.join(TEAM)})) AS {name}", *tile)
+def _teammates(entries: DataFrame) -> DataFrame:
+    """The entries of small teams, each as a struct ``a`` beside each teammate ``b`` with a higher ``driver_id``."""
+    return _side(entries, "a").join(_side(entries, "b"), TEAM).where("a.driver_id < b.driver_id").select("a", "b")
 
-    ordinary = large_teams.others(entries)
-    both = side(ordinary, "a").join(side(ordinary, "b"), TEAM).select("a", "b")
-    if large_teams:
-        large = large_teams.only(entries)
-        width = 2 * math.isqrt(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        own, every = f"pmod(hash(driver_id), {width})", f"explode(sequence(0, {width - 1}))"
-        tile = [*TEAM, "tile_a", "tile_b"]
-        left = side(large, "a", f"{own} AS tile_a", f"{every} AS tile_b").repartition(width * width, *tile)
-        both = both.union(left.join(side(large, "b", f"{every} AS tile_a", f"{own} AS tile_b"), tile).select("a", "b"))
-    return both.where("a.driver_id < b.driver_id")
 
+def _tiled_teammates(entries: DataFrame) -> DataFrame:
+    """:func:`_teammates` for large teams, whose comparisons are cut into a grid of tiles for many tasks to share."""
+    width = 2 * math.isqrt(shuffle_partitions(entries.sparkSession))
+    own, every = f"pmod(hash(driver_id), {width})", f"explode(sequence(0, {width - 1}))"
+    tile = [*TEAM, "tile_a", "tile_b"]
+    # The number of tasks is fixed because Spark would size them by their small input, not their large output.
+    left = _side(entries, "a", f"{own} AS tile_a", f"{every} AS tile_b").repartition(width * width, *tile)
+    right = _side(entries, "b", f"{every} AS tile_a", f"{own} AS tile_b").hint("merge")
+    return left.join(right, tile).where("a.driver_id < b.driver_id").select("a", "b")
 
-def teammate_qualifying_duels(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def teammate_qualifying_duels(spark: SparkSession, data_dir: str, max_paired_team: int = MAX_PAIRED_TEAM) -> DataFrame:
     """Compare each two teammates over all their qualifying sessions together: who was ahead, and by how much.
 
-    A duel's gap is taken in the last of the three sessions in which both set a time.
+    A duel's gap is taken in the last of the three sessions in which both set a time. The result has a row
+    for every pair of teammates by definition, so here pairs can't be avoided, only spread out.
     """
     landing = Landing(spark, data_dir)
     entries = (
@@ -78,74 +79,80 @@ def teammate_qualifying_duels(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["constructor_id", "position"])
         .select(*TEAM, "driver_id", "position", *(cast_span(name).alias(name) for name in QUALIFYING_SESSIONS))
     )
-    large_teams = find_hot_keys(landing.raw("qualifying"), TEAM, above=math.isqrt(hot_row_count(spark)))
+    large_teams = find_hot_keys(landing.raw("qualifying"), TEAM, above=max_paired_team)
+    duels = _teammates(large_teams.others(entries))
+    if large_teams:
+        duels = duels.union(_tiled_teammates(large_teams.only(entries)))
+
     gaps = ", ".join(f"a.{name} - b.{name}" for name in reversed(QUALIFYING_SESSIONS))
-    return (
-        _teammates(entries, large_teams)
-        .groupBy(F.col("a.driver_id").alias("driver_a"), F.col("b.driver_id").alias("driver_b"))
-        .agg(
-            F.expr("count(*) AS n_duels"),
-            F.expr("count_if(a.position < b.position) AS a_ahead"),
-            F.expr("count_if(b.position < a.position) AS b_ahead"),
-            F.expr(f"avg(coalesce({gaps})) AS mean_gap_ms"),
-        )
+    return duels.groupBy(F.expr("a.driver_id AS driver_a"), F.expr("b.driver_id AS driver_b")).agg(
+        F.expr("count(*) AS n_duels"),
+        F.expr("count_if(a.position < b.position) AS a_ahead"),
+        F.expr("count_if(b.position < a.position) AS b_ahead"),
+        F.expr(f"avg(coalesce({gaps})) AS mean_gap_ms"),
     )
 
 
+def _sum_behind(entries: DataFrame, hot_teams: HotKeys, name: str, amount: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the teammates who finished further back."""
+    from_the_back = entries.selectExpr("*", "-bigint(position) AS reversed")
+    return OrderedGroups(TEAM, ["reversed", "node"], hot_teams).sum_below(from_the_back, name, amount).drop("reversed")
+
+
+def _contested_entries(results: DataFrame, hot_teams: HotKeys) -> DataFrame:
+    """The placed entries with a teammate ``n_ahead`` or ``n_behind`` them. Their driver is the ``node``."""
+    placed = results.selectExpr(*TEAM, "driver_id AS node", "position").dropna()
+    teams = OrderedGroups(TEAM, ["position", "node"], hot_teams)
+    ranked = teams.sum_below(teams.annotate(placed, team_size=group_sum("1")), "n_ahead", "1")
+    return _sum_behind(ranked, hot_teams, "n_behind", "1").where("n_ahead + n_behind > 0")
+
+
+def _defeats(entries: DataFrame, records: DataFrame) -> DataFrame:
+    """For each ``node`` and ``winner`` in small teams, the ``share`` of all the node's losses that these make up."""
+    duels = _teammates(entries.selectExpr(*TEAM, "node AS driver_id", "position")).where("a.position <> b.position")
+    loser = F.expr("if(a.position > b.position, a.driver_id, b.driver_id) AS node")
+    winner = F.expr("if(a.position > b.position, b.driver_id, a.driver_id) AS winner")
+    counts = duels.groupBy(loser, winner).count()
+    return counts.join(records, "node").selectExpr("node", "winner", "count / losses AS share")
+
+
 def teammate_strength_rank(
     spark: SparkSession,
     data_dir: str,
     iterations: int = 20,
     damping: float = 0.85,
-    max_linked_team: int = MAX_LINKED_TEAM,
+    max_paired_team: int = MAX_PAIRED_TEAM,
 ) -> DataFrame:
     """Rate drivers across eras with PageRank: each passes their score to the teammates who finished ahead of them.
 
-    In a large team a driver receives the sum of what all those behind pass on per defeat. That is a running sum,
-    so the work grows with the entries and not with the pairs of them.
+    Small teams become edges between drivers. In a large team a driver instead receives the running sum of what
+    those behind pass on per defeat, so the work grows with the entries and never with the pairs of them.
     """
     landing = Landing(spark, data_dir)
     raw = landing.raw("results")
     hot_teams = find_hot_keys(raw, ["race_id"]).narrow(raw, TEAM)
-    from_front = OrderedGroups(TEAM, ["position", "driver_id"], hot_teams)
-    from_back = OrderedGroups(TEAM, ["reversed", "driver_id"], hot_teams)
-
-    placed = landing.current("results").selectExpr(*TEAM, "driver_id", "position", "-bigint(position) AS reversed").dropna()
-    sized = from_front.annotate(placed, team_size=group_sum("1"))
-    counted = from_back.sum_below(from_front.sum_below(sized, "n_ahead", "1"), "n_behind", "1")
-    entries = materialize(counted.where("n_ahead + n_behind > 0"), "team-entries")
-    records = materialize(
-        entries.groupBy(F.col("driver_id").alias("node")).agg(
-            F.sum("n_behind").alias("wins"), F.sum("n_ahead").alias("losses")
-        ),
-        "driver-records",
-    )
-
-    is_linked = F.col("team_size") <= max_linked_team
-    defeats = (
-        _teammates(entries.where(is_linked).select(*TEAM, "driver_id", "position"), HotKeys(TEAM))
-        .where("a.position <> b.position")
-        .selectExpr(
-            "if(a.position > b.position, a.driver_id, b.driver_id) AS node",
-            "if(a.position > b.position, b.driver_id, a.driver_id) AS winner",
-        )
-    )
-    edges = materialize(
-        defeats.groupBy("node", "winner").count().join(records, "node").selectExpr("node", "winner", "count / losses AS share"),
-        "defeats",
+    entries = materialize(_contested_entries(landing.current("results"), hot_teams), "team-entries")
+    records = entries.groupBy("node").agg(F.sum("n_behind").alias("wins"), F.sum("n_ahead").alias("losses"))
+    records = materialize(records, "driver-records")
+
+    is_small = F.col("team_size") <= max_paired_team
+    in_large_teams = entries.where(~is_small)
+    edges, hot_nodes, all_small = together(
+        spark,
+        lambda: materialize(_defeats(entries.where(is_small), records), "defeats"),
+        lambda: find_hot_keys(entries, ["node"]),
+        in_large_teams.isEmpty,
     )
-    crowded = entries.where(~is_linked).withColumn("node", F.col("driver_id"))
-    has_crowds, hot_drivers = not crowded.isEmpty(), find_hot_keys(entries.selectExpr("driver_id AS node"), ["node"])
 
     def pass_on(masses: DataFrame) -> DataFrame:
-        over_edges = lookup(edges, masses, hot_drivers).selectExpr("winner AS node", "mass * share AS mass")
-        if not has_crowds:
+        over_edges = lookup(edges, masses, hot_nodes).selectExpr("winner AS node", "mass * share AS mass")
+        if all_small:
             return over_edges
         stakes = masses.join(records.where("losses > 0"), "node").selectExpr("node", "mass / losses AS per_defeat")
-        received = from_back.sum_below(lookup(crowded, stakes, hot_drivers, "left"), "mass", "coalesce(per_defeat, 0)")
+        staked = lookup(in_large_teams, stakes, hot_nodes, "left")
+        received = _sum_behind(staked, hot_teams, "mass", "coalesce(per_defeat, 0)")
         return over_edges.union(received.select("node", "mass"))
 
     # Hops can share a job only while each uses the one before just once; otherwise the plan would double with each.
-    hops_per_job = 1 if has_crowds or hot_drivers else 5
-    scores = pagerank(records, pass_on, iterations, damping, hops_per_job)
+    scores = pagerank(records, pass_on, iterations, damping, hops_per_job=5 if all_small and not hot_nodes else 1)
     return records.join(scores, "node").withColumnRenamed("node", "driver_id")

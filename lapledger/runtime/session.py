@@ -21,6 +21,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 16
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # The JVM interprets methods over 8000 bytes instead of compiling them, which halves the speed on wide tables.
 # With this limit Spark generates several short methods for such tables.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -78,6 +80,11 @@ def with_retries(step: Callable[[], Result], retries: int) -> Result:
     return step()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a stored table's rows out to all cores if it has too few splits to occupy them; no shuffle otherwise.
 

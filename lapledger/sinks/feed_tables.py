@@ -11,12 +11,13 @@ from lapledger.catalog import Catalog, struct_type
 from lapledger.operators.binding import BoundColumn, StagedFiles, bind_columns, bind_table, stored_schema
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder
-from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings
+from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings, together
 from lapledger.sinks.partitions import BucketedTable
 from lapledger.sinks.snapshots import table_folder
 
 FILE_KEY = ["feed", "table_name"]
 
+_Columns = dict[str, list[BoundColumn]]
 _COLUMN_LIST = struct_type("table_name string, ordinal int, header string, name string, kind string")
 
 
@@ -48,30 +49,36 @@ class FeedTables:
         Doing so twice has the same effect as once.
         """
         with ScratchFolder(self.spark, "files") as scratch, temporary_settings(self.spark, WIDE_TABLE_SETTINGS):
-            staged = StagedFiles(files.select(*FILE_KEY, "content"), self.catalog, scratch.child("by-table"))
-            columns = self._add_columns(staged)
+            staged, known, touched = together(
+                self.spark,
+                lambda: StagedFiles(files.select(*FILE_KEY, "content"), self.catalog, scratch.child("by-table")),
+                self._columns,
+                changed.select("table_name").distinct().collect,
+            )
+            columns = self._add_columns(known, staged)
 
             def update(table: str) -> None:
                 feeds = changed.where(F.col("table_name") == table).select("feed")
-                self._table(table, columns[table]).replace_keys(feeds, bind_table(staged.of_table(table), columns[table]))
+                rows = bind_table(staged.of_table(table), columns[table])
+                self._table(table, columns[table]).replace_keys(feeds, rows)
 
-            touched = [table for (table,) in changed.select("table_name").distinct().collect() if table in columns]
-            concurrently(self.spark, update, touched)
+            concurrently(self.spark, update, [table for (table,) in touched if table in columns])
 
     def _table(self, table: str, columns: list[BoundColumn]) -> BucketedTable:
         schema = stored_schema([BoundColumn("feed", "feed", "string"), *columns])
         return BucketedTable(self.spark, table_folder(self.root, table), schema, "feed", self.buckets)
 
-    def _columns(self) -> dict[str, list[BoundColumn]]:
+    def _columns(self) -> _Columns:
         folder = storage.child(self.root, "_columns")
-        columns: dict[str, list[BoundColumn]] = {}
+        columns: _Columns = {}
         if storage.exists(self.spark, folder):
             for table, _, *column in sorted(self.spark.read.schema(_COLUMN_LIST).parquet(folder).collect()):
                 columns.setdefault(table, []).append(BoundColumn(*column))
         return columns
 
-    def _add_columns(self, staged: StagedFiles) -> dict[str, list[BoundColumn]]:
-        columns, added = self._columns(), []
+    def _add_columns(self, columns: _Columns, staged: StagedFiles) -> _Columns:
+        """List the staged files' new header names before any row uses them, so their stored names never change."""
+        added = []
         for table, schema in staged.schemas(infer=False).items():
             known = columns.setdefault(table, [])
             headers, taken = {column.header for column in known}, ["feed", *(column.name for column in known)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions import delimited
@@ -17,10 +17,8 @@ from lapledger.operators.profile import infer_types
 from lapledger.runtime import storage
 from lapledger.sources import exports, multiline_files
 
-# RFC 4180. Naming the line end keeps the reader from rewriting line breaks inside quoted fields.
-MULTILINE_OPTIONS = {"multiLine": True, "escape": '"'}
-
-# Spark reads a multi-line file in one task. Larger files than this are read in parallel by other means.
+# Spark reads a multi-line file in one task, and drops NUL characters inside its quotes.
+# Files larger than this, and those with a NUL, go through the module multiline_files instead.
 WHOLE_FILE_BYTES = 128 << 20
 
 
@@ -34,22 +32,35 @@ def discover_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     }
 
 
-def _alike_files(spark: SparkSession, uri: str, multiline: bool, whole_file_bytes: int) -> list:
-    """Group a table's files by header line and by what reading them takes, in one pass over their lines."""
-    lines = multiline_files.placed_lines(spark, [uri]).where(delimited.is_filled("line"))
+def _alike_files(spark: SparkSession, uri: str, whole_file_bytes: int) -> list[Row]:
+    """Group a table's ``paths`` by header line and by what reading them takes, in one pass over their lines."""
+    lines = multiline_files.placed_lines(spark, [uri])
+    if_filled = f"FILTER (WHERE {delimited.is_filled('line')})"
     blocks = lines.groupBy("file", "file_size", "block").agg(
-        F.expr("min_by(xxhash64(line), position) AS header"),
-        F.expr(r"min_by(endswith(line, '\r'), position) AS crlf"),
-        F.expr(f"max({multiline_files.has_inner_break('line') if multiline else 'false'}) AS has_breaks"),
+        F.expr(f"min_by(xxhash64(line), position) {if_filled} AS header"),
+        F.expr(f"min_by(endswith(line, chr(13)), position) {if_filled} AS crlf"),
+        F.expr(f"bool_or({multiline_files.has_inner_break('line')}) AS has_breaks"),
+        F.expr("bool_or(contains(line, chr(0))) AS has_nul"),
     )
-    files = blocks.groupBy("file", (F.col("file_size") > whole_file_bytes).alias("large")).agg(
-        F.expr("min_by(header, block) AS header"),
-        F.expr("min_by(crlf, block) AS crlf"),
-        F.expr("max(has_breaks) AS has_breaks"),
+    files = blocks.groupBy("file", "file_size").agg(
+        F.expr("min_by(struct(header, crlf), block) FILTER (WHERE header IS NOT NULL) AS first_line"),
+        F.expr("bool_or(has_breaks) AS has_breaks"),
+        F.expr(f"bool_or(has_nul OR has_breaks AND file_size > {whole_file_bytes}) AS needs_own_reader"),
     )
-    alike = files.groupBy("header", "crlf", "has_breaks", F.expr("has_breaks AND large AS large"))
     paths = F.sort_array(F.collect_list(F.expr("url_decode(replace(file, '+', '%2B'))"))).alias("paths")
-    return sorted(alike.agg(paths).collect(), key=lambda group: group.paths[0])
+    alike = files.groupBy("first_line", "has_breaks", "needs_own_reader").agg(paths)
+    return sorted(alike.collect(), key=lambda group: group.paths[0])
+
+
+def _read_alike(spark: SparkSession, paths: list[str], options: dict) -> DataFrame:
+    patterns = list(map(storage.exactly, paths))
+    table = spark.read.options(**options).csv(patterns, header=True)
+    if not any(name.endswith(str(position)) for position, name in enumerate(table.columns)):
+        return table
+    # Spark appends their position to names that differ only in case. Only true repeats need that.
+    header = spark.read.options(**options).csv(patterns[0], table.schema, header=False).first()
+    pairs = zip(header, table.columns, strict=True)
+    return table.toDF(*(spelled if spelled and header.count(spelled) == 1 else name for spelled, name in pairs))
 
 
 def _union_by_exact_name(parts: list[DataFrame]) -> DataFrame:
@@ -71,22 +82,23 @@ def csv_scan(
     records end at LF or CRLF, quotes are doubled, and quoted fields may hold line breaks. Either way
     a large file is read by many tasks. ``options`` go to Spark's CSV reader.
     """
-
-    def read(paths: list[str], **dialect) -> DataFrame:
-        return spark.read.options(**{"header": True, **dialect, **options}).csv(list(map(storage.exactly, paths)))
-
     if not multiline and not storage.is_folder(spark, uri):
-        return read([uri])
-
-    parts = []
-    for group in _alike_files(spark, uri, multiline, whole_file_bytes):
-        if not group.has_breaks:
-            parts.append(read(group.paths, escape='"') if multiline else read(group.paths))
-            continue
-        whole = read(group.paths, **MULTILINE_OPTIONS, lineSep="\r\n" if group.crlf else "\n")
-        in_parallel = group.large and not options
-        parts.append(multiline_files.read_in_parallel(spark, group.paths, whole.columns) if in_parallel else whole)
-    return _union_by_exact_name(parts) if parts else read([uri])
+        return _read_alike(spark, [uri], options)
+
+    def read(group: Row) -> DataFrame:
+        if not multiline:
+            return _read_alike(spark, group.paths, options)
+        dialect = {"escape": '"'}
+        if group.has_breaks:
+            # Naming the line end keeps the reader from rewriting the line breaks inside quoted fields.
+            dialect |= {"multiLine": True, "lineSep": "\r\n" if group.first_line.crlf else "\n"}
+        table = _read_alike(spark, group.paths, dialect | options)
+        if group.needs_own_reader and not options:
+            return multiline_files.read_in_parallel(spark, group.paths, table.columns)
+        return table
+
+    parts = [read(group) for group in _alike_files(spark, uri, whole_file_bytes)]
+    return _union_by_exact_name(parts) if parts else _read_alike(spark, [uri], options)
 
 
 def csv_infer_schema(spark: SparkSession, uri: str, **options) -> DataFrame:

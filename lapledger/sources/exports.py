@@ -60,7 +60,8 @@ def table_files(files: DataFrame, *tables: str) -> DataFrame:
     """Keep the non-empty files that are tables, or only the named tables, and add ``table_name``."""
     if tables:
         files = files.where(F.col("path").isin([table + TABLE_SUFFIX for table in tables]))
-    return files.where(f"{is_table_path('path')} AND content <> ''").withColumn("table_name", F.expr(table_name("path")))
+    found = files.where(f"{is_table_path('path')} AND content <> ''")
+    return found.withColumn("table_name", F.expr(table_name("path")))
 
 
 def _one_export_per_feed(files: DataFrame, export_date: Column) -> DataFrame:

@@ -25,7 +25,7 @@ _FILE_TABLES = {
 }
 
 
-def text_columns(table: str) -> list[str]:
+def _text_columns(table: str) -> list[str]:
     """The columns of a row table that land as text, which is all but the ids."""
     return [name for name, kind in ROW_TABLES[table].items() if kind != "bigint"]
 
@@ -34,7 +34,7 @@ def landed_schema(table: str) -> T.StructType:
     """The schema in which a table lands."""
     if table in _FILE_TABLES:
         return _FILE_TABLES[table]
-    columns = {**ROW_TABLES[table], **dict.fromkeys(text_columns(table), "string")}
+    columns = {**ROW_TABLES[table], **dict.fromkeys(_text_columns(table), "string")}
     return struct_type({**columns, ARRIVAL: "timestamp"} if table in EVENT_TABLES else columns)
 
 
@@ -66,6 +66,10 @@ class Landing:
         """Row tables as delivered, without the arrival time that landing added."""
         return {table: self.raw(table).drop(ARRIVAL) for table in tables}
 
+    def text_cells(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Row tables as delivered, with only their text columns."""
+        return {table: self.raw(table).select(_text_columns(table)) for table in tables}
+
     def typed(self, table: str) -> DataFrame:
         """Every row of a row table, with markers as nulls and cells in their declared types."""
         return conform_schema(self.raw(table), ROW_TABLES[table])

@@ -64,7 +64,8 @@ def read_in_parallel(spark: SparkSession, paths: Sequence[str], header: Sequence
         )
         .selectExpr("filled_before", f"{checked} AS line")
     )
-    records = counted.where(stands_alone).where(delimited.is_filled("line")).select("filled_before", "line").union(joined)
+    single = counted.where(stands_alone).where(delimited.is_filled("line"))
+    records = single.select("filled_before", "line").union(joined)
 
     record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
     fields = records.where("filled_before > 0").selectExpr(f"{delimited.multiline_fields(record)} AS fields")

@@ -19,6 +19,20 @@ from lapledger.streaming.replay import replay
 _LEDGER_COLUMNS = "fetched_at timestamp, archive_id bigint"
 
 
+def _newer_than_loaded(archives: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each feed's newest readable archive, if later than its loaded one, with its ``tables`` and the ``old_tables``."""
+    version = F.struct("fetched_at", "archive_id")
+    loaded = ledger.groupBy("feed").agg(F.max(version).alias("loaded"), F.collect_list("table_name").alias("had"))
+    paths = f"filter(filled_members, path -> {exports.is_table_path('path')})"
+    tables = f"transform({paths}, path -> {exports.table_name('path')})"
+    return (
+        newest_readable(archives)
+        .join(loaded, "feed", "left")
+        .where(F.col("loaded").isNull() | (version > F.col("loaded")))
+        .selectExpr("feed", "fetched_at", "archive_id", f"{tables} AS tables", "coalesce(had, array()) AS old_tables")
+    )
+
+
 def load_newer_archives(archives: DataFrame, dataset: FeedTables) -> None:
     """Replace all rows of each feed for which ``archives`` has a readable download later than the loaded one.
 
@@ -26,21 +40,13 @@ def load_newer_archives(archives: DataFrame, dataset: FeedTables) -> None:
     without tables leaves a ledger row without a table name, which still keeps older archives out.
     """
     ledger = dataset.ledger(_LEDGER_COLUMNS)
-    version = F.struct("fetched_at", "archive_id")
-    loaded = ledger.read().groupBy("feed").agg(F.max(version).alias("loaded"), F.collect_list("table_name").alias("had"))
-    tables = f"transform(filter(filled_members, path -> {exports.is_table_path('path')}), path -> {exports.table_name('path')})"
-    newer = (
-        newest_readable(archives)
-        .join(loaded, "feed", "left")
-        .where(F.col("loaded").isNull() | (version > F.col("loaded")))
-        .selectExpr("feed", "fetched_at", "archive_id", f"{tables} AS tables", "coalesce(had, array()) AS had")
-    )
     with ScratchFolder(archives.sparkSession, "newer-archives") as scratch:
-        newer = scratch.materialize(newer, "feeds")
+        newer = scratch.materialize(_newer_than_loaded(archives, ledger.read()), "feeds")
         if newer.isEmpty():
             return
-        changed = newer.selectExpr("feed", "explode(array_union(tables, had)) AS table_name")
-        dataset.replace(changed, unpack_table_files(archives.join(newer.select("archive_id"), "archive_id", "left_semi")))
+        chosen = archives.join(newer.select("archive_id"), "archive_id", "left_semi")
+        changed = newer.selectExpr("feed", "explode(array_union(tables, old_tables)) AS table_name")
+        dataset.replace(changed, unpack_table_files(chosen))
         entries = newer.selectExpr("feed", "explode_outer(tables) AS table_name", "fetched_at", "archive_id")
         ledger.replace_keys(newer.select("feed"), entries)
 

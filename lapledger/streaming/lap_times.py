@@ -13,6 +13,7 @@ from lapledger.operators.conform import conform_schema, conformed, is_text
 from lapledger.operators.profile import per_column
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
+from lapledger.runtime.session import SHUFFLE_PARTITIONS_SETTING, temporary_settings
 from lapledger.sinks.partitions import BucketedTable, buckets_for
 from lapledger.sinks.snapshots import table_folder, write_snapshot
 from lapledger.sources.landed import Landing
@@ -21,6 +22,10 @@ from lapledger.streaming.replay import replay
 LAP_COLUMNS = ROW_TABLES["lap_times"]
 PROFILE_TABLE = "lap_times_daily_profile"
 
+# A stream keeps one state store per shuffle partition, and commits them all in every batch.
+# Start the profile with few: its tasks send them only one row per day.
+PROFILE_STATE_STORES = 2
+
 
 def lap_store(spark: SparkSession, root: str, buckets: int) -> BucketedTable:
     """The table of distinct typed laps below ``root``."""
@@ -75,5 +80,6 @@ def stream_daily_null_profile(spark: SparkSession, data_dir: str, destination: s
     landing, root = Landing(spark, data_dir), output_folder(spark, destination)
     folder = table_folder(root, PROFILE_TABLE)
     storage.make_folder(spark, folder)
-    replay(landing, ["lap_times"], lambda laps: store_daily_profile(laps, root))
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(PROFILE_STATE_STORES)}):
+        replay(landing, ["lap_times"], lambda laps: store_daily_profile(laps, root))
     return spark.read.schema(daily_profile(landing.raw("lap_times")).schema).parquet(folder)

@@ -18,7 +18,7 @@ from lapledger.functions import wall_clock
 from lapledger.operators.conform import conform_schema
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
-from lapledger.runtime.session import together
+from lapledger.runtime.session import temporary_settings, together
 from lapledger.sinks.partitions import BucketedTable, buckets_for
 from lapledger.sinks.snapshots import table_folder
 from lapledger.sources.landed import Landing
@@ -28,7 +28,12 @@ from lapledger.streaming.replay import replay
 MAX_APART = datetime.timedelta(days=7)
 
 _LAP = [*ENTRY, "lap"]
-_MATCHES = struct_type("race_id bigint, driver_id bigint, lap int, stop int, stop_ms int, lap_ms int, driving_ms bigint")
+_MATCHES = struct_type(
+    "race_id bigint, driver_id bigint, lap int, stop int, stop_ms int, lap_ms int, driving_ms bigint"
+)
+
+# Spread the copies of a much-repeated lap over many tasks, even though that costs the matches a shuffle.
+_SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 class _Side(NamedTuple):
@@ -98,7 +103,8 @@ def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int) -
             (F.col("batch") != batch_id) & (F.col("open_to") >= lap_side.start) & (F.col("open_from") <= lap_side.end)
         )
         found = _matches(stop_side.new, near_laps).union(_matches(waiting_stops, lap_side.new))
-        store.append_new(found, keys=stop_side.new.select("race_id").union(waiting_stops.select("race_id")))
+        with temporary_settings(batch.sparkSession, _SPLIT_SKEWED_JOINS):
+            store.append_new(found, keys=stop_side.new.select("race_id").union(waiting_stops.select("race_id")))
 
     both = stops.withColumn("source", F.lit("pit_stops")).unionByName(
         laps.withColumn("source", F.lit("lap_times")), allowMissingColumns=True

@@ -13,14 +13,33 @@ from lapledger.catalog import CATALOG, ROW_TABLES
 
 JUNK = [None, "\\N", "", " ", " \\N", "\\n", "NULL", "R", "x\\N"]
 ODD_CELLS = {
-    "int": ["007", " 7 ", "+7", "7.", ".5", "-1.9", "0", "-2", "1e3", "1,234", "\uff17", "3000000000", "2147483647", "-2147483648"],
+    "int": [
+        "007",
+        " 7 ",
+        "+7",
+        "7.",
+        ".5",
+        "-1.9",
+        "0",
+        "-2",
+        "1e3",
+        "1,234",
+        "\uff17",
+        "3000000000",
+        "2147483647",
+        "-2147483648",
+    ],
     "bigint": ["007", " 7", "4.9", "9223372036854775807", "9223372036854775808"],
     "double": ["2.5E-1", " 7. ", ".5", "-0.0", "0", "16:44.718", "26,898", "NaN", "1e999", "1d"],
-    "date": ["2021", "2003-7", " 2004-2-29 ", "2021-02-30", "0000-01-01", "16/09/2012", "2004-05-06Tlate", "0001-01-01"],
-    "timestamp": ["1896-12-28", "1500-03-01 1:2", "2024-03-10 02:30:00", "1:38", "2:05:07.547", "25:61:00", "0:0:0.1234567"],
+    "date": [
+        "2021", "2003-7", " 2004-2-29 ", "2021-02-30", "0000-01-01", "16/09/2012", "2004-05-06Tlate", "0001-01-01"
+    ],
+    "timestamp": [
+        "1896-12-28", "1500-03-01 1:2", "2024-03-10 02:30:00", "1:38", "2:05:07.547", "25:61:00", "0:0:0.1234567"
+    ],
     "string": ['Team "A", Ltd.', " padded ", "007", "\u00e9", "e\u0301", "\U0001f3c1", "\uffee", "a\\\\b"],
 }
-MULTILINE_CELLS = ["two\nlines", "lone\rreturn", "both\r\nends", '"', "ends in \\"]
+MULTILINE_CELLS = ["two\nlines", "lone\rreturn", "both\r\nends", "\0a,\0b\0", "a\0", '"', "ends in \\"]
 
 # Few distinct moments, so that ties are common. They sit on batch borders, exactly a day and a week apart,
 # and inside an hour that daylight saving skips.
@@ -58,7 +77,9 @@ def _plain_cell(rng: random.Random, name: str, kind: str) -> str:
         return f"{rng.choice([0, 11, 23])}:{rng.choice([29, 30])}:00"
     if name == "milliseconds":
         return str(rng.choice([90_000, 90_001, 91_000, rng.randint(80_000, 99_000)]))
-    return {"double": str(rng.randint(0, 20) / 2), "string": rng.choice(["a", "A", "b c"])}.get(kind, str(rng.randint(1, 6)))
+    return {"double": str(rng.randint(0, 20) / 2), "string": rng.choice(["a", "A", "b c"])}.get(
+        kind, str(rng.randint(1, 6))
+    )
 
 
 def _cell(rng: random.Random, name: str, kind: str, dirt: float) -> str | None:
@@ -81,7 +102,15 @@ def _drivers(rng: random.Random) -> list[dict]:
     ordinary = [_row(rng, "drivers", 0.4, driver_id=number) for number in range(1, 25)]
     # One person under 20 ids, each sharing only a url with one neighbour and only a name with the other.
     chain = [
-        _row(rng, "drivers", driver_id=number, url=f" Url{step // 2}", forename="Ann", surname=f"s{(step + 1) // 2}", dob="1899")
+        _row(
+            rng,
+            "drivers",
+            driver_id=number,
+            url=f" Url{step // 2}",
+            forename="Ann",
+            surname=f"s{(step + 1) // 2}",
+            dob="1899",
+        )
         for step, number in enumerate(rng.sample(range(100, 200), 20))
     ]
     return ordinary + chain
@@ -89,7 +118,9 @@ def _drivers(rng: random.Random) -> list[dict]:
 
 def _events(rng: random.Random, table: str, own_id: str | None, sequence: str | None, length: int) -> list[dict]:
     rows = []
-    entries = [(1, driver) for driver in range(1, 31)] + [(race, driver) for race in range(2, 24) for driver in (1, 2, 3, None)]
+    entries = [(1, driver) for driver in range(1, 31)] + [
+        (race, driver) for race in range(2, 24) for driver in (1, 2, 3, None)
+    ]
     for race, driver in entries:
         is_busy = (race, driver) == (1, 1)
         for number in range(1, (length * 4 if is_busy and sequence else length) + 1):
@@ -133,10 +164,14 @@ def _csv_text(rng: random.Random, schema: dict[str, str]) -> str:
 
 def _export(rng: random.Random, earlier: dict[str, str]) -> dict[str, str]:
     weather = {"raceId": "bigint", "air.temp": "double", "race_date": "date", "time": "timestamp"}
-    schemas = {**CATALOG, "weather": weather, "100% pneus \u00e9t\u00e9: [a]*.csv": {"compound": "string", "sets": "int"}}
+    schemas = {
+        **CATALOG, "weather": weather, "100% pneus \u00e9t\u00e9: [a]*.csv": {"compound": "string", "sets": "int"}
+    }
     files = {f"{table}.csv": _csv_text(rng, schema) for table, schema in schemas.items() if rng.random() < 0.85}
     files |= {path: text for path, text in earlier.items() if path in files and rng.random() < 0.4}
-    strays = dict.fromkeys(["DRIVERS.CSV", "races.csv.bak", "old/results.csv", "_index.csv", ".seasons.csv"], "a,b\n1,2")
+    strays = dict.fromkeys(
+        ["DRIVERS.CSV", "races.csv.bak", "old/results.csv", "_index.csv", ".seasons.csv"], "a,b\n1,2"
+    )
     bulletins = rng.choice(
         [
             'bulletinId,raceId,issued,body\r\n1,\\N,"","He said ""no"",\r\n\r\n  twice\\"\r\n \r\n2,3\r\n',

@@ -43,7 +43,9 @@ def test_only_whole_exact_markers_become_null(spark):
 
 
 def test_conforming_matches_exact_names_and_keeps_order_and_extras(spark):
-    table = literal_rows(spark, [("\\N", "007", "007", "x")], "url string, Year string, year string, ${env:HOME} string")
+    table = literal_rows(
+        spark, [("\\N", "007", "007", "x")], "url string, Year string, year string, ${env:HOME} string"
+    )
     schema = "year int, url string, absent date"
     typed = conform_schema(table, schema)
 
@@ -53,7 +55,9 @@ def test_conforming_matches_exact_names_and_keeps_order_and_extras(spark):
 
 def test_columns_that_already_have_a_type_convert_without_wrapping_around(spark):
     rows = [(3_000_000_000, float("nan"), dt.date(1896, 12, 28), 7), (5, -1.9, None, None)]
-    typed = conform_schema(literal_rows(spark, rows, "a bigint, b double, c date, d int"), "a int, b int, c timestamp, d string")
+    typed = conform_schema(
+        literal_rows(spark, rows, "a bigint, b double, c date, d int"), "a int, b int, c timestamp, d string"
+    )
     assert tuples(typed) == [(None, None, dt.datetime(1896, 12, 28), "7"), (5, -1, None, None)]
 
 

@@ -15,7 +15,9 @@ EXAMPLES = {
     casts.cast_int: {
         **{"007": 7, "+7": 7, "7.": 7, "\t7 ": 7, "1.5": 1, "-1.9": -1, ".5": 0, "-.5": 0, "0." + "9" * 40: 0},
         **{"2147483647.9": 2147483647, "-2147483648": -2147483648, "0" * 30 + "1": 1},
-        **dict.fromkeys(["2147483648", "1e3", "1,234", "R", "", ".", "-", "7\x7f", "7\xa0", "\N{FULLWIDTH DIGIT SEVEN}"]),
+        **dict.fromkeys(
+            ["2147483648", "1e3", "1,234", "R", "", ".", "-", "7\x7f", "7\xa0", "\N{FULLWIDTH DIGIT SEVEN}"]
+        ),
     },
     casts.cast_double: {
         **{"26.898": 26.898, " 7. ": 7.0, ".5": 0.5, "2.5E-1": 0.25, "1e-999": 0.0},
@@ -36,7 +38,9 @@ EXAMPLES = {
         " 17:05:23 ": dt.datetime(1970, 1, 1, 17, 5, 23),
         "2:05:07.547": dt.datetime(1970, 1, 1, 2, 5, 7, 547000),
         "1:38": dt.datetime(1970, 1, 1, 1, 38),
-        **dict.fromkeys(["1:38.109", "25:61:00", "24:00", "2024-03-01 01:02:03Z", "2024-03-01 1", "2024-03 1:2", "T1:2"]),
+        **dict.fromkeys(
+            ["1:38.109", "25:61:00", "24:00", "2024-03-01 01:02:03Z", "2024-03-01 1", "2024-03 1:2", "T1:2"]
+        ),
     },
     casts.cast_span: {
         **{"26.9": 26_900, "1:38": 98_000, " 1:38.109": 98_109, "2:05:07.547": 7_507_547},
@@ -60,7 +64,9 @@ def texts_frame(spark, texts):
 def near_misses(count):
     """Valid texts with a few characters changed."""
     rng = random.Random(1)
-    seeds = [text for examples in EXAMPLES.values() for text in examples if len(text) < 40] + ["TRUE", "9223372036854775807"]
+    seeds = [text for examples in EXAMPLES.values() for text in examples if len(text) < 40] + [
+        "TRUE", "9223372036854775807"
+    ]
     texts = set(seeds)
     while len(texts) < count:
         text = rng.choice(seeds)
@@ -78,8 +84,12 @@ def test_examples(session, cast):
 
 
 def test_clock_times_fall_on_the_anchor_date_and_dates_do_not(session):
-    rows = texts_frame(session, ["1:38", "1970-01-01 1:38"]).select("text", casts.cast_timestamp("text", dt.date(2024, 5, 6)))
-    assert dict(tuples(rows)) == {"1:38": dt.datetime(2024, 5, 6, 1, 38), "1970-01-01 1:38": dt.datetime(1970, 1, 1, 1, 38)}
+    rows = texts_frame(session, ["1:38", "1970-01-01 1:38"]).select(
+        "text", casts.cast_timestamp("text", dt.date(2024, 5, 6))
+    )
+    assert dict(tuples(rows)) == {
+        "1:38": dt.datetime(2024, 5, 6, 1, 38), "1970-01-01 1:38": dt.datetime(1970, 1, 1, 1, 38)
+    }
 
 
 def test_conversions_and_inference_agree_with_plain_python(session):
@@ -87,7 +97,9 @@ def test_conversions_and_inference_agree_with_plain_python(session):
     rows = texts_frame(session, near_misses(20_000)).selectExpr(
         "text", *(conversions.convert("text", kind) for kind in kinds), conversions.span_millis("text")
     )
-    rows = rows.selectExpr("*", f"{inference.fitting_types('text')} AS fits").selectExpr("*", inference.narrowest_type("fits"))
+    rows = rows.selectExpr("*", f"{inference.fitting_types('text')} AS fits").selectExpr(
+        "*", inference.narrowest_type("fits")
+    )
     for text, *values, span, _, inferred in tuples(rows):
         assert values == [plain_rules.convert(text, kind) for kind in kinds], repr(text)
         assert (span, inferred) == (plain_rules.to_span(text), plain_rules.infer([text])), repr(text)
@@ -107,7 +119,9 @@ def test_a_column_gets_the_first_type_that_fits_all_its_cells(session):
         ("1", "\\N"): "string",
         (None,): "string",
     }
-    cells = literal_rows(session, [(i, cell) for i, column in enumerate(expected) for cell in column], "i int, text string")
+    cells = literal_rows(
+        session, [(i, cell) for i, column in enumerate(expected) for cell in column], "i int, text string"
+    )
     fits = cells.selectExpr("i", f"{inference.fitting_types('text')} AS fits").groupBy("i").agg({"fits": "bit_and"})
     inferred = fits.toDF("i", "fits").selectExpr("i", inference.narrowest_type("fits"))
     assert dict(tuples(inferred)) == dict(enumerate(expected.values()))

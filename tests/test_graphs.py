@@ -32,7 +32,9 @@ def ratings(dataset, iterations):
     drivers = {*losses, *wins}
     scores = dict.fromkeys(drivers, 1 / len(drivers))
     for _ in range(iterations):
-        received = dict.fromkeys(drivers, sum(scores[driver] for driver in drivers if not losses[driver]) / len(drivers))
+        received = dict.fromkeys(
+            drivers, sum(scores[driver] for driver in drivers if not losses[driver]) / len(drivers)
+        )
         for loser, winner in defeats:
             received[winner] += scores[loser] / losses[loser]
         scores = {driver: 0.15 / len(drivers) + 0.85 * received[driver] for driver in drivers}

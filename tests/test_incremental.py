@@ -57,7 +57,9 @@ def test_sync_follows_added_replaced_and_removed_files_and_then_rests(spark, tmp
 
     actions = sync_exports(later, dataset)
 
-    expected = [("a", "seasons", "kept"), ("b", "seasons", "replaced"), ("b", "tyres", "removed"), ("c", "seasons", "added")]
+    expected = [
+        ("a", "seasons", "kept"), ("b", "seasons", "replaced"), ("b", "tyres", "removed"), ("c", "seasons", "added")
+    ]
     assert_same_rows(actions, expected)
     assert_same_rows(dataset.read()["seasons"], [("a", 1950, None), ("b", 3, "x"), ("c", 1950, None)])
     assert_same_rows(dataset.read()["tyres"], [])
@@ -81,12 +83,17 @@ def test_ties_that_arrive_in_different_batches_still_follow_the_tie_rule(messy,
     for start in (1, 0, 1):
         merges.upsert(store, landed_frame(messy.spark, "results", records[start::2]), "results")
 
-    assert_same_rows(store.read().drop(versions.AS_DELIVERED), messy.query("SELECT * EXCLUDE stored FROM current_results"))
+    assert_same_rows(
+        store.read().drop(versions.AS_DELIVERED), messy.query("SELECT * EXCLUDE stored FROM current_results")
+    )
 
 
 def test_late_laps_rewrite_only_their_seasons(spark, tmp_path):
     def laps(*rows):
-        records = [{"race_id": race, "driver_id": 1, "lap": "1", "milliseconds": ms, "delivered_at": at} for race, ms, at in rows]
+        records = [
+            {"race_id": race, "driver_id": 1, "lap": "1", "milliseconds": ms, "delivered_at": at}
+            for race, ms, at in rows
+        ]
         return landed_frame(spark, "lap_times", records).selectExpr("*", "int(nullif(race_id, 0)) AS year")
 
     merges.store_by_season(laps(*((race, "10", MOMENTS[0]) for race in (0, 2001, 2002))), str(tmp_path))

@@ -29,10 +29,11 @@ def chances(sample):
 
 
 def test_lap_estimates_beat_the_race_median_on_hidden_laps(sample, lap_estimates):
-    medians = dict(
-        sample.query("SELECT race_id, median(milliseconds) FROM current_lap_times WHERE milliseconds > 0 AND lap % 10 <> 0 GROUP BY 1")
-    )
-    hidden = [(race, actual, predicted) for race, _, _, actual, predicted in lap_estimates if actual and race in medians]
+    known_laps = "current_lap_times WHERE milliseconds > 0 AND lap % 10 <> 0"
+    medians = dict(sample.query(f"SELECT race_id, median(milliseconds) FROM {known_laps} GROUP BY race_id"))
+    hidden = [
+        (race, actual, predicted) for race, _, _, actual, predicted in lap_estimates if actual and race in medians
+    ]
     model = statistics.median(abs(predicted - actual) / actual for _, actual, predicted in hidden)
     baseline = statistics.median(abs(medians[race] - actual) / actual for race, actual, _ in hidden)
 
@@ -48,13 +49,19 @@ def test_lap_estimates_ignore_hidden_durations_and_row_order(sample, lap_estimat
     laps = [blinded(lap) for lap in reversed(sample.records("lap_times"))]
     blind = write_landing(sample.spark, tmp_path, lap_times=laps, pit_stops=sample.records("pit_stops"))
 
-    assert {row[:3]: row[4] for row in tuples(blind.run("impute_lap_milliseconds"))} == {row[:3]: row[4] for row in lap_estimates}
+    assert {row[:3]: row[4] for row in tuples(blind.run("impute_lap_milliseconds"))} == {
+        row[:3]: row[4] for row in lap_estimates
+    }
 
 
 def test_every_missing_or_hidden_lap_is_estimated_and_the_table_is_filled(messy, tmp_path):
     estimates = tuples(messy.run("impute_lap_milliseconds", destination=str(tmp_path)))
-    current = messy.query("SELECT race_id, driver_id, lap, if(milliseconds > 0, milliseconds, NULL) FROM current_lap_times")
-    stored = tuples(pq.read_table(tmp_path / "lap_times", columns=["race_id", "driver_id", "lap", "milliseconds", "is_imputed"]))
+    current = messy.query(
+        "SELECT race_id, driver_id, lap, if(milliseconds > 0, milliseconds, NULL) FROM current_lap_times"
+    )
+    stored = tuples(
+        pq.read_table(tmp_path / "lap_times", columns=["race_id", "driver_id", "lap", "milliseconds", "is_imputed"])
+    )
 
     assert_same_rows([row[:4] for row in estimates], [row for row in current if row[3] is None or row[2] % 10 == 0])
     assert all(0 < row[4] < float("inf") for row in estimates)
@@ -73,18 +80,32 @@ def test_a_car_without_timed_laps_falls_back_to_its_race_and_then_to_all(spark,
 
 
 def test_chances_rank_later_seasons_better_than_the_grid(sample, chances):
-    grid = {row[:2]: row[2] for row in sample.query("SELECT race_id, driver_id, if(grid >= 1, grid, 1e10) FROM current_results")}
+    grid = {
+        row[:2]: row[2]
+        for row in sample.query("SELECT race_id, driver_id, if(grid >= 1, grid, 1e10) FROM current_results")
+    }
     outcomes = [row[3] for row in chances]
 
-    assert area_under_curve([row[4] for row in chances], outcomes) > area_under_curve([-grid[row[:2]] for row in chances], outcomes)
+    assert area_under_curve([row[4] for row in chances], outcomes) > area_under_curve(
+        [-grid[row[:2]] for row in chances], outcomes
+    )
 
 
 def test_chances_ignore_the_outcome_of_the_race_itself_and_of_later_ones(sample, chances, tmp_path):
-    races = [race for (race,) in sample.query("SELECT race_id FROM typed_races WHERE year >= 2010 AND date >= '2010-01-01' ORDER BY date")]
+    races = [
+        race
+        for (race,) in sample.query(
+            "SELECT race_id FROM typed_races WHERE year >= 2010 AND date >= '2010-01-01' ORDER BY date"
+        )
+    ]
     results = [
-        row | {"points": "25", "position": "1"} if row["race_id"] in races else row for row in reversed(sample.records("results"))
+        row | {"points": "25", "position": "1"} if row["race_id"] in races else row for row in reversed(
+            sample.records("results")
+        )
     ]
-    rigged = write_landing(sample.spark, tmp_path, results=results, **{t: sample.records(t) for t in ("races", "qualifying")})
+    rigged = write_landing(
+        sample.spark, tmp_path, results=results, **{t: sample.records(t) for t in ("races", "qualifying")}
+    )
 
     honest = {row[:2]: row[4] for row in chances if row[0] == races[0]}
     assert honest
@@ -116,7 +137,9 @@ def test_exactly_the_damaged_exports_are_flagged_with_their_fault(spark, tmp_pat
         "numeric_share": ("lap_times.csv", laps(150, time="98.109")),
         "file_present": ("readme.txt", "nothing today"),
     }
-    exports = {(feed, day): ("lap_times.csv", laps(rng.randint(90, 110) + 20 * day)) for feed in range(20) for day in (1, 2)}
+    exports = {
+        (feed, day): ("lap_times.csv", laps(rng.randint(90, 110) + 20 * day)) for feed in range(20) for day in (1, 2)
+    }
     exports |= {(feed, 1 if fault == "file_present" else 2): damaged[fault] for feed, fault in enumerate(damaged)}
     files = [
         {"file_id": number, "feed": str(feed), "export_date": dt.date(2024, 1, day), "path": path, "content": content}

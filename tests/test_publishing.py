@@ -22,7 +22,9 @@ def numbers(spark, count):
 
 def download(spark, **tables):
     content = zip_bytes((f"{table}.csv", text) for table, text in tables.items())
-    return landed_frame(spark, "zip_archives", [{"archive_id": 1, "feed": "f", "fetched_at": MOMENTS[0], "content": content}])
+    return landed_frame(
+        spark, "zip_archives", [{"archive_id": 1, "feed": "f", "fetched_at": MOMENTS[0], "content": content}]
+    )
 
 
 def stored(spark, root):
@@ -108,7 +110,9 @@ def test_clashing_header_names_are_stored_side_by_side(spark, tmp_path):
 
 def test_a_folder_with_every_catalog_table_is_stored_in_the_declared_types(spark, tmp_path):
     for table, schema in {**CATALOG, "weather": {"wet": "int"}}.items():
-        (tmp_path / f"{table}.csv").write_text("\n".join(",".join(row) for row in (schema, ["2021"] * len(schema), ["\\N"])))
+        (tmp_path / f"{table}.csv").write_text(
+            "\n".join(",".join(row) for row in (schema, ["2021"] * len(schema), ["\\N"]))
+        )
 
     report = refresh.ingest_folder(spark, str(tmp_path), str(tmp_path / "out"))
 

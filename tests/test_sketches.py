@@ -29,9 +29,11 @@ def test_distinct_counts_do_not_depend_on_row_order_and_see_empty_text(spark, tm
 
 def test_frequent_values_include_all_from_five_percent_and_none_below_four(dataset):
     counts = dataset.query(
-        """SELECT table_name, column_name, cell, count(*) AS n, sum(count(*)) OVER (PARTITION BY table_name, column_name)
+        """SELECT table_name, column_name, cell, count(*) AS n,
+                  sum(count(*)) OVER (PARTITION BY table_name, column_name)
            FROM landed_cells
-           WHERE cell IS NOT NULL AND table_name IN ('lap_times', 'pit_stops', 'qualifying', 'results', 'sprint_results')
+           WHERE cell IS NOT NULL
+             AND table_name IN ('lap_times', 'pit_stops', 'qualifying', 'results', 'sprint_results')
            GROUP BY table_name, column_name, cell"""
     )
     exact = {row[:3]: row[3:] for row in counts}

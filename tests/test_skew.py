@@ -1,10 +1,12 @@
 """Hot keys take another route to the same answer, and that route really spreads them."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lapledger import crosscheck
 from lapledger.operators import ordered, skew
 from lapledger.runtime.session import literal_rows
 from tests.support.compare import assert_same_rows, tuples
@@ -17,7 +19,12 @@ def rows(awkward_spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     rng = random.Random(4)
     records = [
-        (rng.choice([0, 0, rng.randint(1, 40)]), place, rng.randint(1, 4), None if 100 < place < 400 else rng.randint(-9, 9))
+        (
+            rng.choice([0, 0, rng.randint(1, 40)]),
+            place,
+            rng.randint(1, 4),
+            None if 100 < place < 400 else rng.randint(-9, 9),
+        )
         for place in range(600)
     ]
     session = fork_session(awkward_spark, settings)
@@ -25,9 +32,8 @@ def rows(awkward_spark):
 
 
 def largest_task_share(result):
-    counts = result.withColumn("task", F.spark_partition_id()).where("key = 0").toArrow().group_by("task").aggregate([([], "count_all")])
-    sizes = counts["count_all"].to_pylist()
-    return max(sizes) / sum(sizes)
+    sizes = Counter(task for key, task in tuples(result.select("key", F.spark_partition_id())) if key == 0)
+    return max(sizes.values()) / sizes.total()
 
 
 def test_only_keys_above_the_limit_are_hot(rows):
@@ -37,6 +43,16 @@ def test_only_keys_above_the_limit_are_hot(rows):
     assert not skew.find_hot_keys(rows, ["key"], above=600)
 
 
+def test_by_default_a_key_is_hot_if_it_is_large_and_overfills_a_partition(spark):
+    def hot_keys(n_rows, n_with_key):
+        rows = spark.range(n_rows).selectExpr(f"if(id < {n_with_key}, -1, id % 1000) AS key")
+        return skew.find_hot_keys(rows, ["key"])
+
+    assert hot_keys(600_000, 200_000)
+    assert not hot_keys(2_000_000, 200_000)
+    assert not hot_keys(600, 200)
+
+
 def test_banded_windows_equal_plain_ones(rows):
     groups = ordered.OrderedGroups(["key"], ["place"], skew.find_hot_keys(rows, ["key"]))
     measures = [ordered.sum_before, ordered.group_sum, ordered.min_before, ordered.previous, ordered.following]
@@ -70,3 +86,8 @@ def test_lookup_equals_a_join_without_gathering_the_hot_key(rows, how):
 
     assert_same_rows(result, rows.join(names, "key", how))
     assert largest_task_share(result) < 0.6 < largest_task_share(rows.join(names, "key", how))
+
+
+def test_tiled_duels_equal_plain_ones(messy):
+    expected = messy.duck.sql(crosscheck.statements()["teammate_qualifying_duels"]).fetchall()
+    assert_same_rows(messy.run("teammate_qualifying_duels", max_paired_team=3), expected)

@@ -58,7 +58,9 @@ def test_cutting_members_into_pieces_changes_neither_lines_nor_rows(spark, piece
 
 def test_no_damage_to_an_archive_fails_the_job_or_lets_wrong_text_through(spark):
     sound = zip_bytes([("t.csv", "a,b\n" * 9)])
-    flipped = [sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :] for at in range(len(sound)) for bits in (1, 4, 6, 255)]
+    flipped = [
+        sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :] for at in range(len(sound)) for bits in (1, 4, 6, 255)
+    ]
     damaged = downloads(spark, *flipped, *(sound[:length] for length in range(len(sound))))
 
     assert archives.describe_archives(damaged).count() == damaged.count()
@@ -66,7 +68,9 @@ def test_no_damage_to_an_archive_fails_the_job_or_lets_wrong_text_through(spark)
 
 
 def test_only_visible_filled_lower_case_csv_entries_are_tables(spark, tmp_path):
-    for name in ["races.csv", "tyres.csv.csv", "DRIVERS.CSV", "a.csv.bak", "_a.csv", ".a.csv", "old/a.csv", "laps.csv/0"]:
+    for name in [
+        "races.csv", "tyres.csv.csv", "DRIVERS.CSV", "a.csv.bak", "_a.csv", ".a.csv", "old/a.csv", "laps.csv/0"
+    ]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("a\n")
     (tmp_path / "empty.csv").touch()
@@ -92,18 +96,23 @@ def test_inference_on_storage_leaves_marked_columns_as_text(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["in_parallel", "whole"])
-def test_quoted_line_breaks_survive_a_round_trip(small_splits, tmp_path, line_end, whole_file_bytes):
+@pytest.mark.parametrize(
+    ("whole_file_bytes", "rare"), [(1 << 20, "#"), (1 << 20, "\0"), (0, "#")], ids=["small", "with_nul", "large"]
+)
+def test_quoted_line_breaks_survive_a_round_trip(small_splits, tmp_path, line_end, whole_file_bytes, rare):
     rng = random.Random(3)
 
     def text():
-        return "".join(rng.choices(['"', ",", "\\", " ", "a", "\n", "\r\n", "\r"], k=rng.choice([0, 1, 5, 150]))) or None
+        characters = ['"', ",", "\\", " ", "a", rare, "\n", "\r\n", "\r"]
+        return "".join(rng.choices(characters, k=rng.choice([0, 1, 5, 150]))) or None
 
     rows = [(str(number), text(), text()) for number in range(40)]
     with open(tmp_path / "t.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "x", "y"), *rows])
 
-    table = csv_folders.csv_scan(small_splits, str(tmp_path / "t.csv"), multiline=True, whole_file_bytes=whole_file_bytes)
+    table = csv_folders.csv_scan(
+        small_splits, str(tmp_path / "t.csv"), multiline=True, whole_file_bytes=whole_file_bytes
+    )
     assert_same_rows(table, rows)
 
 

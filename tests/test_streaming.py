@@ -65,7 +65,9 @@ def test_laps_are_stored_once_however_late_they_are_repeated(spark, inbox):
         return lap_times.append_distinct_laps(inbox.stream("lap_times"), store)
 
     inbox.deliver(job, lap_times=[{**ENTRY, "lap": "7", "delivered_at": day(0)}])
-    inbox.deliver(job, lap_times=[{**ENTRY, "lap": "007", "milliseconds": ms, "delivered_at": day(900)} for ms in ("\\N", "5")])
+    inbox.deliver(
+        job, lap_times=[{**ENTRY, "lap": "007", "milliseconds": ms, "delivered_at": day(900)} for ms in ("\\N", "5")]
+    )
 
     assert_same_rows(store.read(), [(1, 2, 7, None, None, None), (1, 2, 7, None, None, 5)])
 
@@ -111,7 +113,9 @@ def test_stops_and_laps_match_up_to_exactly_seven_days_in_either_order(spark, in
     inbox.deliver(job, pit_stops=early_stops, lap_times=[lap(2, day(10)), lap(9, day(400))])
     inbox.deliver(job, pit_stops=[stop(2, day(3))], lap_times=[lap(1, day(17)), lap(3, day(17, 1)), lap(4, day(10))])
 
-    assert_same_rows(stops.match_store(spark, inbox.output, 2).read(), [(1, 2, number, 1, 20, 90, 70) for number in (1, 2)])
+    assert_same_rows(
+        stops.match_store(spark, inbox.output, 2).read(), [(1, 2, number, 1, 20, 90, 70) for number in (1, 2)]
+    )
 
 
 def test_a_newer_archive_replaces_its_feed_in_every_table_and_an_older_one_in_none(spark, inbox):
