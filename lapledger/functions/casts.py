@@ -1,12 +1,13 @@
 """The lenient conversions as ``Column`` functions, for use in ``select`` and ``withColumn``.
 
-Each takes the name of a text column. To convert whole tables, or columns that already have a type,
-use :func:`lapledger.operators.conform.conform_schema`.
+Each takes a text column or, which runs faster, its name. To convert whole tables, or columns that
+already have a type, use :func:`lapledger.operators.conform.conform_schema`.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,36 +16,43 @@ from lapledger.functions import conversions
 from lapledger.functions.sql_text import identifier
 
 
-def cast_int(column: str) -> Column:
+def _apply(conversion: Callable[[str], str], column: Column | str) -> Column:
+    if isinstance(column, str):
+        return F.expr(conversion(identifier(column)))
+    # A lambda gives the expression a name that the conversion's SQL can refer to.
+    return F.call_function("transform", F.array(column), F.expr(f"cell -> {conversion('cell')}"))[0]
+
+
+def cast_int(column: Column | str) -> Column:
     """A 32-bit integer, with any fraction cut toward zero."""
-    return F.expr(conversions.to_int(identifier(column)))
+    return _apply(conversions.to_int, column)
 
 
-def cast_double(column: str) -> Column:
+def cast_double(column: Column | str) -> Column:
     """A finite double."""
-    return F.expr(conversions.to_double(identifier(column)))
+    return _apply(conversions.to_double, column)
 
 
-def cast_string(column: str) -> Column:
+def cast_string(column: Column | str) -> Column:
     """The canonical text of a column of any type. Text stays as it is, but for the marker."""
-    return F.expr(conversions.without_marker(f"string({identifier(column)})"))
+    return _apply(lambda cell: conversions.without_marker(f"string({cell})"), column)
 
 
-def cast_date(column: str) -> Column:
+def cast_date(column: Column | str) -> Column:
     """A Gregorian date."""
-    return F.expr(conversions.to_date(identifier(column)))
+    return _apply(conversions.to_date, column)
 
 
-def cast_timestamp(column: str, anchor_date: datetime.date = conversions.DEFAULT_ANCHOR) -> Column:
+def cast_timestamp(column: Column | str, anchor_date: datetime.date = conversions.DEFAULT_ANCHOR) -> Column:
     """A wall-clock timestamp. A clock time alone falls on ``anchor_date``."""
-    return F.expr(conversions.to_timestamp(identifier(column), anchor_date))
+    return _apply(lambda cell: conversions.to_timestamp(cell, anchor_date), column)
 
 
-def cast_clock(column: str, day_column: str) -> Column:
+def cast_clock(column: Column | str, day_column: str) -> Column:
     """A clock time as a timestamp on the date in ``day_column``."""
-    return F.expr(conversions.clock_on(identifier(column), identifier(day_column)))
+    return _apply(lambda cell: conversions.clock_on(cell, identifier(day_column)), column)
 
 
-def cast_span(column: str) -> Column:
+def cast_span(column: Column | str) -> Column:
     """An elapsed time such as ``1:38.109``, in milliseconds."""
-    return F.expr(conversions.span_millis(identifier(column)))
+    return _apply(conversions.span_millis, column)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.catalog import Catalog, Schema, type_name
 from lapledger.functions import inference
-from lapledger.functions.sql_text import array, identifier, literal
+from lapledger.functions.sql_text import array, identifier, literal, text_array
 from lapledger.operators.conform import by_position, conformed
 from lapledger.runtime.session import no_rows
 
@@ -70,15 +70,28 @@ def fingerprint(table: DataFrame) -> DataFrame:
     return renamed.selectExpr("count(*) AS n_rows", f"{checksum} AS checksum")
 
 
-def all_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per cell, with ``table_name``, ``column_name`` and ``value``. The columns must share a type."""
-    return across_tables(spark, tables, lambda _, table: table.unpivot([], None, "column_name", "value"))
+def aggregate_cells(tables: Mapping[str, DataFrame], *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the ``value`` of all cells by ``table_name``, ``column_name`` and ``by``, in one shuffle.
 
-
-def value_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``n_rows`` for every table, column and distinct non-null ``value``."""
-    cells = all_cells(spark, tables).where("value IS NOT NULL")
-    return cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n_rows"))
+    All columns must have the same type. Cells carry their column as a number, which is cheaper to group by.
+    """
+    table_names, column_names, parts = [], [], []
+    for name, table in tables.items():
+        cells = table.selectExpr(f"posexplode({array(map(identifier, table.columns))}) AS (place, value)")
+        parts.append(cells.selectExpr(f"place + {len(column_names)} AS column_no", "value"))
+        table_names += [name] * len(table.columns)
+        column_names += table.columns
+    totals = reduce(DataFrame.union, parts).groupBy("column_no", *by).agg(*aggregates)
+    return totals.selectExpr(
+        f"get({text_array(table_names)}, column_no) AS table_name",
+        f"get({text_array(column_names)}, column_no) AS column_name",
+        "* EXCEPT (column_no)",
+    )
+
+
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``n_rows`` for every table, column and distinct ``value``, null included."""
+    return aggregate_cells(tables, F.count("*").alias("n_rows"), by=["value"])
 
 
 def infer_types(table: DataFrame, columns: Sequence[str]) -> Schema:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import ROW_TABLES, columns_by_table
 from lapledger.functions import casts
-from lapledger.functions.conversions import convert, has_fraction, is_marker, span_millis
+from lapledger.functions.conversions import MARKER, convert, has_fraction, span_millis
 from lapledger.operators import conform
 from lapledger.operators.profile import value_counts
 from lapledger.runtime.session import literal_rows
@@ -29,7 +29,7 @@ _READINGS = {
 def _outcomes(landing: Landing, columns: Mapping[str, Sequence[str]], value: Column) -> DataFrame:
     """Each distinct ``raw`` text of some columns, with its ``value`` and count. A text is converted only once."""
     tables = {table: landing.raw(table).select(*names) for table, names in columns.items()}
-    texts = value_counts(landing.spark, tables).withColumnRenamed("value", "raw")
+    texts = value_counts(tables).dropna().withColumnRenamed("value", "raw")
     return texts.select("table_name", "column_name", "raw", value.alias("value"), "n_rows")
 
 
@@ -77,7 +77,7 @@ def suggest_column_types(spark: SparkSession, data_dir: str, tolerance: float =
     of its values, and gets the narrowest reading that is within ``tolerance`` of the best. This is how
     a lap time declared as a timestamp, or half points declared as integers, come to light.
     """
-    texts = value_counts(spark, Landing(spark, data_dir).text_cells(ROW_TABLES)).where(f"NOT {is_marker('value')}")
+    texts = value_counts(Landing(spark, data_dir).text_cells(ROW_TABLES)).where(F.col("value") != MARKER)
     kept = [f"sum(nvl2({value}, n_rows, 0)) / sum(n_rows) AS {name}_share" for name, value in _READINGS.items()]
     shares = texts.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("n_values"), *map(F.expr, kept))
     declared = [(table, name, kind) for table, schema in ROW_TABLES.items() for name, kind in schema.items()]

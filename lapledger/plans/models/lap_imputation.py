@@ -100,8 +100,9 @@ class LapModel:
         races = described.groupBy("race_id").agg(F.expr(f"{_geometric_mean('driving_ms')} AS race_ms"))
         factors = [F.when(F.col("situation") == situation, factor) for situation, factor in self.factors.items()]
         driving_ms = F.coalesce("nearby_ms", "race_ms", F.lit(self.typical_ms)) * F.coalesce(*factors, F.lit(1.0))
-        with_races = lookup(described, races, hot_races, "left")
-        return with_races.withColumn("predicted_ms", driving_ms + F.zeroifnull("pit_ms"))
+        alone = lookup(described.where("nearby_ms IS NULL"), races, hot_races, "left")
+        laps = described.where("nearby_ms IS NOT NULL").unionByName(alone, allowMissingColumns=True)
+        return laps.withColumn("predicted_ms", driving_ms + F.zeroifnull("pit_ms"))
 
 
 def impute_lap_milliseconds(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def _form(entries: DataFrame, entrant: str, name: str) -> DataFrame:
 
 
 def describe_entries(landing: Landing) -> DataFrame:
-    """The current results with points and a season: ``year``, whether they ``scored``, and the ``FEATURES``."""
+    """The current results with points and a season: ``year``, whether they ``scored``, and where they started."""
     qualifying = landing.current("qualifying").selectExpr(*ENTRY, "position AS qualified")
     fields = qualifying.groupBy("race_id").agg(F.count("*").alias("n_qualified"))
     races = landing.typed("races").select("race_id", "year", "date").dropna(subset="year")
@@ -57,7 +57,11 @@ def describe_entries(landing: Landing) -> DataFrame:
         f"least({start_place}, {LAST_PLACE}) AS start_place",
         f"{field_size} AS field_size",
     )
-    entries = materialize(entries, "entries")
+    return materialize(entries, "entries")
+
+
+def with_form(entries: DataFrame) -> DataFrame:
+    """Add how well each entry's team and driver did in those of the given entries that were on earlier days."""
     return (
         entries.join(_form(entries, "constructor_id", "team_form"), ["constructor_id", "date"], "left")
         .join(_form(entries, "driver_id", "driver_form"), ["driver_id", "date"], "left")
@@ -99,6 +103,8 @@ class PointsModel:
 def predict_points_finish(spark: SparkSession, data_dir: str, first_year: int = 2005) -> DataFrame:
     """Learn from the seasons before ``first_year``, and give each entry from then on its chance of scoring."""
     entries = describe_entries(Landing(spark, data_dir))
-    model = PointsModel.fit(entries.where(F.col("year") < first_year))
-    later = entries.where(F.col("year") >= first_year)
+    is_earlier = F.col("year") < first_year
+    # Training form is worked out apart, so that not even a misdated later race can reach the model.
+    model = PointsModel.fit(with_form(entries.where(is_earlier)))
+    later = with_form(entries).where(~is_earlier)
     return later.select(*ENTRY, "year", "scored", model.probability().alias("probability"))

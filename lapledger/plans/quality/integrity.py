@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import ARRIVAL, CATALOG, ENTRY, EVENT_TABLES, ID_OWNERS, NATURAL_KEYS, ROW_TABLES
 from lapledger.functions.conversions import to_int
+from lapledger.functions.sql_text import literal
 from lapledger.operators import profile
 from lapledger.runtime.session import literal_rows
 from lapledger.sources import exports
@@ -48,15 +49,13 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, schema in ROW_TABLES.items()
         if (names := [name for name in schema if ID_OWNERS.get(name, table) != table])
     }
-    ids = (
-        profile.all_cells(spark, {table: landing.raw(table).select(names) for table, names in pointing.items()})
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    owned = profile.all_cells(spark, {owner: landing.raw(owner).select(name) for name, owner in ID_OWNERS.items()})
+    ids = profile.value_counts({table: landing.raw(table).select(names) for table, names in pointing.items()})
+    owners = {owner: landing.raw(owner).selectExpr(literal(name), name) for name, owner in ID_OWNERS.items()}
+    owned = profile.across_tables(spark, owners, lambda _, rows: rows).toDF("found_in", "column_name", "value")
     is_orphan = "value IS NOT NULL AND found_in IS NULL"
     counts = (
-        ids.join(owned.withColumnRenamed("table_name", "found_in"), ["column_name", "value"], "left")
+        ids.withColumnRenamed("n_rows", "n")
+        .join(owned, ["column_name", "value"], "left")
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("sum(n) AS n_rows"),

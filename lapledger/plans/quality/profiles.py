@@ -86,7 +86,7 @@ def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run of ASCII digits becomes ``9`` and a run of ASCII letters ``A``. The marker is a shape of its own.
     """
-    texts = profile.value_counts(spark, Landing(spark, data_dir).text_cells(EVENT_TABLES))
+    texts = profile.value_counts(Landing(spark, data_dir).text_cells(EVENT_TABLES)).dropna()
     shape = "regexp_replace(regexp_replace(value, '[0-9]+', '9'), '[A-Za-z]+', 'A')"
     shapes = texts.groupBy(*COLUMN_KEY, F.expr(f"if({conversions.is_marker('value')}, value, {shape}) AS shape")).agg(
         F.sum("n_rows").alias("n_rows"), F.min("value").alias("example"), F.max(F.length("value")).alias("max_length")
@@ -106,8 +106,8 @@ def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         table: landing.typed(table).selectExpr(*(f"double({name}) AS {name}" for name in names))
         for table, names in numeric.items()
     }
-    cells = profile.all_cells(spark, numbers).unionByName(_listed(spark, numeric), allowMissingColumns=True)
-    return cells.groupBy(*COLUMN_KEY).agg(
+    measured = profile.aggregate_cells(
+        numbers,
         F.count("value").alias("n_values"),
         F.count_distinct("value").alias("n_distinct"),
         F.count_if(F.col("value") <= 0).alias("n_nonpositive"),
@@ -116,6 +116,9 @@ def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.mean("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )
+    return _listed(spark, numeric).join(measured, COLUMN_KEY, "left").fillna(
+        0, ["n_values", "n_distinct", "n_nonpositive"]
+    )
 
 
 def null_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

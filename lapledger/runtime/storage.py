@@ -79,6 +79,17 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return found[0].getPath().getName() if found else None
 
 
+def all_matches(spark: SparkSession, pattern: str) -> set[str]:
+    """The addresses that match a glob pattern."""
+    system, path = resolve(spark, pattern)
+    found = system.globStatus(path)
+    if not found:
+        return set()
+    # Joined in the JVM, since fetching the paths one by one would take a call each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return set(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
+
+
 def total_bytes(spark: SparkSession, uri: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, path = resolve(spark, uri)

@@ -84,12 +84,13 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, buckets: Sequence[int]) -> None:
         """Make ``rows``, which must all lie in ``buckets``, the whole content of those buckets."""
-        before = {bucket: self._first_file(bucket) for bucket in buckets}
+        data_files = storage.child(self.folder, _BUCKET_PREFIX + "*", "*.parquet")
+        before = storage.all_matches(self.spark, data_files)
         replace_partitions(self._placed(rows), self.folder, self._column)
+        rewritten = {file.split("/")[-2] for file in storage.all_matches(self.spark, data_files) - before}
         # Spark passes over partitions that get no rows, so those are emptied here.
-        for bucket in buckets:
-            if self._first_file(bucket) == before[bucket]:
-                no_rows(self.spark, self.schema).write.parquet(self._bucket_folder(bucket), "overwrite")
+        for partition in {f"{self._column}={bucket}" for bucket in buckets} - rewritten:
+            no_rows(self.spark, self.schema).write.parquet(storage.child(self.folder, partition), "overwrite")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that equal a row of ``keys`` in all its columns, and put ``rows`` in their place."""
@@ -104,9 +105,3 @@ class BucketedTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(self._column, self._bucket())
         return clustered(placed, self._column) if self.buckets > 1 else placed
-
-    def _bucket_folder(self, bucket: int) -> str:
-        return storage.child(self.folder, f"{self._column}={bucket}")
-
-    def _first_file(self, bucket: int) -> str | None:
-        return storage.first_match(self.spark, storage.child(self._bucket_folder(bucket), "*.parquet"))

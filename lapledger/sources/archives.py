@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lapledger.catalog import struct_type
 from lapledger.functions import delimited
 from lapledger.functions.wall_clock import utc_wall_clock
+from lapledger.runtime.scratch import materialize
 from lapledger.sources import exports, unzip
 
 cloudpickle.register_pickle_by_value(unzip)
@@ -75,7 +76,9 @@ def unpack_table_files(archives: DataFrame, *tables: str, piece_characters: int
 
 def newest_table_files(archives: DataFrame, *tables: str) -> DataFrame:
     """The table files of each feed's newest readable archive."""
-    newest = archives.join(newest_readable(archives).select("archive_id"), "archive_id", "left_semi")
+    # Once stored, the choice has a measured size. If that is small Spark broadcasts it, and no archive is shuffled.
+    chosen = materialize(newest_readable(archives).select("archive_id"), "chosen-archives")
+    newest = archives.join(chosen, "archive_id", "left_semi")
     return unpack_table_files(newest.select("feed", "archive_id", "content"), *tables)
 
 

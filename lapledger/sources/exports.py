@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.sql_text import matches
 from lapledger.runtime import storage
+from lapledger.runtime.scratch import materialize
 
 TABLE_SUFFIX = ".csv"
 
@@ -65,7 +66,8 @@ def table_files(files: DataFrame, *tables: str) -> DataFrame:
 
 
 def _one_export_per_feed(files: DataFrame, export_date: Column) -> DataFrame:
-    chosen = files.groupBy("feed").agg(export_date.alias("export_date"))
+    # Once stored, the choice has a measured size. If that is small Spark broadcasts it, and no content is shuffled.
+    chosen = materialize(files.groupBy("feed").agg(export_date.alias("export_date")), "chosen-exports")
     return files.join(chosen, ["feed", "export_date"], "left_semi")
 
 

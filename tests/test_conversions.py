@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.functions import casts, conversions, inference
 from lapledger.runtime.session import literal_rows
@@ -80,7 +81,8 @@ def near_misses(count):
 @pytest.mark.parametrize("cast", EXAMPLES, ids=lambda cast: cast.__name__)
 def test_examples(session, cast):
     expected = EXAMPLES[cast] | {None: None, "\\N": None}
-    assert dict(tuples(texts_frame(session, expected).select("text", cast("text")))) == expected
+    for column in ("text", F.concat("text", F.lit(""))):
+        assert dict(tuples(texts_frame(session, expected).select("text", cast(column)))) == expected
 
 
 def test_clock_times_fall_on_the_anchor_date_and_dates_do_not(session):

@@ -48,4 +48,4 @@ def test_teammate_strength_rank(sample):
 
 
 def test_running_sums_in_large_teams_equal_listing_their_pairs(messy):
-    assert_same_rows(messy.run("teammate_strength_rank", iterations=3, max_linked_team=2), ratings(messy, 3))
+    assert_same_rows(messy.run("teammate_strength_rank", iterations=3, max_paired_team=2), ratings(messy, 3))
