@@ -39,14 +39,14 @@ def header_of(field: T.StructField) -> str:
 def bind_columns(inferred: Schema, declared: Schema, taken: Iterable[str] = ()) -> list[BoundColumn]:
     """Choose a stored name and type for each header name in ``inferred``. A declared type comes first.
 
-    Spark can't store ``Lap`` beside ``lap``. An undeclared name that clashes with a declared, earlier or
-    ``taken`` one gets a number (``Lap_2``), and :func:`header_of` still gives its spelling.
+    Spark can't store ``Lap`` beside ``lap``. A name that clashes with an earlier or ``taken`` one, or with another
+    declared one, gets a number (``Lap_2``), and :func:`header_of` still gives its spelling.
     """
-    used = {name.casefold() for name in (*declared, *taken)}
+    used, reserved = {name.casefold() for name in ("", *taken)}, {name.casefold() for name in declared}
     columns = []
     for header, kind in inferred.items():
         name, number = header, 1
-        while header not in declared and (not name or name.casefold() in used):
+        while name.casefold() in (used if name == header and header in declared else used | reserved):
             number += 1
             name = f"{header}_{number}"
         used.add(name.casefold())

@@ -32,9 +32,8 @@ def row_totals(tables: Mapping[str, DataFrame], catalog: Catalog, listing: DataF
     """
 
     def contributions(name: str, table: DataFrame) -> DataFrame:
-        declared = {
-            identifier(column): kind for column, kind in catalog.get(name, {}).items() if column in table.columns
-        }
+        schema, fields = catalog.get(name, {}), [field for field in table.schema if field.name != "feed"]
+        declared = {identifier(field.name): schema[header_of(field)] for field in fields if header_of(field) in schema}
         filled = [f"int({cell} IS NOT NULL)" for cell in declared]
         integers = [f"coalesce({cell}, 0)" for cell, kind in declared.items() if kind == "int"]
         return table.selectExpr(

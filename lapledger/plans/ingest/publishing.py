@@ -14,7 +14,7 @@ from lapledger.operators.conform import conform_catalog, conform_schema, conform
 from lapledger.operators.profile import across_tables, fingerprint
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder, output_folder
-from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings
+from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings, together
 from lapledger.sinks import snapshots
 from lapledger.sources.landed import Landing
 
@@ -83,7 +83,7 @@ def load_with_quarantine(raw: DataFrame, schema: Schema, required: list[str], ro
     spark = raw.sparkSession
     with temporary_settings(spark, WIDE_TABLE_SETTINGS):
         stored = Quarantined(*snapshots.write_snapshots(spark, outputs, root).values())
-    n_input, n_accepted, n_rejected = concurrently(spark, lambda rows: rows.count(), [raw, *stored]).values()
+    n_input, n_accepted, n_rejected = together(spark, raw.count, stored.accepted.count, stored.rejected.count)
     if n_accepted + n_rejected != n_input:
         raise RuntimeError(f"{table}: {n_accepted} accepted and {n_rejected} rejected rows don't add up to {n_input}")
     return stored

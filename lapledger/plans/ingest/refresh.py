@@ -92,7 +92,7 @@ def ingest_folder(
     """Publish the large CSV tables in one folder and return them as read back.
 
     Each table goes from its files to Parquet without a shuffle. Only undeclared columns cost a pass to infer
-    their types. ``options`` are those of :func:`lapledger.sources.csv_folders.csv_scan`.
+    their types. Files without even a header are passed over. ``options`` are those of :func:`csv_folders.csv_scan`.
     """
     found = csv_folders.discover_tables(spark, source)
 
@@ -167,7 +167,6 @@ def refresh_replaces_previous(spark: SparkSession, data_dir: str, destination: s
     first = load_tables(exports.table_files(exports.earliest_exports(files)), destination).tables
     rows_first = dict(row_counts(spark, first).collect())
     stored = first | ingest_exports(files, destination).tables
-    listing = literal_rows(
-        spark, [(name, rows_first.get(name)) for name in stored], "table_name string, rows_first bigint"
-    )
+    earlier_sizes = [(table, rows_first.get(table)) for table in stored]
+    listing = literal_rows(spark, earlier_sizes, "table_name string, rows_first bigint")
     return audit.row_totals(stored, CATALOG, listing).withColumnRenamed("n_rows", "rows_second").drop("int_total")

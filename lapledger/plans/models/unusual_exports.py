@@ -5,7 +5,8 @@ export, and what share of each column is null, numeric or a date or time. The us
 learned from all exports with quantiles, which a minority of broken exports can't shift.
 
 A table with a signal far outside its range is *suspect*. Where small faults are routine, most exports have
-such a table, so an export is *flagged* only if its faults also stand out among those of the other exports.
+such a table. So an export is *flagged* only if its faults stand out among those of the other exports,
+or if loading it would wipe out an unusual share of the rows that its feed had delivered before.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def usual_ranges(signals: DataFrame) -> DataFrame:
 
 
 def score_exports(signals: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
-    """One row per export with its ``suspect_tables``, a ``score`` over them, and its most unusual signal.
+    """One row per export with its ``suspect_tables``, a ``score`` over them, ``loses_rows`` and its oddest signal.
 
     A signal's ``deviation`` is its distance from the usual range, in units of that range's width plus the noise.
     """
@@ -114,25 +115,28 @@ def score_exports(signals: DataFrame, ranges: DataFrame, threshold: float) -> Da
         keyed_signals.join(F.broadcast(keyed_ranges.drop(*SIGNAL)), "key", "left")
         .withColumn("deviation", F.expr(f"coalesce({distance} / (usual_high - usual_low + noise), 0)"))
         .groupBy(*EXPORT, "table_name")
-        .agg(F.max(F.struct("deviation", *SIGNAL, "value", "usual_low", "usual_high")).alias("worst"))
+        .agg(
+            F.max(F.struct("deviation", *SIGNAL, "value", "usual_low", "usual_high")).alias("worst"),
+            F.expr(f"bool_or(signal = 'log_shrinkage' AND deviation >= {threshold}) AS shrank"),
+        )
         .groupBy(*EXPORT)
         .agg(
             F.expr(f"coalesce(sum(ceil(log2(1 + worst.deviation))) {if_suspect}, 0) AS score"),
             F.expr(f"array_join(sort_array(collect_list(table_name) {if_suspect}), ',') AS suspect_tables"),
+            F.bool_or("shrank").alias("loses_rows"),
             F.max("worst").alias("worst_of_all"),
         )
-        .select(*EXPORT, "score", "suspect_tables", "worst_of_all.*")
+        .select(*EXPORT, "score", "suspect_tables", "loses_rows", "worst_of_all.*")
     )
 
 
 def flag_unusual_exports(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """Say for every export whether to hold it back, which tables are suspect, and what lies furthest from normal.
 
-    An export is flagged if its score lies beyond Tukey's upper fence for the scores of all exports.
+    A score stands out if it lies beyond Tukey's upper fence for the scores of all exports.
     """
     signals = materialize(export_signals(Landing(spark, data_dir).raw("csv_files")), "signals")
     scored = materialize(score_exports(signals, usual_ranges(signals), threshold), "export-scores")
     lower, upper = scored.agg(F.percentile("score", [0.25, 0.75])).first()[0] or (0, 0)
-    return scored.selectExpr(
-        *EXPORT, f"score > {upper + 1.5 * (upper - lower)} AS flagged", "* EXCEPT (feed, export_date)"
-    )
+    flagged = f"loses_rows OR score > {upper + 1.5 * (upper - lower)}"
+    return scored.selectExpr(*EXPORT, f"{flagged} AS flagged", "* EXCEPT (feed, export_date)")

@@ -65,7 +65,7 @@ class BucketedTable:
         partitioned = T.StructType([*self.schema, T.StructField(self._column, T.LongType())])
         stored = self.spark.read.schema(partitioned).parquet(self.folder)
         if buckets is not None:
-            stored = stored.where(F.col(self._column).isin(list(buckets)))
+            stored = stored.where(is_among(self._column, buckets))
         return stored.drop(self._column)
 
     def append_new(self, rows: DataFrame, keys: DataFrame) -> None:

@@ -17,8 +17,8 @@ from lapledger.runtime.session import concurrently
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# What a Parquet table's folder may hold: data files, partition folders, markers and checksums.
-_TABLE_CONTENTS = "{*.parquet,*=*,_*,.*.crc}"
+# What a Parquet table's folder may hold: data files, partition folders, markers, checksums and unfinished writes.
+_TABLE_CONTENTS = "{part-*.parquet,*=*,_*,.*.crc,.spark-staging-*}"
 
 SnapshotWriter = Callable[[DataFrame, str, str], DataFrame]
 
@@ -45,7 +45,8 @@ def write_snapshot(
     found = storage.count_matches(spark, storage.child(folder, "*"))
     if found and found > storage.count_matches(spark, storage.child(folder, _TABLE_CONTENTS)):
         raise FileExistsError(f"{folder} holds files that aren't part of a Parquet table")
-    rows.write.option(_MARK_FINISHED, mark_finished).parquet(folder, "overwrite", list(partition_by) or None)
+    writer = rows.write.option(_MARK_FINISHED, mark_finished).option("partitionOverwriteMode", "static")
+    writer.parquet(folder, "overwrite", list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -19,7 +19,7 @@ from lapledger.sources import exports, multiline_files
 
 # Spark reads a multi-line file in one task, and drops NUL characters inside its quotes.
 # Files larger than this, and those with a NUL, go through the module multiline_files instead.
-WHOLE_FILE_BYTES = 128 << 20
+WHOLE_FILE_BYTES = 1 << 30
 
 
 def discover_tables(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -79,8 +79,10 @@ def csv_scan(
     """Read one table as text, binding the columns of its files by exact header name.
 
     By default a record is a line and a backslash escapes a quote. With ``multiline``, files follow RFC 4180:
-    records end at LF or CRLF, quotes are doubled, and quoted fields may hold line breaks. Either way
-    a large file is read by many tasks. ``options`` go to Spark's CSV reader.
+    records end at LF or CRLF, quotes are doubled, and quoted fields may hold line breaks. Either way a large
+    file is read by many tasks. Folders and multi-line files are first skimmed, unparsed, for headers and breaks.
+
+    ``options`` go to Spark's CSV reader, which then reads each file that has quoted line breaks in one task.
     """
     if not multiline and not storage.is_folder(spark, uri):
         return _read_alike(spark, [uri], options)

@@ -47,14 +47,16 @@ def has_inner_break(line: str) -> str:
 
 def read_in_parallel(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
     """The data rows, as text, of files that share ``header``. A stray quote fails the read rather than merge rows."""
-    lines = placed_lines(spark, paths).selectExpr("* EXCEPT (file_size)", f"int({_has_odd_quotes('line')}) AS odd")
+    lines = placed_lines(spark, paths).selectExpr(
+        "xxhash64(file) AS file", "block", "position", "line", f"int({_has_odd_quotes('line')}) AS odd"
+    )
     files = OrderedGroups(["file"], ["block", "position"], find_hot_keys(lines, ["file"]))
     counted = files.annotate(
         lines, odd_before=sum_before("odd"), filled_before=sum_before(f"int({delimited.is_filled('line')})")
     )
 
     stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
-    checked = f"if({matches('line', _RECORD)}, line, raise_error(concat('stray quote in ', file)))"
+    checked = f"if({matches('line', _RECORD)}, line, raise_error(concat('stray quote near: ', left(line, 200))))"
     joined = (
         counted.where(~stands_alone)
         .groupBy("file", F.expr("odd_before DIV 2"))

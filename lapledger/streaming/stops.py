@@ -37,7 +37,7 @@ _SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 class _Side(NamedTuple):
-    """The stops or the laps: those of this batch, all seen so far, and the period that this batch's cover."""
+    """The stops or the laps: the new ones, all seen so far, and the period that the new ones span."""
 
     new: DataFrame
     seen: DataFrame

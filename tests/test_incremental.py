@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from lapledger.catalog import CATALOG, struct_type
 from lapledger.operators import versions
 from lapledger.plans.history import merges
@@ -69,6 +71,23 @@ def test_sync_follows_added_replaced_and_removed_files_and_then_rests(spark, tmp
     assert data_files(tmp_path) == files
 
 
+def test_a_sync_that_died_after_writing_is_undone_by_syncing_the_old_export(spark, tmp_path):
+    class DyingTables(FeedTables):
+        def replace(self, changed, files):
+            super().replace(changed, files)
+            raise ConnectionError
+
+    old, new = (export(spark, a={"seasons.csv": f"year\n{year}"}) for year in (1950, 1951))
+    dataset = FeedTables(spark, str(tmp_path), CATALOG, buckets=1)
+    sync_exports(old, dataset)
+    with pytest.raises(ConnectionError):
+        sync_exports(new, DyingTables(spark, str(tmp_path), CATALOG, buckets=1))
+
+    sync_exports(old, dataset)
+
+    assert_same_rows(dataset.read()["seasons"], [("a", 1950)])
+
+
 def test_stored_rows_give_back_exactly_what_was_delivered(messy):
     for table in ("results", "pit_stops"):
         raw = Landing(messy.spark, messy.folder).raw(table)

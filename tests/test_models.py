@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 
 import numpy as np
@@ -151,3 +152,23 @@ def test_exactly_the_damaged_exports_are_flagged_with_their_fault(spark, tmp_pat
     assert verdicts.count() == len(exports)
     flagged = verdicts.where("flagged").select("feed", "suspect_tables", "signal")
     assert_same_rows(flagged, [(str(feed), "lap_times", fault) for feed, fault in enumerate(damaged)])
+
+
+def test_among_routine_faults_only_heavy_damage_and_lost_rows_are_flagged(sample, tmp_path):
+    files = sample.records("csv_files")
+    target = files[0]["feed"], files[0]["export_date"]
+    # Made-up damage: every number in one export is replaced by the marker.
+    for file in files:
+        if (file["feed"], file["export_date"]) == target:
+            file["content"] = re.sub(r"(?<=,)\d+(?=,)", r"\\N", file["content"])
+
+    verdicts = write_landing(sample.spark, tmp_path, csv_files=files).run("flag_unusual_exports").collect()
+
+    halved = sample.query(
+        """SELECT feed, export_date
+           FROM (SELECT DISTINCT feed, export_date, table_name FROM csv_files, catalog)
+           LEFT JOIN file_totals USING (feed, export_date, table_name)
+           QUALIFY coalesce(n_rows, 0) < lag(n_rows) OVER (PARTITION BY feed, table_name ORDER BY export_date) / 2"""
+    )
+    assert max(verdicts, key=lambda verdict: verdict.score)[:2] == target
+    assert {verdict[:2] for verdict in verdicts if verdict.flagged} == {target, *halved}

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapledger.catalog import CATALOG
-from lapledger.operators.binding import header_of
+from lapledger.operators.binding import bind_columns, header_of
 from lapledger.plans.ingest import publishing, refresh
 from lapledger.plans.ingest.recovery import StoppingWriter
 from lapledger.runtime.session import literal_rows
@@ -108,6 +108,11 @@ def test_clashing_header_names_are_stored_side_by_side(spark, tmp_path):
     assert tuples(seasons) == [("f", 1, 2, "x", None, 7)]
 
 
+def test_stored_names_avoid_reserved_and_empty_names():
+    columns = bind_columns(dict.fromkeys(["feed", "", "A", "a_2"], "string"), {"feed": "int", "a": "int"}, ["feed"])
+    assert [column.name for column in columns] == ["feed_2", "_2", "A_2", "a_2_2"]
+
+
 def test_a_folder_with_every_catalog_table_is_stored_in_the_declared_types(spark, tmp_path):
     for table, schema in {**CATALOG, "weather": {"wet": "int"}}.items():
         (tmp_path / f"{table}.csv").write_text(

@@ -66,14 +66,15 @@ class TestCommandLine:
         assert_same_rows(pq.read_table(tmp_path / "out" / "t"), [("north league", 2)])
         assert_same_rows(pq.read_table(tmp_path / "report"), [("t", 1)])
 
-    def test_ingest_exports_takes_each_feeds_newest_folder(self, tmp_path):
+    @pytest.mark.parametrize("command", ["ingest-exports", "sync-exports"])
+    def test_each_feeds_newest_folder_is_loaded(self, tmp_path, command):
         for folder, year in {"a/2024-01-01": 1, "a/2024-01-02": 2, "a/2024-01-02/old": 3, "b/2023-01-01": 4}.items():
             (tmp_path / "in" / folder).mkdir(parents=True)
             (tmp_path / "in" / folder / "seasons.csv").write_text(f"year\n{year}")
 
-        main(["ingest-exports", str(tmp_path / "in"), str(tmp_path / "out")])
+        main([command, str(tmp_path / "in"), str(tmp_path / "out")])
 
-        assert_same_rows(pq.read_table(tmp_path / "out" / "seasons"), [("a", 2), ("b", 4)])
+        assert_same_rows(pq.read_table(tmp_path / "out" / "seasons", columns=["feed", "year"]), [("a", 2), ("b", 4)])
 
     def test_run_stores_a_jobs_tables_at_the_destination(self, sample, tmp_path):
         main(["run", "load_races", sample.folder, "--destination", str(tmp_path)])
