@@ -119,8 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The master and resources are left to ``spark-submit`` and ``spark-defaults.conf``."""
     given = _parse(arguments)
     if given.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")

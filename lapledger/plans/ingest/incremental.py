@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.catalog import CATALOG
+from lapledger.operators.selection import fetch
 from lapledger.plans.ingest import audit
 from lapledger.runtime.scratch import materialize, output_folder
 from lapledger.sinks.feed_tables import FILE_KEY, FeedTables
@@ -30,9 +31,9 @@ def sync_exports(
         CASE WHEN digest IS NULL THEN 'removed' WHEN loaded IS NULL THEN 'added'
              WHEN digest = loaded THEN 'kept' ELSE 'replaced' END"""
     compared = (
-        wanted.selectExpr(*FILE_KEY, "file_id", "sha2(content, 256) AS digest")
+        wanted.selectExpr(*FILE_KEY, "file_id", "export_date", "sha2(content, 256) AS digest")
         .join(ledger.read().withColumnRenamed("digest", "loaded"), FILE_KEY, "full")
-        .selectExpr(*FILE_KEY, "file_id", "digest", f"{action} AS action")
+        .selectExpr(*FILE_KEY, "file_id", "export_date", "digest", f"{action} AS action")
     )
     actions = materialize(compared, "file-actions")
 
@@ -41,7 +42,7 @@ def sync_exports(
         changed = changes.select(*FILE_KEY)
         # If this run dies midway, the next one reloads these files whatever its input is by then.
         ledger.replace_keys(changed, changed.withColumn("digest", F.lit("loading")))
-        dataset.replace(changed, exports.table_files(files.join(changes.select("file_id"), "file_id", "left_semi")))
+        dataset.replace(changed, exports.table_files(fetch(files, changes, ["file_id"], "export_date")))
         ledger.replace_keys(changed, changes.where("action <> 'removed'").select(*FILE_KEY, "digest"))
     return actions.select(*FILE_KEY, "action")
 

@@ -40,11 +40,9 @@ SIZE_NOISE = 0.15
 
 def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Per export and declared table: ``n_rows``, null without a file, and cell counts per declared column."""
-    declared = table_files(spread(files), *catalog).withColumn(
-        "declared", F.expr(f"map_keys({declared_types(catalog)})")
-    )
+    declared = F.expr(f"map_keys({declared_types(catalog)})")
     per_column = (
-        csv_text.cells(declared, header_row=True)
+        csv_text.cells(table_files(spread(files), *catalog).withColumn("declared", declared), header_row=True)
         .where("array_contains(declared, column_name)")
         .groupBy(*EXPORT, "table_name", "column_name")
         .agg(
@@ -96,7 +94,7 @@ def export_signals(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
 
 
 def usual_ranges(signals: DataFrame) -> DataFrame:
-    """``usual_low`` and ``usual_high`` for every signal with enough examples: at most three rows per catalog column."""
+    """``usual_low`` and ``usual_high`` for every signal with enough examples: a few rows per catalog column."""
     # Exact percentiles keep a count per distinct value, and rounding leaves only a few thousand of those.
     low, high = (F.percentile(F.round("value", 2), list(USUAL_RANGE))[end] for end in range(2))
     ranges = signals.groupBy(*SIGNAL).agg(low.alias("usual_low"), high.alias("usual_high"), F.count("*").alias("n"))

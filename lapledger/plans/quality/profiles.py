@@ -55,6 +55,7 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, converted = Landing(spark, data_dir), columns_by_table(ROW_TABLES, "int", "double", "date", "timestamp")
 
     def outcome(cell: str, kind: str) -> str:
+        # A failed cell keeps its text behind an exclamation mark, to serve as an example.
         is_cut = conversions.has_fraction(cell) if kind == "int" else "false"
         return f"""
             CASE WHEN {cell} IS NULL THEN 'null' WHEN {conversions.is_marker(cell)} THEN 'marker'
@@ -116,9 +117,8 @@ def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.mean("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )
-    return _listed(spark, numeric).join(measured, COLUMN_KEY, "left").fillna(
-        0, ["n_values", "n_distinct", "n_nonpositive"]
-    )
+    every_column = _listed(spark, numeric).join(measured, COLUMN_KEY, "left")
+    return every_column.fillna(0, ["n_values", "n_distinct", "n_nonpositive"])
 
 
 def null_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

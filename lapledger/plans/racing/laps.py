@@ -19,9 +19,8 @@ def laps_in_stints(landing: Landing, hot_entries: HotKeys) -> DataFrame:
     """
     raw_laps, stops = landing.raw("lap_times"), landing.current("pit_stops", hot_entries)
     stop_ms = "CASE WHEN milliseconds > 0 THEN milliseconds WHEN duration > 0 THEN try_cast(duration * 1000 AS INT) END"
-    stop_laps = stops.groupBy(*ENTRY, F.expr("string(lap) AS lap")).agg(
-        F.expr(f"coalesce(sum({stop_ms}), 0) AS pit_ms")
-    )
+    pit_ms = F.expr(f"coalesce(sum({stop_ms}), 0) AS pit_ms")
+    stop_laps = stops.groupBy(*ENTRY, F.expr("string(lap) AS lap")).agg(pit_ms)
     # Stops travel with the laps as rows of their own, each sorting right after its lap. That saves a join.
     both = raw_laps.unionByName(stop_laps, allowMissingColumns=True).withColumn("is_stop", F.isnotnull("pit_ms"))
     timeline = OrderedGroups(ENTRY, ["lap", "is_stop"], hot_entries).annotate(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lapledger.catalog import struct_type
 from lapledger.functions import delimited
 from lapledger.functions.wall_clock import utc_wall_clock
+from lapledger.operators.selection import fetch
 from lapledger.runtime.scratch import materialize
 from lapledger.sources import exports, unzip
 
@@ -26,6 +27,9 @@ cloudpickle.register_pickle_by_value(unzip)
 # Members are streamed out in pieces of about this size, so a huge one never has to fit in memory.
 PIECE_CHARACTERS = 4 << 20
 
+# A feed's newest readable archive is looked for among this many downloads first.
+RECENT_DOWNLOADS = 2
+
 _DESCRIPTION = struct_type("readable boolean, n_members int, unpacked_bytes bigint").add(
     "filled_members", T.ArrayType(T.StringType())
 )
@@ -41,7 +45,7 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path) AS archive_id",
         "element_at(split(path, '/'), -2) AS feed",
-        f"{utc_wall_clock('modificationTime')} AS fetched_at",
+        f"{utc_wall_clock('_metadata.file_modification_time')} AS fetched_at",
         "content",
     )
 
@@ -74,11 +78,26 @@ def unpack_table_files(archives: DataFrame, *tables: str, piece_characters: int
     return exports.table_files(_expand(archives, expand, _PIECE)).drop("lines_before")
 
 
+def _choose_newest(archives: DataFrame) -> DataFrame:
+    """Like :func:`newest_readable`, but older downloads are opened only for feeds whose recent ones are all damaged."""
+    version = ["feed", "fetched_at", "archive_id"]
+    recency = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("fetched_at"), F.desc("archive_id")))
+    # Spark applies the filter on the rank before the shuffle too, so no feed's whole history is gathered.
+    ranked = archives.select(*version, recency.alias("recency"))
+    recent = materialize(ranked.where(F.col("recency") <= RECENT_DOWNLOADS), "recent-archives")
+    candidates = fetch(archives, recent, ["archive_id"], "fetched_at")
+    found = materialize(newest_readable(candidates).select(*version), "chosen-archives")
+
+    unlucky_feeds = recent.where(F.col("recency") == RECENT_DOWNLOADS).join(found, "feed", "left_anti")
+    if unlucky_feeds.isEmpty():
+        return found
+    older = newest_readable(archives.join(unlucky_feeds, "feed", "left_semi"))
+    return found.union(materialize(older.select(*version), "older-archives"))
+
+
 def newest_table_files(archives: DataFrame, *tables: str) -> DataFrame:
     """The table files of each feed's newest readable archive."""
-    # Once stored, the choice has a measured size. If that is small Spark broadcasts it, and no archive is shuffled.
-    chosen = materialize(newest_readable(archives).select("archive_id"), "chosen-archives")
-    newest = archives.join(chosen, "archive_id", "left_semi")
+    newest = fetch(archives, _choose_newest(archives), ["archive_id"], "fetched_at")
     return unpack_table_files(newest.select("feed", "archive_id", "content"), *tables)
 
 

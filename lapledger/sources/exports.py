@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.sql_text import matches
+from lapledger.operators.selection import fetch
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import materialize
 
@@ -39,7 +40,8 @@ def read_export_folders(spark: SparkSession, root: str) -> DataFrame:
         .select(
             F.xxhash64("path").alias("file_id"),
             F.element_at(parts, -3).alias("feed"),
-            F.element_at(parts, -2).try_cast("date").alias("export_date"),
+            # A filter on what comes from _metadata keeps Spark from opening the file at all.
+            F.element_at(F.split("_metadata.file_path", "/"), -2).try_cast("date").alias("export_date"),
             F.element_at(parts, -1).alias("path"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         )
@@ -66,9 +68,8 @@ def table_files(files: DataFrame, *tables: str) -> DataFrame:
 
 
 def _one_export_per_feed(files: DataFrame, export_date: Column) -> DataFrame:
-    # Once stored, the choice has a measured size. If that is small Spark broadcasts it, and no content is shuffled.
     chosen = materialize(files.groupBy("feed").agg(export_date.alias("export_date")), "chosen-exports")
-    return files.join(chosen, ["feed", "export_date"], "left_semi")
+    return fetch(files, chosen, ["feed", "export_date"], "export_date")
 
 
 def newest_exports(files: DataFrame) -> DataFrame:
@@ -83,4 +84,5 @@ def earliest_exports(files: DataFrame) -> DataFrame:
 
 def previous_exports(files: DataFrame) -> DataFrame:
     """The files of each feed's second-newest export, for feeds that have one."""
+    # The set holds distinct days, so the calendar bounds it however many files a feed has.
     return _one_export_per_feed(files, F.get(F.sort_array(F.collect_set("export_date"), asc=False), 1))

@@ -17,8 +17,9 @@ from lapledger.operators.ordered import OrderedGroups, sum_before
 from lapledger.operators.skew import find_hot_keys
 from lapledger.runtime import storage
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
+# A line that starts a record and ends inside a quoted field.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_OPENING_LINE = rf'(?:(?:{_OPEN_FIELD}"|[^",]*+),)*+{_OPEN_FIELD}'
 
 
 def placed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -56,15 +57,16 @@ def read_in_parallel(spark: SparkSession, paths: Sequence[str], header: Sequence
     )
 
     stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
-    checked = f"if({matches('line', _RECORD)}, line, raise_error(concat('stray quote near: ', left(line, 200))))"
+    is_sound = f"odd_before % 2 = 1 OR {matches('line', _OPENING_LINE)}"
     joined = (
         counted.where(~stands_alone)
+        .withColumn("line", F.expr(f"if({is_sound}, line, raise_error(concat('stray quote in line: ', line)))"))
         .groupBy("file", F.expr("odd_before DIV 2"))
         .agg(
             F.expr("min(filled_before) AS filled_before"),
             F.expr(r"array_join(sort_array(collect_list(struct(block, position, line))).line, '\n') AS line"),
         )
-        .selectExpr("filled_before", f"{checked} AS line")
+        .select("filled_before", "line")
     )
     single = counted.where(stands_alone).where(delimited.is_filled("line"))
     records = single.select("filled_before", "line").union(joined)

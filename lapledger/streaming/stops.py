@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapledger.catalog import ARRIVAL, ENTRY, ROW_TABLES, struct_type
 from lapledger.functions import wall_clock
 from lapledger.operators.conform import conform_schema
+from lapledger.operators.selection import value_range
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
 from lapledger.runtime.session import temporary_settings, together
@@ -74,8 +75,7 @@ def _remember(rows: DataFrame, folder: str, batch_id: int, start: str, end: str)
     reader, batch_folder = rows.sparkSession.read.schema(rows.schema), storage.child(folder, f"batch={batch_id}")
     rows.write.parquet(batch_folder, "overwrite")
     new = reader.parquet(batch_folder)
-    [span] = new.selectExpr(f"string(min({start}))", f"string(max({end}))").collect()
-    return _Side(new, reader.parquet(folder), *(F.lit(moment).cast("timestamp_ntz") for moment in span))
+    return _Side(new, reader.parquet(folder), *value_range(new, start, end))
 
 
 def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class Dataset:
         def result_of(job: str) -> pa.Table:
             return JOBS[job](fork_session(self.spark), self.folder).toArrow()
 
-        with ThreadPoolExecutor(4) as pool:
+        with ThreadPoolExecutor(8) as pool:
             return {job: pool.submit(result_of, job) for job in jobs}
 
     def query(self, sql: str) -> list[tuple]:

@@ -55,6 +55,7 @@ class TestCommandLine:
     def test_extract_and_publish_take_each_feeds_newest_sound_archive(self, tmp_path):
         feed = tmp_path / "downloads" / "north league"
         feed.mkdir(parents=True)
+        # The newest download is damaged on purpose; its bytes are made up for the test.
         for age, content in enumerate([b"cut short", *(zip_bytes([("t.csv", f"n\n{n}")]) for n in ("2.5", "1"))]):
             (feed / f"{age}.zip").write_bytes(content)
             os.utime(feed / f"{age}.zip", (0, 1000 - age))

@@ -2,13 +2,15 @@
 
 import csv
 import datetime as dt
+import os
 import random
+import zipfile
 
 import pytest
 
 from lapledger.functions import delimited
 from lapledger.runtime.session import literal_rows
-from lapledger.sources import archives, csv_folders, csv_text
+from lapledger.sources import archives, csv_folders, csv_text, exports
 from tests.support import plain_rules
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.datasets import fork_session, landed_frame
@@ -67,6 +69,33 @@ def test_no_damage_to_an_archive_fails_the_job_or_lets_wrong_text_through(spark)
     assert tuples(archives.archive_lines(damaged).select("line").distinct()) == [("a,b",)]
 
 
+def test_the_newest_readable_archive_is_found_behind_any_number_of_damaged_ones(spark):
+    contents = [zip_bytes([("t.csv", "oldest")]), zip_bytes([("t.csv", "last sound")]), *[b"cut short"] * 5]
+    records = [
+        {"archive_id": number, "feed": "f", "fetched_at": dt.datetime(2024, 1, 1 + number), "content": content}
+        for number, content in enumerate(contents)
+    ]
+    files = archives.newest_table_files(landed_frame(spark, "zip_archives", records))
+    assert tuples(files.select("content")) == [("last sound",)]
+
+
+def test_old_downloads_and_exports_are_never_opened(spark, tmp_path):
+    # The first day's files are too long for this session, so opening one would fail.
+    session = fork_session(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"})
+    for day in (1, 2, 3):
+        text, folder = "x" * 2000 if day == 1 else str(day), tmp_path / "feed" / f"2024-01-0{day}"
+        folder.mkdir(parents=True)
+        (folder / "t.csv").write_text(text)
+        folder.with_suffix(".zip").write_bytes(zip_bytes([("t.csv", text)], zipfile.ZIP_STORED))
+        os.utime(folder.with_suffix(".zip"), (0, day * 86_400))
+
+    for files in (
+        archives.newest_table_files(archives.read_archives(session, str(tmp_path))),
+        exports.newest_exports(exports.read_export_folders(session, str(tmp_path))),
+    ):
+        assert tuples(files.select("content")) == [("3",)]
+
+
 def test_only_visible_filled_lower_case_csv_entries_are_tables(spark, tmp_path):
     for name in [
         "races.csv", "tyres.csv.csv", "DRIVERS.CSV", "a.csv.bak", "_a.csv", ".a.csv", "old/a.csv", "laps.csv/0"
