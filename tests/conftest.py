@@ -16,8 +16,9 @@ from tests.support.datasets import TIME_ZONE, Dataset, fork_session, write_landi
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, runs a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         # Thousands of tiny jobs never repay the JVM's optimizing compiler.
