@@ -13,7 +13,7 @@ from lapledger.catalog import Catalog, Schema, type_name
 from lapledger.functions import inference
 from lapledger.functions.sql_text import array, identifier, literal, text_array
 from lapledger.operators.conform import by_position, conformed
-from lapledger.runtime.session import no_rows
+from lapledger.runtime.session import concurrently, no_rows
 
 Measures = Callable[[str, T.StructField], Mapping[str, str]]
 """From SQL for a column's cell, and its field, to the name and SQL of each measure."""
@@ -52,8 +52,11 @@ def across_tables(
     """
     if not tables and columns:
         return no_rows(spark, f"table_name string, {columns}")
-    parts = [report(name, table).selectExpr(f"{literal(name)} AS table_name", "*") for name, table in tables.items()]
-    return reduce(DataFrame.union, parts)
+
+    def labelled(name: str) -> DataFrame:
+        return report(name, tables[name]).selectExpr(f"{literal(name)} AS table_name", "*")
+
+    return reduce(DataFrame.union, concurrently(spark, labelled, tables).values())
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

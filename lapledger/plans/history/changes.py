@@ -9,7 +9,8 @@ from lapledger.catalog import ARRIVAL, CATALOG, ENTRY, Schema
 from lapledger.functions.sql_text import identifier, literal
 from lapledger.operators.ordered import OrderedGroups, following, previous, sum_before
 from lapledger.operators.versions import current_rows
-from lapledger.runtime.scratch import output_folder
+from lapledger.runtime.scratch import materialize, output_folder
+from lapledger.runtime.session import WIDE_TABLE_SETTINGS, temporary_settings
 from lapledger.sinks.snapshots import write_snapshot
 from lapledger.sources.csv_text import typed_rows
 from lapledger.sources.exports import table_files
@@ -52,6 +53,9 @@ def diff_exports(files: DataFrame, schema: Schema, key: str) -> DataFrame:
 
     lineage = ["feed", "export_date", "previous_date", "is_later", "row_no"]
     rows = typed_rows(files.drop("export_date").join(roles, "file_id"), schema, lineage).toDF(*lineage, *schema)
+    with temporary_settings(files.sparkSession, WIDE_TABLE_SETTINGS):
+        rows = materialize(rows, "export-rows")
+
     numbered = f"struct(row_no, {', '.join(map(identifier, schema))})"
     pairs = (
         rows.dropna(subset=[key])

@@ -105,17 +105,19 @@ def reconcile_constructor_points(spark: SparkSession, data_dir: str) -> DataFram
     files = exports.table_files(newest, "results", "constructor_results")
     shared_columns = {name: CATALOG["results"][name] for name in ("raceId", "constructorId", "points")}
     team = ["feed", "race_id", "constructor_id"]
+    has_ids = "race_id IS NOT NULL AND constructor_id IS NOT NULL"
 
     def total(table: str) -> Column:
-        return F.expr(f"sum(coalesce(points, 0)) FILTER (WHERE table_name = '{table}')")
+        return F.expr(f"sum(coalesce(points, 0)) FILTER (WHERE table_name = '{table}' AND {has_ids})")
 
     finding = """
-        CASE WHEN stated_points IS NULL THEN 'not_stated' WHEN summed_points IS NULL THEN 'no_results'
+        CASE WHEN stated_points <=> summed_points THEN NULL
+             WHEN stated_points IS NULL THEN 'not_stated'
+             WHEN summed_points IS NULL THEN 'no_results'
              WHEN abs(stated_points - summed_points) > 1e-6 THEN 'points' END"""
     return (
         typed_rows(files, shared_columns, keep=["table_name", "feed"])
         .toDF("table_name", *team, "points")
-        .dropna(subset=team)
         .groupBy(*team)
         .agg(total("constructor_results").alias("stated_points"), total("results").alias("summed_points"))
         .withColumn("finding", F.expr(finding))

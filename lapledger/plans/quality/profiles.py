@@ -55,28 +55,27 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, converted = Landing(spark, data_dir), columns_by_table(ROW_TABLES, "int", "double", "date", "timestamp")
 
     def outcome(cell: str, kind: str) -> str:
-        # A failed cell keeps its text behind an exclamation mark, to serve as an example.
+        # A cell without a value keeps its text behind an exclamation mark, or stays null.
         is_cut = conversions.has_fraction(cell) if kind == "int" else "false"
-        return f"""
-            CASE WHEN {cell} IS NULL THEN 'null' WHEN {conversions.is_marker(cell)} THEN 'marker'
-                 WHEN {conversions.convert(cell, kind)} IS NULL THEN concat('!', {cell})
-                 WHEN {is_cut} THEN 'cut' ELSE 'whole' END"""
+        return f"if({conversions.convert(cell, kind)} IS NULL, concat('!', {cell}), if({is_cut}, 'cut', 'whole'))"
 
     def outcomes(table: str, raw: DataFrame) -> DataFrame:
         # Most rows fare alike in all their columns, so they are counted before being split into cells.
         per_column = [F.expr(outcome(name, ROW_TABLES[table][name])).alias(name) for name in converted[table]]
         return raw.groupBy(*per_column).agg(F.count("*").alias("n")).unpivot("n", None, "column_name", "outcome")
 
+    text = "substr(outcome, 2)"
+    is_failed = f"outcome LIKE '!%' AND NOT {conversions.is_marker(text)}"
     counts = (
         profile.across_tables(spark, landing.raw_tables(converted), outcomes)
         .groupBy(*COLUMN_KEY)
         .agg(
-            F.expr("sum(n) FILTER (WHERE outcome = 'null') AS n_null"),
-            F.expr("sum(n) FILTER (WHERE outcome = 'marker') AS n_marker"),
-            F.expr("sum(n) FILTER (WHERE outcome LIKE '!%') AS n_failed"),
+            F.expr("sum(n) FILTER (WHERE outcome IS NULL) AS n_null"),
+            F.expr(f"sum(n) FILTER (WHERE {conversions.is_marker(text)}) AS n_marker"),
+            F.expr(f"sum(n) FILTER (WHERE {is_failed}) AS n_failed"),
             F.expr("sum(n) FILTER (WHERE outcome IN ('whole', 'cut')) AS n_converted"),
             F.expr("sum(n) FILTER (WHERE outcome = 'cut') AS n_truncated"),
-            F.expr("min(substr(outcome, 2)) FILTER (WHERE outcome LIKE '!%') AS failed_example"),
+            F.expr(f"min({text}) FILTER (WHERE {is_failed}) AS failed_example"),
         )
     )
     return _listed(spark, converted).join(counts, COLUMN_KEY, "left").fillna(0)

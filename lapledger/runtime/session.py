@@ -56,7 +56,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
-    """Run one Spark action per key side by side, so that small tables don't leave the cluster idle.
+    """Plan or run Spark work for each key side by side, so that small tables don't leave the cluster idle.
 
     Every action has ended by the time this returns or raises the first failure.
     """

@@ -41,7 +41,8 @@ class FeedTables:
 
     def read(self) -> dict[str, DataFrame]:
         """Every table."""
-        return {table: self._table(table, columns).read() for table, columns in self._columns().items()}
+        columns = self._columns()
+        return concurrently(self.spark, lambda table: self._table(table, columns[table]).read(), columns)
 
     def replace(self, changed: DataFrame, files: DataFrame) -> None:
         """Drop the rows of each feed and table in ``changed``, and load those of its table file in ``files``, if any.

@@ -40,10 +40,9 @@ def rows(files: DataFrame, header_row: bool = False) -> DataFrame:
     ``header_row`` adds a row 0 without fields, so that files with only a header still show up in aggregates.
     """
     lines = with_header(files).selectExpr("*", f"posexplode({delimited.filled_lines(_TEXT)}) AS (index, line)")
+    fields = f"CASE WHEN index > 0 THEN {delimited.line_fields('line')} END"
     return (lines if header_row else lines.where("index > 0")).selectExpr(
-        "* EXCEPT (content, index, line)",
-        "bigint(index) AS row_no",
-        f"CASE WHEN index > 0 THEN {delimited.line_fields('line')} END AS fields",
+        "* EXCEPT (content, index, line)", "bigint(index) AS row_no", f"{fields} AS fields"
     )
 
 
@@ -68,6 +67,8 @@ def typed_rows(files: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFra
 
     Names match exactly, wherever they stand in a header, and give null where a header lacks them. The typed
     columns are named by position, since header names may clash with each other or with ``keep``.
+
+    Spark evaluates a filter on a typed column by splitting the line anew, so filter after storing or aggregating.
     """
     indexed = with_header(files).selectExpr("*", f"{delimited.indexes_of('header', text_array(schema))} AS indexes")
     typed = [f"{convert(f'_{i}', kind)} AS _{i}" for i, kind in enumerate(schema.values())]
