@@ -1,7 +1,7 @@
 """The lenient conversions as ``Column`` functions, for use in ``select`` and ``withColumn``.
 
-Each takes a text column or, which runs faster, its name. To convert whole tables, or columns that
-already have a type, use :func:`lapledger.operators.conform.conform_schema`.
+Each takes a column of any type or, which runs faster, its name. What doesn't fit becomes null, with ANSI mode on or off.
+To convert whole tables, use :func:`lapledger.operators.conform.conform_schema`.
 """
 
 from __future__ import annotations
@@ -23,36 +23,57 @@ def _apply(conversion: Callable[[str], str], column: Column | str) -> Column:
     return F.call_function("transform", F.array(column), F.expr(f"cell -> {conversion('cell')}"))[0]
 
 
+def _of_text(conversion: Callable[[str], str]) -> Callable[[str], str]:
+    return lambda cell: conversion(f"string({cell})")
+
+
+def _of_number_or_text(kind: str) -> Callable[[str], str]:
+    """Fractional numbers are converted by value, since their text may have an exponent.
+
+    Spark folds ``typeof`` while planning. The detour through text keeps the other branches valid for any type.
+    """
+
+    def conversion(cell: str) -> str:
+        text, numbers = f"string({cell})", {"float": "FLOAT", "double": "DOUBLE", "decimal": "DECIMAL(38, 18)"}
+        finite = f"if({text} IN ('NaN', 'Infinity', '-Infinity'), NULL, {text})"
+        cases = " ".join(
+            f"WHEN '{name}' THEN try_cast(try_cast({finite} AS {own}) AS {kind})" for name, own in numbers.items()
+        )
+        return f"coalesce(CASE substring_index(typeof({cell}), '(', 1) {cases} END, {conversions.convert(text, kind)})"
+
+    return conversion
+
+
 def cast_int(column: Column | str) -> Column:
     """A 32-bit integer, with any fraction cut toward zero."""
-    return _apply(conversions.to_int, column)
+    return _apply(_of_number_or_text("int"), column)
 
 
 def cast_double(column: Column | str) -> Column:
     """A finite double."""
-    return _apply(conversions.to_double, column)
+    return _apply(_of_number_or_text("double"), column)
 
 
 def cast_string(column: Column | str) -> Column:
     """The canonical text of a column of any type. Text stays as it is, but for the marker."""
-    return _apply(lambda cell: conversions.without_marker(f"string({cell})"), column)
+    return _apply(_of_text(conversions.without_marker), column)
 
 
 def cast_date(column: Column | str) -> Column:
     """A Gregorian date."""
-    return _apply(conversions.to_date, column)
+    return _apply(_of_text(conversions.to_date), column)
 
 
 def cast_timestamp(column: Column | str, anchor_date: datetime.date = conversions.DEFAULT_ANCHOR) -> Column:
     """A wall-clock timestamp. A clock time alone falls on ``anchor_date``."""
-    return _apply(lambda cell: conversions.to_timestamp(cell, anchor_date), column)
+    return _apply(_of_text(lambda cell: conversions.to_timestamp(cell, anchor_date)), column)
 
 
 def cast_clock(column: Column | str, day_column: str) -> Column:
     """A clock time as a timestamp on the date in ``day_column``."""
-    return _apply(lambda cell: conversions.clock_on(cell, identifier(day_column)), column)
+    return _apply(_of_text(lambda cell: conversions.clock_on(cell, identifier(day_column))), column)
 
 
 def cast_span(column: Column | str) -> Column:
     """An elapsed time such as ``1:38.109``, in milliseconds."""
-    return _apply(conversions.span_millis, column)
+    return _apply(_of_text(conversions.span_millis), column)

@@ -127,3 +127,24 @@ def test_a_column_gets_the_first_type_that_fits_all_its_cells(session):
     fits = cells.selectExpr("i", f"{inference.fitting_types('text')} AS fits").groupBy("i").agg({"fits": "bit_and"})
     inferred = fits.toDF("i", "fits").selectExpr("i", inference.narrowest_type("fits"))
     assert dict(tuples(inferred)) == dict(enumerate(expected.values()))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_casts_accept_columns_that_are_numbers_already(spark, ansi):
+    cases = {
+        "7": (7, 7.0),
+        "3000000000L": (None, 3e9),
+        "1.5D": (1, 1.5),
+        "-1.9BD": (-1, -1.9),
+        "0.00000001BD": (0, 1e-8),
+        "12345678.5D": (12345678, 12345678.5),
+        "float(2147483520)": (2147483520, 2147483520.0),
+        "3e9": (None, 3e9),
+        "double('NaN')": (None, None),
+        "double('-Infinity')": (None, None),
+        "DATE '2021-02-03'": (None, None),
+    }
+    cells = [f"{value} AS c{number}" for number, value in enumerate(cases)]
+    row = fork_session(spark, {ANSI: ansi}).range(1).selectExpr(*cells)
+    found = row.select([F.struct(casts.cast_int(name), casts.cast_double(row[name])) for name in row.columns])
+    assert list(found.first()) == list(cases.values())
