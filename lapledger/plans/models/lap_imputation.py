@@ -74,9 +74,8 @@ class LapModel:
     @classmethod
     def fit(cls, described: DataFrame) -> LapModel:
         """Learn from the known laps, in one pass."""
-        ratio = _log_steps("driving_ms / nearby_ms")
-        # Ratios beyond e times are outliers. Without them the histogram has a fixed number of steps.
-        step = F.expr(f"if(abs({ratio}) <= {_LOG_STEPS}, {ratio}, NULL) AS step")
+        # Durations have 32 bits, which bounds the number of steps in the histogram of their ratios.
+        step = F.expr(f"{_log_steps('driving_ms / nearby_ms')} AS step")
         histogram = described.groupBy("situation", step).agg(
             F.expr("count(driving_ms) AS n_laps"), F.expr(f"sum({_log_steps('driving_ms')}) AS log_total")
         )

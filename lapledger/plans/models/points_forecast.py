@@ -14,18 +14,13 @@ from lapledger.operators.skew import find_hot_keys, lookup
 from lapledger.runtime.scratch import materialize
 from lapledger.sources.landed import Landing
 
-# Features in order of importance. All are small whole numbers.
-FEATURES = ["start_place", "team_form", "field_size", "driver_form"]
+# The features are whole numbers: places and field sizes in steps of their logarithm, and form in tenths. Each is
+# scaled by the weight that one step can be expected to have, so that with few examples the start place decides.
+FEATURES = {"start_place": 0.2, "field_size": 0.02, "team_form": 0.03, "driver_form": 0.03}
+STEPS_PER_DOUBLING = 16
 
-# A feature is used only if there are this many training rows for it and for each more important one.
-ROWS_PER_FEATURE = 200
-
-# Places and field sizes beyond this tell the model nothing more.
-LAST_PLACE = 30
 USUAL_FIELD = 20
 
-REGULARIZATION = 0.01
-
 
 def _form(entries: DataFrame, entrant: str, name: str) -> DataFrame:
     """Per entrant and race day, the tenths of their entries on earlier days that scored, drawn toward a half."""
@@ -46,7 +41,7 @@ def describe_entries(landing: Landing) -> DataFrame:
     races = races.join(fields, "race_id", "left")
     results = landing.current("results").dropna(subset="points").join(qualifying, ENTRY, "left")
 
-    field_size = f"least(coalesce(n_qualified, {USUAL_FIELD}), {LAST_PLACE})"
+    field_size = f"coalesce(n_qualified, {USUAL_FIELD})"
     start_place = f"CASE WHEN grid >= 1 THEN grid WHEN qualified >= 1 THEN qualified ELSE {field_size} END"
     entries = lookup(results, races, find_hot_keys(landing.raw("results"), ["race_id"])).selectExpr(
         *ENTRY,
@@ -54,8 +49,8 @@ def describe_entries(landing: Landing) -> DataFrame:
         "year",
         "date",
         "points > 0 AS scored",
-        f"least({start_place}, {LAST_PLACE}) AS start_place",
-        f"{field_size} AS field_size",
+        f"int(rint({STEPS_PER_DOUBLING} * log2({start_place}))) AS start_place",
+        f"int(rint({STEPS_PER_DOUBLING} * log2({field_size}))) AS field_size",
     )
     return materialize(entries, "entries")
 
@@ -80,19 +75,21 @@ class PointsModel:
     def fit(cls, entries: DataFrame) -> PointsModel:
         """Fit on described entries. Without examples of both outcomes, the front half of the grid is favoured.
 
-        Entries are first counted per combination of features. The fit on those weighted combinations is the same,
-        their number has a fixed bound, and in a fixed order they give the same weights on every run.
+        Entries are first counted per combination of features. The fit on those weighted combinations is the same.
+        Weights are rounded, so that the order in which tasks finish doesn't show in them.
         """
         counts = materialize(entries.groupBy("scored", *FEATURES).count(), "combinations")
         outcomes = dict(counts.groupBy("scored").sum("count").collect())
         if len(outcomes) < 2:
-            return cls(intercept=2.5, weights={"start_place": -0.25})
-
-        used = FEATURES[: max(1, sum(outcomes.values()) // ROWS_PER_FEATURE)]
-        in_order = counts.coalesce(1).sortWithinPartitions("scored", *FEATURES)
-        examples = in_order.withColumns({"label": F.expr("double(scored)"), "features": array_to_vector(F.array(used))})
-        fitted = LogisticRegression(weightCol="count", regParam=REGULARIZATION).fit(examples)
-        return cls(fitted.intercept, dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True)))
+            return cls(intercept=5.3, weights={"start_place": -0.1})
+
+        scaled = F.array([F.col(name) * scale for name, scale in FEATURES.items()])
+        examples = counts.withColumns({"label": F.expr("double(scored)"), "features": array_to_vector(scaled)})
+        # A penalty of one over the number of entries is a standard normal prior on each scaled weight.
+        penalty = 1 / sum(outcomes.values())
+        fitted = LogisticRegression(weightCol="count", regParam=penalty, standardization=False).fit(examples)
+        weights = zip(FEATURES.items(), fitted.coefficients.toArray().tolist(), strict=True)
+        return cls(round(fitted.intercept, 5), {name: round(weight * scale, 5) for (name, scale), weight in weights})
 
     def probability(self) -> Column:
         """The chance of scoring for a described entry."""

@@ -2,11 +2,12 @@
 
 Each export is reduced to *signals*: how many rows each table has and how that changed since the feed's last
 export, and what share of each column is null, numeric or a date or time. The usual range of a signal is
-learned from all exports with quantiles, which a minority of broken exports can't shift.
+learned from all exports by median and median absolute deviation, which a minority of broken exports can't shift.
+Losing rows is never usual. Undeclared tables and columns count too, since a refresh overwrites them as well.
 
 A table with a signal far outside its range is *suspect*. Where small faults are routine, most exports have
 such a table. So an export is *flagged* only if its faults stand out among those of the other exports,
-or if loading it would wipe out an unusual share of the rows that its feed had delivered before.
+or if loading it would wipe out a large share of the rows that its feed had delivered before.
 """
 
 from __future__ import annotations
@@ -21,17 +22,14 @@ from lapledger.operators.binding import declared_types
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import spread
 from lapledger.sources import csv_text
-from lapledger.sources.exports import table_files
+from lapledger.sources.exports import is_table_path, table_files, table_name
 from lapledger.sources.landed import Landing
 
 EXPORT = ["feed", "export_date"]
 SIGNAL = ["table_name", "column_name", "signal"]
 
-# The usual range of a signal runs between these quantiles.
-USUAL_RANGE = (0.1, 0.9)
-
-# A signal seen in fewer exports than this has no usual range yet.
-MIN_EXAMPLES = 5
+# The usual range reaches this many median absolute deviations from the median: four fifths of normal data.
+USUAL_DEVIATIONS = 1.9
 
 # Deviations that are unremarkable even for a signal that never varies: in a share, and in log rows.
 SHARE_NOISE = 0.05
@@ -39,11 +37,9 @@ SIZE_NOISE = 0.15
 
 
 def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per export and declared table: ``n_rows``, null without a file, and cell counts per declared column."""
-    declared = F.expr(f"map_keys({declared_types(catalog)})")
+    """Per export and table that is declared or that its feed ever had: ``n_rows`` and cell counts per column."""
     per_column = (
-        csv_text.cells(table_files(spread(files), *catalog).withColumn("declared", declared), header_row=True)
-        .where("array_contains(declared, column_name)")
+        csv_text.cells(table_files(spread(files)), header_row=True)
         .groupBy(*EXPORT, "table_name", "column_name")
         .agg(
             F.expr("max(row_no) AS n_rows"),
@@ -56,7 +52,10 @@ def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
         F.expr("max(n_rows) AS n_rows"),
         F.expr("map_from_entries(collect_list((column_name, (n_filled, n_numeric, n_temporal)))) AS counts"),
     )
-    expected = files.select(*EXPORT).distinct().selectExpr("*", f"explode({text_array(catalog)}) AS table_name")
+    exports = files.select(*EXPORT).distinct()
+    delivered = files.where(is_table_path("path")).selectExpr("feed", table_name("path")).distinct()
+    declared = exports.selectExpr("*", f"explode({text_array(catalog)}) AS table_name")
+    expected = declared.union(exports.join(delivered, "feed")).distinct()
     return expected.join(per_file, [*EXPORT, "table_name"], "left")
 
 
@@ -66,7 +65,11 @@ def export_signals(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     by_date = Window.partitionBy("feed", "table_name").orderBy("export_date")
     log_rows = F.log1p(F.coalesce("n_rows", F.lit(0)))
     measured = _file_measures(files, catalog).withColumns(
-        {"log_rows": log_rows, "shrinkage": F.least(log_rows - F.lag(log_rows).over(by_date), F.lit(0.0))}
+        {
+            "log_rows": log_rows,
+            "shrinkage": F.least(log_rows - F.lag(log_rows).over(by_date), F.lit(0.0)),
+            "counts_before": F.lag("counts").over(by_date),
+        }
     )
 
     def signal(column: str, name: str, value: str, noise: str) -> str:
@@ -88,17 +91,21 @@ def export_signals(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
         share("numeric_share", f"{counts}.n_numeric", f"{counts}.n_filled"),
         share("date_or_time_share", f"{counts}.n_temporal", f"{counts}.n_filled"),
     ]
-    of_columns = f"flatten(transform(map_keys({declared_types(catalog)}), name -> {array(of_column)}))"
+    listed = array(f"map_keys({names})" for names in (declared_types(catalog), "counts", "counts_before"))
+    of_columns = f"flatten(transform(array_distinct(flatten(array_compact({listed}))), name -> {array(of_column)}))"
     signals = measured.selectExpr(*EXPORT, "table_name", f"inline(concat({array(of_table)}, {of_columns}))")
     return signals.dropna(subset="value")
 
 
 def usual_ranges(signals: DataFrame) -> DataFrame:
-    """``usual_low`` and ``usual_high`` for every signal with enough examples: a few rows per catalog column."""
-    # Exact percentiles keep a count per distinct value, and rounding leaves only a few thousand of those.
-    low, high = (F.percentile(F.round("value", 2), list(USUAL_RANGE))[end] for end in range(2))
-    ranges = signals.groupBy(*SIGNAL).agg(low.alias("usual_low"), high.alias("usual_high"), F.count("*").alias("n"))
-    return ranges.where(F.col("n") >= MIN_EXAMPLES).drop("n")
+    """``usual_low`` and ``usual_high`` for the ``key`` of every signal."""
+    # Rounding leaves at most a few thousand distinct values of a signal, which bounds each window.
+    values = signals.groupBy(F.struct(*SIGNAL).alias("key"), F.round("value", 2).alias("value")).count()
+    centred = values.withColumn("median", F.percentile("value", 0.5, F.col("count")).over(Window.partitionBy("key")))
+    reach = F.expr(f"{USUAL_DEVIATIONS} * percentile(abs(value - median), 0.5, count) AS reach")
+    ends = {"usual_low": "median - reach", "usual_high": "median + reach"}
+    learned = (f"if(key.signal = 'log_shrinkage', 0, {end}) AS {name}" for name, end in ends.items())
+    return materialize(centred.groupBy("key", "median").agg(reach).selectExpr("key", *learned), "usual-ranges")
 
 
 def score_exports(signals: DataFrame, ranges: DataFrame, threshold: float) -> DataFrame:
@@ -106,20 +113,21 @@ def score_exports(signals: DataFrame, ranges: DataFrame, threshold: float) -> Da
 
     A signal's ``deviation`` is its distance from the usual range, in units of that range's width plus the noise.
     """
-    keyed_signals, keyed_ranges = (rows.withColumn("key", F.struct(*SIGNAL)) for rows in (signals, ranges))
     distance = "greatest(usual_low - value, value - usual_high, 0)"
     if_suspect = f"FILTER (WHERE worst.deviation >= {threshold})"
     return (
-        keyed_signals.join(F.broadcast(keyed_ranges.drop(*SIGNAL)), "key", "left")
-        .withColumn("deviation", F.expr(f"coalesce({distance} / (usual_high - usual_low + noise), 0)"))
+        signals.withColumn("key", F.struct(*SIGNAL))
+        .join(ranges, "key")
+        .withColumn("deviation", F.expr(f"{distance} / (usual_high - usual_low + noise)"))
         .groupBy(*EXPORT, "table_name")
         .agg(
             F.max(F.struct("deviation", *SIGNAL, "value", "usual_low", "usual_high")).alias("worst"),
             F.expr(f"bool_or(signal = 'log_shrinkage' AND deviation >= {threshold}) AS shrank"),
+            F.expr(f"sum(ceil(deviation)) FILTER (WHERE deviation >= {threshold}) AS damage"),
         )
         .groupBy(*EXPORT)
         .agg(
-            F.expr(f"coalesce(sum(ceil(log2(1 + worst.deviation))) {if_suspect}, 0) AS score"),
+            F.expr("coalesce(sum(ceil(log2(1 + damage))), 0) AS score"),
             F.expr(f"array_join(sort_array(collect_list(table_name) {if_suspect}), ',') AS suspect_tables"),
             F.bool_or("shrank").alias("loses_rows"),
             F.max("worst").alias("worst_of_all"),
@@ -132,9 +140,11 @@ def flag_unusual_exports(spark: SparkSession, data_dir: str, threshold: float =
     """Say for every export whether to hold it back, which tables are suspect, and what lies furthest from normal.
 
     A score stands out if it lies beyond Tukey's upper fence for the scores of all exports.
+    The only export of a dataset has nothing to be compared with, so its verdict is null.
     """
     signals = materialize(export_signals(Landing(spark, data_dir).raw("csv_files")), "signals")
     scored = materialize(score_exports(signals, usual_ranges(signals), threshold), "export-scores")
-    lower, upper = scored.agg(F.percentile("score", [0.25, 0.75])).first()[0] or (0, 0)
-    flagged = f"loses_rows OR score > {upper + 1.5 * (upper - lower)}"
+    n_exports, quartiles = scored.agg(F.count("*"), F.percentile("score", [0.25, 0.75])).first()
+    lower, upper = quartiles or (0, 0)
+    flagged = f"loses_rows OR score > {upper + 1.5 * (upper - lower)}" if n_exports > 1 else "boolean(NULL)"
     return scored.selectExpr(*EXPORT, f"{flagged} AS flagged", "* EXCEPT (feed, export_date)")

@@ -154,6 +154,23 @@ def test_exactly_the_damaged_exports_are_flagged_with_their_fault(spark, tmp_pat
     assert_same_rows(flagged, [(str(feed), "lap_times", fault) for feed, fault in enumerate(damaged)])
 
 
+@pytest.mark.parametrize(("n_exports", "emptied"), [(4, "results"), (6, "results"), (4, "weather")])
+def test_an_emptied_table_is_flagged_among_few_exports_declared_or_not(spark, tmp_path, n_exports, emptied):
+    files = [
+        {
+            "file_id": 2 * day + number,
+            "feed": "f",
+            "export_date": dt.date(2024, 1, day),
+            "path": f"{table}.csv",
+            "content": "raceId,points\n" + "1,2\n" * (0 if (day, table) == (n_exports, emptied) else 500),
+        }
+        for day in range(1, n_exports + 1)
+        for number, table in enumerate(["results", "weather"])
+    ]
+    verdicts = write_landing(spark, tmp_path, csv_files=files).run("flag_unusual_exports").orderBy("export_date")
+    assert tuples(verdicts.select("flagged", "suspect_tables")) == [(False, "")] * (n_exports - 1) + [(True, emptied)]
+
+
 def test_among_routine_faults_only_heavy_damage_and_lost_rows_are_flagged(sample, tmp_path):
     files = sample.records("csv_files")
     target = files[0]["feed"], files[0]["export_date"]
@@ -166,7 +183,7 @@ def test_among_routine_faults_only_heavy_damage_and_lost_rows_are_flagged(sample
 
     halved = sample.query(
         """SELECT feed, export_date
-           FROM (SELECT DISTINCT feed, export_date, table_name FROM csv_files, catalog)
+           FROM (SELECT DISTINCT feed, export_date, table_name FROM csv_files, (SELECT table_name FROM table_files))
            LEFT JOIN file_totals USING (feed, export_date, table_name)
            QUALIFY coalesce(n_rows, 0) < lag(n_rows) OVER (PARTITION BY feed, table_name ORDER BY export_date) / 2"""
     )
