@@ -9,6 +9,8 @@ In *multi-line files* quoted fields may hold line breaks, ``""`` is a quote, and
 
 from __future__ import annotations
 
+import re
+
 from lapledger.functions.sql_text import literal, matches
 
 _BYTE_ORDER_MARK = literal("\ufeff")
@@ -20,6 +22,9 @@ _NOT_BLANK = literal(r"[^\x00-\x20]")
 _BACKSLASH_QUOTED = r'(?:[^"\\]++|\\"?+)*+'
 _DOUBLE_QUOTED = r'(?:[^"]++|"")*+'
 
+_MULTILINE_FIELD = rf'(?:"{_DOUBLE_QUOTED})?+[^,\r\n]*+'
+_MULTILINE_RECORD = rf"(?=[^\r\n]){_MULTILINE_FIELD}(?:,{_MULTILINE_FIELD})*+"
+
 # A line whose quotes only wrap fields that would read the same without them.
 _PLAINLY_QUOTED = r'[^"]*+(?:(?<![^,])"[^",]*+(?<!\\)"[^"]*+)*+'
 
@@ -64,18 +69,37 @@ def header_names(text: str) -> str:
     return f"split({_one_field_per_line(line)}, chr(10))"
 
 
+def read_header(head: bytes, multiline: bool, separator: str) -> tuple[list[str], int]:
+    """The names in the first filled record of a file that starts with these bytes, and where that record ends."""
+    swap = str.maketrans(f",{separator}", f"{separator},")
+    text = head.decode(errors="surrogateescape").translate(swap)
+    record = _MULTILINE_RECORD if multiline else r"[^\r\n]++"
+    found = re.match(rf"\ufeff?+(?>(?:[\x00-\x20]*[\r\n])?)(?=[\x00-\x20]*+[^\x00-\x20])({record})", text)
+    if not found:
+        return [], len(head)
+    quoted, escape = (_DOUBLE_QUOTED, '""') if multiline else (_BACKSLASH_QUOTED, '\\"')
+    fields = re.findall(f',(?:"({quoted})"?)?([^,]*+)', "," + found[1])
+    names = ((inner.replace(escape, '"') + rest).translate(swap) for inner, rest in fields)
+    readable = [name.encode(errors="surrogateescape").decode(errors="replace") for name in names]
+    return readable, len(found[0].encode(errors="surrogateescape"))
+
+
 def multiline_records(text: str) -> str:
     """The records of a multi-line file, including those that are all blanks."""
-    field = rf'(?:"{_DOUBLE_QUOTED})?+[^,\r\n]*+'
-    record = literal(rf"(?=[^\r\n]){field}(?:,{field})*+")
-    return f"regexp_extract_all({text}, {record}, 0)"
+    return f"regexp_extract_all({text}, {literal(_MULTILINE_RECORD)}, 0)"
+
+
+def records_of_line(text: str) -> str:
+    """:func:`multiline_records` for text that has no LF outside quotes, and so is usually one record."""
+    return f"if(contains({text}, chr(13)), {multiline_records(text)}, array({text}))"
 
 
 def multiline_fields(record: str) -> str:
     """The unquoted, untrimmed fields of one record of a multi-line file."""
     field = literal(f',("{_DOUBLE_QUOTED}|[^,]*+)[^,]*+')
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2), '""', '"'), field)"""
-    return f"transform(regexp_extract_all(concat(',', {record}), {field}, 1), field -> {unquoted})"
+    quoted = f"transform(regexp_extract_all(concat(',', {record}), {field}, 1), field -> {unquoted})"
+    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
 def field_at(fields: str, index: str) -> str:

@@ -1,11 +1,12 @@
 """Folder metadata on any storage that Spark can address (``file:``, ``hdfs:``, ``gs:``, ``s3a:``).
 
-Only names, sizes and empty marker files go through here. Executors read and write all data.
+Only names, sizes, headers and empty marker files go through here. Executors read and write all data.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -36,16 +37,34 @@ def exactly(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
 
 
-def exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a file or folder is there."""
+def as_url(spark: SparkSession, uri: str) -> str:
+    """A full address in the escaped spelling of Spark's ``_metadata.file_path``."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return path(path(uri).toString()).toUri().toString()
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The full address, with its scheme."""
     system, path = resolve(spark, uri)
-    return system.exists(path)
+    return system.makeQualified(path).toString()
 
 
-def is_folder(spark: SparkSession, uri: str) -> bool:
-    """Whether a folder is there."""
+def growing_heads(spark: SparkSession, uri: str) -> Iterator[bytes]:
+    """Ever longer beginnings of a file, unpacked if its name says it is compressed. The last is the whole file."""
     system, path = resolve(spark, uri)
-    return system.isDirectory(path)
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream, head = codecs.createInputStream(system.getConf(), path), b""
+    try:
+        while more := stream.readNBytes(max(len(head), 4096)):
+            yield (head := head + bytes(more))
+    finally:
+        stream.close()
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a file or folder is there."""
+    system, path = resolve(spark, uri)
+    return system.exists(path)
 
 
 def is_same(spark: SparkSession, one: str, other: str) -> bool:

@@ -1,4 +1,4 @@
-"""Large CSV tables on storage, read with Spark's own CSV reader.
+"""Large CSV tables on storage, split by the same rules as the files of exports, whatever their size.
 
 A dataset is a folder. Each ``<table>.csv`` in it is one file, or a folder of part files that each have a header.
 """
@@ -6,20 +6,24 @@ A dataset is a folder. Each ``<table>.csv`` in it is one file, or a folder of pa
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.functions import delimited
-from lapledger.operators.conform import by_position, conformed, rewrite_columns
+from lapledger.functions.sql_text import literal
+from lapledger.operators.conform import conformed, rewrite_columns
 from lapledger.operators.profile import infer_types
 from lapledger.runtime import storage
+from lapledger.runtime.session import concurrently
 from lapledger.sources import exports, multiline_files
 
-# Spark reads a multi-line file in one task, and drops NUL characters inside its quotes.
-# Files larger than this, and those with a NUL, go through the module multiline_files instead.
-WHOLE_FILE_BYTES = 1 << 30
+# Spark's CSV reader serves only to drop each file's header and blank lines. No line holds this separator,
+# and the quote is a code point that Unicode keeps out of text.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\ufdd0"}
 
 
 def discover_tables(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -32,75 +36,51 @@ def discover_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     }
 
 
-def _alike_files(spark: SparkSession, uri: str, whole_file_bytes: int) -> list[Row]:
-    """Group a table's ``paths`` by header line and by what reading them takes, in one pass over their lines."""
-    lines = multiline_files.placed_lines(spark, [uri])
-    if_filled = f"FILTER (WHERE {delimited.is_filled('line')})"
-    blocks = lines.groupBy("file", "file_size", "block").agg(
-        F.expr(f"min_by(xxhash64(line), position) {if_filled} AS header"),
-        F.expr(f"min_by(endswith(line, chr(13)), position) {if_filled} AS crlf"),
-        F.expr(f"bool_or({multiline_files.has_inner_break('line')}) AS has_breaks"),
-        F.expr("bool_or(contains(line, chr(0))) AS has_nul"),
-    )
-    files = blocks.groupBy("file", "file_size").agg(
-        F.expr("min_by(struct(header, crlf), block) FILTER (WHERE header IS NOT NULL) AS first_line"),
-        F.expr("bool_or(has_breaks) AS has_breaks"),
-        F.expr(f"bool_or(has_nul OR has_breaks AND file_size > {whole_file_bytes}) AS needs_own_reader"),
-    )
-    paths = F.sort_array(F.collect_list(F.expr("url_decode(replace(file, '+', '%2B'))"))).alias("paths")
-    alike = files.groupBy("first_line", "has_breaks", "needs_own_reader").agg(paths)
-    return sorted(alike.collect(), key=lambda group: group.paths[0])
-
-
-def _read_alike(spark: SparkSession, paths: list[str], options: dict) -> DataFrame:
-    patterns = list(map(storage.exactly, paths))
-    table = spark.read.options(**options).csv(patterns, header=True)
-    if not any(name.endswith(str(position)) for position, name in enumerate(table.columns)):
-        return table
-    # Spark appends their position to names that differ only in case. Only true repeats need that.
-    header = spark.read.options(**options).csv(patterns[0], table.schema, header=False).first()
-    pairs = zip(header, table.columns, strict=True)
-    return table.toDF(*(spelled if spelled and header.count(spelled) == 1 else name for spelled, name in pairs))
-
-
-def _union_by_exact_name(parts: list[DataFrame]) -> DataFrame:
-    names = list(dict.fromkeys(name for part in parts for name in part.columns))
-    aligned = []
-    for part in parts:
-        renamed, fields = by_position(part)
-        cell_of = {field.name: cell for cell, field in fields.items()}
-        aligned.append(renamed.selectExpr(*(cell_of.get(name, "string(NULL)") for name in names)))
-    return reduce(DataFrame.union, aligned).toDF(*names)
-
-
-def csv_scan(
-    spark: SparkSession, uri: str, multiline: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES, **options
-) -> DataFrame:
-    """Read one table as text, binding the columns of its files by exact header name.
+def _header(spark: SparkSession, uri: str, multiline: bool, sep: str) -> tuple[tuple[str, ...], bytes]:
+    """A file's column names and its bytes up to their end. An empty or repeated name gets its position appended."""
+    names, head, end = [], b"", 0
+    with closing(storage.growing_heads(spark, uri)) as heads:
+        for head in heads:
+            names, end = delimited.read_header(head, multiline, sep)
+            if end < len(head):
+                break
+    unique = (name if name and names.index(name) == place else f"{name}_{place}" for place, name in enumerate(names))
+    return tuple(unique), head[:end]
+
+
+def _lines(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    return spark.read.options(**_WHOLE_LINES).csv(list(map(storage.exactly, files)), "text string")
 
-    By default a record is a line and a backslash escapes a quote. With ``multiline``, files follow RFC 4180:
-    records end at LF or CRLF, quotes are doubled, and quoted fields may hold line breaks. Either way a large
-    file is read by many tasks. Folders and multi-line files are first skimmed, unparsed, for headers and breaks.
 
-    ``options`` go to Spark's CSV reader, which then reads each file that has quoted line breaks in one task.
+def _cells(records: DataFrame, header: Sequence[str], names: Sequence[str], multiline: bool, sep: str) -> DataFrame:
+    def swapped(text: str) -> str:
+        return text if sep == "," else f"translate({text}, {literal(',' + sep)}, {literal(sep + ',')})"
+
+    split = delimited.multiline_fields if multiline else delimited.line_fields
+    filled = records.where(delimited.is_filled("text")) if multiline else records
+    fields = filled.selectExpr(f"{split(swapped('text'))} AS fields")
+    places = (header.index(name) if name in header else -1 for name in names)
+    return fields.selectExpr(*(swapped(delimited.field_at("fields", str(place))) for place in places))
+
+
+def csv_scan(spark: SparkSession, uri: str, multiline: bool = False, sep: str = ",") -> DataFrame:
+    """Read one table as text, binding the columns of its files by exact header name.
+
+    Records end at LF, CRLF or CR, and blank ones are skipped. By default a backslash escapes a quote, and the files
+    are read in one pass without a shuffle. With ``multiline``, quotes are doubled and quoted fields may hold line
+    breaks, which takes an unparsed pass first. Either way a large file is read by many tasks.
     """
-    if not multiline and not storage.is_folder(spark, uri):
-        return _read_alike(spark, [uri], options)
-
-    def read(group: Row) -> DataFrame:
-        if not multiline:
-            return _read_alike(spark, group.paths, options)
-        dialect = {"escape": '"'}
-        if group.has_breaks:
-            # Naming the line end keeps the reader from rewriting the line breaks inside quoted fields.
-            dialect |= {"multiLine": True, "lineSep": "\r\n" if group.first_line.crlf else "\n"}
-        table = _read_alike(spark, group.paths, dialect | options)
-        if group.needs_own_reader and not options:
-            return multiline_files.read_in_parallel(spark, group.paths, table.columns)
-        return table
-
-    parts = [read(group) for group in _alike_files(spark, uri, whole_file_bytes)]
-    return _union_by_exact_name(parts) if parts else _read_alike(spark, [uri], options)
+    if len(sep.encode()) != 1 or sep in '"\\\r\n':
+        raise ValueError(f"{sep!r} can't separate fields")
+    files = sorted(map(unquote, spark.read.text(storage.exactly(uri)).inputFiles()))
+    alike: dict[tuple[str, ...], dict[str, bytes]] = {}
+    for file, (header, head) in concurrently(spark, lambda file: _header(spark, file, multiline, sep), files).items():
+        if header:
+            alike.setdefault(header, {})[file] = head
+    names = list(dict.fromkeys(name for header in alike for name in header))
+    read = multiline_files.read_records if multiline else _lines
+    parts = [_cells(read(spark, heads), header, names, multiline, sep) for header, heads in alike.items()]
+    return reduce(DataFrame.union, parts).toDF(*names) if parts else spark.range(0).select()
 
 
 def csv_infer_schema(spark: SparkSession, uri: str, **options) -> DataFrame:

@@ -1,76 +1,65 @@
-"""Reading one huge RFC 4180 file with many tasks although its quoted fields hold line breaks.
+"""Reading files of any size with many tasks although their quoted fields hold line breaks.
 
-A line starts inside a quoted field exactly if an odd number of quotes comes before it. So the file is read as
-lines, in parallel; a running count of quotes finds the few lines that belong together, and those are joined.
+A first pass notes how each split would end if it began outside a quoted field, and if it began inside. Following these
+few notes from the start of a file tells how every split really begins. The second pass then joins lines where they are
+read, and only the parts of a record that spans two splits are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions import delimited
-from lapledger.functions.sql_text import matches
-from lapledger.operators.ordered import OrderedGroups, sum_before
-from lapledger.operators.skew import find_hot_keys
 from lapledger.runtime import storage
+from lapledger.runtime.session import literal_rows
+from lapledger.sources import quoted_lines
 
-# A line that starts a record and ends inside a quoted field.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_OPENING_LINE = rf'(?:(?:{_OPEN_FIELD}"|[^",]*+),)*+{_OPEN_FIELD}'
+cloudpickle.register_pickle_by_value(quoted_lines)
 
+_ENDING = "file bigint, start bigint, end bigint, ends_inside array<boolean>, closes boolean"
 
-def placed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``line`` up to an LF, with its ``file`` and ``file_size``. ``block`` and ``position`` give their order.
-
-    Positions are handed out as a task reads its block, so a repeated task hands out the same ones.
-    """
-    return spark.read.text(list(map(storage.exactly, paths)), lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_size AS file_size",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
 
+def _header_bytes(head: bytes, start: int) -> int:
+    """How much of a file's head lies from the first line of a split on. A split skips the line that it starts in."""
+    if start == 0:
+        return len(head.removeprefix(b"\xef\xbb\xbf"))
+    return len(head) - head.index(b"\n", start) - 1 if b"\n" in head[start:] else 0
 
-def _has_odd_quotes(line: str) -> str:
-    """Whether a line opens or closes a quoted field that spans lines."""
-    return f"""((octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1)"""
 
+def _entries(endings: list[Row], heads: Mapping[int, bytes]) -> dict[quoted_lines.Split, quoted_lines.Entry]:
+    entries, record = {}, None
+    for number, (file, start, end, ends_inside, closes) in enumerate(sorted(endings)):
+        record, skipped = record if start else None, _header_bytes(heads[file], start)
+        leaves_open = ends_inside[record is not None]
+        entries[file, start, end] = quoted_lines.Entry(number, skipped, None if skipped else record, leaves_open)
+        if record is None or closes:
+            record = number if leaves_open else None
+    return entries
 
-def has_inner_break(line: str) -> str:
-    """Whether a line shows that its file can't be read line by line."""
-    return rf"({_has_odd_quotes(line)} OR contains({line}, '\r') AND {line} RLIKE '(?s)\r.')"
 
-
-def read_in_parallel(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """The data rows, as text, of files that share ``header``. A stray quote fails the read rather than merge rows."""
-    lines = placed_lines(spark, paths).selectExpr(
-        "xxhash64(file) AS file", "block", "position", "line", f"int({_has_odd_quotes('line')}) AS odd"
-    )
-    files = OrderedGroups(["file"], ["block", "position"], find_hot_keys(lines, ["file"]))
-    counted = files.annotate(
-        lines, odd_before=sum_before("odd"), filled_before=sum_before(f"int({delimited.is_filled('line')})")
+def read_records(spark: SparkSession, heads: Mapping[str, bytes]) -> DataFrame:
+    """The ``text`` of each record after the header, given the files' addresses and their bytes up to there."""
+    lines = spark.read.text(list(map(storage.exactly, heads)), lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_start + _metadata.file_block_length AS end",
+        "binary(value) AS line",
     )
-
-    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
-    is_sound = f"odd_before % 2 = 1 OR {matches('line', _OPENING_LINE)}"
-    joined = (
-        counted.where(~stands_alone)
-        .withColumn("line", F.expr(f"if({is_sound}, line, raise_error(concat('stray quote in line: ', line)))"))
-        .groupBy("file", F.expr("odd_before DIV 2"))
-        .agg(
-            F.expr("min(filled_before) AS filled_before"),
-            F.expr(r"array_join(sort_array(collect_list(struct(block, position, line))).line, '\n') AS line"),
-        )
-        .select("filled_before", "line")
-    )
-    single = counted.where(stands_alone).where(delimited.is_filled("line"))
-    records = single.select("filled_before", "line").union(joined)
-
-    record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    fields = records.where("filled_before > 0").selectExpr(f"{delimited.multiline_fields(record)} AS fields")
-    return fields.selectExpr(*(delimited.field_at("fields", str(i)) for i in range(len(header)))).toDF(*header)
+    spelled = literal_rows(spark, [(storage.as_url(spark, uri), uri) for uri in heads], "url string, uri string")
+    numbered = {file: heads[uri] for file, uri in spelled.select(F.xxhash64("url"), "uri").collect()}
+    # One row per split, of which Spark itself already keeps a list.
+    endings = lines.mapInArrow(quoted_lines.endings, _ENDING).collect()
+    entries = _entries(endings, numbered)
+
+    found = lines.mapInArrow(partial(quoted_lines.records, entries=entries), "record bigint, split bigint, text binary")
+    texts = found.where("record IS NULL").select("text")
+    if any(entry.leaves_open for entry in entries.values()):
+        in_order = "sort_array(collect_list(struct(split, string(text) AS text))).text"
+        parts = F.expr(f"binary(array_join({in_order}, chr(10)))")
+        texts = texts.union(found.where("record IS NOT NULL").groupBy("record").agg(parts).drop("record"))
+    return texts.selectExpr(f"explode({delimited.records_of_line('string(text)')}) AS text")

@@ -125,10 +125,8 @@ def test_inference_on_storage_leaves_marked_columns_as_text(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize(
-    ("whole_file_bytes", "rare"), [(1 << 20, "#"), (1 << 20, "\0"), (0, "#")], ids=["small", "with_nul", "large"]
-)
-def test_quoted_line_breaks_survive_a_round_trip(small_splits, tmp_path, line_end, whole_file_bytes, rare):
+@pytest.mark.parametrize("rare", ["#", "\0"], ids=["hash", "nul"])
+def test_quoted_line_breaks_survive_a_round_trip(small_splits, tmp_path, line_end, rare):
     rng = random.Random(3)
 
     def text():
@@ -139,9 +137,7 @@ def test_quoted_line_breaks_survive_a_round_trip(small_splits, tmp_path, line_en
     with open(tmp_path / "t.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "x", "y"), *rows])
 
-    table = csv_folders.csv_scan(
-        small_splits, str(tmp_path / "t.csv"), multiline=True, whole_file_bytes=whole_file_bytes
-    )
+    table = csv_folders.csv_scan(small_splits, str(tmp_path / "t.csv"), multiline=True)
     assert_same_rows(table, rows)
 
 
@@ -150,7 +146,32 @@ def test_a_quoted_carriage_return_alone_does_not_split_a_row(spark, tmp_path):
     assert tuples(csv_folders.csv_scan(spark, str(tmp_path / "t.csv"), multiline=True)) == [("1", "a\rb")]
 
 
-def test_stray_quotes_fail_a_parallel_read_rather_than_merge_rows(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('id,size\n1,13" rim\n2,18" rim\n')
-    with pytest.raises(Exception, match="stray quote"):
-        csv_folders.csv_scan(spark, str(tmp_path / "t.csv"), multiline=True, whole_file_bytes=0).collect()
+@pytest.mark.parametrize("split_bytes", [5, 1 << 20])
+def test_multiline_rules_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes):
+    files = {
+        'id,x\r\n1,"a\nb"\r\n2,c\n3,d\n4,e\n': ["a\nb", "c", "d", "e"],
+        'id,x\n1,"a\nb"\n2,c\r\n3,d\r\n': ["a\nb", "c", "d"],
+        'id,x\n1,"a\nb"\n   \n2,c\n': ["a\nb", "c"],
+        'id,x\n1,13" rim\n2,18" rim\n3,x\n': ['13" rim', '18" rim', "x"],
+        '﻿ \n\n"i\n\nd",x\r1,"\n\n\n\n\n\n""\n","\n"\r2,"open\nend': ['\n\n\n\n\n\n"\n', "open\nend"],
+    }
+    for number, text in enumerate(files):
+        (tmp_path / f"part {number}%.csv").write_bytes(text.encode())
+    session = fork_session(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+
+    table = csv_folders.csv_scan(session, str(tmp_path), multiline=True)
+
+    assert_same_rows(table.select("x"), [(cell,) for cells in files.values() for cell in cells])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_any_file_reads_alike_from_storage_and_from_an_export(small_splits, tmp_path, multiline):
+    symbols = ['"', '"', ",", ",", "\\", "a", "é", " ", "\0", "#", "\n", "\n", "\r\n", "\r"]
+    text = '﻿\n a,b\n"a\\\\b",1\n' + "".join(random.Random(4).choices(symbols, k=3000))
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    export, names = literal_rows(small_splits, [(text,)], "content string"), {" a": "string", "b": "string"}
+
+    table = csv_folders.csv_scan(small_splits, str(tmp_path / "t.csv"), multiline)
+
+    assert table.columns == list(names) and ("a\\\\b", "1") in tuples(table)
+    assert_same_rows(table, (csv_text.multiline_rows if multiline else csv_text.typed_rows)(export, names, keep=[]))
