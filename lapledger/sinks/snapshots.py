@@ -27,8 +27,21 @@ class UnfinishedSnapshotError(RuntimeError):
     """A table's last write never completed."""
 
 
+class _Listed(str):
+    """The name of a table that was found on storage. It remembers how its folder is spelled there."""
+
+    folder: str
+
+    def __new__(cls, folder: str):
+        table = super().__new__(cls, unquote(folder))
+        table.folder = folder
+        return table
+
+
 def table_folder(root: str, table: str) -> str:
     """The folder of a table. Names come from exports, so they are escaped to stay directly below ``root``."""
+    if isinstance(table, _Listed):
+        return storage.child(root, table.folder)
     if not table or table.startswith((".", "_")):
         raise ValueError(f"{table!r} can't be the name of a table")
     return storage.child(root, quote(table, safe=""))
@@ -42,12 +55,13 @@ def write_snapshot(
     A folder of that name which holds anything but a Parquet table is left alone, and the write fails.
     """
     spark, folder = rows.sparkSession, table_folder(root, table)
-    found = storage.count_matches(spark, storage.child(folder, "*"))
-    if found and found > storage.count_matches(spark, storage.child(folder, _TABLE_CONTENTS)):
+    pattern = storage.exactly(folder)
+    found = storage.count_matches(spark, storage.child(pattern, "*"))
+    if found and found > storage.count_matches(spark, storage.child(pattern, _TABLE_CONTENTS)):
         raise FileExistsError(f"{folder} holds files that aren't part of a Parquet table")
     writer = rows.write.option(_MARK_FINISHED, mark_finished).option("partitionOverwriteMode", "static")
     writer.parquet(folder, "overwrite", list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(pattern)
 
 
 def write_snapshots(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
@@ -58,7 +72,7 @@ def write_snapshots(spark: SparkSession, tables: Mapping[str, DataFrame], root:
 def list_snapshots(spark: SparkSession, root: str) -> list[str]:
     """The names of the tables below ``root``, finished or not."""
     entries = storage.list_folder(spark, root)
-    return [unquote(entry.name) for entry in entries if entry.is_folder and not entry.name.startswith((".", "_"))]
+    return [_Listed(entry.name) for entry in entries if entry.is_folder and not entry.name.startswith((".", "_"))]
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
@@ -66,7 +80,7 @@ def read_snapshot(spark: SparkSession, root: str, table: str, schema: StructType
     folder = table_folder(root, table)
     if not storage.exists(spark, storage.child(folder, "_SUCCESS")):
         raise UnfinishedSnapshotError(f"{folder} holds no finished snapshot")
-    return spark.read.load(folder, "parquet", schema)
+    return spark.read.load(storage.exactly(folder), "parquet", schema)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -85,7 +99,8 @@ def copy_snapshot(
     if storage.is_same(spark, staging, destination):
         raise ValueError("staging and destination must be different folders")
     # Spark puts an id that is unique to the write in the name of every data file.
-    first_file = storage.first_match(spark, storage.child(table_folder(staging, table), "part-*-*.parquet"))
+    data_files = storage.child(storage.exactly(table_folder(staging, table)), "part-*-*.parquet")
+    first_file = storage.first_match(spark, data_files)
     if not first_file:
         return write(staged, destination, table)
     receipt = storage.child(table_folder(destination, table), "_COPY_OF_" + first_file.partition(".")[0])
