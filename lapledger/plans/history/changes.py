@@ -51,14 +51,14 @@ def diff_exports(files: DataFrame, schema: Schema, key: str) -> DataFrame:
     sides = "stack(2, before, export_date, true, export_date, after, false) AS (previous_date, export_date, is_later)"
     roles = neighbours.selectExpr("file_id", sides).dropna()
 
-    lineage = ["feed", "export_date", "previous_date", "is_later", "row_no"]
-    rows = typed_rows(files.drop("export_date").join(roles, "file_id"), schema, lineage).toDF(*lineage, *schema)
+    lineage = ["file_id", "feed", "row_no"]
     with temporary_settings(files.sparkSession, WIDE_TABLE_SETTINGS):
-        rows = materialize(rows, "export-rows")
+        rows = materialize(typed_rows(files, schema, lineage).toDF(*lineage, *schema), "export-rows")
 
     numbered = f"struct(row_no, {', '.join(map(identifier, schema))})"
     pairs = (
         rows.dropna(subset=[key])
+        .join(roles, "file_id")
         .groupBy("feed", "export_date", key, "previous_date")
         .agg(
             F.expr(f"max({numbered}) FILTER (WHERE NOT is_later) AS earlier"),

@@ -8,14 +8,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.catalog import ROW_TABLES, columns_by_table
-from lapledger.functions import casts
+from lapledger.catalog import CATALOG, ROW_TABLES, columns_by_table
+from lapledger.functions import casts, inference
 from lapledger.functions.conversions import MARKER, convert, has_fraction, span_millis
 from lapledger.operators import conform
+from lapledger.operators.binding import declared_types
 from lapledger.operators.profile import value_counts
-from lapledger.runtime.session import literal_rows
+from lapledger.runtime.session import literal_rows, spread
+from lapledger.sources import csv_text
+from lapledger.sources.exports import table_files
 from lapledger.sources.landed import Landing
 
+# A number with leading zeros, such as a car's 007, is a label that no reading keeps whole.
+_ZERO_PADDED = "value RLIKE '^[^0-9.]*0[0-9]+([^-0-9:]|$)'"
+
 # Ways to read a cell's ``value`` without losing any of it, from narrowest to widest. A span is an elapsed time.
 _READINGS = {
     "int": f"if({has_fraction('value')}, NULL, {convert('value', 'int')})",
@@ -70,15 +76,56 @@ def cast_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).typed("races").select("race_id", *texts)
 
 
-def suggest_column_types(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
+def conform_inferred_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each file's types first, then apply the declared numeric types, and show what that cuts or loses.
+
+    This differs from converting the text only where a column is inferred as double, which makes ``1e3`` an integer.
+    Both outcomes are summed per file while its types are inferred, so the files are read once.
+    """
+    files = table_files(spread(Landing(spark, data_dir).raw("csv_files")), *CATALOG)
+    cells = csv_text.cells(files.withColumn("kinds", F.expr(declared_types(CATALOG))), header_row=True)
+    numeric = cells.withColumn("kind", F.expr("try_element_at(kinds, column_name)")).where("kind IN ('int', 'double')")
+    read, is_int = numeric.withColumn("number", casts.cast_double("value")), F.col("kind") == "int"
+    converted = read.withColumns(
+        {f"of_{name}": F.when(is_int, casts.cast_int(name)).otherwise(F.col("number")) for name in ("value", "number")}
+    )
+
+    def outcome(result: str, is_cut: str) -> Column:
+        counts = f"count({result}) AS n_values, count(if(kind = 'int' AND {is_cut}, {result}, NULL)) AS n_cut"
+        return F.expr(f"struct({counts}, sum({result}) AS total) AS {result}")
+
+    per_file = converted.groupBy("file_id", "table_name", "column_name").agg(
+        F.expr(f"bit_and({inference.fitting_types('value')}) AS fits"),
+        F.count_if(F.col("value") != MARKER).alias("n_filled"),
+        outcome("of_value", has_fraction("value")),
+        outcome("of_number", "of_number <> number"),
+    )
+    return (
+        per_file.withColumn("inferred_type", F.expr(inference.narrowest_type("fits")))
+        .withColumn("outcome", F.expr("if(inferred_type = 'double', of_number, of_value)"))
+        .groupBy("table_name", "column_name", "inferred_type")
+        .agg(
+            F.expr("count(*) AS n_files"),
+            F.expr("sum(outcome.n_values) AS n_values"),
+            F.expr("sum(n_filled - outcome.n_values) AS n_lost"),
+            F.expr("sum(outcome.n_cut) AS n_cut"),
+            F.expr("coalesce(sum(outcome.total), 0) AS total"),
+        )
+    )
+
+
+def suggest_column_types(
+    spark: SparkSession, data_dir: str, min_share: float = 0.99, tolerance: float = 0.005
+) -> DataFrame:
     """Suggest a type for every text column, beside the share of its values that the declared type keeps whole.
 
-    Plain inference gives up at the first junk cell. Here a column is typed if some reading keeps nine in ten
+    Plain inference gives up at the first junk cell. Here a column is typed if some reading keeps ``min_share``
     of its values, and gets the narrowest reading that is within ``tolerance`` of the best. This is how
     a lap time declared as a timestamp, or half points declared as integers, come to light.
     """
     texts = value_counts(Landing(spark, data_dir).text_cells(ROW_TABLES)).where(F.col("value") != MARKER)
-    kept = [f"sum(nvl2({value}, n_rows, 0)) / sum(n_rows) AS {name}_share" for name, value in _READINGS.items()]
+    whole = f"if({_ZERO_PADDED}, 0, n_rows)"
+    kept = [f"sum(nvl2({value}, {whole}, 0)) / sum(n_rows) AS {name}_share" for name, value in _READINGS.items()]
     shares = texts.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("n_values"), *map(F.expr, kept))
     declared = [(table, name, kind) for table, schema in ROW_TABLES.items() for name, kind in schema.items()]
     catalog = literal_rows(spark, declared, "table_name string, column_name string, declared_type string")
@@ -91,6 +138,6 @@ def suggest_column_types(spark: SparkSession, data_dir: str, tolerance: float =
         "n_values",
         "declared_type",
         f"CASE declared_type {share_by_type} ELSE 1 END AS declared_share",
-        f"CASE WHEN {best} < 0.9 THEN 'string' {choices} END AS suggested_type",
+        f"CASE WHEN {best} < {min_share}D THEN 'string' {choices} END AS suggested_type",
         f"CASE suggested_type {share_by_type} ELSE 1 END AS suggested_share",
     )

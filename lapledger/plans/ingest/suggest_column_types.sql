@@ -8,13 +8,16 @@ WITH shares AS (
                count(as_timestamp(cell)) / count(*),
                count(as_span(cell)) / count(*)
            ] AS kept
-    FROM landed_cells
-    WHERE kind <> 'bigint' AND cell <> '\N'
+    FROM (
+        SELECT * REPLACE (if(regexp_matches(c.cell, '^[^0-9.]*0[0-9]+([^-0-9:]|$)'), 'a label', c.cell) AS cell)
+        FROM landed_cells c
+        WHERE kind <> 'bigint' AND c.cell <> '\N'
+    )
     GROUP BY table_name, column_name, kind
 ),
 suggestions AS (
     SELECT *,
-           if(list_max(kept) < 0.9, 'string', list_filter(readings, lambda r, i: kept[i] >= list_max(kept) - 0.005)[1])
+           if(list_max(kept) < 0.99, 'string', list_filter(readings, lambda r, i: kept[i] >= list_max(kept) - 0.005)[1])
                AS suggested_type
     FROM shares
 )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.catalog import ARRIVAL, CATALOG, ENTRY, EVENT_TABLES, ID_OWNERS, NATURAL_KEYS, ROW_TABLES
 from lapledger.functions.conversions import to_int
 from lapledger.functions.sql_text import literal
 from lapledger.operators import profile
+from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import literal_rows
 from lapledger.sources import exports
-from lapledger.sources.csv_text import typed_rows
+from lapledger.sources.csv_text import last_rows, typed_rows
 from lapledger.sources.landed import Landing
 
 
@@ -100,26 +101,32 @@ def reconcile_constructor_points(spark: SparkSession, data_dir: str) -> DataFram
     """List the teams whose stated points for a race aren't the sum of their cars', in each feed's newest export.
 
     An export holds both figures in separate files, so a difference shows that one of them is stale or has lost rows.
+    Of a file's rows with one id the last counts. The ``finding`` is ``points``, ``not_stated`` or ``no_results``; or it
+    is ``not_comparable`` where some points are unknown, or the other file names no team at all.
     """
     newest = exports.newest_exports(Landing(spark, data_dir).raw("csv_files"))
-    files = exports.table_files(newest, "results", "constructor_results")
-    shared_columns = {name: CATALOG["results"][name] for name in ("raceId", "constructorId", "points")}
     team = ["feed", "race_id", "constructor_id"]
-    has_ids = "race_id IS NOT NULL AND constructor_id IS NOT NULL"
-
-    def total(table: str) -> Column:
-        return F.expr(f"sum(coalesce(points, 0)) FILTER (WHERE table_name = '{table}' AND {has_ids})")
 
+    def totals(table: str, row_id: str, name: str) -> DataFrame:
+        columns = {header: CATALOG[table][header] for header in (row_id, "raceId", "constructorId", "points")}
+        rows = typed_rows(exports.table_files(newest, table), columns, keep=["feed", "row_no"])
+        counted = last_rows(rows.toDF("feed", "row_no", "id", *team[1:], "points"), ["feed"], "id")
+        points = F.expr(f"if(count(points) = count(*), sum(points), NULL) AS {name}_points")
+        summed = counted.dropna(subset=team).groupBy(*team).agg(points, F.lit(True).alias(name))
+        return materialize(summed, f"{name}-points")
+
+    stated = totals("constructor_results", "constructorResultsId", "stated")
+    summed = totals("results", "resultId", "summed")
+    complete = stated.select("feed").intersect(summed.select("feed")).withColumn("has_both_files", F.lit(True))
     finding = """
-        CASE WHEN stated_points <=> summed_points THEN NULL
-             WHEN stated_points IS NULL THEN 'not_stated'
-             WHEN summed_points IS NULL THEN 'no_results'
+        CASE WHEN has_both_files IS NULL THEN 'not_comparable'
+             WHEN stated IS NULL THEN 'not_stated'
+             WHEN summed IS NULL THEN 'no_results'
+             WHEN stated_points IS NULL OR summed_points IS NULL THEN 'not_comparable'
              WHEN abs(stated_points - summed_points) > 1e-6 THEN 'points' END"""
     return (
-        typed_rows(files, shared_columns, keep=["table_name", "feed"])
-        .toDF("table_name", *team, "points")
-        .groupBy(*team)
-        .agg(total("constructor_results").alias("stated_points"), total("results").alias("summed_points"))
-        .withColumn("finding", F.expr(finding))
+        stated.join(summed, team, "full")
+        .join(complete, "feed", "left")
+        .selectExpr(*team, "stated_points", "summed_points", f"{finding} AS finding")
         .where("finding IS NOT NULL")
     )

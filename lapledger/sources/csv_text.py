@@ -6,6 +6,7 @@ split into lines, so nothing here needs a join or a shuffle. Other columns of th
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import Schema
 from lapledger.functions import delimited
-from lapledger.functions.conversions import convert
+from lapledger.functions.conversions import DEFAULT_ANCHOR, convert
 from lapledger.functions.sql_text import text_array
 
 _TEXT = delimited.without_byte_order_mark("content")
@@ -62,7 +63,9 @@ def _indexed_fields(count: int) -> list[str]:
     return [f"{delimited.field_at('fields', f'get(indexes, {i})')} AS _{i}" for i in range(count)]
 
 
-def typed_rows(files: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFrame:
+def typed_rows(
+    files: DataFrame, schema: Schema, keep: Sequence[str], anchor_date: datetime.date = DEFAULT_ANCHOR
+) -> DataFrame:
     """One row per data row: the ``keep`` columns of :func:`rows`, then one typed column per name in ``schema``.
 
     Names match exactly, wherever they stand in a header, and give null where a header lacks them. The typed
@@ -71,10 +74,17 @@ def typed_rows(files: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFra
     Spark evaluates a filter on a typed column by splitting the line anew, so filter after storing or aggregating.
     """
     indexed = with_header(files).selectExpr("*", f"{delimited.indexes_of('header', text_array(schema))} AS indexes")
-    typed = [f"{convert(f'_{i}', kind)} AS _{i}" for i, kind in enumerate(schema.values())]
+    typed = [f"{convert(f'_{i}', kind, anchor_date)} AS _{i}" for i, kind in enumerate(schema.values())]
     return rows(indexed).selectExpr(*keep, *_indexed_fields(len(schema))).selectExpr(*keep, *typed)
 
 
+def last_rows(rows: DataFrame, file: Sequence[str], key: str) -> DataFrame:
+    """Of the rows of a ``file`` that share a ``key``, that with the last ``row_no``. Rows without a key all stay."""
+    others = [name for name in rows.columns if name not in (*file, key)]
+    alike = rows.groupBy(*file, key, F.when(F.col(key).isNull(), F.col("row_no")))
+    return alike.agg(F.max_by(F.struct(*others), "row_no").alias("last")).select(*file, key, "last.*")
+
+
 def multiline_rows(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Like :func:`typed_rows`, for files with doubled quotes and line breaks in quoted fields. Cells stay as read."""
     filled = f"filter({delimited.multiline_records(_TEXT)}, record -> {delimited.is_filled('record')})"
