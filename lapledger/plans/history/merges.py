@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from lapledger.catalog import ARRIVAL, ENTRY
 from lapledger.functions.sql_text import is_among
 from lapledger.operators.skew import find_hot_keys, lookup
-from lapledger.operators.versions import latest_versions, merge_few_versions, merge_versions, to_mergeable
+from lapledger.operators.versions import latest_versions, merge_few_versions, to_mergeable
 from lapledger.runtime.scratch import materialize, output_folder
-from lapledger.sinks.partitions import BucketedTable, buckets_for, clustered, replace_partitions
+from lapledger.sinks.partitions import BucketedTable, clustered, range_layout, replace_partitions
 from lapledger.sinks.snapshots import table_folder, write_snapshot
 from lapledger.sources.landed import Landing
 
@@ -27,7 +27,7 @@ GRACE_PERIOD = datetime.timedelta(hours=24)
 def upsert(store: BucketedTable, batch: DataFrame, table: str) -> list[int]:
     """Merge a batch of an event table into its stored current rows; return the buckets that were rewritten."""
     buckets = store.buckets_of(batch)
-    store.replace(merge_versions(store.read(buckets), batch, table), buckets)
+    store.replace(merge_few_versions(store.read(buckets), batch, table), buckets)
     return buckets
 
 
@@ -66,7 +66,8 @@ def upsert_results(
     ]
     folder = table_folder(output_folder(spark, destination), "results")
     schema = to_mergeable(results, "results").schema
-    store = BucketedTable(spark, folder, schema, "race_id", buckets_for(landing.size("results")))
+    layout = range_layout(landing.raw("races"), "race_id", landing.size("results"))
+    store = BucketedTable(spark, folder, schema, "race_id", layout)
     for number in order:
         upsert(store, batches[number], "results")
     shown = ["result_id", "constructor_id", "position", "position_text", "points", "laps", "milliseconds", "status_id"]

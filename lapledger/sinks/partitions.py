@@ -7,19 +7,21 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.functions.sql_text import identifier, is_among
+from lapledger.operators.membership import KeyFilter
 from lapledger.runtime import storage
 from lapledger.runtime.session import no_rows
 
 BYTES_PER_BUCKET = 512 << 20
 MAX_BUCKETS = 4096
 
-# Up to this many keys are handed to the Parquet reader as a filter. With more, their buckets are read whole.
+# Up to this many keys are handed to the Parquet reader as a filter. More go into a Bloom filter.
 MAX_LISTED_KEYS = 10_000
 
 _BUCKET_PREFIX = "bucket_of_"
@@ -40,33 +42,54 @@ def buckets_for(expected_bytes: int) -> int:
     return min(MAX_BUCKETS, expected_bytes // BYTES_PER_BUCKET + 1)
 
 
+class Layout(NamedTuple):
+    """How many buckets a table has, and how many consecutive integer keys share one before the next begins."""
+
+    buckets: int
+    span: int = 64
+
+
+def range_layout(rows: DataFrame, key: str, expected_bytes: int) -> Layout:
+    """A layout that cuts the present range of an integer key into a fitting number of buckets."""
+    buckets = buckets_for(expected_bytes)
+    if buckets == 1:
+        return Layout(buckets)
+    low, high = rows.select(F.min(key), F.max(key)).fillna(0).first()
+    return Layout(buckets, (high - low) // buckets + 1)
+
+
 class BucketedTable:
-    """A table partitioned by a hash of one column, so that an update reads and writes only its keys' buckets.
+    """A table partitioned by one column, so that an update lists, reads and writes only its keys' buckets.
 
-    The number of buckets is part of the partition folders' names. ``buckets`` applies to a new table only.
+    Integer keys are laid out by range, since ids that are delivered together tend to be neighbours; keys beyond the
+    last bucket start over in the first. Other keys are hashed. The layout is part of the partition folders' names,
+    so ``buckets``, a number or a :class:`Layout`, applies to a new table only.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: str, buckets: int):
-        existing = storage.first_match(spark, storage.child(folder, _BUCKET_PREFIX + "*"))
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: str, buckets: int | Layout):
         self.spark, self.folder, self.schema, self.key = spark, folder, schema, key
-        self.buckets = int(existing.removeprefix(_BUCKET_PREFIX).partition("=")[0]) if existing else buckets
-        self._column = f"{_BUCKET_PREFIX}{self.buckets}"
+        layout = buckets if isinstance(buckets, Layout) else Layout(buckets)
+        numbers = layout if isinstance(schema[key].dataType, T.IntegralType) else layout[:1]
+        existing = storage.first_match(spark, storage.child(storage.exactly(folder), _BUCKET_PREFIX + "*"))
+        self._column = existing.partition("=")[0] if existing else _BUCKET_PREFIX + "_by_".join(map(str, numbers))
+        count, _, span = self._column.removeprefix(_BUCKET_PREFIX).partition("_by_")
+        self.buckets, self._span = int(count), int(span or 0)
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets in which the keys of ``rows`` can lie."""
         if self.buckets == 1:
             return [0]
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
+
+    def stored_buckets(self) -> list[int]:
+        """The buckets that have ever been written."""
+        return [int(folder.rpartition("=")[2]) for folder in storage.all_matches(self.spark, self._folders(None))]
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or only those of some buckets. A table that was never written has none."""
-        if not storage.first_match(self.spark, storage.child(self.folder, _BUCKET_PREFIX + "*")):
+        if buckets == [] or not storage.first_match(self.spark, self._folders(buckets)):
             return no_rows(self.spark, self.schema)
-        partitioned = T.StructType([*self.schema, T.StructField(self._column, T.LongType())])
-        stored = self.spark.read.schema(partitioned).parquet(self.folder)
-        if buckets is not None:
-            stored = stored.where(is_among(self._column, buckets))
-        return stored.drop(self._column)
+        return self.spark.read.schema(self.schema).parquet(self._folders(buckets))
 
     def append_new(self, rows: DataFrame, keys: DataFrame) -> None:
         """Add each distinct row that isn't stored yet, so that adding the same rows again changes nothing.
@@ -77,6 +100,8 @@ class BucketedTable:
         listed = [key for (key,) in keys.select(self.key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
         if len(listed) <= MAX_LISTED_KEYS:
             stored = stored.where(is_among(identifier(self.key), listed))
+        else:
+            stored = KeyFilter(keys, F.col(self.key)).possible(stored, F.col(self.key))
         both = rows.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
         distinct = both.groupBy(*map(identifier, self.schema.names)).agg(F.bool_or("is_stored").alias("is_stored"))
         new = distinct.where("NOT is_stored").drop("is_stored")
@@ -84,7 +109,9 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, buckets: Sequence[int]) -> None:
         """Make ``rows``, which must all lie in ``buckets``, the whole content of those buckets."""
-        data_files = storage.child(self.folder, _BUCKET_PREFIX + "*", "*.parquet")
+        if not buckets:
+            return
+        data_files = storage.child(self._folders(buckets), "*.parquet")
         before = storage.all_matches(self.spark, data_files)
         replace_partitions(self._placed(rows), self.folder, self._column)
         rewritten = {file.split("/")[-2] for file in storage.all_matches(self.spark, data_files) - before}
@@ -99,9 +126,15 @@ class BucketedTable:
         kept = self.read(buckets).alias("stored").join(keys.alias("outdated"), F.expr(same), "left_anti")
         self.replace(kept.unionByName(rows), buckets)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        place = F.expr(f"coalesce({identifier(self.key)} DIV {self._span}, 0)") if self._span else F.xxhash64(self.key)
+        return F.pmod(place, F.lit(self.buckets))
+
+    def _folders(self, buckets: Sequence[int] | None) -> str:
+        numbers = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
+        return storage.child(storage.exactly(self.folder), f"{self._column}={numbers}")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn(self._column, self._bucket())
+        placed = rows.withColumn(self._column, self.bucket())
         return clustered(placed, self._column) if self.buckets > 1 else placed

@@ -14,7 +14,7 @@ from lapledger.operators.profile import per_column
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
 from lapledger.runtime.session import SHUFFLE_PARTITIONS_SETTING, temporary_settings
-from lapledger.sinks.partitions import BucketedTable, buckets_for
+from lapledger.sinks.partitions import BucketedTable, Layout, range_layout
 from lapledger.sinks.snapshots import table_folder, write_snapshot
 from lapledger.sources.landed import Landing
 from lapledger.streaming.replay import replay
@@ -27,7 +27,7 @@ PROFILE_TABLE = "lap_times_daily_profile"
 PROFILE_STATE_STORES = 2
 
 
-def lap_store(spark: SparkSession, root: str, buckets: int) -> BucketedTable:
+def lap_store(spark: SparkSession, root: str, buckets: int | Layout) -> BucketedTable:
     """The table of distinct typed laps below ``root``."""
     return BucketedTable(spark, table_folder(root, "lap_times"), struct_type(LAP_COLUMNS), "race_id", buckets)
 
@@ -70,7 +70,8 @@ def store_daily_profile(laps: DataFrame, root: str) -> DataStreamWriter:
 def stream_load_lap_times(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Stream the laps into a typed table, dropping rows that were merely sent again, and return the table."""
     landing = Landing(spark, data_dir)
-    store = lap_store(spark, output_folder(spark, destination), buckets_for(landing.size("lap_times")))
+    layout = range_layout(landing.raw("races"), "race_id", landing.size("lap_times"))
+    store = lap_store(spark, output_folder(spark, destination), layout)
     replay(landing, ["lap_times"], lambda laps: append_distinct_laps(laps, store))
     return store.read()
 

@@ -11,7 +11,7 @@ from lapledger.operators.skew import find_hot_keys, lookup
 from lapledger.operators.versions import to_mergeable
 from lapledger.plans.history.merges import upsert
 from lapledger.runtime.scratch import output_folder
-from lapledger.sinks.partitions import BucketedTable, buckets_for
+from lapledger.sinks.partitions import BucketedTable, Layout, range_layout
 from lapledger.sinks.snapshots import table_folder
 from lapledger.sources.landed import Landing
 from lapledger.streaming.replay import replay
@@ -19,16 +19,20 @@ from lapledger.streaming.replay import replay
 _TOTALS = struct_type("year int, constructor_id bigint, n_entries bigint, points double, wins bigint")
 
 
-def totals_store(spark: SparkSession, root: str, buckets: int) -> BucketedTable:
+def totals_store(spark: SparkSession, root: str, buckets: int | Layout) -> BucketedTable:
     """The table of season totals below ``root``."""
-    return BucketedTable(spark, table_folder(root, "constructor_points"), _TOTALS, "year", buckets)
+    by_season = Layout(buckets.buckets if isinstance(buckets, Layout) else buckets, span=1)
+    return BucketedTable(spark, table_folder(root, "constructor_points"), _TOTALS, "year", by_season)
 
 
-def keep_constructor_points(results: DataFrame, race_years: DataFrame, root: str, buckets: int) -> DataStreamWriter:
+def keep_constructor_points(
+    results: DataFrame, race_years: DataFrame, root: str, buckets: int | Layout
+) -> DataStreamWriter:
     """Merge each batch into the stored current results, and renew the totals of the seasons it touches.
 
-    Totals are summed anew rather than adjusted. So a correction withdraws the old row's points from whichever
-    team had them, and a replayed batch can't count twice.
+    Results are stored by ranges of races, each with its subtotals. A batch sums only its own ranges again, and then
+    adds up subtotals. So a correction withdraws the old row's points from whichever team had them, and a replayed
+    batch can't count twice.
     """
     spark = results.sparkSession
     totals = totals_store(spark, root, buckets)
@@ -36,19 +40,24 @@ def keep_constructor_points(results: DataFrame, race_years: DataFrame, root: str
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         dated = lookup(batch, race_years.dropna(), find_hot_keys(batch, ["race_id"]))
         schema = to_mergeable(dated, "results").schema
-        current = BucketedTable(spark, table_folder(root, "current_results"), schema, "year", totals.buckets)
+        current = BucketedTable(spark, table_folder(root, "current_results"), schema, "race_id", buckets)
         touched = upsert(current, dated, "results")
-        seasons = (
+        summed = (
             current.read(touched)
             .dropna(subset="constructor_id")
-            .groupBy("year", "constructor_id")
+            .groupBy(current.bucket().alias("races"), "year", "constructor_id")
             .agg(
                 F.expr("count(*) AS n_entries"),
                 F.expr("coalesce(sum(points), 0) AS points"),
                 F.expr("count_if(position = 1) AS wins"),
             )
         )
-        totals.replace(seasons, touched)
+        one_each = Layout(current.buckets, span=1)
+        subtotals = BucketedTable(spark, table_folder(root, "subtotals"), summed.schema, "races", one_each)
+        subtotals.replace(summed, touched)
+        seasons = totals.buckets_of(dated)
+        teams = subtotals.read().where(totals.bucket().isin(seasons)).groupBy("year", "constructor_id")
+        totals.replace(teams.agg(*(F.sum(name).alias(name) for name in ("n_entries", "points", "wins"))), seasons)
 
     return results.writeStream.foreachBatch(apply_batch)
 
@@ -56,6 +65,6 @@ def keep_constructor_points(results: DataFrame, race_years: DataFrame, root: str
 def stream_constructor_points(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Stream the results into each team's entries, points and wins per season, and return the stored totals."""
     landing, root = Landing(spark, data_dir), output_folder(spark, destination)
-    buckets = buckets_for(landing.size("results"))
+    buckets = range_layout(landing.raw("races"), "race_id", landing.size("results"))
     replay(landing, ["results"], lambda results: keep_constructor_points(results, landing.race_years(), root, buckets))
     return totals_store(spark, root, buckets).read()

@@ -20,7 +20,7 @@ from lapledger.operators.selection import value_range
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
 from lapledger.runtime.session import temporary_settings, together
-from lapledger.sinks.partitions import BucketedTable, buckets_for
+from lapledger.sinks.partitions import BucketedTable, Layout, range_layout
 from lapledger.sinks.snapshots import table_folder
 from lapledger.sources.landed import Landing
 from lapledger.streaming.replay import replay
@@ -46,7 +46,7 @@ class _Side(NamedTuple):
     end: Column
 
 
-def match_store(spark: SparkSession, root: str, buckets: int) -> BucketedTable:
+def match_store(spark: SparkSession, root: str, buckets: int | Layout) -> BucketedTable:
     """The table of matches below ``root``."""
     return BucketedTable(spark, table_folder(root, "stops_with_laps"), _MATCHES, "race_id", buckets)
 
@@ -86,7 +86,7 @@ def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
-def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int) -> DataStreamWriter:
+def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int | Layout) -> DataStreamWriter:
     """Append each distinct match of a stop and its lap once, whichever of the two arrives first."""
     store = match_store(stops.sparkSession, root, buckets)
 
@@ -115,6 +115,6 @@ def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int) -
 def stream_stops_with_laps(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Stream stops and laps into a table of matches with the time spent driving, and return the table."""
     landing, root = Landing(spark, data_dir), output_folder(spark, destination)
-    buckets = buckets_for(landing.size("pit_stops"))
+    buckets = range_layout(landing.raw("races"), "race_id", landing.size("pit_stops"))
     replay(landing, ["pit_stops", "lap_times"], lambda stops, laps: append_matches(stops, laps, root, buckets))
     return match_store(spark, root, buckets).read()
