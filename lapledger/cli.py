@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
@@ -12,27 +13,34 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.catalog import CATALOG, Catalog, parse_catalog
+from lapledger.functions.conversions import DEFAULT_ANCHOR
 from lapledger.jobs import JOBS
 from lapledger.operators.profile import row_counts
 from lapledger.plans.ingest import refresh
 from lapledger.plans.ingest.incremental import sync_exports
 from lapledger.plans.quality.files import explore
 from lapledger.runtime.session import RECOMMENDED_SETTINGS
+from lapledger.sinks.calendars import CALENDARS
 from lapledger.sinks.feed_tables import FeedTables
 from lapledger.sinks.snapshots import publish_staged
 from lapledger.sources.archives import read_archives
 from lapledger.sources.exports import read_export_folders
 
 
+def _times(given: argparse.Namespace) -> refresh.Times:
+    return refresh.Times(given.anchor_date, given.calendar)
+
+
 def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Publish the tables of each feed's newest sound ZIP file below SOURCE, laid out as <feed>/<name>.zip."""
-    load = refresh.refresh(read_archives(spark, given.source), given.destination, given.catalog, given.retries)
+    archives = read_archives(spark, given.source)
+    load = refresh.refresh(archives, given.destination, given.catalog, given.retries, times=_times(given))
     return row_counts(spark, load.tables)
 
 
 def _extract(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run only the first half of a refresh, leaving typed snapshots in the staging folder DESTINATION."""
-    load = refresh.extract(read_archives(spark, given.source), given.destination, given.catalog)
+    load = refresh.extract(read_archives(spark, given.source), given.destination, given.catalog, _times(given))
     return row_counts(spark, load.tables)
 
 
@@ -43,7 +51,8 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _ingest_exports(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Publish each feed's newest unpacked export below SOURCE, laid out as <feed>/<yyyy-mm-dd>/<table>.csv."""
-    load = refresh.ingest_exports(read_export_folders(spark, given.source), given.destination, given.catalog)
+    files = read_export_folders(spark, given.source)
+    load = refresh.ingest_exports(files, given.destination, given.catalog, _times(given))
     return row_counts(spark, load.tables)
 
 
@@ -56,10 +65,15 @@ def _sync_exports(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _ingest_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Publish the large tables in the folder SOURCE, each a <table>.csv file or folder of parts."""
     return refresh.ingest_folder_report(
-        spark, given.source, given.destination, given.catalog, multiline=given.multiline
+        spark, given.source, given.destination, given.catalog, times=_times(given), multiline=given.multiline
     )
 
 
+def _ingest_zip(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Publish the tables in the one ZIP file SOURCE, of any size, whose quoted fields may hold line breaks."""
+    return refresh.ingest_archive_report(spark, given.source, given.destination, given.catalog, times=_times(given))
+
+
 def _explore(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Report the columns, types and nulls of each feed's newest sound ZIP file below SOURCE."""
     return explore(read_archives(spark, given.source), given.catalog)
@@ -81,19 +95,28 @@ _ARGUMENTS = {
     "destination": {"metavar": "DESTINATION"},
     "--destination": {"help": "folder for the tables that the job stores (default: scratch space)"},
     "--catalog": {"type": _read_catalog, "default": CATALOG, "help": 'JSON file like {"seasons": "year int"}'},
+    "--anchor-date": {
+        "type": datetime.date.fromisoformat,
+        "default": DEFAULT_ANCHOR,
+        "help": "the day on which clock times without a date fall (default: %(default)s)",
+    },
+    "--calendar": {"type": str.upper, "choices": CALENDARS, "help": "store timestamps as INT96 in this calendar"},
     "--retries": {"type": int, "default": 1, "help": "how often a failed step is tried again (default: 1)"},
     "--buckets": {"type": int, "default": 16, "help": "groups of feeds that a new table is split into (default: 16)"},
     "--multiline": {"action": "store_true", "help": "quotes are doubled and quoted fields may hold line breaks"},
     "--report": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
 }
 
+_FULL_LOAD = ["source", "destination", "--catalog", "--anchor-date", "--calendar"]
+
 _COMMANDS = {
-    "refresh": (_refresh, ["source", "destination", "--catalog", "--retries"]),
-    "extract": (_extract, ["source", "destination", "--catalog"]),
+    "refresh": (_refresh, [*_FULL_LOAD, "--retries"]),
+    "extract": (_extract, _FULL_LOAD),
     "publish": (_publish, ["source", "destination"]),
-    "ingest-exports": (_ingest_exports, ["source", "destination", "--catalog"]),
+    "ingest-exports": (_ingest_exports, _FULL_LOAD),
     "sync-exports": (_sync_exports, ["source", "destination", "--catalog", "--buckets"]),
-    "ingest-csv": (_ingest_csv, ["source", "destination", "--catalog", "--multiline"]),
+    "ingest-csv": (_ingest_csv, [*_FULL_LOAD, "--multiline"]),
+    "ingest-zip": (_ingest_zip, _FULL_LOAD),
     "explore": (_explore, ["source", "--catalog"]),
     "run": (_run, ["job", "source", "--destination"]),
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.catalog import SPARK_TYPES, Catalog, Schema
-from lapledger.functions import inference
+from lapledger.functions import delimited, inference
+from lapledger.functions.conversions import DEFAULT_ANCHOR
 from lapledger.functions.sql_text import identifier, literal
 from lapledger.sources import csv_text
 from lapledger.sources.exports import FILE_TABLE_OPTIONS
@@ -70,9 +72,14 @@ def name_columns(table: DataFrame, columns: Sequence[BoundColumn], lineage: Sequ
     return named.withColumns(described) if described else named
 
 
-def bind_table(files: DataFrame, columns: Sequence[BoundColumn], lineage: Sequence[str] = ("feed",)) -> DataFrame:
+def bind_table(
+    files: DataFrame,
+    columns: Sequence[BoundColumn],
+    lineage: Sequence[str] = ("feed",),
+    anchor_date: datetime.date = DEFAULT_ANCHOR,
+) -> DataFrame:
     """The typed data rows of one table's files, each with the ``lineage`` columns of its file."""
-    typed = csv_text.typed_rows(files, {column.header: column.kind for column in columns}, lineage)
+    typed = csv_text.typed_rows(files, {column.header: column.kind for column in columns}, lineage, anchor_date)
     return name_columns(typed, columns, lineage)
 
 
@@ -90,7 +97,7 @@ class StagedFiles:
     """Table files regrouped by table in a scratch folder.
 
     Tables differ in schema, so each needs a write of its own. Regrouping first means that the source is read
-    and unpacked once rather than once per table, and that small tables end up in few files.
+    and unpacked once rather than once per table. Each task sorts out its own files, so nothing is shuffled.
     """
 
     def __init__(self, files: DataFrame, catalog: Catalog, folder: str):
@@ -98,7 +105,7 @@ class StagedFiles:
         prepared = csv_text.with_header(files).selectExpr(
             "*", f"size({undeclared}) > 0 AS has_undeclared", "md5(table_name) AS table_key"
         )
-        regrouped = prepared.hint("rebalance", "table_key").sortWithinPartitions("table_key", "has_undeclared")
+        regrouped = prepared.sortWithinPartitions("table_key", "has_undeclared")
         regrouped.write.options(**FILE_TABLE_OPTIONS).parquet(folder, partitionBy="table_key")
         self.files = files.sparkSession.read.schema(prepared.schema).parquet(folder)
         self._undeclared = undeclared
@@ -107,26 +114,34 @@ class StagedFiles:
         """One table's files. Only they are read."""
         return self.files.where(f"table_key = md5({literal(table)})")
 
-    def schemas(self, infer: bool) -> Mapping[str, Schema]:
-        """For every table, all names in its headers in their usual order, each with an inferred type.
+    def evidence(self, *by: str) -> DataFrame:
+        """Per table, header name and ``by``: ``n_files``, the sum of its ``places`` and the types that it ``fits``.
 
-        Types are inferred only for undeclared columns, from the files that have some; the rest are ``string``.
+        Only the cells of undeclared columns are looked at.
         """
-        evidence = self.files.selectExpr(
-            "table_name", "posexplode(header) AS (place, column_name)", f"{inference.FITS_ANYTHING} AS fits"
+        key = [*by, "table_name"]
+        named = self.files.selectExpr(
+            *key, "posexplode(header) AS (place, column_name)", f"{inference.FITS_ANYTHING} AS fits"
         )
-        if infer:
-            files = self.files.where("has_undeclared").withColumn("undeclared", F.expr(self._undeclared))
-            cells = csv_text.cells(files).where("array_contains(undeclared, column_name)")
-            evidence = evidence.union(
-                cells.selectExpr("table_name", "NULL", "column_name", inference.fitting_types("value"))
-            )
-        columns = evidence.groupBy("table_name", "column_name").agg(
-            F.expr("round(avg(place)) AS usual_place"),
-            F.expr("count(place) AS n_files"),
-            F.expr(f"{inference.narrowest_type('bit_and(fits)')} AS kind"),
+        places = F.expr(delimited.indexes_of("header", self._undeclared))
+        rows = csv_text.rows(self.files.where("has_undeclared").withColumn("places", places))
+        cells = rows.selectExpr("*", "explode(places) AS place").selectExpr(
+            *key, "header[place] AS column_name", f"{delimited.field_at('fields', 'place')} AS value"
         )
-        schemas: dict[str, dict[str, str]] = {}
-        for column in sorted(columns.collect(), key=lambda row: (row.usual_place, -row.n_files, row.column_name)):
-            schemas.setdefault(column.table_name, {})[column.column_name] = column.kind
-        return schemas
+        both = named.union(cells.selectExpr(*key, "NULL", "column_name", inference.fitting_types("value")))
+        return both.groupBy(*key, "column_name").agg(
+            F.count("place").alias("n_files"), F.sum("place").alias("places"), F.bit_and("fits").alias("fits")
+        )
+
+
+def infer_schemas(evidence: DataFrame) -> Mapping[str, Schema]:
+    """For every table, all names in its headers in their usual order, with inferred types. Declared ones are text."""
+    columns = evidence.groupBy("table_name", "column_name").agg(
+        F.expr("round(sum(places) / sum(n_files)) AS usual_place"),
+        F.expr("sum(n_files) AS n_files"),
+        F.expr(f"{inference.narrowest_type('bit_and(fits)')} AS kind"),
+    )
+    schemas: dict[str, dict[str, str]] = {}
+    for column in sorted(columns.collect(), key=lambda row: (row.usual_place, -row.n_files, row.column_name)):
+        schemas.setdefault(column.table_name, {})[column.column_name] = column.kind
+    return schemas

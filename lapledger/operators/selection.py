@@ -6,21 +6,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from lapledger.operators.membership import KeyFilter
+
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _constants(texts: Sequence[str | None], kind: DataType) -> tuple[Column, ...]:
+    """Dates and times travel through Python as text, which it can hold for any year."""
+    return tuple(F.lit(text).cast(kind) for text in texts)
 
 
 def value_range(rows: DataFrame, lowest_of: str, highest_of: str) -> tuple[Column, Column]:
     """Compute a minimum and a maximum now, as constants that file readers can skip data by."""
-    # They travel as text, which Python can hold for any year.
     [ends] = rows.select(F.min(lowest_of).cast("string"), F.max(highest_of).cast("string")).collect()
-    low, high = (F.lit(end).cast(rows.schema[lowest_of].dataType) for end in ends)
-    return low, high
+    return _constants(ends, rows.schema[lowest_of].dataType)
 
 
 def fetch(history: DataFrame, chosen: DataFrame, key: Sequence[str], moment: str) -> DataFrame:
-    """The rows of ``history`` whose ``key`` is in ``chosen``, which also gives their date or time ``moment``.
+    """The rows of ``history`` whose ``key`` is in the stored table ``chosen``, which also gives their ``moment``.
 
-    Files and row groups outside the chosen period aren't read. ``chosen`` should be a stored table: Spark then
-    knows its size, and if that is small broadcasts it rather than shuffle the heavy rows.
+    Files and row groups outside the chosen period aren't read. Up to ``MAX_BROADCAST_KEYS`` no heavy row is shuffled.
+    Beyond that a Bloom filter drops the unchosen ones first, so that the others are moved once.
     """
-    in_period = history.where(F.col(moment).between(*value_range(chosen, moment, moment)))
-    return in_period.join(chosen.select(*key), list(key), "left_semi")
+    ends = F.min(moment).cast("string"), F.max(moment).cast("string")
+    n_chosen, *period = chosen.select(F.count("*"), *ends).first()
+    in_period = history.where(F.col(moment).between(*_constants(period, chosen.schema[moment].dataType)))
+    keys, hashed = chosen.select(*key), F.xxhash64(*key)
+    if n_chosen <= MAX_BROADCAST_KEYS:
+        return in_period.join(F.broadcast(keys), list(key), "left_semi")
+    return KeyFilter(keys, hashed).possible(in_period, hashed).join(keys, list(key), "left_semi")

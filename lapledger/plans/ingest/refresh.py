@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from lapledger.catalog import CATALOG, Catalog
-from lapledger.operators.binding import StagedFiles, bind_columns, bind_table, name_columns
+from lapledger.functions.conversions import DEFAULT_ANCHOR
+from lapledger.functions.sql_text import identifier, literal
+from lapledger.operators.binding import StagedFiles, bind_columns, bind_table, header_of, infer_schemas, name_columns
 from lapledger.operators.conform import conform_schema
-from lapledger.operators.profile import infer_types, row_counts
+from lapledger.operators.profile import across_tables, infer_types, per_column, row_counts
 from lapledger.plans.ingest import audit
 from lapledger.runtime.scratch import ScratchFolder, materialize, output_folder
 from lapledger.runtime.session import (
@@ -21,10 +27,33 @@ from lapledger.runtime.session import (
     together,
     with_retries,
 )
-from lapledger.sinks import snapshots
+from lapledger.sinks import calendars, snapshots
 from lapledger.sources import csv_folders, exports
 from lapledger.sources.archives import newest_table_files
 from lapledger.sources.landed import Landing
+from lapledger.sources.large_archives import unpack_large_archive
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+@dataclass(frozen=True)
+class Times:
+    """The day on which a refresh puts bare clock times, and the Parquet ``calendar`` it stores timestamps in, if any.
+
+    See :mod:`lapledger.sinks.calendars`. Whatever the calendar, the tables are handed back with wall-clock timestamps.
+    """
+
+    anchor_date: datetime.date = DEFAULT_ANCHOR
+    calendar: str | None = None
+
+    @property
+    def settings(self) -> dict[str, str]:
+        """The session settings for writing the tables."""
+        return WIDE_TABLE_SETTINGS | calendars.settings(self.calendar)
+
+    def write(self, rows: DataFrame, root: str, table: str) -> DataFrame:
+        """Replace a snapshot, under those settings, and return it as read back."""
+        return calendars.as_wall_clock(snapshots.write_snapshot(calendars.as_stored(rows, self.calendar), root, table))
 
 
 class Load(NamedTuple):
@@ -36,28 +65,31 @@ class Load(NamedTuple):
     """One row per table file that went into them, without its content."""
 
 
-def load_tables(files: DataFrame, destination: str, catalog: Catalog = CATALOG) -> Load:
+def load_tables(files: DataFrame, destination: str, catalog: Catalog = CATALOG, times: Times = Times()) -> Load:
     """Store table files as one typed snapshot per table name.
 
     Every row keeps its ``feed``. Declared columns get their declared types and all others inferred ones.
     Tables at the destination for which there is no file are left as they are.
     """
     spark = files.sparkSession
-    with ScratchFolder(spark, "files") as scratch, temporary_settings(spark, WIDE_TABLE_SETTINGS):
+    with ScratchFolder(spark, "files") as scratch, temporary_settings(spark, times.settings):
         staged = StagedFiles(files, catalog, scratch.child("by-table"))
         listing = staged.files.select(*files.drop("content").columns).distinct()
-        schemas, listing = together(spark, lambda: staged.schemas(infer=True), lambda: materialize(listing, "listing"))
+        schemas, listing = together(
+            spark, lambda: infer_schemas(staged.evidence()), lambda: materialize(listing, "listing")
+        )
 
         def store(table: str) -> DataFrame:
             columns = bind_columns(schemas[table], catalog.get(table, {}), taken=["feed"])
-            return snapshots.write_snapshot(bind_table(staged.of_table(table), columns), destination, table)
+            rows = bind_table(staged.of_table(table), columns, anchor_date=times.anchor_date)
+            return times.write(rows, destination, table)
 
         return Load(concurrently(spark, store, schemas), listing)
 
 
-def extract(archives: DataFrame, staging: str, catalog: Catalog = CATALOG) -> Load:
+def extract(archives: DataFrame, staging: str, catalog: Catalog = CATALOG, times: Times = Times()) -> Load:
     """Store the tables of each feed's newest readable archive as typed snapshots."""
-    return load_tables(newest_table_files(archives), staging, catalog)
+    return load_tables(newest_table_files(archives), staging, catalog, times)
 
 
 def refresh(
@@ -66,35 +98,43 @@ def refresh(
     catalog: Catalog = CATALOG,
     retries: int = 1,
     write: snapshots.SnapshotWriter = snapshots.write_snapshot,
+    times: Times = Times(),
 ) -> Load:
     """Extract to scratch space and, only once that has succeeded, publish to the destination.
 
     Each of the two steps is tried again up to ``retries`` times. ``write`` stores one table at the destination.
     """
     spark = archives.sparkSession
-    with ScratchFolder(spark, "staging") as staging:
-        staged = with_retries(lambda: extract(archives, staging.uri, catalog), retries)
+    with ScratchFolder(spark, "staging") as staging, temporary_settings(spark, times.settings):
+        staged = with_retries(lambda: extract(archives, staging.uri, catalog, Times(times.anchor_date)), retries)
 
         def publish(table: str) -> DataFrame:
-            return snapshots.copy_snapshot(staged.tables[table], staging.uri, destination, table, write)
+            rows = calendars.as_stored(staged.tables[table], times.calendar)
+            return calendars.as_wall_clock(snapshots.copy_snapshot(rows, staging.uri, destination, table, write))
 
         return Load(with_retries(lambda: concurrently(spark, publish, staged.tables), retries), staged.files)
 
 
-def ingest_exports(files: DataFrame, destination: str, catalog: Catalog = CATALOG) -> Load:
+def ingest_exports(files: DataFrame, destination: str, catalog: Catalog = CATALOG, times: Times = Times()) -> Load:
     """Publish the tables of each feed's newest unpacked export."""
-    return load_tables(exports.table_files(exports.newest_exports(files)), destination, catalog)
+    return load_tables(exports.table_files(exports.newest_exports(files)), destination, catalog, times)
 
 
 def ingest_folder(
-    spark: SparkSession, source: str, destination: str, catalog: Catalog = CATALOG, **options
+    spark: SparkSession, source: str, destination: str, catalog: Catalog = CATALOG, times: Times = Times(), **options
+) -> dict[str, DataFrame]:
+    """Publish the large CSV tables in one folder and return them as read back."""
+    return ingest_files(spark, csv_folders.discover_tables(spark, source), destination, catalog, times, **options)
+
+
+def ingest_files(
+    spark: SparkSession, found: Mapping[str, str], destination: str, catalog: Catalog, times: Times, **options
 ) -> dict[str, DataFrame]:
-    """Publish the large CSV tables in one folder and return them as read back.
+    """Publish large CSV tables, given by name and address, and return them as read back.
 
-    Each table goes from its files to Parquet without a shuffle. Only undeclared columns cost a pass to infer
+    Each table goes from its files to Parquet without shuffling its lines. Only undeclared columns cost a pass to infer
     their types. Files without even a header are passed over. ``options`` are those of :func:`csv_folders.csv_scan`.
     """
-    found = csv_folders.discover_tables(spark, source)
 
     def store(table: str) -> DataFrame | None:
         text, declared = csv_folders.csv_scan(spark, found[table], **options), catalog.get(table, {})
@@ -102,10 +142,12 @@ def ingest_folder(
             return None
         inferred = infer_types(text, [name for name in text.columns if name not in declared])
         columns = bind_columns({name: inferred.get(name, "string") for name in text.columns}, declared)
-        typed = conform_schema(text, {column.header: column.kind for column in columns})
-        return snapshots.write_snapshot(name_columns(typed, columns), destination, table)
+        typed = conform_schema(text, {column.header: column.kind for column in columns}, times.anchor_date)
+        return times.write(name_columns(typed, columns), destination, table)
 
-    with temporary_settings(spark, WIDE_TABLE_SETTINGS):
+    # Both passes over a multi-line file must split it alike, even if executors come or go between them.
+    splits = {_MIN_SPLITS: spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, times.settings | splits):
         return {table: stored for table, stored in concurrently(spark, store, found).items() if stored is not None}
 
 
@@ -123,6 +165,39 @@ def ingest_folder_report(
     )
 
 
+def ingest_archive(
+    spark: SparkSession, archive: str, destination: str, catalog: Catalog = CATALOG, times: Times = Times()
+) -> dict[str, DataFrame]:
+    """Publish the multi-line CSV tables in one ZIP file of any size, and return them as read back.
+
+    The whole archive is unpacked and checked first, so a damaged one fails the job before anything is replaced.
+    """
+    with ScratchFolder(spark, "unpacked") as scratch:
+        found = unpack_large_archive(spark, archive, scratch.uri)
+        return ingest_files(spark, found, destination, catalog, times, multiline=True)
+
+
+def ingest_archive_report(
+    spark: SparkSession, archive: str, destination: str | None = None, catalog: Catalog = CATALOG, **options
+) -> DataFrame:
+    """Run :func:`ingest_archive`, and report rows and control totals of the declared columns for each table."""
+    published = ingest_archive(spark, archive, output_folder(spark, destination), catalog, **options)
+
+    def totals(table: str, rows: DataFrame) -> DataFrame:
+        schema = catalog.get(table, {})
+        kinds = {identifier(each.name): schema[header_of(each)] for each in rows.schema if header_of(each) in schema}
+        sums = {
+            "filled_cells": [f"count({cell})" for cell in kinds],
+            "int_total": [f"zeroifnull(sum({cell}))" for cell, kind in kinds.items() if kind == "int"],
+            "text_length": [f"zeroifnull(sum(length({cell})))" for cell, kind in kinds.items() if kind == "string"],
+        }
+        added = (f"{' + '.join(['0L', *terms])} AS {name}" for name, terms in sums.items())
+        return rows.selectExpr("count(*) AS n_rows", *added)
+
+    columns = "n_rows bigint, filled_cells bigint, int_total bigint, text_length bigint"
+    return across_tables(spark, published, totals, columns)
+
+
 def _column_totals(spark: SparkSession, load: Load, catalog: Catalog) -> DataFrame:
     return audit.column_totals(spark, {table: rows.drop("feed") for table, rows in load.tables.items()}, catalog)
 
@@ -133,6 +208,37 @@ def daily_full_refresh(spark: SparkSession, data_dir: str, destination: str | No
     return audit.row_totals(load.tables, CATALOG, load.files.groupBy("table_name").agg(F.count("*").alias("n_files")))
 
 
+def refresh_for_run_date(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_date: datetime.date = datetime.date(2024, 6, 1),
+    calendar: str = "LEGACY",
+) -> DataFrame:
+    """Run the daily job for a given day and for legacy-calendar readers, and report on every timestamp column."""
+    archives = Landing(spark, data_dir).raw("zip_archives")
+    load = refresh(archives, output_folder(spark, destination), times=Times(run_date, calendar))
+
+    def measures(cell: str, field: StructField) -> dict[str, str]:
+        return {
+            "column_name": literal(header_of(field)),
+            "n_values": f"count({cell})",
+            "n_on_run_date": f"count_if(date({cell}) = DATE '{run_date}')",
+            "n_before_1900": f"count_if(year({cell}) < 1900)",
+            "earliest": f"min({cell})",
+            "latest": f"max({cell})",
+        }
+
+    timestamps = {
+        table: rows.select(*names)
+        for table, rows in load.tables.items()
+        if (names := [identifier(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"])
+    }
+    counts = "column_name string, n_values bigint, n_on_run_date bigint, n_before_1900 bigint"
+    columns = f"{counts}, earliest timestamp, latest timestamp"
+    return across_tables(spark, timestamps, lambda _, rows: per_column(rows, measures), columns)
+
+
 def extract_typed_snapshots(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Run only the extraction, and report type, nulls and a control sum for each declared column stored."""
     load = extract(Landing(spark, data_dir).raw("zip_archives"), output_folder(spark, destination))

@@ -5,11 +5,14 @@ Ordinary snapshots need none of this: they hold wall-clock timestamps, which are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.functions import wall_clock
-from lapledger.operators.conform import rewrite_columns
+from lapledger.functions.sql_text import identifier
 from lapledger.runtime.session import temporary_settings
 from lapledger.sinks.snapshots import read_snapshot, write_snapshot
 
@@ -17,30 +20,49 @@ from lapledger.sinks.snapshots import read_snapshot, write_snapshot
 CALENDARS = ("CORRECTED", "LEGACY")
 
 
+def settings(calendar: str | None) -> dict[str, str]:
+    """The session settings under which Spark writes in a calendar. ``None`` stands for an ordinary snapshot."""
+    if calendar is None:
+        return {}
+    if calendar not in CALENDARS:
+        raise ValueError(f"the calendar must be one of {CALENDARS}")
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "INT96",
+        "spark.sql.parquet.int96RebaseModeInWrite": calendar,
+        "spark.sql.parquet.datetimeRebaseModeInWrite": calendar,
+    }
+
+
+def _converted(rows: DataFrame, kind: T.DataType, conversion: Callable[[str], str]) -> DataFrame:
+    changed = {
+        field.name: F.expr(conversion(identifier(field.name))).alias(field.name, metadata=field.metadata)
+        for field in rows.schema
+        if field.dataType == kind
+    }
+    return rows.withColumns(changed) if changed else rows
+
+
+def as_stored(rows: DataFrame, calendar: str | None) -> DataFrame:
+    """The rows as they are written in a calendar, with wall-clock timestamps as instants in UTC."""
+    return _converted(rows, T.TimestampNTZType(), wall_clock.as_utc_instant) if calendar else rows
+
+
+def as_wall_clock(stored: DataFrame) -> DataFrame:
+    """Undo :func:`as_stored`."""
+    return _converted(stored, T.TimestampType(), wall_clock.utc_wall_clock)
+
+
 def write_old_timestamps(rows: DataFrame, root: str, table: str, rebase: str = "CORRECTED") -> None:
     """Write a snapshot whose wall-clock timestamps are stored as INT96 instants in UTC.
 
     Spark takes the calendar from the session, so other writes on that session must not run at the same time.
     The session's settings are put back afterwards.
     """
-    if rebase not in CALENDARS:
-        raise ValueError(f"rebase must be one of {CALENDARS}")
-    settings = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.parquet.outputTimestampType": "INT96",
-        "spark.sql.parquet.int96RebaseModeInWrite": rebase,
-        "spark.sql.parquet.datetimeRebaseModeInWrite": rebase,
-    }
-    instants = rewrite_columns(
-        rows, lambda cell, field: wall_clock.as_utc_instant(cell) if field.dataType == T.TimestampNTZType() else cell
-    )
-    with temporary_settings(rows.sparkSession, settings):
-        write_snapshot(instants, root, table)
+    with temporary_settings(rows.sparkSession, settings(rebase)):
+        write_snapshot(as_stored(rows, rebase), root, table)
 
 
 def read_old_timestamps(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read such a snapshot back into wall-clock timestamps. The files themselves say which calendar they use."""
-    return rewrite_columns(
-        read_snapshot(spark, root, table),
-        lambda cell, field: wall_clock.utc_wall_clock(cell) if field.dataType == T.TimestampType() else cell,
-    )
+    return as_wall_clock(read_snapshot(spark, root, table))

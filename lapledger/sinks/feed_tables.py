@@ -1,32 +1,60 @@
-"""A dataset whose tables are updated feed by feed rather than replaced whole."""
+"""A dataset whose tables are updated feed by feed, and still end up as a full load would leave them."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapledger.catalog import Catalog, struct_type
-from lapledger.operators.binding import BoundColumn, StagedFiles, bind_columns, bind_table, stored_schema
+from lapledger.functions import delimited
+from lapledger.functions.conversions import convert
+from lapledger.functions.sql_text import identifier, literal, text_array
+from lapledger.operators.binding import (
+    BoundColumn,
+    StagedFiles,
+    bind_columns,
+    infer_schemas,
+    name_columns,
+    stored_schema,
+)
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder
 from lapledger.runtime.session import WIDE_TABLE_SETTINGS, concurrently, literal_rows, temporary_settings, together
 from lapledger.sinks.partitions import BucketedTable
 from lapledger.sinks.snapshots import table_folder
+from lapledger.sources import csv_text
 
 FILE_KEY = ["feed", "table_name"]
 
-_Columns = dict[str, list[BoundColumn]]
-_COLUMN_LIST = struct_type("table_name string, ordinal int, header string, name string, kind string")
+# The stored column that keeps the text of a row's undeclared cells, by header name.
+UNDECLARED = "_undeclared_text"
+
+_FEED = BoundColumn("feed", "feed", "string")
+_EVIDENCE = struct_type("feed string, table_name string, column_name string, n_files bigint, places bigint, fits int")
+_COLUMN_LIST = struct_type(
+    "table_name string, version int, settled boolean, ordinal int, header string, name string, kind string"
+)
+
+
+class _Shape(NamedTuple):
+    """A table's columns, ``feed`` first, and whether all its files are known to have them."""
+
+    version: int
+    settled: bool
+    columns: list[BoundColumn]
 
 
 @dataclass(frozen=True)
 class FeedTables:
     """One Parquet table per table name below ``root``, bucketed by ``feed``.
 
-    Tables gain columns as new header names turn up, so other readers need ``mergeSchema``; the ``_columns``
-    folder lists them all. Undeclared columns stay text, since a type inferred today may not fit tomorrow.
+    The ``_headers`` folder says which columns each loaded file has and which types they fit, so a table's columns and
+    inferred types follow the files that are loaded now. When they change, the table is typed anew from the text kept
+    in ``UNDECLARED``, without parsing any file again. The ``_columns`` folder records the outcome.
     """
 
     spark: SparkSession
@@ -40,9 +68,9 @@ class FeedTables:
         return BucketedTable(self.spark, storage.child(self.root, "_ledger"), schema, "feed", self.buckets)
 
     def read(self) -> dict[str, DataFrame]:
-        """Every table."""
-        columns = self._columns()
-        return concurrently(self.spark, lambda table: self._table(table, columns[table]).read(), columns)
+        """Every table. One whose files have all been removed has no rows, and no column but ``feed``."""
+        schemas = {table: stored_schema(shape.columns) for table, shape in self._shapes().items()}
+        return concurrently(self.spark, lambda table: self._table(table, schemas[table]).read(), schemas)
 
     def replace(self, changed: DataFrame, files: DataFrame) -> None:
         """Drop the rows of each feed and table in ``changed``, and load those of its table file in ``files``, if any.
@@ -53,41 +81,69 @@ class FeedTables:
             staged, known, touched = together(
                 self.spark,
                 lambda: StagedFiles(files.select(*FILE_KEY, "content"), self.catalog, scratch.child("by-table")),
-                self._columns,
+                self._shapes,
                 changed.select("table_name").distinct().collect,
             )
-            columns = self._add_columns(known, staged)
+            headers = BucketedTable(self.spark, storage.child(self.root, "_headers"), _EVIDENCE, "feed", self.buckets)
+            headers.replace_keys(changed, staged.evidence("feed"))
+            schemas, shapes = infer_schemas(headers.read()), {}
+            for (table,) in touched:
+                old = known.get(table, _Shape(0, False, []))
+                columns = bind_columns(schemas.get(table, {}), self.catalog.get(table, {}), ["feed", UNDECLARED])
+                unchanged = old.settled and set(old.columns) == {_FEED, *columns}
+                shapes[table] = _Shape(old.version + 1, unchanged, [_FEED, *columns])
+            # Recorded first, so that a run which dies while retyping a table leaves the next one to finish that.
+            self._record({table: shape for table, shape in shapes.items() if shape[1:] != known.get(table, ())[1:]})
 
             def update(table: str) -> None:
                 feeds = changed.where(F.col("table_name") == table).select("feed")
-                rows = bind_table(staged.of_table(table), columns[table])
-                self._table(table, columns[table]).replace_keys(feeds, rows)
-
-            concurrently(self.spark, update, [table for (table,) in touched if table in columns])
-
-    def _table(self, table: str, columns: list[BoundColumn]) -> BucketedTable:
-        schema = stored_schema([BoundColumn("feed", "feed", "string"), *columns])
+                self._update(table, shapes[table], feeds, staged.of_table(table))
+
+            concurrently(self.spark, update, shapes)
+            self._record({table: shape._replace(settled=True) for table, shape in shapes.items() if not shape.settled})
+
+    def _update(self, table: str, shape: _Shape, feeds: DataFrame, files: DataFrame) -> None:
+        """Rewrite the feeds' buckets, or all of an unsettled table, from what no change of columns can affect."""
+        columns = shape.columns[1:]
+        declared = [column for column in columns if column.header in self.catalog.get(table, {})]
+        lasting = stored_schema([_FEED, *declared]).add(UNDECLARED, T.MapType(T.StringType(), T.StringType()))
+        store = self._table(table, lasting)
+        buckets = sorted({*store.buckets_of(feeds), *([] if shape.settled else store.stored_buckets())})
+        kept = store.read(buckets).join(feeds, "feed", "left_anti")
+
+        schema = {column.header: column.kind for column in declared}
+        extras = files.withColumn("extras", F.expr(f"array_except(header, {text_array(schema)})"))
+        cell = delimited.field_at("fields", "int(array_position(header, name)) - 1")
+        loaded = csv_text.typed_rows(extras, schema, ["feed", "header", "extras", "fields"]).selectExpr(
+            "* EXCEPT (header, extras, fields)", f"map_from_arrays(extras, transform(extras, name -> {cell}))"
+        )
+
+        def value(column: BoundColumn) -> str:
+            text = f"try_element_at({UNDECLARED}, {literal(column.header)})"
+            return identifier(column.name) if column in declared else convert(text, column.kind)
+
+        typed = kept.union(loaded).selectExpr("feed", UNDECLARED, *map(value, columns))
+        store.replace(name_columns(typed, columns, ["feed", UNDECLARED]), buckets)
+
+    def _table(self, table: str, schema: T.StructType) -> BucketedTable:
         return BucketedTable(self.spark, table_folder(self.root, table), schema, "feed", self.buckets)
 
-    def _columns(self) -> _Columns:
-        folder = storage.child(self.root, "_columns")
-        columns: _Columns = {}
+    def _shapes(self) -> dict[str, _Shape]:
+        folder, shapes = storage.child(self.root, "_columns"), {}
         if storage.exists(self.spark, folder):
-            for table, _, *column in sorted(self.spark.read.schema(_COLUMN_LIST).parquet(folder).collect()):
-                columns.setdefault(table, []).append(BoundColumn(*column))
-        return columns
-
-    def _add_columns(self, columns: _Columns, staged: StagedFiles) -> _Columns:
-        """List the staged files' new header names before any row uses them, so their stored names never change."""
-        added = []
-        for table, schema in staged.schemas(infer=False).items():
-            known = columns.setdefault(table, [])
-            headers, taken = {column.header for column in known}, ["feed", *(column.name for column in known)]
-            unseen = {header: kind for header, kind in schema.items() if header not in headers}
-            for column in bind_columns(unseen, self.catalog.get(table, {}), taken):
-                added.append((table, len(known), *column))
-                known.append(column)
-        if added:
-            listed = literal_rows(self.spark, added, _COLUMN_LIST).coalesce(1)
+            listed = self.spark.read.schema(_COLUMN_LIST).parquet(folder).collect()
+            for table, version, settled, ordinal, *column in sorted(listed):
+                if ordinal == 0:
+                    shapes[table] = _Shape(version, settled, [])
+                shapes[table].columns.append(BoundColumn(*column))
+        return shapes
+
+    def _record(self, shapes: dict[str, _Shape]) -> None:
+        rows = [
+            (table, shape.version, shape.settled, ordinal, *column)
+            for table, shape in shapes.items()
+            for ordinal, column in enumerate(shape.columns)
+        ]
+        if rows:
+            listed = literal_rows(self.spark, rows, _COLUMN_LIST).coalesce(1)
             listed.write.parquet(storage.child(self.root, "_columns"), "append")
-        return columns

@@ -68,13 +68,18 @@ def newest_readable(archives: DataFrame) -> DataFrame:
     return described.where("readable").groupBy("feed").agg(newest).select("feed", "newest.*")
 
 
-def unpack_table_files(archives: DataFrame, *tables: str, piece_characters: int = PIECE_CHARACTERS) -> DataFrame:
+def unpack_table_files(
+    archives: DataFrame, *tables: str, piece_characters: int = PIECE_CHARACTERS, verified: bool = False
+) -> DataFrame:
     """The table files of the readable archives, or only the named tables, with ``table_name`` and ``content``.
 
     A large file comes as several rows, each a CSV text of its own that starts with the file's header.
+    Archives that are already ``verified`` as readable aren't tested again.
     """
     paths = "|".join(re.escape(table + exports.TABLE_SUFFIX) for table in tables) or exports.TABLE_PATH
-    expand = partial(unzip.pieces, paths=paths, piece_characters=piece_characters, repeat_header=True)
+    expand = partial(
+        unzip.pieces, paths=paths, piece_characters=piece_characters, repeat_header=True, verified=verified
+    )
     return exports.table_files(_expand(archives, expand, _PIECE)).drop("lines_before")
 
 
@@ -91,14 +96,15 @@ def _choose_newest(archives: DataFrame) -> DataFrame:
     unlucky_feeds = recent.where(F.col("recency") == RECENT_DOWNLOADS).join(found, "feed", "left_anti")
     if unlucky_feeds.isEmpty():
         return found
-    older = newest_readable(archives.join(unlucky_feeds, "feed", "left_semi"))
+    untried = archives.select(*version).join(unlucky_feeds, "feed", "left_semi").join(recent, "archive_id", "left_anti")
+    older = newest_readable(fetch(archives, materialize(untried, "untried-archives"), ["archive_id"], "fetched_at"))
     return found.union(materialize(older.select(*version), "older-archives"))
 
 
 def newest_table_files(archives: DataFrame, *tables: str) -> DataFrame:
     """The table files of each feed's newest readable archive."""
     newest = fetch(archives, _choose_newest(archives), ["archive_id"], "fetched_at")
-    return unpack_table_files(newest.select("feed", "archive_id", "content"), *tables)
+    return unpack_table_files(newest.select("feed", "archive_id", "content"), *tables, verified=True)
 
 
 def archive_lines(archives: DataFrame, piece_characters: int = PIECE_CHARACTERS) -> DataFrame:

@@ -65,9 +65,11 @@ def describe(content: bytes) -> Iterator[dict]:
     }
 
 
-def pieces(content: bytes, paths: str, piece_characters: int, repeat_header: bool) -> Iterator[dict]:
+def pieces(
+    content: bytes, paths: str, piece_characters: int, repeat_header: bool, verified: bool = False
+) -> Iterator[dict]:
     """The text of the members matching ``paths``, cut at line ends; nothing if the archive is damaged."""
-    archive = _open_if_sound(content)
+    archive = zipfile.ZipFile(io.BytesIO(content)) if verified else _open_if_sound(content)
     if archive is None:
         return
     for path, entry in _members(archive).items():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapledger.catalog import CATALOG
+from lapledger.operators.selection import fetch
 from lapledger.plans.ingest import audit
 from lapledger.runtime.scratch import ScratchFolder, output_folder
 from lapledger.sinks.feed_tables import FILE_KEY, FeedTables
@@ -44,9 +45,9 @@ def load_newer_archives(archives: DataFrame, dataset: FeedTables) -> None:
         newer = scratch.materialize(_newer_than_loaded(archives, ledger.read()), "feeds")
         if newer.isEmpty():
             return
-        chosen = archives.join(newer.select("archive_id"), "archive_id", "left_semi")
+        chosen = fetch(archives, newer, ["archive_id"], "fetched_at")
         changed = newer.selectExpr("feed", "explode(array_union(tables, old_tables)) AS table_name")
-        dataset.replace(changed, unpack_table_files(chosen))
+        dataset.replace(changed, unpack_table_files(chosen, verified=True))
         entries = newer.selectExpr("feed", "explode_outer(tables) AS table_name", "fetched_at", "archive_id")
         ledger.replace_keys(newer.select("feed"), entries)
 

@@ -8,9 +8,11 @@ from lapledger.catalog import CATALOG, struct_type
 from lapledger.operators import versions
 from lapledger.plans.history import merges
 from lapledger.plans.ingest.incremental import sync_exports
+from lapledger.plans.ingest.refresh import ingest_exports
 from lapledger.runtime.session import literal_rows, no_rows
+from lapledger.sinks import partitions
 from lapledger.sinks.feed_tables import FeedTables
-from lapledger.sinks.partitions import BucketedTable
+from lapledger.sinks.partitions import BucketedTable, Layout
 from lapledger.sources.landed import Landing
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.datasets import landed_frame
@@ -43,7 +45,9 @@ def test_replacing_keys_rewrites_only_their_buckets_and_can_empty_them(spark, tm
     assert_same_rows(table.read(), [])
 
 
-def test_appending_skips_rows_that_are_stored_even_with_nulls(spark, tmp_path):
+@pytest.mark.parametrize("max_listed_keys", [0, 100])
+def test_appending_skips_rows_that_are_stored_even_with_nulls(spark, tmp_path, monkeypatch, max_listed_keys):
+    monkeypatch.setattr(partitions, "MAX_LISTED_KEYS", max_listed_keys)
     table = BucketedTable(spark, str(tmp_path), struct_type(PAIR), "key", buckets=3)
     for batch in ([(1, None), (1, None), (None, "a")], [(1, None), (None, "a"), (1, "b")], []):
         rows = literal_rows(spark, batch, PAIR)
@@ -71,6 +75,49 @@ def test_sync_follows_added_replaced_and_removed_files_and_then_rests(spark, tmp
     assert data_files(tmp_path) == files
 
 
+def assert_equals_full_load(dataset, files, folder):
+    synced = {table: rows for table, rows in dataset.read().items() if rows.columns != ["feed"]}
+    loaded = ingest_exports(files, str(folder)).tables
+    assert synced.keys() == loaded.keys()
+    for table, rows in loaded.items():
+        assert synced[table].schema == rows.schema
+        assert_same_rows(synced[table], rows)
+
+
+def test_changed_files_refresh_ends_like_a_full_load(dataset, tmp_path):
+    dataset.run("changed_files_refresh", destination=str(tmp_path / "synced"))
+    synced = FeedTables(dataset.spark, str(tmp_path / "synced"), CATALOG, buckets=1)
+    assert_equals_full_load(synced, Landing(dataset.spark, dataset.folder).raw("csv_files"), tmp_path / "full")
+
+
+def test_kept_rows_follow_a_type_that_widens_and_narrows_and_a_column_that_goes(spark, tmp_path):
+    dataset = FeedTables(spark, str(tmp_path / "synced"), CATALOG, buckets=5)
+    for changing, kept_row in [("sets,note\n1,x", ("a", 7, None)), ("sets\nmany", ("a", "007")), ("sets", ("a", 7))]:
+        files = export(spark, a={"tyres.csv": "sets\n007"}, b={"tyres.csv": changing})
+        sync_exports(files, dataset)
+        assert_same_rows(dataset.read()["tyres"].where("feed = 'a'"), [kept_row])
+    assert_equals_full_load(dataset, files, tmp_path / "full")
+
+
+def test_a_batch_of_neighbouring_races_neither_reads_nor_rewrites_the_other_partitions(spark, tmp_path):
+    def results(races, moment):
+        records = [{"race_id": race, "driver_id": 1, "delivered_at": moment} for race in races]
+        return landed_frame(spark, "results", records)
+
+    schema = versions.to_mergeable(results([], None), "results").schema
+    store = BucketedTable(spark, str(tmp_path), schema, "race_id", Layout(buckets=16, span=100))
+    merges.upsert(store, results(range(1600), MOMENTS[0]), "results")
+    others = {path for path in data_files(tmp_path) if not path.parent.name.endswith(("=3", "=4"))}
+    # Overwritten with made-up bytes, so that reading any of them would fail.
+    for path in others:
+        (tmp_path / path).write_bytes(b"not Parquet")
+
+    touched = merges.upsert(store, results(range(390, 410), MOMENTS[3]), "results")
+
+    assert sorted(touched) == [3, 4] and len({path.parent for path in others}) == 14 and others < data_files(tmp_path)
+    assert_same_rows(store.read(touched).groupBy("delivered_at").count(), [(MOMENTS[0], 180), (MOMENTS[3], 20)])
+
+
 def test_a_sync_that_died_after_writing_is_undone_by_syncing_the_old_export(spark, tmp_path):
     class DyingTables(FeedTables):
         def replace(self, changed, files):

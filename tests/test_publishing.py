@@ -1,9 +1,11 @@
 """What ends up on storage: replacing, publishing, retrying, gating and old timestamps."""
 
 import datetime as dt
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from lapledger.catalog import CATALOG
 from lapledger.operators.binding import bind_columns, header_of
@@ -66,6 +68,61 @@ def test_publishing_copies_each_staged_write_once(spark, tmp_path):
         snapshots.publish_staged(spark, staging, f"file://{staging}/")
 
 
+def test_staged_folders_keep_their_spelling(spark, tmp_path):
+    names = {"lap times", "100%", "pit%20stops", "runden [ä]"}
+    for name in names:
+        numbers(spark, 1).write.parquet(str(tmp_path / "staging" / name))
+
+    published = snapshots.publish_staged(spark, str(tmp_path / "staging"), str(tmp_path / "out"))
+
+    assert {path.name for path in (tmp_path / "out").iterdir()} == names
+    assert list(map(tuples, published.values())) == [[(0,)]] * len(names)
+
+
+def test_a_damaged_destination_is_not_verified(messy, monkeypatch):
+    write = snapshots.write_snapshot
+
+    def lossy(rows, root, table):
+        # Made-up damage: one table keeps its number of rows but not their values.
+        return write(rows.withColumn("circuit_id", rows.circuit_id + 1) if table == "circuits" else rows, root, table)
+
+    monkeypatch.setattr(snapshots, "write_snapshot", lossy)
+    assert tuples(messy.run("publish_tables").where("NOT verified").select("table_name")) == [("circuits",)]
+
+
+@pytest.mark.parametrize("entry_point", ["refresh", "ingest_exports", "ingest_folder"])
+def test_a_refresh_takes_an_anchor_date_and_a_calendar(awkward_spark, tmp_path, entry_point):
+    text, times = "dob\n17:05\n1500-03-01", refresh.Times(dt.date(2024, 6, 1), "LEGACY")
+    (tmp_path / "drivers.csv").write_text(text)
+    file = {"file_id": 1, "feed": "f", "export_date": dt.date(2024, 1, 1), "path": "drivers.csv", "content": text}
+    sources = {
+        "refresh": [download(awkward_spark, drivers=text)],
+        "ingest_exports": [landed_frame(awkward_spark, "csv_files", [file])],
+        "ingest_folder": [awkward_spark, str(tmp_path)],
+    }
+    settings, out = awkward_spark.conf.getAll, tmp_path / "out"
+
+    getattr(refresh, entry_point)(*sources[entry_point], str(out), times=times)
+
+    births = calendars.read_old_timestamps(awkward_spark, str(out), "drivers").select("dob")
+    assert_same_rows(births, [(dt.datetime(2024, 6, 1, 17, 5),), (dt.datetime(1500, 3, 1),)])
+    assert b"org.apache.spark.legacyINT96" in pq.read_metadata(out / min(data_files(out))).metadata
+    assert awkward_spark.conf.getAll == settings
+
+
+def test_a_damaged_large_archive_leaves_the_destination_as_it_was(spark, tmp_path):
+    archive, out = tmp_path / "large export.zip", tmp_path / "out"
+    archive.write_bytes(zip_bytes([("seasons.csv", 'year,url\n1950,"a\nb"'), ("old/status.csv", "status")]))
+    refresh.ingest_archive(spark, str(archive), str(out))
+    # Made-up damage to a member that isn't even a table.
+    later = zip_bytes([("seasons.csv", "year\n1951"), ("readme.txt", "sound")], zipfile.ZIP_STORED)
+    archive.write_bytes(later.replace(b"sound", b"wrong"))
+
+    with pytest.raises(PythonException, match="BadZipFile"):
+        refresh.ingest_archive(spark, str(archive), str(out))
+    assert stored(spark, out) == {"seasons": [(1950, "a\nb")]}
+
+
 def test_nothing_is_published_from_unfinished_staging(spark, tmp_path):
     snapshots.write_snapshot(numbers(spark, 1), str(tmp_path / "staging"), "a")
     snapshots.write_snapshot(numbers(spark, 1), str(tmp_path / "staging"), "b", mark_finished=False)

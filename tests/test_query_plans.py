@@ -1,14 +1,22 @@
 """Properties of the physical plans that the jobs' speed at scale rests on."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lapledger.catalog import CATALOG, ROW_TABLES
+from lapledger.operators import selection
 from lapledger.operators.conform import conform_schema
+from lapledger.plans.ingest import refresh
+from lapledger.sources import unzip
 from lapledger.sources.csv_folders import csv_scan
 from lapledger.sources.csv_text import typed_rows
-from lapledger.sources.exports import table_files
+from lapledger.sources.exports import newest_exports, table_files
 from lapledger.sources.landed import Landing
-from tests.support.compare import physical_plan
+from tests.support.compare import assert_same_rows, physical_plan
+from tests.support.datasets import fork_session, write_landing
+from tests.support.messy_data import MOMENTS, zip_bytes
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +36,74 @@ def test_parsing_and_typing_need_one_scan_and_neither_a_shuffle_nor_python(landi
         assert not any(operator in plan for operator in ("Exchange", "Python", "Arrow"))
 
 
+@pytest.fixture(scope="module")
+def no_broadcast(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4k"}
+    return fork_session(spark, settings)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of every Parquet write, by the name of its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, *arguments, **options):
+        plans[path.rpartition("/")[2]] = physical_plan(writer._df)
+        return write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def shuffles(plan):
+    return len(re.findall(r"\bExchange\b", plan))
+
+
+def test_a_refresh_shuffles_no_content_and_verifies_an_archive_once(no_broadcast, written, tmp_path, monkeypatch):
+    text, verify, log = "year,note\n1950,1", unzip._open_if_sound, str(tmp_path / "verified")
+
+    def logged(content):
+        with open(log, "a") as file:
+            file.write("once")
+        return verify(content)
+
+    logged.__module__ = unzip.__name__
+    monkeypatch.setattr(unzip, "_open_if_sound", logged)
+    archive = {"archive_id": 1, "feed": "f", "fetched_at": MOMENTS[0], "content": zip_bytes([("seasons.csv", text)])}
+    file = {"file_id": 1, "feed": "f", "export_date": MOMENTS[0].date(), "path": "seasons.csv", "content": text}
+    landed = write_landing(no_broadcast, tmp_path / "landed", zip_archives=[archive], csv_files=[file])
+
+    for load, table in ((refresh.refresh, "zip_archives"), (refresh.ingest_exports, "csv_files")):
+        load(Landing(no_broadcast, landed.folder).raw(table), str(tmp_path / "out"))
+        assert shuffles(written.pop("by-table")) == shuffles(written.pop("seasons")) == 0
+    assert (tmp_path / "verified").read_text() == "once"
+
+
+def test_too_many_chosen_exports_to_broadcast_are_filtered_before_the_shuffle(landing, monkeypatch):
+    files = Landing(fork_session(landing.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), landing.folder)
+    expected = newest_exports(files.raw("csv_files"))
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", 0)
+
+    newest = newest_exports(files.raw("csv_files"))
+
+    assert re.search(r"\bExchange\b.*\n.*BroadcastHashJoin.*_filter_word", physical_plan(newest))
+    assert_same_rows(newest, expected)
+
+
+def test_declared_parts_are_read_once_and_multiline_files_by_many_tasks(no_broadcast, written, tmp_path):
+    (tmp_path / "seasons.csv").mkdir()
+    for part in range(3):
+        (tmp_path / "seasons.csv" / str(part)).write_text("year,url\n1950,a\n")
+    refresh.ingest_folder(no_broadcast, str(tmp_path), str(tmp_path / "out"))
+    assert (written["seasons"].count("FileScan"), shuffles(written["seasons"])) == (1, 0)
+
+    (tmp_path / "notes").write_text("id,text\n" + '1,"a\n\nb"\n' * 3000)
+    notes = csv_scan(no_broadcast, str(tmp_path / "notes"), multiline=True)
+    _, below_shuffle = physical_plan(notes).split("Exchange")
+    assert "Filter isnotnull(record" in below_shuffle and notes.rdd.getNumPartitions() > 5
+    assert_same_rows(notes, [("1", "a\n\nb")] * 3000)
+
+
 @pytest.mark.parametrize("job", ["null_counts", "profile_tables", "approx_distinct_profile", "suggest_column_types"])
 def test_profiles_scan_each_table_once(sample, job):
     assert physical_plan(sample.run(job)).count("FileScan") == len(ROW_TABLES)

@@ -1,5 +1,6 @@
 """Scratch space, session helpers and the command line."""
 
+import datetime as dt
 import json
 import os
 from types import SimpleNamespace
@@ -77,6 +78,15 @@ class TestCommandLine:
 
         assert_same_rows(pq.read_table(tmp_path / "out" / "seasons", columns=["feed", "year"]), [("a", 2), ("b", 4)])
 
+    def test_clock_times_fall_on_the_anchor_date_in_the_chosen_calendar(self, tmp_path):
+        (tmp_path / "pit_stops.csv").write_text("time\n17:05")
+
+        main(["ingest-csv", str(tmp_path), str(tmp_path / "out"), "--anchor-date=2024-06-01", "--calendar=legacy"])
+
+        [file] = (tmp_path / "out" / "pit_stops").glob("*.parquet")
+        assert pq.read_table(file)["time"].to_pylist() == [dt.datetime(2024, 6, 1, 17, 5)]
+        assert b"org.apache.spark.legacyINT96" in pq.read_metadata(file).metadata
+
     def test_run_stores_a_jobs_tables_at_the_destination(self, sample, tmp_path):
         main(["run", "load_races", sample.folder, "--destination", str(tmp_path)])
         assert pq.read_table(tmp_path / "races").num_rows == len(sample.records("races"))
