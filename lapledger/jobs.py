@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from lapledger.plans.history import changes, merges
 from lapledger.plans.ingest import conversions, incremental, publishing, reading, recovery, refresh, tables
 from lapledger.plans.models import identities, lap_imputation, points_forecast, unusual_exports
-from lapledger.plans.quality import files, integrity, profiles, sketches
-from lapledger.plans.racing import laps, results, teams, times
+from lapledger.plans.quality import files, integrity, profiles, sketches, standings
+from lapledger.plans.racing import careers, laps, overtakes, results, teams, times
 from lapledger.streaming import downloads, lap_times, points, stops
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in [
         refresh.daily_full_refresh,
+        refresh.refresh_for_run_date,
         refresh.extract_typed_snapshots,
         refresh.ingest_csv_folders,
         refresh.conform_catalog,
@@ -52,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         conversions.cast_string,
         conversions.cast_date,
         conversions.cast_timestamp,
+        conversions.conform_inferred_numbers,
         conversions.suggest_column_types,
         files.explore_exports,
         files.archive_integrity_check,
@@ -71,6 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         integrity.duplicate_key_report,
         integrity.orphan_reference_report,
         integrity.reconcile_laps_with_results,
+        standings.reconcile_standings,
         integrity.reconcile_constructor_points,
         merges.upsert_results,
         merges.late_laps_backfill,
@@ -81,10 +84,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         times.race_session_schedule,
         results.results_wide,
         results.season_points_progress,
+        careers.driver_career_records,
         results.finish_status_rollup,
         laps.gap_to_leader,
         laps.stint_pace,
         laps.circuit_lap_records,
+        overtakes.on_track_overtakes,
         teams.pit_stop_ranking,
         teams.teammate_qualifying_duels,
         teams.teammate_strength_rank,

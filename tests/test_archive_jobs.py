@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows, tuples
 
 ARCHIVE_JOBS = [
     "daily_full_refresh",
+    "refresh_for_run_date",
     "extract_typed_snapshots",
     "refresh_retry_after_stop",
     "stream_ingest_archives",
@@ -59,6 +60,21 @@ def test_daily_full_refresh(results, tables):
     assert_same_rows(results["daily_full_refresh"].result(), expected)
 
 
+def test_refresh_for_run_date(results, tables):
+    run_date, expected = datetime.date(2024, 6, 1), []
+    for table, files in tables.items():
+        for name in {name for file in files for name in file.columns}:
+            cells = [cell for file in files for cell in file.columns.get(name, [])]
+            if (CATALOG.get(table, {}).get(name) or plain_rules.infer(cells)) == "timestamp":
+                texts = (cell.strip(plain_rules.BLANKS) for cell in cells if cell)
+                anchored = (f"{run_date} {text}" if ":" in text and "-" not in text else text for text in texts)
+                moments = list(filter(None, map(plain_rules.to_timestamp, anchored)))
+                counts = sum(at.date() == run_date for at in moments), sum(at.year < 1900 for at in moments)
+                ends = min(moments, default=None), max(moments, default=None)
+                expected.append((table, name, len(moments), *counts, *ends))
+    assert_same_rows(results["refresh_for_run_date"].result(), expected)
+
+
 def test_extract_typed_snapshots(results, tables):
     expected = []
     for table, files in tables.items():
