@@ -11,6 +11,7 @@ Texts of any length are counted whole, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm import batches, chi_square
 from lapledger.llm.frames import carried_rows, pick, pick_and_carry
-from lapledger.llm.robust_covariance import MinimumCovarianceDeterminant, shrink
+from lapledger.llm.robust_covariance import MinimumCovarianceDeterminant, attacher, shrink
 from lapledger.runtime.scratch import ScratchFolder, materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -123,14 +124,15 @@ def _vector() -> Column:
     return F.expr(f"CASE WHEN NOT base_failed THEN array({scaled}) END")
 
 
-def _fit_norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """``group``, ``center`` and ``inverse`` of each language and source in which a text passes the base rules."""
+def _fit_norms(measured: DataFrame, rules: QualityRules) -> Callable[[DataFrame], DataFrame]:
+    """Fit every language and source, and return a step that gives rows their group's ``center`` and ``inverse``."""
     estimator = MinimumCovarianceDeterminant(len(FEATURES))
     with ScratchFolder(measured.sparkSession, "quality-fit") as scratch:
         sound = measured.where("NOT base_failed").select("language", "group", _vector().alias("vector"))
         vectors = scratch.materialize(sound.distinct(), "vectors")
         both_levels = vectors.selectExpr("explode(array(language, group)) AS group", "vector")
-        raw = scratch.materialize(estimator.concentrate(both_levels, scratch), "raw")
+        attach = attacher(both_levels)
+        raw = scratch.materialize(estimator.concentrate(both_levels, attach, scratch), "raw")
         languages = raw.withColumnRenamed("group", "language")
         sources = vectors.select("language", "group").distinct()
         priors = scratch.materialize(sources.join(languages, "language"), "priors")
@@ -139,14 +141,14 @@ def _fit_norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
             return estimator.inverted(shrink(fits, priors, rules.language_weight)).select("group", "center", "inverse")
 
         initial = scratch.materialize(leaning_on_language(raw), "initial")
-        return materialize(leaning_on_language(estimator.reweight(vectors, initial)), "quality-norms")
+        norms = materialize(leaning_on_language(estimator.reweight(attach(vectors, initial))), "quality-norms")
+    return lambda rows: attach(rows, norms)
 
 
-def _judged(measured: DataFrame, norms: DataFrame, rules: QualityRules) -> DataFrame:
+def _judged(measured: DataFrame, with_norms: Callable[[DataFrame], DataFrame], rules: QualityRules) -> DataFrame:
     limit = chi_square.quantile(1 - rules.false_rejections, len(FEATURES)) ** 0.5
     distance = F.sqrt(MinimumCovarianceDeterminant(len(FEATURES)).squared_distance())
-    fitted = measured.withColumn("vector", _vector()).join(norms, "group", "left")
-    placed = fitted.withColumn("distance", F.round(distance, 6))
+    placed = with_norms(measured.withColumn("vector", _vector())).withColumn("distance", F.round(distance, 6))
     return placed.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
 
 

@@ -10,6 +10,7 @@ Fits stay in tables and points are summed before every shuffle, so neither the n
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm import chi_square
+from lapledger.operators.skew import find_hot_keys, lookup
 from lapledger.runtime.scratch import ScratchFolder
 
 # Points are summed in shells of squared distance, so that one pass finds the nearest ones and their moments.
@@ -26,6 +28,22 @@ SHELLS_PER_DOUBLING = 8
 
 REWEIGHTING_SHARE = 0.975
 
+# The fits of up to this many groups, a kilobyte or so each, are broadcast whole.
+MAX_BROADCAST_GROUPS = 20_000
+
+Attach = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def attacher(points: DataFrame) -> Attach:
+    """A left join of such points with fits that never gathers a large group in one task.
+
+    If there are too many groups to broadcast all fits, only those of the hot groups are.
+    """
+    if points.select("group").distinct().count() <= MAX_BROADCAST_GROUPS:
+        return lambda rows, fits: rows.join(F.broadcast(fits), "group", "left")
+    hot = find_hot_keys(points, ["group"])
+    return lambda rows, fits: lookup(rows, fits, hot, "left")
+
 
 class MinimumCovarianceDeterminant:
     """Finds the ``coverage`` share of each group's points whose covariance has the least determinant.
@@ -64,13 +82,13 @@ class MinimumCovarianceDeterminant:
         solved = F.arrow_udf(invert, "inverse array<double>, log_determinant double")("scatter")
         return fits.withColumn("solved", solved).select(*fits.columns, "solved.*")
 
-    def concentrate(self, points: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    def concentrate(self, points: DataFrame, attach: Attach, scratch: ScratchFolder) -> DataFrame:
         """One raw fit per group: that of the start which reached the smaller determinant."""
         fits, step, before = scratch.materialize(self.inverted(self._starts(points)), "step-0"), 0, float("inf")
         while True:
             step, progress = step + 1, Observation()
             objective = F.expr("coalesce(try_divide(sum(weight * log_determinant), sum(weight)), 0D) AS objective")
-            improved = self.inverted(self._nearest(points.join(fits.drop("weight"), "group")))
+            improved = self.inverted(self._nearest(attach(points, fits.drop("weight"))))
             fits = scratch.materialize(improved.observe(progress, objective), f"step-{step}")
             if before - progress.get["objective"] < self._tolerance:
                 break
@@ -78,10 +96,10 @@ class MinimumCovarianceDeterminant:
         best = F.min_by(F.struct("weight", "center", "scatter"), F.struct(F.round("log_determinant", 9), "start"))
         return fits.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
-    def reweight(self, points: DataFrame, inverted_fits: DataFrame) -> DataFrame:
-        """Fit again to all points that the given fits find ordinary. A group without any is left out."""
+    def reweight(self, fitted_points: DataFrame) -> DataFrame:
+        """Fit again to all points that their inverted fits find ordinary. A group without any is left out."""
         limit = chi_square.quantile(REWEIGHTING_SHARE, len(self._axes))
-        ordinary = points.join(inverted_fits, "group").where(self.squared_distance() <= limit)
+        ordinary = fitted_points.where(self.squared_distance() <= limit)
         return ordinary.groupBy("group").agg(*self._sums()).selectExpr("group", *self._fit(REWEIGHTING_SHARE))
 
     def _sums(self) -> list[Column]:

@@ -5,11 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lapledger.llm import chi_square, queries
+from lapledger.llm import chi_square, queries, robust_covariance
 from lapledger.llm.quality import judge_quality
-from lapledger.llm.robust_covariance import MinimumCovarianceDeterminant
+from lapledger.llm.robust_covariance import MinimumCovarianceDeterminant, attacher
 from lapledger.runtime.scratch import ScratchFolder
 from tests.llm.corpus import ODD_TEXTS, WORD, frame, prose, records, with_clashes
+from tests.support.compare import assert_same_rows
 
 COLUMNS = "doc_id bigint, text string, lang string, source string"
 
@@ -89,13 +90,20 @@ def test_estimate_equals_exact_concentration_and_ignores_a_third_of_outliers(spa
 
     rows = frame(spark, [(1, vector) for vector in points.tolist()], "group bigint, vector array<double>")
     with ScratchFolder(spark, "test") as scratch:
-        [fit] = MinimumCovarianceDeterminant(2).concentrate(rows, scratch).collect()
+        [fit] = MinimumCovarianceDeterminant(2).concentrate(rows, attacher(rows), scratch).collect()
 
     assert fit.weight == pytest.approx(1500)
     assert fit.center == pytest.approx(nearest.mean(0), abs=1)
     assert fit.scatter == pytest.approx(consistency * np.cov(nearest.T).ravel(), rel=0.05)
 
 
+def test_points_meet_their_fits_when_there_are_too_many_to_broadcast(awkward_spark, monkeypatch):
+    monkeypatch.setattr(robust_covariance, "MAX_BROADCAST_GROUPS", 1)
+    points = frame(awkward_spark, [(1,)] * 100 + [(2,), (3,)], "group bigint")
+    fits = frame(awkward_spark, [(1, "hot"), (2, "small")], "group bigint, fit string")
+    assert_same_rows(attacher(points)(points, fits), [(1, "hot")] * 100 + [(2, "small"), (3, None)])
+
+
 def test_sample_verdicts_agree_with_the_quality_labels(sample):
     verdicts = records(queries.quality_verdicts(sample.spark, sample.folder))
     for document in sample.records("documents"):
