@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +16,34 @@ from pyspark.sql import functions as F
 from lapledger.llm.frames import whole_text
 
 # Batches are worked through in slices of about this size, which bounds a task's memory. No text is ever cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+# Session settings under which Spark itself buffers no more than a slice, outside the heap, for each task.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 BLANKS = b" \t\n\v\f\r"
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow and NumPy share one allocator, and hand freed memory back. Workers outlive their tasks."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        gc.collect()
+        for pool in (usual, pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def over_texts(text: Column | str, compute: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], returns: str) -> Column:
     """A column computed by ``compute``, which turns a task's slices of binary texts into one array per slice."""
 
     def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return compute(piece for batch in batches for piece in slices(batch))
+        with _returning_memory():
+            yield from compute(piece for batch in batches for piece in slices(batch))
 
     # Marked so that Spark evaluates it once per row, rather than again for a filter on its result.
     return F.arrow_udf(task, returns).asNondeterministic()(whole_text(text))

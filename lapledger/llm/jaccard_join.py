@@ -35,6 +35,7 @@ from lapledger.llm.set_trie import SetTrie
 from lapledger.operators.graphs import connected_components
 from lapledger.operators.membership import KeyFilter
 from lapledger.runtime.scratch import ScratchFolder
+from lapledger.runtime.session import temporary_settings
 
 # The sieve looks at one more shingle than the prefix per this many in the set, and then demands as many more in common.
 _SIEVE_STEP = 8
@@ -121,7 +122,11 @@ class _Join:
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self._documents = pick(documents, doc_id="doc_id", text="text")
         self._similarity = similarity
-        self._store = ScratchFolder(documents.sparkSession, "jaccard-join").materialize
+        self._scratch = ScratchFolder(documents.sparkSession, "jaccard-join")
+
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        with temporary_settings(rows.sparkSession, batches.SMALL_BATCHES):
+            return self._scratch.materialize(rows, name)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -135,7 +140,8 @@ class _Join:
             _digest().alias("digest"),
             batches.over_texts("text", sketch, "n_shingles bigint, lowest array<bigint>").alias("sketch"),
         )
-        with ScratchFolder(sketched.sparkSession, "shingle-sketches") as scratch:
+        spark = sketched.sparkSession
+        with ScratchFolder(spark, "shingle-sketches") as scratch, temporary_settings(spark, batches.SMALL_BATCHES):
             numbered = sketched.selectExpr("monotonically_increasing_id() AS row", "doc_id", "digest", "sketch.*")
             sketches = scratch.materialize(numbered, "sketches", **{"parquet.enable.dictionary": "false"})
             holders = sketches.select("row", F.explode("lowest").alias("shingle")).groupBy("shingle")

@@ -23,6 +23,7 @@ from lapledger.llm.best_fit import best_fit
 from lapledger.llm.frames import pick
 from lapledger.llm.token_ids import load_encoder
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import temporary_settings
 
 _PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -73,7 +74,8 @@ def cut_pieces(documents: DataFrame, form: SequenceFormat, with_ids: bool = Fals
 
 def pack_documents(documents: DataFrame, form: SequenceFormat) -> DataFrame:
     """The pieces of ``cut_pieces``, each with the ``sequence_id`` and ``offset`` that best-fit gives it."""
-    return best_fit(cut_pieces(documents, form), form.capacity)
+    with temporary_settings(documents.sparkSession, batches.SMALL_BATCHES):
+        return best_fit(cut_pieces(documents, form), form.capacity)
 
 
 def assemble_sequences(documents: DataFrame, placements: DataFrame, form: SequenceFormat) -> DataFrame:

@@ -53,7 +53,7 @@ def _by_text(tokenizer: Tokenizer, slices: Iterator[pa.Array]) -> Iterator[pa.Ar
 def _by_word(tokenizer: Tokenizer, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
     tokenize = tokenizer.model.tokenize
 
-    @lru_cache(1 << 18)
+    @lru_cache(1 << 15)
     def of_letters(letters: str) -> bytes:
         spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_RESPELLED_BYTES)
         return array("i", [token.id for token in tokenize(spelled)]).tobytes()
@@ -66,7 +66,7 @@ def _by_word(tokenizer: Tokenizer, slices: Iterator[pa.Array]) -> Iterator[pa.Ar
         plain = len(word) <= 64 and _PLAIN_WORD.fullmatch(word.decode())
         return of_letters(plain[1].lower()) + of_anything(plain[2]) if plain else of_anything(word.decode())
 
-    memo = batches.Memo(of_word, pa.large_binary())
+    memo = batches.Memo(of_word, pa.large_binary(), max_bytes=12 << 20)
     for texts in slices:
         words = batches.words(*batches.byte_view(texts))
         yield batches.id_lists(memo(words.values), words.bounds)
