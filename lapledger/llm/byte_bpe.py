@@ -16,13 +16,13 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm import batches
 from lapledger.llm.frames import pick, whole_text
 from lapledger.llm.prefix_encoder import PrefixEncoder, read_vocabulary
+from lapledger.llm.splitting import Splitter
 
 # Contractions, words, numbers and punctuation, each with at most one space before it, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +32,7 @@ class BytePairCodec:
     """The tokenizer of a rank file, which executors don't need. The pattern must leave no text unmatched."""
 
     def __init__(self, ranks_path: str, split_pattern: str = SPLIT_PATTERN):
-        self._vocabulary, self._pattern = read_vocabulary(ranks_path), regex.compile(split_pattern)
+        self._vocabulary, self._splitter = read_vocabulary(ranks_path), Splitter(split_pattern)
         spellings = {rank: token for token, rank in self._vocabulary.ranks.items()}
         # The last entry is null, and stands for every unknown id.
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
@@ -42,7 +42,7 @@ class BytePairCodec:
         encoder = PrefixEncoder(self._vocabulary)
         memo = batches.Memo(lambda match: array("i", encoder.encode(match)).tobytes(), pa.large_binary())
         for texts in slices:
-            matches = [self._pattern.findall(text.decode()) for text in batches.as_list(texts)]
+            matches = self._splitter.split_all(texts)
             flat = pa.array(list(chain.from_iterable(matches)), pa.large_binary())
             yield batches.id_lists(memo(flat), batches.offsets_of(list(map(len, matches))))
 
@@ -87,7 +87,7 @@ class BytePairCodec:
         return self.edit(ids, F.lit(None), F.lit(None), suffix)
 
     def _match_ends(self, text: str) -> list[int]:
-        return list(accumulate((len(match.encode()) for match in self._pattern.findall(text)), initial=0))
+        return list(accumulate((len(match.encode()) for match in self._splitter.split(text)), initial=0))
 
     def _edited(
         self, encoder: PrefixEncoder, ids: list[int], start: int | None, end: int | None, new: str

@@ -46,6 +46,13 @@ def test_ids_of_many_scripts_and_repeats(name):
     assert pa.concat_arrays(list(found)).to_pylist() == list(map(library_encoder(name), texts))
 
 
+def test_characters_of_recent_unicode_versions_split_as_in_the_library(codec, library):
+    points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x40000, 23)]
+    texts = [f"a{chr(point)}'s 1{chr(point)}." for point in points]
+    found = codec.encode_slices(batches.slices(pa.array(texts)))
+    assert pa.concat_arrays(list(found)).to_pylist() == list(map(library, texts))
+
+
 def test_the_table_holds_every_prefix_and_grows_by_appending(library):
     encoder, word = PrefixEncoder(read_vocabulary(tokenizer_file(RANKS))), "unbelievablyaaaaaaaaaconcatenatedwords"
     table = encoder.extend(encoder.extend([], word[:15].encode()), word.encode())
