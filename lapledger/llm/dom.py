@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -12,18 +13,20 @@ INLINE = frozenset(
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements without an end tag, and those whose content is never shown as text.
-VOID = frozenset("area base col embed hr input link meta param track".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 # Elements that make up running text.
-PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
 # Elements, and words in class, id or role, by which a page itself says that a part is not the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related share sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related share sidebar social "
+    "subscribe widget".split()
 )
 # The open elements that a start tag ends, where end tags are optional.
 _ENDED_BY = {
@@ -39,6 +42,12 @@ _ENDED_BY = {
 _MAX_DEPTH = 100
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that say what a part is about or comes with, such as ``tag-cookies``, rather than what it is.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic|has|no|with|without)-\S*")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+
+# The names of an element that isn't shown.
+HIDDEN = "hidden"
 
 
 class Page(NamedTuple):
@@ -52,12 +61,41 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str, bool]]
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> str:
+    """The words by which an element says what it is. Ids that are anchors for a heading repeat its text instead."""
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+        return HIDDEN
+    classes, name, role = (attributes.get(key) or "" for key in ("class", "id", "role"))
+    is_anchor = tag in HEADINGS or (tag == "section" and "-" in name and not classes and "comment" not in name)
+    return " ".join(_NAME_WORD.findall(f"{_TOPIC_CLASS.sub('', classes)} {'' if is_anchor else name} {role}")).lower()
+
+
+class _Unseen:
+    """The open elements within something whose text isn't shown."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self._counts = Counter()
+
+    def open(self, tag: str) -> None:
+        if tag not in VOID:
+            self.tags.append(tag)
+            self._counts[tag] += 1
+
+    def close(self, tag: str) -> bool:
+        """End the innermost such element and all within it, and say whether there was one."""
+        before = self._counts[tag]
+        while before and self._counts[tag] == before:
+            self._counts[self.tags.pop()] -= 1
+        return before > 0
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.page = Page([(-1, "body", "")], [])
         self._open = [("body", 0)]
-        self._unseen: list[str] = []
+        self._unseen = _Unseen()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
 
@@ -69,41 +107,45 @@ class _Reader(HTMLParser):
             self._pieces, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INVISIBLE:
-            self._unseen.append(tag)
-        elif self._unseen or tag in ("html", "head", "body"):
-            pass
+        names = _names(tag, dict(attrs)) if attrs else ""
+        if self._unseen.tags or tag in INVISIBLE:
+            self._unseen.open(tag)
         elif tag in INLINE:
-            self._in_link |= tag == "a"
+            if names == HIDDEN or not ADVERT_WORDS.isdisjoint(names.split()):
+                self._unseen.open(tag)
+            else:
+                self._in_link |= tag == "a"
         elif tag == "br":
             self._pieces.append(" ")
-        else:
+        elif tag not in ("html", "head", "body"):
             self.end_block()
             if tag not in VOID:
-                self._start_element(tag, attrs)
+                self._start_element(tag, names)
 
-    def _start_element(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_element(self, tag: str, names: str) -> None:
         while self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ()):
             self._open.pop()
-        named = " ".join(value or name for name, value in attrs if name in ("class", "id", "role", "hidden"))
         parent = self._open[min(len(self._open), _MAX_DEPTH) - 1][1]
         self._open.append((tag, len(self.page.elements)))
-        self.page.elements.append((parent, tag, " ".join(_NAME_WORD.findall(named)).lower()))
+        self.page.elements.append((parent, tag, names))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._unseen:
-            del self._unseen[len(self._unseen) - 1 - self._unseen[::-1].index(tag) :]
-        elif tag in INLINE:
+        if self._unseen.tags and self._unseen.close(tag):
+            return
+        if tag in INLINE:
             self._in_link &= tag != "a"
-        else:
-            depths = range(len(self._open) - 1, max(0, len(self._open) - _MAX_DEPTH), -1)
-            depth = next((depth for depth in depths if self._open[depth][0] == tag), None)
-            if not self._unseen and (depth or tag == "p"):
-                self.end_block()
-                del self._open[depth or len(self._open) :]
+            return
+        depths = range(len(self._open) - 1, max(0, len(self._open) - _MAX_DEPTH), -1)
+        depth = next((depth for depth in depths if self._open[depth][0] == tag), None)
+        # An unseen element that was never closed ends with the element around it.
+        if self._unseen.tags and (depth or tag == "head"):
+            self._unseen = _Unseen()
+        if not self._unseen.tags and (depth or tag == "p"):
+            self.end_block()
+            del self._open[depth or len(self._open) :]
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not self._unseen.tags:
             self._pieces.append(data)
             self._linked += len(data) * self._in_link
 

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from lapledger.llm.dom import FURNITURE_TAGS, FURNITURE_WORDS, PROSE, Page
+from lapledger.llm.dom import FURNITURE_TAGS, FURNITURE_WORDS, HIDDEN, PROSE, Page
 
 # Text is constant if its slot shows it on this share of the distinct pages that have the slot.
 CONSTANT_SHARE = 0.8
@@ -23,6 +23,9 @@ MIN_PAGES_WITHIN_CONTENT = 4
 # The content slot is narrowed to a child that holds this share of its varying text.
 DOMINANT_SHARE = 0.7
 
+# Siblings of one tag with more different names than this are the records of a list, not the parts of a layout.
+MAX_LAYOUT_PARTS = 16
+
 
 @dataclass(eq=False)
 class Shape:
@@ -90,11 +93,17 @@ def _furniture(page: Page) -> list[bool]:
             marks &= {"header", "masthead", "banner"} | ({tag} - {"form"})
         if in_article[parent]:
             marks -= {"header"}
-        marked.append(marked[parent] or bool(marks) or names == "hidden")
+        marked.append(marked[parent] or bool(marks) or names == HIDDEN)
         in_article.append(in_article[parent] or tag in ("article", "main"))
     return marked
 
 
+def _layout_names(page: Page) -> list[str]:
+    """Each element's names, unless they merely number a record. All records then share a shape and are aligned once."""
+    variety = Counter((parent, tag) for parent, tag, _ in set(map(tuple, page.elements)))
+    return [names if variety[parent, tag] <= MAX_LAYOUT_PARTS else "" for parent, tag, names in page.elements]
+
+
 def _amounts(page: Page, blocks: Iterable[tuple[int, str, bool]]) -> list[int]:
     """How many characters of these blocks lie below each element."""
     amounts = [0] * len(page.elements)
@@ -139,7 +148,7 @@ class Wrapper:
         """The slot of each element of the page."""
         below: list[list[Shape]] = [[] for _ in page.elements]
         shapes = []
-        for (parent, tag, names), own in zip(reversed(page.elements), reversed(below), strict=True):
+        for (parent, tag, _), names, own in reversed(list(zip(page.elements, _layout_names(page), below, strict=True))):
             key = tag, names, tuple(dict.fromkeys(reversed(own)))
             shapes.append(self._shapes.get(key) or self._shapes.setdefault(key, Shape(*key)))
             if parent >= 0:

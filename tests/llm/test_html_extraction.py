@@ -73,6 +73,35 @@ def test_marked_surroundings_go_even_though_they_vary():
     assert contents(page(1), page(2))[1] == ["Title 2", "Text 2", "Point 2", "Link 2"]
 
 
+def test_topics_and_anchors_are_not_taken_for_surroundings():
+    page = (
+        "<article class='post tag-cookies category-menu'><h2 id=related-work>Related work</h2><p>One"
+        "<section id=social-history><p>Two</section><section id=reader-comments><p>First!</section></article>"
+    )
+    assert contents(page) == [["Related work", "One", "Two"]]
+
+
+def test_hidden_text_and_adverts_within_a_paragraph_go():
+    page = (
+        "<p>One <span class=ad>Buy <span>now</span>!</span>two<b hidden>no</b><img class=ad> three"
+        "<p class=note style='color: red; DISPLAY: none'>no<p class=note hidden>no<p>four"
+    )
+    assert contents(page) == [["One two three", "four"]]
+
+
+def test_an_unclosed_control_does_not_swallow_the_article():
+    page = "<head><noscript>no</head><div><button><div>Go</div>no</div><article><p>Text</article>"
+    assert contents(page) == [["Text"]]
+
+
+def test_records_with_their_own_ids_share_one_slot():
+    def page(seed):
+        rows = (f"<div id='{prose(3000 * seed + row, 4)}'>Row {row} of {seed}</div>" for row in range(3000))
+        return f"<article>{''.join(rows)}</article>"
+
+    assert contents(*map(page, range(4))) == [[f"Row {row} of {seed}" for row in range(3000)] for seed in range(4)]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
