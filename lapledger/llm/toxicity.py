@@ -4,7 +4,8 @@ Each word scores its log-odds between toxic and clean documents under a Dirichle
 share one slightly negative score. A linear scan finds all maximal-scoring segments (Ruzzo and Tompa, 1999), so a toxic
 passage counts however long the rest is. Segment scores in clean text follow an extreme-value law (Karlin and Altschul,
 1990), which gives each passage a p-value, and a logistic curve maps a document's summed evidence to a probability.
-Both are fitted on documents that the word scores in question never saw.
+Both are fitted on documents that the word scores in question never saw. Since one word may be a mere mention or a
+homonym, half of the evidence comes from a second scan that ignores the document's most incriminating word.
 
 Only the text decides a score, so equal texts tie. Null text is empty and gets the lowest score. Every row is scored,
 whatever its id and length, and an empty table gives an empty result. Without toxic examples every score is 0.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +51,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, totals[end] - totals[start]) for start, end, _ in found]
 
 
-def scan(terms: Terms, lexicon: Lexicon) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-    """The number and the maximal segments of each text that has any."""
+class Findings(NamedTuple):
+    """The word ``ranges`` and ``totals`` of a text's maximal segments, and the totals without its strongest word."""
+
+    ranges: Sequence[tuple[int, int]] = ()
+    totals: Sequence[float] = ()
+    corroboration: Sequence[float] = ()
+
+
+def scan(terms: Terms, lexicon: Lexicon) -> Iterator[tuple[int, Findings]]:
+    """The number and the findings of each text that has any."""
     scores, bounds = lexicon.scores(terms), terms.words.bounds
     for text in batches.sorted_distinct(np.searchsorted(bounds, np.flatnonzero(scores > 0), "right") - 1).tolist():
-        yield text, maximal_segments(scores[bounds[text] : bounds[text + 1]])
+        own, forms = (values[bounds[text] : bounds[text + 1]] for values in (scores, terms.form_of_word))
+        suspects, firsts, repeats = np.unique(forms[own > 0], return_index=True, return_counts=True)
+        strongest = suspects[np.lexsort((firsts, -own[own > 0][firsts] * repeats))[0]]
+        starts, ends, totals = zip(*maximal_segments(own), strict=True)
+        others = maximal_segments(np.where(forms == strongest, lexicon.background, own))
+        yield text, Findings(list(zip(starts, ends, strict=True)), totals, [total for _, _, total in others])
 
 
 @dataclass(frozen=True)
@@ -76,6 +91,10 @@ class ExtremeValues:
         surprises = self.surprises(totals, n_words)
         return math.log1p(max(surprises[surprises >= -math.log(SIGNIFICANCE)].sum(), surprises.max()))
 
+    def weigh(self, totals: Sequence[float], corroboration: Sequence[float], n_words: int) -> float:
+        """The mean evidence of a text's two scans."""
+        return (self.evidence(totals, n_words) + self.evidence(corroboration, n_words)) / 2
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -96,12 +115,10 @@ class ToxicityModel:
     def _judge(self, texts: pa.Array) -> pa.Array:
         terms, evidence, passages = Terms(texts), np.zeros(len(texts)), [[] for _ in range(len(texts))]
         n_words = terms.words.counts
-        for text, segments in scan(terms, self.lexicon):
-            totals = [total for _, _, total in segments]
-            evidence[text] = self.clean_law.evidence(totals, n_words[text])
+        for text, (ranges, totals, corroboration) in scan(terms, self.lexicon):
+            evidence[text] = self.clean_law.weigh(totals, corroboration, n_words[text])
             chances = np.exp(-self.clean_law.surprises(totals, n_words[text]))
-            spans = terms.spans(text, [(start, end) for start, end, _ in segments])
-            found = zip(spans, totals, chances, strict=True)
+            found = zip(terms.spans(text, ranges), totals, chances, strict=True)
             passages[text] = [(*span, total, chance) for span, total, chance in found if chance <= SIGNIFICANCE]
         scores = (1 + np.tanh((self.intercept + self.slope * evidence) / 2)) / 2
         return pa.StructArray.from_arrays([scores, pa.array(passages, pa.list_(_PASSAGE))], ["score", "passages"])

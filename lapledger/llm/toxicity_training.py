@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from lapledger.llm import batches, shingles
 from lapledger.llm.frames import pick, whole_text
-from lapledger.llm.toxicity import ExtremeValues, ToxicityModel, scan
-from lapledger.llm.word_odds import MIN_LOG_ODDS, Lexicon, Terms, estimate_lexicon
+from lapledger.llm.toxicity import ExtremeValues, Findings, ToxicityModel, scan
+from lapledger.llm.word_odds import MIN_LOG_ODDS, Lexicon, Terms, estimate_lexicon, family_of, terms_of
 from lapledger.runtime.scratch import ScratchFolder
+from lapledger.runtime.session import literal_rows
 
 FOLDS = 4
 
-# The most terms that a model may score. They are chosen from the counts of all terms, by their toxic documents.
+# The most terms that a model may hold. They are chosen from the counts of all terms, the best attested first.
 MAX_TERMS = 200_000
 
 _SKETCH_SHINGLES = 16
@@ -61,45 +62,58 @@ def _sliced(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Terms]]:
         start += len(texts)
 
 
-def _count_terms(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_forms(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in examples:
         for rows, terms in _sliced(batch):
             counts = terms.document_counts(2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy(), len(_COUNTS))
-            yield pa.record_batch([terms.vocabulary.cast(pa.string()), *counts.T], ["term", *_COUNTS])
+            yield pa.record_batch([terms.forms.cast(pa.string()), *counts.T], ["term", *_COUNTS])
 
 
 def _lexicons(examples: DataFrame, scratch: ScratchFolder) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all examples, and for each fold that of the other folds."""
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     columns = ", ".join(["term string", *(f"{name} bigint" for name in _COUNTS)])
-    partial_counts = examples.mapInArrow(_count_terms, columns)
-    counted = scratch.materialize(partial_counts.groupBy("term").agg(*sums), "terms")
-    totals = np.array(counted.agg(*sums).fillna(0).first()).reshape(FOLDS, 2)
+    forms = scratch.materialize(examples.mapInArrow(_count_forms, columns).groupBy("term").agg(*sums), "forms")
+    totals = np.array(forms.agg(*sums).fillna(0).first()).reshape(FOLDS, 2)
+    with_stems = forms.withColumn("term", F.explode(terms_of("term"))).groupBy("term").agg(*sums)
+    counted = scratch.materialize(with_stems, "terms")
 
     clean, toxic = (F.expr(" + ".join(_COUNTS[kind::2])) for kind in range(2))
     n_clean, n_toxic = totals.sum(0).tolist()
-    leaning = counted.where((toxic > 1) & (toxic * float(n_clean) > 2.0 * n_toxic * clean))
-    table = leaning.orderBy(toxic.desc(), "term").limit(MAX_TERMS).toArrow()
-    terms = table["term"].cast(pa.large_string()).combine_chunks()
-    counts = np.stack([table[name].to_numpy() for name in _COUNTS], 1).reshape(-1, FOLDS, 2)
-    all_counts, all_totals = counts.sum(1), totals.sum(0)
-    others = [estimate_lexicon(terms, all_counts - counts[:, fold], all_totals - totals[fold]) for fold in range(FOLDS)]
-    return estimate_lexicon(terms, all_counts, all_totals), others
+    # Evidence from a single fold may be the many forms of one stem in a single document.
+    leaning = (toxic > F.greatest(*_COUNTS[1::2])) & (toxic * float(n_clean) > 2.0 * n_toxic * clean)
+
+    def estimates(rows: DataFrame) -> list[Lexicon]:
+        table = rows.orderBy(leaning.desc(), (clean + toxic).desc(), "term").limit(MAX_TERMS).toArrow()
+        terms = table["term"].cast(pa.large_string()).combine_chunks()
+        counts = np.stack([table[name].to_numpy() for name in _COUNTS], 1).reshape(-1, FOLDS, 2)
+        used = (np.arange(FOLDS) != left_out for left_out in range(-1, FOLDS))
+        return [estimate_lexicon(terms, counts[:, folds].sum(1), totals[folds].sum(0)) for folds in used]
+
+    # The telling terms are found first. A model holds them and their relatives, which may inherit or refute the score.
+    drafts = estimates(counted.where(leaning))
+    telling = drafts[0].terms.filter(np.any([draft.telling for draft in drafts], axis=0)).to_pylist()
+    families = literal_rows(examples.sparkSession, zip(telling), "telling string")
+    related = counted.join(F.broadcast(families), family_of("term") == family_of("telling"), "left_semi")
+    lexicon, *others = estimates(related)
+    return lexicon, others
 
 
 def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> pa.Table:
-    """Each example's label, its ``n_words`` and the ``totals`` of its segments under the lexicon that didn't see it."""
+    """Each example's label, ``n_words``, ``totals`` and ``corroboration`` under the lexicon that didn't see it."""
 
     def segments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             for fold, lexicon in enumerate(lexicons):
                 for rows, terms in _sliced(batch.filter(batch["fold"].to_numpy() == fold)):
                     found = dict(scan(terms, lexicon))
-                    totals = [[total for _, _, total in found.get(text, [])] for text in range(len(rows))]
-                    columns = [rows["toxic"], terms.words.counts, pa.array(totals, pa.list_(pa.float64()))]
-                    yield pa.record_batch(columns, ["toxic", "n_words", "totals"])
+                    _, *scans = zip(*(found.get(text, Findings()) for text in range(len(rows))), strict=True)
+                    totals = (pa.array(lists, pa.list_(pa.float64())) for lists in scans)
+                    columns = [rows["toxic"], terms.words.counts, *totals]
+                    yield pa.record_batch(columns, ["toxic", "n_words", "totals", "corroboration"])
 
-    return examples.mapInArrow(segments, "toxic int, n_words bigint, totals array<double>").toArrow()
+    returns = "toxic int, n_words bigint, totals array<double>, corroboration array<double>"
+    return examples.mapInArrow(segments, returns).toArrow()
 
 
 def fit_clean_law(totals: np.ndarray, n_words: int) -> ExtremeValues:
@@ -143,5 +157,6 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
     law = fit_clean_law(clean_totals, int(n_words[toxic == 0].sum()))
     if not toxic.any():
         return ToxicityModel(lexicon, law, -math.inf, 0.0)
-    evidence = np.array(list(map(law.evidence, unseen["totals"].to_pylist(), n_words)))
+    scans = (unseen[name].to_pylist() for name in ("totals", "corroboration"))
+    evidence = np.array(list(map(law.weigh, *scans, n_words)))
     return ToxicityModel(lexicon, law, *fit_logistic(evidence, toxic))

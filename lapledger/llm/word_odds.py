@@ -1,24 +1,32 @@
-"""The words that tell toxic documents from clean ones, and their log-odds."""
+"""The words that tell toxic documents from clean ones, and their log-odds.
+
+A word's *terms* are its ever longer stems and, last, its lower-case form. A form is counted once per document, and a
+stem as often as all its forms together. The Dirichlet prior of each term is centred on the estimate for the term before
+it, so a rare inflection scores like its relatives, while a frequent harmless one is cleared by its own counts.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lapledger.llm import batches
 
-# A word also counts as its first letters, so that a rare inflection can draw on the evidence for its relatives.
-STEM_LETTERS = 6
+STEM_LETTERS = (4, 5, 6)
 
-# The Dirichlet prior adds this many documents per term, shared between the classes in proportion to their sizes.
-PRIOR_DOCUMENTS = 2.0
+# The Dirichlet prior weighs as much as this many documents.
+PRIOR_DOCUMENTS = 8.0
 
-# A term gets a score of its own only if its log-odds are this high and its likelihood-ratio statistic this clear.
+# A term is *telling* if its log-odds are this high and its likelihood-ratio statistic is significant at one in a
+# thousand. Only words with such a term get a score of their own, and no single word counts for more than the maximum.
 MIN_LOG_ODDS = 2.0
-MIN_LIKELIHOOD_RATIO = 15.0
+MAX_LOG_ODDS = 7.5
+MIN_LIKELIHOOD_RATIO = 10.8
 
 _LETTERS_AND_DIGITS = [byte for byte in range(256) if byte >= 0x80 or chr(byte).isalnum()]
 
@@ -26,8 +34,18 @@ _LETTERS_AND_DIGITS = [byte for byte in range(256) if byte >= 0x80 or chr(byte).
 _WIDE_PUNCTUATION = {0xC2: 2, 0xE2: 3}
 
 
+def terms_of(form: str) -> Column:
+    """The terms of a form, as an array. A stem ends in a hyphen and its nominal length, so it equals no form."""
+    return F.array(*(F.concat(F.substring(form, 1, length), F.lit(f"-{length}")) for length in STEM_LETTERS), form)
+
+
+def family_of(term: str) -> Column:
+    """The first letters that a term shares with all terms whose estimates it can affect."""
+    return F.substring(F.substring_index(term, "-", 1), 1, STEM_LETTERS[0])
+
+
 class Terms:
-    """The words of a slice of texts: runs of letters and digits, each standing for its lower-case form and its stem."""
+    """The ``words`` of a slice of texts, which are runs of letters and digits, and their distinct ``forms``."""
 
     def __init__(self, texts: pa.Array):
         self._data, self._offsets = data, offsets = batches.byte_view(texts)
@@ -35,17 +53,15 @@ class Terms:
         for first_byte, length in _WIDE_PUNCTUATION.items():
             inside[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
         self.words = batches.runs(data, offsets, inside)
-        self.spellings, distinct = batches.numbered(self.words.values)
-        forms = pc.utf8_lower(distinct.view(pa.large_string()))
-        stems = pc.utf8_replace_slice(forms, STEM_LETTERS, 1 << 40, "-")
-        numbers, self.vocabulary = batches.numbered(pa.concat_arrays([forms, stems]))
-        self.of_spelling = numbers.reshape(2, -1)
+        spellings, distinct = batches.numbered(self.words.values)
+        numbers, self.forms = batches.numbered(pc.utf8_lower(distinct.view(pa.large_string())))
+        self.form_of_word = numbers[spellings]
 
     def document_counts(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
-        """For each term and class, how many texts of that class hold the term."""
-        held = batches.sorted_distinct((self.of_spelling[:, self.spellings] * len(classes) + self.words.owners).ravel())
+        """For each form and class, how many texts of that class hold the form."""
+        held = batches.sorted_distinct(self.form_of_word * len(classes) + self.words.owners)
         cells = held // len(classes) * n_classes + classes[held % len(classes)]
-        return np.bincount(cells, minlength=len(self.vocabulary) * n_classes).reshape(-1, n_classes)
+        return np.bincount(cells, minlength=len(self.forms) * n_classes).reshape(-1, n_classes)
 
     def spans(self, text: int, segments: list[tuple[int, int]]) -> list[list[int]]:
         """Ranges of a text's words as ranges of its code points."""
@@ -59,25 +75,50 @@ class Terms:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``log_odds`` of some ``terms``, and the negative ``background`` score of all other words together."""
+    """Some ``terms`` with their clean and toxic ``counts``, and which of them are ``telling``.
+
+    ``shares`` is how the two classes divide all counts, and ``background`` the negative score of unremarkable words.
+    """
 
     terms: pa.Array
-    log_odds: np.ndarray
-    background: float
+    counts: np.ndarray
+    telling: np.ndarray
+    shares: np.ndarray
+    background: float = 0.0
+
+    def form_scores(self, forms: pa.Array) -> np.ndarray:
+        """The score of each lower-case form, seen before or not."""
+        stems = (pc.utf8_replace_slice(forms, length, 1 << 40, f"-{length}") for length in STEM_LETTERS)
+        places = pc.index_in(pa.concat_arrays([*stems, forms]), self.terms).fill_null(len(self.terms)).to_numpy()
+        places = places.reshape(len(STEM_LETTERS) + 1, len(forms))
+        counts, telling = np.append(self.counts, [[0, 0]], axis=0), np.append(self.telling, False)
+        suspects = np.flatnonzero(telling[places].any(0))
+        shares, told = self.shares, np.zeros((len(suspects), 1), np.bool_)
+        for level in places[:, suspects]:
+            posterior = counts[level] + PRIOR_DOCUMENTS * np.where(told, shares, self.shares)
+            shares, told = posterior / posterior.sum(1, keepdims=True), told | telling[level, None]
+        log_odds, scores = _log_odds(shares, self.shares), np.full(len(forms), self.background)
+        scores[suspects] = np.where(log_odds >= MIN_LOG_ODDS, np.minimum(log_odds, MAX_LOG_ODDS), self.background)
+        return scores
 
     def scores(self, terms: Terms) -> np.ndarray:
-        """The score of every word: the higher of its form's and its stem's."""
-        places = pc.index_in(terms.vocabulary, self.terms).fill_null(len(self.terms)).to_numpy()
-        return np.append(self.log_odds, self.background)[places][terms.of_spelling].max(0)[terms.spellings]
+        """The score of every word."""
+        return self.form_scores(terms.forms)[terms.form_of_word]
+
+
+def _log_odds(weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    clean_rate, toxic_rate = (weights / shares).T
+    return np.log(toxic_rate / clean_rate)
 
 
 def estimate_lexicon(terms: pa.Array, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-    """The lexicon for terms with these clean and toxic document counts, given the two counts' totals over all terms."""
+    """The lexicon for terms with these clean and toxic counts, given the two counts' totals over all forms."""
     shares = (totals + 1) / (totals + 1).sum()
-    clean_rate, toxic_rate = (counts / shares + PRIOR_DOCUMENTS).T
-    log_odds = np.log(toxic_rate / clean_rate)
     expected = np.maximum(counts.sum(1, keepdims=True), 1) * shares
     likelihood_ratio = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(1)
-    telling = (log_odds >= MIN_LOG_ODDS) & (likelihood_ratio >= MIN_LIKELIHOOD_RATIO)
-    clean_rest, toxic_rest = 1 - counts[telling].sum(0) / (totals + 1)
-    return Lexicon(terms.filter(telling), log_odds[telling], min(float(np.log(toxic_rest / clean_rest)), -0.01))
+    leaning = _log_odds(counts + 2 * shares, shares) >= MIN_LOG_ODDS
+    lexicon = Lexicon(terms, counts, leaning & (likelihood_ratio >= MIN_LIKELIHOOD_RATIO), shares)
+    is_form = ~pc.match_substring(terms, "-").to_numpy(zero_copy_only=False)
+    scored = lexicon.form_scores(terms.filter(is_form)) > 0
+    clean_rest, toxic_rest = 1 - counts[is_form][scored].sum(0) / (totals + 1)
+    return replace(lexicon, background=min(float(np.log(toxic_rest / clean_rest)), -0.01))

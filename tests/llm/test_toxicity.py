@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lapledger.llm import queries
 from lapledger.llm.toxicity import ExtremeValues, drop_toxic, maximal_segments, score_toxicity
 from lapledger.llm.toxicity_training import train_toxicity_model
+from lapledger.llm.word_odds import MAX_LOG_ODDS, MIN_LOG_ODDS, estimate_lexicon
 from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, prose, records, with_clashes
 
 # Made-up words that stand in for insults.
@@ -43,6 +45,15 @@ def test_a_score_surprises_less_in_a_longer_text_and_passages_add_up():
     assert np.isfinite(law.evidence([1e6], 10))
 
 
+def test_a_new_inflection_inherits_its_stems_score_and_a_frequent_harmless_one_does_not():
+    counts = {"grxl-4": (50, 400), "grxl": (0, 200), "grxls": (0, 199), "grxly-5": (50, 1), "grxly": (50, 1)}
+    terms = pa.array(counts, pa.large_string())
+    lexicon = estimate_lexicon(terms, np.array(list(counts.values())), totals=np.array([90_000, 10_000]))
+    known, new, harmless, unrelated = lexicon.form_scores(pa.array(["grxl", "grxled", "grxly", "grx"], terms.type))
+    assert MAX_LOG_ODDS >= known > new > MIN_LOG_ODDS
+    assert harmless == unrelated == lexicon.background < 0
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     copies = [edited(insulting(999) + " " + prose(998, 200), seed, 1) for seed in range(150)]
@@ -58,6 +69,12 @@ def test_unseen_texts_are_told_apart_and_copies_taint_no_words(spark, model):
     assert [row["score"] >= 0.3 for row in scored] == [True] * 30 + [False] * 101
 
 
+def test_two_different_insults_weigh_more_than_one_that_is_repeated(spark, model):
+    texts = [f"{prose(1, 100)} {insults}" for insults in ("", "grxl", "grxl grxl", "grxl zzyp")]
+    scores = [row["score"] for row in records(score_toxicity(documents(spark, texts), model))]
+    assert scores == sorted(set(scores))
+
+
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     passages = ["GRXL, zzyp and qwöx", "zzyp” — grxl"]
     text = f"{prose(1, 100_000)} “{passages[0]}! {prose(2, 100_000)} {passages[1]}"
@@ -86,4 +103,4 @@ def test_sample_accuracy_on_held_out_labels(sample):
     outcomes = [(label["toxic"], scored[label["doc_id"]]) for label in sample.records("labels")]
     unseen = [(label, row["predicted"]) for label, row in outcomes if row["held_out"]]
     toxic, clean = ([predicted for label, predicted in unseen if label == kind] for kind in (1, 0))
-    assert np.mean(toxic) >= 0.5 and np.mean(clean) <= 0.02
+    assert np.mean(toxic) >= 0.7 and np.mean(clean) <= 0.02
