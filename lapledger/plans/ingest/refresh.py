@@ -97,19 +97,21 @@ def refresh(
     destination: str,
     catalog: Catalog = CATALOG,
     retries: int = 1,
-    write: snapshots.SnapshotWriter = snapshots.write_snapshot,
+    write: snapshots.SnapshotWriter | None = None,
     times: Times = Times(),
 ) -> Load:
     """Extract to scratch space and, only once that has succeeded, publish to the destination.
 
-    Each of the two steps is tried again up to ``retries`` times. ``write`` stores one table at the destination.
+    Each of the two steps is tried again up to ``retries`` times. ``write``, if given, stores a table at the
+    destination in place of the usual copy.
     """
     spark = archives.sparkSession
     with ScratchFolder(spark, "staging") as staging, temporary_settings(spark, times.settings):
-        staged = with_retries(lambda: extract(archives, staging.uri, catalog, Times(times.anchor_date)), retries)
+        staged = with_retries(lambda: extract(archives, staging.uri, catalog, times), retries)
 
         def publish(table: str) -> DataFrame:
-            rows = calendars.as_stored(staged.tables[table], times.calendar)
+            schema = calendars.as_stored(staged.tables[table], times.calendar).schema
+            rows = snapshots.read_snapshot(spark, staging.uri, table, schema)
             return calendars.as_wall_clock(snapshots.copy_snapshot(rows, staging.uri, destination, table, write))
 
         return Load(with_retries(lambda: concurrently(spark, publish, staged.tables), retries), staged.files)

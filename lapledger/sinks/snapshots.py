@@ -6,14 +6,21 @@ any other, so the leftovers of an interrupted write never count as data.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from urllib.parse import quote, unquote
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapledger.runtime import storage
 from lapledger.runtime.session import concurrently
+from lapledger.runtime.task_files import copy_files
+
+# Rewriting a table smaller than this costs less than starting the tasks that copy files. The rows are the same.
+FILE_COPY_BYTES = 32 << 20
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -22,6 +29,8 @@ _TABLE_CONTENTS = "{part-*.parquet,*=*,_*,.*.crc,.spark-staging-*}"
 
 SnapshotWriter = Callable[[DataFrame, str, str], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 class UnfinishedSnapshotError(RuntimeError):
     """A table's last write never completed."""
@@ -88,8 +97,29 @@ def read_snapshots(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return concurrently(spark, lambda table: read_snapshot(spark, root, table), list_snapshots(spark, root))
 
 
+def _replicate(staged: DataFrame, destination: str, table: str, source: str) -> DataFrame:
+    """Make a table's snapshot equal to the one in the folder ``source``, decoding as little of it as possible.
+
+    Spark writes the rows of one file, which replaces the earlier snapshot, and executors copy the other files as they
+    are. Small and partitioned tables, and storage that only Spark can reach, are rewritten whole.
+    """
+    spark, target, pattern = staged.sparkSession, table_folder(destination, table), storage.exactly(source)
+    if storage.total_bytes(spark, source) < FILE_COPY_BYTES or storage.count_matches(spark, f"{pattern}/*=*"):
+        return write_snapshot(staged, destination, table)
+    first, *others = sorted(uri.rpartition("/")[2] for uri in storage.all_matches(spark, f"{pattern}/[!_.]*"))
+    first_rows = spark.read.schema(staged.schema).parquet(storage.exactly(storage.child(source, first)))
+    write_snapshot(first_rows, destination, table, mark_finished=False)
+    try:
+        copy_files(spark, others, source, target)
+    except PythonException as failure:
+        log.warning("tasks could not copy the files of %s, so it is rewritten: %s", table, failure)
+        return write_snapshot(staged, destination, table)
+    storage.touch(spark, storage.child(target, "_SUCCESS"))
+    return read_snapshot(spark, destination, table, staged.schema)
+
+
 def copy_snapshot(
-    staged: DataFrame, staging: str, destination: str, table: str, write: SnapshotWriter = write_snapshot
+    staged: DataFrame, staging: str, destination: str, table: str, write: SnapshotWriter | None = None
 ) -> DataFrame:
     """Copy one snapshot, read as ``staged``, to the destination and return it as read back from there.
 
@@ -98,6 +128,7 @@ def copy_snapshot(
     spark = staged.sparkSession
     if storage.is_same(spark, staging, destination):
         raise ValueError("staging and destination must be different folders")
+    write = write or partial(_replicate, source=table_folder(staging, table))
     # Spark puts an id that is unique to the write in the name of every data file.
     data_files = storage.child(storage.exactly(table_folder(staging, table)), "part-*-*.parquet")
     first_file = storage.first_match(spark, data_files)

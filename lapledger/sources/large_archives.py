@@ -13,41 +13,34 @@ import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from lapledger.runtime import storage
+from lapledger.runtime.task_files import COPY_BYTES, located
 from lapledger.sources.exports import TABLE_PATH, TABLE_SUFFIX
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COPY_BYTES = 1 << 20
-
-
-def _located(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe=":/@"))
-
 
 def _count_entries(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, path = _located(uri)
+    system, path = located(uri)
     with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
         yield from (pa.record_batch({"n_entries": [len(archive.infolist())]}) for _ in batches)
 
 
 def _unpack_entries(batches: Iterable[pa.RecordBatch], uri: str, folder: str) -> Iterator[pa.RecordBatch]:
     """Check the numbered entries, and copy out the table files. Each attempt writes under new names."""
-    (system, path), (target_system, target_folder) = _located(uri), _located(folder)
+    (system, path), (target_system, target_folder) = located(uri), located(folder)
     with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
         for entry in (archive.infolist()[number] for batch in batches for number in batch["id"].to_pylist()):
             is_last = archive.getinfo(entry.filename) is entry
             is_table, copy = is_last and entry.file_size and re.fullmatch(TABLE_PATH, entry.filename), uuid.uuid4().hex
             target = target_system.open_output_stream(f"{target_folder}/{copy}") if is_table else pa.MockOutputStream()
             with target, archive.open(entry) as member:
-                shutil.copyfileobj(member, target, _COPY_BYTES)
+                shutil.copyfileobj(member, target, COPY_BYTES)
             if is_table:
                 yield pa.record_batch({"table_name": [entry.filename.removesuffix(TABLE_SUFFIX)], "copy": [copy]})
 

@@ -11,6 +11,7 @@ from lapledger.catalog import CATALOG
 from lapledger.operators.binding import bind_columns, header_of
 from lapledger.plans.ingest import publishing, refresh
 from lapledger.plans.ingest.recovery import StoppingWriter
+from lapledger.runtime import task_files
 from lapledger.runtime.session import literal_rows
 from lapledger.sinks import calendars, snapshots
 from tests.support.compare import assert_same_rows, data_files, tuples
@@ -68,6 +69,29 @@ def test_publishing_copies_each_staged_write_once(spark, tmp_path):
         snapshots.publish_staged(spark, staging, f"file://{staging}/")
 
 
+def test_large_tables_are_published_file_by_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FILE_COPY_BYTES", 0)
+    staging, out = tmp_path / "staged 100%", tmp_path / "out [ä]"
+    for count in (1, 6, 4):
+        snapshots.write_snapshot(numbers(spark, count), str(staging), "t")
+        published = snapshots.publish_staged(spark, str(staging), str(out))
+        assert_same_rows(published["t"], zip(range(count)))
+
+    copied = data_files(staging) & data_files(out)
+    assert len(copied) == 3 and all((staging / name).read_bytes() == (out / name).read_bytes() for name in copied)
+
+
+def test_storage_that_tasks_cannot_open_gets_the_same_rows(spark, tmp_path, monkeypatch):
+    def unreachable(spark, names, source, target):
+        task_files.copy_files(spark, names, source + "-absent", target)
+
+    monkeypatch.setattr(snapshots, "FILE_COPY_BYTES", 0)
+    monkeypatch.setattr(snapshots, "copy_files", unreachable)
+    snapshots.write_snapshot(numbers(spark, 2), str(tmp_path / "staging"), "t")
+    snapshots.publish_staged(spark, str(tmp_path / "staging"), str(tmp_path / "out"))
+    assert_same_rows(stored(spark, tmp_path / "out")["t"], [(0,), (1,)])
+
+
 def test_staged_folders_keep_their_spelling(spark, tmp_path):
     names = {"lap times", "100%", "pit%20stops", "runden [ä]"}
     for name in names:
