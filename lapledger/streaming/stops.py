@@ -1,25 +1,26 @@
 """Matching pit stops with the laps they were made on, though the two are delivered separately.
 
 A watermarked stream join would drop rows that reach the stream out of order, and would hold every lap in
-executor state. Here both sides are kept as Parquet, and each batch reads only the days it can match.
+executor state. Here both sides are kept as Parquet, by week, and each batch lists only the weeks it can match.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lapledger.catalog import ARRIVAL, ENTRY, ROW_TABLES, struct_type
 from lapledger.functions import wall_clock
 from lapledger.operators.conform import conform_schema
-from lapledger.operators.selection import value_range
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
-from lapledger.runtime.session import temporary_settings, together
+from lapledger.runtime.session import no_rows, temporary_settings, together
 from lapledger.sinks.partitions import BucketedTable, Layout, range_layout
 from lapledger.sinks.snapshots import table_folder
 from lapledger.sources.landed import Landing
@@ -36,14 +37,31 @@ _MATCHES = struct_type(
 # Spread the copies of a much-repeated lap over many tasks, even though that costs the matches a shuffle.
 _SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Time is cut into slots as long as MAX_APART, so a row matches only rows of its own slot and the two beside it.
+_SLOT = f"floor({wall_clock.seconds_between(wall_clock.EPOCH, ARRIVAL)} / {int(MAX_APART.total_seconds())})"
+
 
 class _Side(NamedTuple):
-    """The stops or the laps: the new ones, all seen so far, and the period that the new ones span."""
+    """The stops or the laps seen so far, stored below ``folder`` by slot and batch, and the new ones' ``slots``."""
+
+    spark: SparkSession
+    schema: StructType
+    folder: str
+    slots: set[int]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        addresses = (storage.child(self.folder, name) for name in folders)
+        present = [storage.exactly(uri) for uri in addresses if storage.exists(self.spark, uri)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*present) if present else no_rows(self.spark, self.schema)
+
+    def new(self, batch_id: int) -> DataFrame:
+        """The rows of the present batch."""
+        return self._read(f"slot={slot}/batch={batch_id}" for slot in self.slots)
 
-    new: DataFrame
-    seen: DataFrame
-    start: Column
-    end: Column
+    def near(self, other: _Side) -> DataFrame:
+        """The rows that the other side's new ones may match."""
+        return self._read({f"slot={slot + step}" for slot in other.slots for step in (-1, 0, 1)})
 
 
 def match_store(spark: SparkSession, root: str, buckets: int | Layout) -> BucketedTable:
@@ -53,7 +71,7 @@ def match_store(spark: SparkSession, root: str, buckets: int | Layout) -> Bucket
 
 def _typed(batch: DataFrame, table: str, *columns: str) -> DataFrame:
     rows = batch.where(F.col("source") == table).select(*_LAP, *columns, ARRIVAL)
-    return conform_schema(rows, ROW_TABLES[table]).dropna(subset=_LAP)
+    return conform_schema(rows, ROW_TABLES[table]).dropna(subset=[*_LAP, ARRIVAL]).withColumn("slot", F.expr(_SLOT))
 
 
 def _open_periods(stops: DataFrame) -> DataFrame:
@@ -62,20 +80,16 @@ def _open_periods(stops: DataFrame) -> DataFrame:
     Copies delivered within ``MAX_APART`` of each other fold into one period, so however often a stop is sent,
     a lap meets it only a few times.
     """
-    slot = f"floor({wall_clock.seconds_between(wall_clock.EPOCH, ARRIVAL)} / {int(MAX_APART.total_seconds())})"
-    return (
-        stops.groupBy(*_LAP, "stop", F.col("milliseconds").alias("stop_ms"), F.expr(slot).alias("slot"))
-        .agg((F.min(ARRIVAL) - MAX_APART).alias("open_from"), (F.max(ARRIVAL) + MAX_APART).alias("open_to"))
-        .drop("slot")
-    )
+    copies = stops.groupBy(*_LAP, "stop", F.col("milliseconds").alias("stop_ms"), "slot")
+    return copies.agg((F.min(ARRIVAL) - MAX_APART).alias("open_from"), (F.max(ARRIVAL) + MAX_APART).alias("open_to"))
 
 
-def _remember(rows: DataFrame, folder: str, batch_id: int, start: str, end: str) -> _Side:
+def _remember(rows: DataFrame, folder: str, batch_id: int) -> _Side:
     """Store one side of a batch, replacing what an earlier try of that batch stored."""
-    reader, batch_folder = rows.sparkSession.read.schema(rows.schema), storage.child(folder, f"batch={batch_id}")
-    rows.write.parquet(batch_folder, "overwrite")
-    new = reader.parquet(batch_folder)
-    return _Side(new, reader.parquet(folder), *value_range(new, start, end))
+    spark, numbered = rows.sparkSession, rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    numbered.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", ["slot", "batch"])
+    written = storage.all_matches(spark, storage.child(storage.exactly(folder), "slot=*", f"batch={batch_id}"))
+    return _Side(spark, numbered.schema, folder, {int(uri.split("/")[-2].removeprefix("slot=")) for uri in written})
 
 
 def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
@@ -95,16 +109,13 @@ def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int |
         timed = _typed(batch, "lap_times", "milliseconds")
         stop_side, lap_side = together(
             batch.sparkSession,
-            lambda: _remember(periods, storage.child(root, "_stops_seen"), batch_id, "open_from", "open_to"),
-            lambda: _remember(timed, storage.child(root, "_laps_seen"), batch_id, ARRIVAL, ARRIVAL),
-        )
-        near_laps = lap_side.seen.where(F.col(ARRIVAL).between(stop_side.start, stop_side.end))
-        waiting_stops = stop_side.seen.where(
-            (F.col("batch") != batch_id) & (F.col("open_to") >= lap_side.start) & (F.col("open_from") <= lap_side.end)
+            lambda: _remember(periods, storage.child(root, "_stops_seen"), batch_id),
+            lambda: _remember(timed, storage.child(root, "_laps_seen"), batch_id),
         )
-        found = _matches(stop_side.new, near_laps).union(_matches(waiting_stops, lap_side.new))
+        new_stops, waiting_stops = stop_side.new(batch_id), stop_side.near(lap_side).where(F.col("batch") != batch_id)
+        found = _matches(new_stops, lap_side.near(stop_side)).union(_matches(waiting_stops, lap_side.new(batch_id)))
         with temporary_settings(batch.sparkSession, _SPLIT_SKEWED_JOINS):
-            store.append_new(found, keys=stop_side.new.select("race_id").union(waiting_stops.select("race_id")))
+            store.append_new(found, keys=new_stops.select("race_id").union(waiting_stops.select("race_id")))
 
     both = stops.withColumn("source", F.lit("pit_stops")).unionByName(
         laps.withColumn("source", F.lit("lap_times")), allowMissingColumns=True

@@ -1,6 +1,7 @@
 """Streams under restarts: every batch here dies after its writes but before its commit, and so runs twice."""
 
 import datetime as dt
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,6 +119,23 @@ def test_stops_and_laps_match_up_to_exactly_seven_days_in_either_order(spark, in
     )
 
 
+def test_a_batch_of_stops_opens_no_laps_of_distant_weeks(spark, inbox):
+    def job():
+        return stops.append_matches(inbox.stream("pit_stops"), inbox.stream("lap_times"), inbox.output, buckets=2)
+
+    lap = {**ENTRY, "lap": "1", "milliseconds": "90"}
+    stop = {**lap, "stop": "1", "milliseconds": "20"}
+    early, late = {"delivered_at": day(0)}, {"delivered_at": day(100)}
+    inbox.deliver(job, pit_stops=[stop | early], lap_times=[lap | early])
+    # Made-up damage, which would fail any batch that opened the file.
+    [old_laps] = Path(inbox.output, "_laps_seen").rglob("*.parquet")
+    old_laps.write_bytes(b"no longer Parquet")
+    inbox.deliver(job, pit_stops=[stop | late | {"stop": "2"}], lap_times=[lap | late])
+
+    found = stops.match_store(spark, inbox.output, 2).read()
+    assert_same_rows(found, [(1, 2, 1, number, 20, 90, 70) for number in (1, 2)])
+
+
 def test_a_newer_archive_replaces_its_feed_in_every_table_and_an_older_one_in_none(spark, inbox):
     dataset = FeedTables(spark, inbox.output, CATALOG, buckets=2)
 
