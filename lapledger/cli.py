@@ -18,13 +18,14 @@ from lapledger.jobs import JOBS
 from lapledger.operators.profile import row_counts
 from lapledger.plans.ingest import refresh
 from lapledger.plans.ingest.incremental import sync_exports
+from lapledger.plans.models.unusual_exports import newest_usual_exports
 from lapledger.plans.quality.files import explore
 from lapledger.runtime.session import RECOMMENDED_SETTINGS
 from lapledger.sinks.calendars import CALENDARS
 from lapledger.sinks.feed_tables import FeedTables
 from lapledger.sinks.snapshots import publish_staged
 from lapledger.sources.archives import read_archives
-from lapledger.sources.exports import read_export_folders
+from lapledger.sources.exports import newest_exports, read_export_folders, table_files
 
 
 def _times(given: argparse.Namespace) -> refresh.Times:
@@ -52,7 +53,8 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _ingest_exports(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Publish each feed's newest unpacked export below SOURCE, laid out as <feed>/<yyyy-mm-dd>/<table>.csv."""
     files = read_export_folders(spark, given.source)
-    load = refresh.ingest_exports(files, given.destination, given.catalog, _times(given))
+    chosen = newest_usual_exports(files, given.catalog) if given.hold_back_unusual else newest_exports(files)
+    load = refresh.load_tables(table_files(chosen), given.destination, given.catalog, _times(given))
     return row_counts(spark, load.tables)
 
 
@@ -104,6 +106,7 @@ _ARGUMENTS = {
     "--retries": {"type": int, "default": 1, "help": "how often a failed step is tried again (default: 1)"},
     "--buckets": {"type": int, "default": 16, "help": "groups of feeds that a new table is split into (default: 16)"},
     "--multiline": {"action": "store_true", "help": "quotes are doubled and quoted fields may hold line breaks"},
+    "--hold-back-unusual": {"action": "store_true", "help": "pass over exports that look broken beside the others"},
     "--report": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
 }
 
@@ -113,7 +116,7 @@ _COMMANDS = {
     "refresh": (_refresh, [*_FULL_LOAD, "--retries"]),
     "extract": (_extract, _FULL_LOAD),
     "publish": (_publish, ["source", "destination"]),
-    "ingest-exports": (_ingest_exports, _FULL_LOAD),
+    "ingest-exports": (_ingest_exports, [*_FULL_LOAD, "--hold-back-unusual"]),
     "sync-exports": (_sync_exports, ["source", "destination", "--catalog", "--buckets"]),
     "ingest-csv": (_ingest_csv, [*_FULL_LOAD, "--multiline"]),
     "ingest-zip": (_ingest_zip, _FULL_LOAD),

@@ -19,6 +19,7 @@ from lapledger.catalog import CATALOG, Catalog
 from lapledger.functions import conversions
 from lapledger.functions.sql_text import array, text_array
 from lapledger.operators.binding import declared_types
+from lapledger.operators.selection import fetch
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import spread
 from lapledger.sources import csv_text
@@ -35,6 +36,9 @@ USUAL_DEVIATIONS = 1.9
 SHARE_NOISE = 0.05
 SIZE_NOISE = 0.15
 
+# A signal that lies this many widths outside its usual range makes its table suspect.
+SUSPECT_DEVIATION = 4.0
+
 
 def _file_measures(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Per export and table that is declared or that its feed ever had: ``n_rows`` and cell counts per column."""
@@ -136,15 +140,30 @@ def score_exports(signals: DataFrame, ranges: DataFrame, threshold: float) -> Da
     )
 
 
-def flag_unusual_exports(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Say for every export whether to hold it back, which tables are suspect, and what lies furthest from normal.
+def judge_exports(files: DataFrame, catalog: Catalog = CATALOG, threshold: float = SUSPECT_DEVIATION) -> DataFrame:
+    """The rows of :func:`score_exports` for these files, and whether each export is ``flagged``.
 
     A score stands out if it lies beyond Tukey's upper fence for the scores of all exports.
     The only export of a dataset has nothing to be compared with, so its verdict is null.
     """
-    signals = materialize(export_signals(Landing(spark, data_dir).raw("csv_files")), "signals")
+    signals = materialize(export_signals(files, catalog), "signals")
     scored = materialize(score_exports(signals, usual_ranges(signals), threshold), "export-scores")
     n_exports, quartiles = scored.agg(F.count("*"), F.percentile("score", [0.25, 0.75])).first()
     lower, upper = quartiles or (0, 0)
     flagged = f"loses_rows OR score > {upper + 1.5 * (upper - lower)}" if n_exports > 1 else "boolean(NULL)"
     return scored.selectExpr(*EXPORT, f"{flagged} AS flagged", "* EXCEPT (feed, export_date)")
+
+
+def newest_usual_exports(files: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
+    """The files of each feed's latest export that isn't flagged.
+
+    A feed whose exports are all flagged has no good tables to protect, and keeps its latest.
+    """
+    preferred = F.expr("max_by(export_date, (flagged IS NOT TRUE, export_date)) AS export_date")
+    chosen = materialize(judge_exports(files, catalog).groupBy("feed").agg(preferred), "chosen-exports")
+    return fetch(files, chosen, EXPORT, "export_date")
+
+
+def flag_unusual_exports(spark: SparkSession, data_dir: str, threshold: float = SUSPECT_DEVIATION) -> DataFrame:
+    """Say for every export whether to hold it back, which tables are suspect, and what lies furthest from normal."""
+    return judge_exports(Landing(spark, data_dir).raw("csv_files"), threshold=threshold)
