@@ -94,3 +94,132 @@ def test_unknown_points_end_a_streak_and_undated_races_count_only_in_totals(run)
     found = run("driver_career_records", races=races, results=delivered("race_id driver_id position points", *results))
     winner = (1, 5, 2, 3, 29.0, 0, 1, dt.date(2000, 1, 1), dt.date(2000, 1, 4), 3, 2)
     assert_same_rows(found, [winner, *((driver, 1, 0, 0, 0.0, 0, 2, None, None, None, 0) for driver in (2, 3))])
+
+
+LAPS = "race_id driver_id lap milliseconds"
+
+
+def test_a_lost_or_untimed_lap_ends_the_gaps_and_ties_go_by_driver(run):
+    laps = [(1, 1, 1, 100), (1, 1, 2, 110), (1, 1, 4, 90), (1, 2, 1, 100), (1, 2, 2, 95)]
+    laps += [(1, 3, 1, 107), (1, 3, 2, 0), (1, 3, 3, 80), (1, 4, 2, 50)]
+    assert_same_rows(
+        run("gap_to_leader", lap_times=delivered(LAPS, *laps)).drop("race_id"),
+        [(1, 1, 100, 0, None), (2, 1, 100, 0, 0), (3, 1, 107, 7, 7), (2, 2, 195, 0, None), (1, 2, 210, 15, 15)],
+    )
+
+
+def test_a_stop_lap_ends_its_stint_and_counts_towards_no_pace(run):
+    laps = ((1, 1, lap, time) for lap, time in enumerate([120, 100, 103, 140, 98, 150, None], start=1))
+    stops = delivered("race_id driver_id stop lap", (1, 1, 1, 4), (1, 1, 2, 4), (1, 1, 3, 6), (1, 1, 4, None))
+    assert_same_rows(
+        run("stint_pace", lap_times=delivered(LAPS, *laps), pit_stops=stops).drop("race_id", "driver_id"),
+        [(1, 1, 4, 4, 101.5, 3.0), (2, 5, 6, 2, 98.0, None), (3, 7, 7, 1, None, None)],
+    )
+
+
+def test_teams_with_equal_median_stops_share_a_rank(run):
+    stops = [(1, 1, 1, 20), (1, 1, 2, 30), (1, 2, 1, 25), (1, 2, 2, 0), (1, 3, 1, 900), (1, 4, 1, 5)]
+    found = run(
+        "pit_stop_ranking",
+        pit_stops=delivered("race_id driver_id stop milliseconds", *stops),
+        results=delivered("race_id driver_id constructor_id", (1, 1, 10), (1, 2, 20), (1, 3, 30), (1, 4, None)),
+        races=delivered("race_id year", (1, 2000)),
+    )
+    assert_same_rows(found, [(2000, 10, 2, 20, 25.0, 1), (2000, 20, 1, 25, 25.0, 1), (2000, 30, 1, 900, 900.0, 3)])
+
+
+def test_equalling_a_lap_record_does_not_break_it(run):
+    races = delivered("race_id circuit_id date", *((day, 5, f"2000-01-0{day}") for day in (1, 2, 4)), (9, 5, "soon"))
+    laps = delivered(LAPS, (1, 1, 3, 100), (1, 2, 2, 100), (2, 1, 1, 100), (4, 8, 1, 93), (4, 7, 1, 93), (9, 1, 1, 1))
+    assert_same_rows(
+        run("circuit_lap_records", races=races, lap_times=laps),
+        [(5, 1, dt.date(2000, 1, 1), 2, 2, 100, None, 3), (5, 4, dt.date(2000, 1, 4), 7, 1, 93, 7, None)],
+    )
+
+
+def test_season_points_follow_the_dates_and_cut_half_sprint_points(run):
+    columns = "race_id driver_id position points"
+    races = [(1, 2000, "2000-06-01"), (2, 2000, "2000-05-01"), (3, 2001, "2001-05-01"), (4, 2001, None)]
+    found = run(
+        "season_points_progress",
+        races=delivered("race_id year date", *races),
+        results=delivered(columns, (1, 7, 1, 12.5), (3, 7, 4, None), (4, 7, 1, 25)),
+        sprint_results=delivered(columns, (1, 7, 2, 1.5), (2, 7, 1, 3)),
+    )
+    assert_same_rows(found, [(2, 7, 2000, 3.0, 3.0, 0), (1, 7, 2000, 13.5, 16.5, 1), (3, 7, 2001, 0.0, 0.0, 0)])
+
+
+def test_teammates_are_compared_in_the_last_session_that_both_timed(run):
+    cars = [(1, 1, 5, 1, "1:30.0", "1:29.0"), (1, 2, 5, 2, "1:30.5", " 1:29.25 "), (1, 3, 5, 2, "1:31", "\\N")]
+    cars += [(1, 4, 6, 4, "1:32", None), (1, 5, 6, 3, None, None), (1, 6, 6, None, "1:20", None)]
+    qualifying = delivered("race_id driver_id constructor_id position q1 q2", *cars)
+    assert_same_rows(
+        run("teammate_qualifying_duels", qualifying=qualifying),
+        [(1, 2, 1, 1, 0, -250.0), (1, 3, 1, 1, 0, -1000.0), (2, 3, 1, 0, 0, -500.0), (4, 5, 1, 0, 1, None)],
+    )
+
+
+def test_unknown_years_and_statuses_are_groups_apart_from_the_totals(run):
+    results = [(1, 1, 1, 1), (1, 2, 2, 2), (1, 3, 99, None), (9, 1, 1, "\\N")]
+    found = run(
+        "finish_status_rollup",
+        results=delivered("race_id driver_id status_id position", *results),
+        races=delivered("race_id year", (1, 2000)),
+        finish_status=delivered("status_id status", (1, "Finished"), (2, "Finished")),
+    )
+    statuses = [(2000, "Finished", 2, 0, 2 / 3), (2000, None, 1, 1, 1 / 3), (None, "Finished", 1, 1, 1.0)]
+    totals = [("year", 2000, None, 3, 1, 0.75), ("year", None, None, 1, 1, 0.25), ("total", None, None, 4, 2, 1.0)]
+    assert_same_rows(found, [*(("status", *row) for row in statuses), *totals])
+
+
+def test_only_durations_that_disagree_or_are_missing_are_listed(run):
+    laps = [(1, "1:38.109", 98109), (2, "1:38", 98001), (3, "1:75.000", 5), (4, "\\N", None)]
+    found = run(
+        "recover_durations",
+        lap_times=delivered("lap time milliseconds", *laps),
+        pit_stops=delivered("stop duration milliseconds", (1, " 26.9", "\\N")),
+    )
+    expected = [
+        ("lap_times", 2, "1:38", 98000, 98001, "mismatch", 98001),
+        ("lap_times", 3, "1:75.000", None, 5, "bad_text", 5),
+        ("lap_times", 4, "\\N", None, None, "unknown", None),
+        ("pit_stops", 1, " 26.9", 26900, None, "recovered", 26900),
+    ]
+    assert_same_rows(found.drop("race_id", "driver_id"), expected)
+
+
+def test_a_stop_moves_to_the_next_day_only_beyond_twelve_hours_before_the_start(run):
+    stops = ((1, 1, stop, clock) for stop, clock in enumerate(["23:30:00.5", "0:10", "11:00", "1:38.109"], start=1))
+    found = run(
+        "anchor_pit_stop_times",
+        races=delivered("race_id date time", (1, "2000-12-31", "23:00")),
+        pit_stops=delivered("race_id driver_id stop time", *stops),
+    )
+    expected = [(1, "2000-12-31 23:30:00.5", 1800.5), (2, "2001-01-01 00:10:00", 4200.0)]
+    expected += [(3, "2000-12-31 11:00:00", -43200.0), (4, None, None)]
+    assert_same_rows(found.selectExpr("stop", "string(stopped_at)", "seconds_after_start"), expected)
+
+
+def test_a_session_without_a_clock_is_not_put_at_midnight(run):
+    race = (1, "2000-03-05", "14:00", "2000-03-03", "\\N", "2000-02-30", "15:00", "\\N")
+    races = delivered("race_id date time fp1_date fp1_time quali_date quali_time sprint_date", race)
+    expected = [(1, "fp1", dt.date(2000, 3, 3), None, 2), (1, "quali", None, None, None)]
+    expected += [(1, "race", dt.date(2000, 3, 5), dt.datetime(2000, 3, 5, 14), 0)]
+    assert_same_rows(run("race_session_schedule", races=races), expected)
+
+
+def test_wide_results_keep_unknown_ids_and_count_age_from_the_birthday(run):
+    results = [(1, 1, 3, 4, 2, 1, 10), (9, 9, None, 9, 0, "\\N", 0)]
+    found = run(
+        "results_wide",
+        results=delivered("race_id driver_id constructor_id status_id grid position points", *results),
+        races=delivered("race_id year circuit_id name date", (1, 2000, 2, "Spring Cup", "2000-03-05")),
+        circuits=delivered("circuit_id name", (2, "Ring")),
+        drivers=delivered("driver_id forename surname dob", (1, "\\N", "Solo", "1980-03-06")),
+        constructors=delivered("constructor_id name", (3, "Works")),
+        finish_status=delivered("status_id status", (4, "Finished")),
+        qualifying=delivered("race_id driver_id position", (1, 1, 5)),
+        pit_stops=delivered("race_id driver_id stop", (1, 1, 1), (1, 1, 1), (1, 1, 2)),
+    )
+    known = (1, 1, 2000, "Spring Cup", "Ring", "Solo", 19, "Works", 5, 2, 1, 10.0, "Finished", 2)
+    assert_same_rows(found, [known, (9, 9, *[None] * 7, 0, None, 0.0, None, 0)])
