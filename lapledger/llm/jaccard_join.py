@@ -43,6 +43,9 @@ _SIEVE_STEP = 8
 # What a node costs a tile besides its shingles, which also bounds the number of tiny nodes in one.
 _NODE_WEIGHT = 128
 
+# Many nodes that must meet only a few others are cut into chunks of this many, since copying those few costs little.
+_SMALL_CHUNK_NODES = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -197,8 +200,9 @@ class _Join:
         place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("share"), "cell"))
         return self._store(members.withColumn("home", place == 1), "members")
 
-    def _chunks(self, weight: Column) -> Column:
-        return F.ceil(weight / self._similarity.chunk_shingles)
+    def _chunks(self, weight: Column, n_nodes: Column) -> Column:
+        """How many chunks some nodes fill. A text is never split, so very long ones get no more than a chunk each."""
+        return F.least(F.ceil(weight / self._similarity.chunk_shingles), n_nodes)
 
     def _with_texts(self, seats: DataFrame) -> DataFrame:
         """Rows of ``node``, ``label``, ``cell`` and a list of ``tiles``, as one row with the text per tile."""
@@ -212,10 +216,11 @@ class _Join:
 
     def _home_seats(self) -> DataFrame:
         """Seat each node in one chunk of its home cell, and the cell's most typical node in all of them."""
-        at_home = self.members.where("home")
+        at_home, n_guests = self.members.where("home"), F.count("*") - 1
+        n_chunks = F.greatest(self._chunks(F.sum("weight"), n_guests), F.ceil(n_guests / _SMALL_CHUNK_NODES))
         homes = at_home.groupBy("cell").agg(
             F.count("*").alias("n_nodes"),
-            self._chunks(F.sum("weight")).alias("n_chunks"),
+            n_chunks.alias("n_chunks"),
             F.max_by("node", F.struct("share", "node")).alias("anchor"),
         )
         return at_home.join(self._store(homes.where("n_nodes > 1"), "homes"), "cell").selectExpr(
@@ -232,13 +237,16 @@ class _Join:
         A cell's largest class fills the last chunks. Each of the chunks before them forms a tile with every later one.
         """
         classes = labelled.groupBy("cell", "label").agg(
-            F.sum("weight").alias("weight"), F.bool_or("early").alias("early")
+            F.sum("weight").alias("weight"), F.count("*").alias("n_nodes"), F.bool_or("early").alias("early")
         )
+        largest = F.max(F.struct("weight", "label", "n_nodes"))
+        mixed_weight = F.sum("weight") - largest["weight"]
+        finer = F.ceil(F.least(largest["n_nodes"] / _SMALL_CHUNK_NODES, F.try_divide(largest["weight"], mixed_weight)))
         cells = classes.groupBy("cell").agg(
             F.expr("count(*) > 1 AND bool_or(early) AS unsettled"),
-            F.max_by("label", F.struct("weight", "label")).alias("largest"),
-            self._chunks(F.sum("weight") - F.max("weight")).alias("n_mixed"),
-            self._chunks(F.max("weight")).alias("n_pure"),
+            largest["label"].alias("largest"),
+            self._chunks(mixed_weight, F.sum("n_nodes") - largest["n_nodes"]).alias("n_mixed"),
+            F.greatest(self._chunks(largest["weight"], largest["n_nodes"]), finer).alias("n_pure"),
         )
         chunk = "if(label = largest, n_mixed + pmod(xxhash64(node), n_pure), pmod(xxhash64(node), n_mixed)) AS chunk"
         partners = "array_remove(sequence(0, n_mixed + if(label = largest, 0, n_pure) - 1), chunk)"
