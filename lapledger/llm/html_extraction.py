@@ -23,6 +23,7 @@ from lapledger.llm.dom import Page, parse_page
 from lapledger.llm.frames import pick
 from lapledger.llm.url_filter import host_of
 from lapledger.llm.wrappers import Wrapper
+from lapledger.operators.skew import find_hot_keys
 from lapledger.runtime.scratch import materialize
 
 
@@ -36,18 +37,35 @@ def _parse(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _extract(cohort: pa.Table) -> pa.Table:
     # A fixed order of alignment makes a retried task give the same texts.
     cohort = cohort.sort_by("tree")
-    pages = [Page(*json.loads(zstandard.decompress(tree))) for tree in cohort["tree"].to_pylist()]
+    places, trees = batches.numbered(cohort["tree"].combine_chunks())
+    pages = [Page(*json.loads(zstandard.decompress(tree))) for tree in trees.to_pylist()]
     sites = [pages] if cohort["host"][0].as_py() else [[page] for page in pages]
     texts = ["\n\n".join(blocks) for site in sites for blocks in Wrapper(site).contents()]
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()).take(places))
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: the id, the URL and ``text``, its blocks joined by blank lines."""
+def _salted(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """Add a ``salt`` that tells often repeated rows apart by the partition they come from, and is 0 for others."""
+    rows = rows.withColumn("identity", F.xxhash64("page_id", "url"))
+    repeated = find_hot_keys(rows, ["identity"], above=cohort_pages)
+    if not repeated:
+        return rows.withColumn("salt", F.lit(0))
+    marked = rows.join(F.broadcast(repeated.keys.withColumn("repeated", F.lit(True))), "identity", "left")
+    return marked.withColumn("salt", F.when(F.col("repeated"), F.spark_partition_id()).otherwise(0))
+
+
+def deal_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
+    """Each row's ``page_id``, ``url``, ``host`` and compressed ``tree``, and its ``cohort`` within the host."""
     rows = pick(pages, page_id="page_id", url="url", html="html").withColumn("host", host_of("url"))
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    parsed = rows.select("page_id", "url", "host", batches.over_texts("html", _parse, "binary").alias("tree"))
+    parsed = _salted(rows, cohort_pages).withColumn("tree", batches.over_texts("html", _parse, "binary"))
     sized = parsed.join(materialize(sizes.where("n_cohorts > 1"), "large-hosts"), "host", "left")
-    dealt = sized.withColumn("cohort", F.expr("pmod(xxhash64(page_id, url, tree), coalesce(n_cohorts, 1))"))
-    columns = rows.selectExpr("page_id", "url", "string(NULL) AS text").schema
+    cohort = "coalesce((pmod(xxhash64(page_id, url, tree), n_cohorts) + salt) % n_cohorts, 0) AS cohort"
+    return sized.selectExpr("page_id", "url", "host", "tree", cohort)
+
+
+def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
+    """Per row of ``page_id``, ``url`` and ``html``: the id, the URL and ``text``, its blocks joined by blank lines."""
+    dealt = deal_cohorts(pages, cohort_pages)
+    columns = dealt.selectExpr("page_id", "url", "string(NULL) AS text").schema
     return dealt.groupBy("host", "cohort").applyInArrow(_extract, columns)

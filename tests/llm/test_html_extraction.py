@@ -7,7 +7,7 @@ import pytest
 
 from lapledger.llm import queries
 from lapledger.llm.dom import parse_page
-from lapledger.llm.html_extraction import extract_main_text
+from lapledger.llm.html_extraction import deal_cohorts, extract_main_text
 from lapledger.llm.wrappers import Shape, Wrapper, simple_tree_matching
 from tests.llm.corpus import frame, prose, with_clashes
 from tests.support.compare import assert_same_rows
@@ -134,6 +134,16 @@ def test_a_large_host_and_odd_rows(spark):
     assert_same_rows(extract_main_text(given, cohort_pages=32), [(*case[:2], case[3]) for case in cases])
 
 
+def test_an_often_repeated_row_is_spread_over_cohorts(spark):
+    seeds = [*range(200), *[7] * 400]
+    rows = [(None, f"https://big.test/{seed}", unmarked_page(seed)) for seed in seeds]
+    given = frame(spark, rows, COLUMNS).repartition(8)
+
+    assert max(n_rows for _, n_rows in deal_cohorts(given, 64).groupBy("cohort").count().collect()) < 200
+    expected = [(None, f"https://big.test/{seed}", "\n\n".join(article(seed))) for seed in seeds]
+    assert_same_rows(extract_main_text(given), expected)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], COLUMNS)).collect() == []
 
