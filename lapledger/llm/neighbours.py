@@ -181,8 +181,9 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, search: Search = Se
 
     scratch = ScratchFolder(items.sparkSession, "neighbours")
     placement = {"cell": F.arrow_udf(cell_of, "int")("vector"), "salt": F.xxhash64("vector")}
-    index = scratch.materialize(items.withColumns(placement), "index")
-    asking = scratch.materialize(queries.withColumns(placement), "queries")
+    # No hash could spread the repeats of a row over shards, and they add nothing to the result.
+    index = scratch.materialize(items.distinct().withColumns(placement), "index")
+    asking = scratch.materialize(queries.distinct().withColumns(placement), "queries")
     shards = _parts(index, search.shard_rows)
 
     at_home = _visit(asking.withColumn("floor", F.lit(-math.inf)), index, shards, space, search)

@@ -57,6 +57,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, [(0, 1, 3, 1.0), (0, 2, 7, 1.0), (0, 3, 5, 0.6), (0, 4, 9, -1.0)])
 
 
+def test_a_row_repeated_very_often_is_indexed_and_asked_for_once(spark):
+    items = spark.range(200_000).selectExpr("least(id, 3) AS vec_id", "array(1D, double(least(id, 3))) AS embedding")
+    found = nearest_neighbours(items.where("vec_id = 3"), items)
+    assert_same_rows(found, [(3, 1, 2, 7 / 50**0.5), (3, 2, 1, 4 / 20**0.5), (3, 3, 0, 1 / 10**0.5)])
+
+
 def test_no_vectors_give_no_neighbours(spark):
     assert nearest_neighbours(frame(spark, [], COLUMNS), frame(spark, [], COLUMNS)).count() == 0
 
