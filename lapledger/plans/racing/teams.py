@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.catalog import ENTRY
 from lapledger.functions.casts import cast_span
 from lapledger.operators.graphs import pagerank
+from lapledger.operators.membership import KeyFilter
 from lapledger.operators.ordered import OrderedGroups, group_sum
 from lapledger.operators.skew import HotKeys, find_hot_keys, lookup
 from lapledger.runtime.scratch import materialize
@@ -67,6 +68,15 @@ def _tiled_teammates(entries: DataFrame) -> DataFrame:
     return left.join(right, tile).where("a.driver_id < b.driver_id").select("a", "b")
 
 
+def _all_teammates(entries: DataFrame, large_teams: DataFrame) -> DataFrame:
+    """Tile every large team, however many there are. A small one that is taken for large gets the same pairs."""
+    if large_teams.isEmpty():
+        return _teammates(entries)
+    team = F.xxhash64(*TEAM)
+    large = KeyFilter(large_teams, team)
+    return _teammates(large.absent(entries, team)).union(_tiled_teammates(large.possible(entries, team)))
+
+
 def teammate_qualifying_duels(spark: SparkSession, data_dir: str, max_paired_team: int = MAX_PAIRED_TEAM) -> DataFrame:
     """Compare each two teammates over all their qualifying sessions together: who was ahead, and by how much.
 
@@ -79,10 +89,8 @@ def teammate_qualifying_duels(spark: SparkSession, data_dir: str, max_paired_tea
         .dropna(subset=["constructor_id", "position"])
         .select(*TEAM, "driver_id", "position", *(cast_span(name).alias(name) for name in QUALIFYING_SESSIONS))
     )
-    large_teams = find_hot_keys(landing.raw("qualifying"), TEAM, above=max_paired_team)
-    duels = _teammates(large_teams.others(entries))
-    if large_teams:
-        duels = duels.union(_tiled_teammates(large_teams.only(entries)))
+    sizes = landing.raw("qualifying").select(*TEAM).dropna().groupBy(*TEAM).count()
+    duels = _all_teammates(entries, materialize(sizes.where(F.col("count") > max_paired_team), "large-teams"))
 
     gaps = ", ".join(f"a.{name} - b.{name}" for name in reversed(QUALIFYING_SESSIONS))
     return duels.groupBy(F.expr("a.driver_id AS driver_a"), F.expr("b.driver_id AS driver_b")).agg(

@@ -88,6 +88,17 @@ def test_lookup_equals_a_join_without_gathering_the_hot_key(rows, how):
     assert largest_task_share(result) < 0.6 < largest_task_share(rows.join(names, "key", how))
 
 
+def test_keys_beyond_the_list_of_hot_ones_get_the_same_results(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    hot = skew.find_hot_keys(rows, ["key"], above=1)
+    names = literal_rows(rows.sparkSession, [(key, str(key)) for key in range(20)], "key int, name string")
+    ranked = ordered.OrderedGroups(["key"], ["tier", "place"], hot).sum_below(rows, "n_lower", "1")
+
+    assert len(listed := tuples(hot.keys)) == 2 and (0,) in listed
+    assert_same_rows(skew.lookup(rows, names, hot, "left"), rows.join(names, "key", "left"))
+    assert_same_rows(ranked, rows.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY tier) - 1"))
+
+
 def test_tiled_duels_equal_plain_ones(messy):
     expected = messy.duck.sql(crosscheck.statements()["teammate_qualifying_duels"]).fetchall()
     assert_same_rows(messy.run("teammate_qualifying_duels", max_paired_team=3), expected)
