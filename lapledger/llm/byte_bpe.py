@@ -11,7 +11,7 @@ from __future__ import annotations
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,7 @@ from pyspark.sql import functions as F
 from lapledger.llm import batches
 from lapledger.llm.frames import pick, whole_text
 from lapledger.llm.prefix_encoder import PrefixEncoder, read_vocabulary
-from lapledger.llm.splitting import Splitter
-
-# Contractions, words, numbers and punctuation, each with at most one space before it, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from lapledger.llm.splitting import SPLIT_PATTERN, Splitter
 
 
 class BytePairCodec:
@@ -40,11 +37,17 @@ class BytePairCodec:
     def encode_slices(self, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Within a task: the lists of ids for each slice of texts."""
         encoder = PrefixEncoder(self._vocabulary)
-        memo = batches.Memo(lambda match: array("i", encoder.encode(match)).tobytes(), pa.large_binary())
+
+        def encode(stretch: bytes) -> bytes:
+            ids = array("i")
+            for match in self._splitter.matches_in(stretch):
+                ids.fromlist(encoder.encode(match))
+            return ids.tobytes()
+
+        memo = batches.Memo(encode, pa.large_binary())
         for texts in slices:
-            matches = self._splitter.split_all(texts)
-            flat = pa.array(list(chain.from_iterable(matches)), pa.large_binary())
-            yield batches.id_lists(memo(flat), batches.offsets_of(list(map(len, matches))))
+            stretches, bounds = self._splitter.stretches(texts)
+            yield batches.id_lists(memo(stretches), bounds)
 
     def decode_lists(self, ids: pa.Array) -> pa.Array:
         """Within a task: the bytes for each list of ids, or null if it holds a null or unknown id."""

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import sys
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 
 from lapledger.llm import batches
 
+# Contractions, words, numbers and punctuation, each with at most one space before it, and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # A letter, a number and a character that is neither, in every version of Unicode.
 _MEMBERS = {r"\p{L}": "東", r"\p{N}": "½"}
 _NEITHER = "\uffff"
@@ -36,21 +39,50 @@ def _stand_ins() -> dict[int, str]:
     return dropped | added
 
 
+def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where a match of ``SPLIT_PATTERN`` starts, and where cutting the text changes no match.
+
+    These lie between an ASCII letter and any other ASCII character, and before a space beside a visible ASCII one.
+    """
+    folded = data | 0x20
+    letter, visible = (folded >= ord("a")) & (folded <= ord("z")), (data > ord(" ")) & (data <= ord("~"))
+    space, cut = data == ord(" "), np.zeros(len(data) + 1, np.bool_)
+    cut[1:-1] = (letter[:-1] & ~letter[1:] & (data[1:] < 0x80)) | (visible[:-1] & space[1:])
+    cut[:-2] |= space[:-1] & visible[1:]
+    cut[offsets] = True
+    # What follows a text's last space belongs to the next text, and says nothing about it.
+    lasts = offsets[1:][np.diff(offsets) > 1] - 1
+    cut[lasts] &= ~space[lasts]
+    return np.flatnonzero(cut)
+
+
 class Splitter:
     """A pattern that leaves no text unmatched."""
 
     def __init__(self, pattern: str):
         self._pattern, self._stand_ins = regex.compile(pattern), _stand_ins()
-        points = np.array(sorted({ord(_NEITHER), *self._stand_ins}))
-        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-        self._disputed = "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+        self._is_usual = pattern == SPLIT_PATTERN
 
     def split(self, text: str) -> list[str]:
         """The matches in a text."""
-        return [text[slice(*match.span())] for match in self._pattern.finditer(text.translate(self._stand_ins))]
+        if text.isascii() or (undisputed := text.translate(self._stand_ins)) == text:
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(undisputed)]
+
+    def stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """A slice of texts in short stretches of whole matches, and each text's range of them.
+
+        The usual pattern isn't run for this, so a caller that remembers stretches runs it only on new ones.
+        """
+        if self._is_usual:
+            data, offsets = batches.byte_view(texts)
+            cuts = _sure_cuts(data, offsets)
+            return batches.from_bytes(data, cuts), np.searchsorted(cuts, offsets)
+        matches = [self.split(text.decode()) for text in batches.as_list(texts)]
+        return pa.array(chain.from_iterable(matches), pa.large_binary()), batches.offsets_of(list(map(len, matches)))
 
-    def split_all(self, texts: pa.Array) -> list[list[str]]:
-        """The matches in each of a slice of texts. Few texts need any replacing."""
-        disputed = pc.match_substring_regex(texts.view(pa.large_string()), self._disputed).to_pylist()
-        pairs = zip(batches.as_list(texts), disputed, strict=True)
-        return [(self.split if has_disputed else self._pattern.findall)(text.decode()) for text, has_disputed in pairs]
+    def matches_in(self, stretch: bytes) -> list[bytes]:
+        """The matches in one of those stretches."""
+        if not self._is_usual or stretch.removeprefix(b" ").isalpha():
+            return [stretch]
+        return [match.encode() for match in self.split(stretch.decode())]
