@@ -151,13 +151,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
-class Memo:
-    """Applies a function of bytes to whole arrays, calling it only for values that it hasn't seen lately.
+class ArrayMemo:
+    """Applies a function from binary values to as many results, passing it only values that it hasn't seen lately.
 
     When it outgrows ``max_bytes`` it keeps the values it met first, which in natural text are the frequent ones.
     """
 
-    def __init__(self, function: Callable[[bytes], object], returns: pa.DataType, max_bytes: int = 32 << 20):
+    def __init__(self, function: Callable[[pa.Array], pa.Array], returns: pa.DataType, max_bytes: int = 32 << 20):
         self._function, self._max_bytes = function, max_bytes
         self._seen, self._results = pa.array([], pa.large_binary()), pa.array([], returns)
 
@@ -167,11 +167,17 @@ class Memo:
             self._seen, self._results = self._seen[:half], self._results[:half]
         known = len(self._seen)
         places, self._seen = numbered(pa.concat_arrays([self._seen, values]))
-        fresh = pa.array(list(map(self._function, as_list(self._seen[known:]))), self._results.type)
-        self._results = pa.concat_arrays([self._results, fresh])
+        self._results = pa.concat_arrays([self._results, self._function(self._seen[known:])])
         return self._results.take(places[known:])
 
 
+class Memo(ArrayMemo):
+    """The same for a function of a single value's bytes."""
+
+    def __init__(self, function: Callable[[bytes], object], returns: pa.DataType, max_bytes: int = 32 << 20):
+        super().__init__(lambda values: pa.array(list(map(function, as_list(values))), returns), returns, max_bytes)
+
+
 def id_lists(packed: pa.Array, bounds: np.ndarray) -> pa.Array:
     """One list of ids per text, from its parts' ids packed as native 32-bit integers."""
     data, offsets = byte_view(packed)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lapledger.llm import batches
 from lapledger.llm.frames import pick, whole_text
 from lapledger.llm.prefix_encoder import PrefixEncoder, read_vocabulary
+from lapledger.llm.prefix_tables import BatchPrefixEncoder
 from lapledger.llm.splitting import SPLIT_PATTERN, Splitter
 
 
@@ -36,15 +37,15 @@ class BytePairCodec:
 
     def encode_slices(self, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Within a task: the lists of ids for each slice of texts."""
-        encoder = PrefixEncoder(self._vocabulary)
+        encoder = BatchPrefixEncoder(self._vocabulary)
 
-        def encode(stretch: bytes) -> bytes:
-            ids = array("i")
-            for match in self._splitter.matches_in(stretch):
-                ids.fromlist(encoder.encode(match))
-            return ids.tobytes()
+        def packed_ids(stretches: pa.Array) -> pa.Array:
+            matches = chain.from_iterable(map(self._splitter.matches_in, batches.as_list(stretches)))
+            data, offsets = batches.byte_view(stretches)
+            ids, last_bytes = encoder.encode_all(data, batches.offsets_of(list(map(len, matches))))
+            return batches.from_bytes(ids.view(np.uint8), ids.itemsize * np.searchsorted(last_bytes, offsets))
 
-        memo = batches.Memo(encode, pa.large_binary())
+        memo = batches.ArrayMemo(packed_ids, pa.large_binary())
         for texts in slices:
             stretches, bounds = self._splitter.stretches(texts)
             yield batches.id_lists(memo(stretches), bounds)

@@ -12,9 +12,10 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from lapledger.llm import batches, queries
-from lapledger.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, encode_documents
+from lapledger.llm.byte_bpe import BytePairCodec, encode_documents
 from lapledger.llm.frames import tokenizer_file
 from lapledger.llm.prefix_encoder import PrefixEncoder, read_vocabulary
+from lapledger.llm.splitting import SPLIT_PATTERN
 from tests.llm.corpus import ODD_TEXTS, documents, frame, noise, prose, with_clashes
 from tests.support.compare import assert_same_rows
 
@@ -94,3 +95,9 @@ def test_sample_digests(sample, library):
 
     expected = [(row["doc_id"], *digests(row["text"])) for row in sample.records("documents")]
     assert_same_rows(queries.encoding_digests(sample.spark, sample.folder), expected)
+
+
+def test_slices_that_bring_nothing_new_are_encoded_too():
+    slices = (pa.array(texts, pa.large_binary()) for texts in ([""], ["Hello world"], ["Hello world", ""]))
+    encoded = [ids.to_pylist() for ids in BytePairCodec(tokenizer_file(RANKS)).encode_slices(slices)]
+    assert encoded == [[[]], [[15496, 995]], [[15496, 995], []]]
