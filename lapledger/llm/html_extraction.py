@@ -1,7 +1,8 @@
 """HTML extraction: the main text of web pages, found by comparing the pages of each host.
 
-Pages are parsed where they are read, and only their compressed block trees are shuffled. A host's pages are dealt into
-*cohorts* of bounded size, so a huge host spreads over the cluster. Each cohort induces a wrapper from all its pages.
+Pages are parsed once, where they are read, and compared by their outlines, which hold no text. A host's distinct pages
+are dealt into *cohorts* of bounded size, so a huge host spreads over the cluster. Cohorts only share out the work: they
+all use one wrapper, induced from every layout of the host, and what is template is decided by sums over all of them.
 
 Null or empty HTML gives empty text. Pages without a host, and the only page of a host, have nothing to be compared
 with and are judged by their markup and the amount of text alone. Every row gives one row, repeated or not, and an empty
@@ -10,62 +11,160 @@ table none. Pages of any length are read whole.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-import zstandard
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm import batches
-from lapledger.llm.dom import Page, parse_page
+from lapledger.llm.dom import parse_page
 from lapledger.llm.frames import pick
 from lapledger.llm.url_filter import host_of
-from lapledger.llm.wrappers import Wrapper
-from lapledger.operators.skew import find_hot_keys
-from lapledger.runtime.scratch import materialize
+from lapledger.llm.wrappers import Block, Cohort, Outline, align, layout_of, merge_layouts, outlined
+from lapledger.runtime.scratch import ScratchFolder, materialize
+
+# About this many layouts or wrappers are merged at a time, until one is left for the host.
+LAYOUTS_PER_MERGE = 64
+
+_PARSED = "texts array<string>, outline binary, layout string, digest binary, wording binary"
+
+
+def _packed(outline: Outline) -> bytes:
+    # Plain tuples, since this package's classes are sent to tasks by value and can't be found by name there.
+    return pickle.dumps((outline.elements, list(map(tuple, outline.blocks))))
+
+
+def _unpacked(packed: bytes) -> Outline:
+    elements, blocks = pickle.loads(packed)
+    return Outline(elements, list(map(Block._make, blocks)))
+
+
+def _parse_one(html: bytes) -> tuple:
+    outline, texts = outlined(parse_page(html.decode()))
+    digest, wording = (xxhash.xxh3_128_digest(text.encode()) for text in (repr(outline), "\n".join(texts)))
+    return texts, _packed(outline), layout_of(outline), digest, wording
 
 
 def _parse(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    compress = zstandard.ZstdCompressor(level=1).compress
+    types = pa.list_(pa.string()), pa.binary(), pa.string(), pa.binary(), pa.binary()
+    fields = pa.struct(zip(("texts", "outline", "layout", "digest", "wording"), types, strict=True))
     for texts in slices:
-        trees = (json.dumps(parse_page(html.decode()), ensure_ascii=False) for html in batches.as_list(texts))
-        yield pa.array([compress(tree.encode()) for tree in trees], pa.binary())
+        yield pa.array(list(map(_parse_one, batches.as_list(texts))), fields)
+
 
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each row's ``page_id``, ``url``, ``host`` and parts. ``digest`` names its outline, and ``wording`` its texts.
 
-def _extract(cohort: pa.Table) -> pa.Table:
-    # A fixed order of alignment makes a retried task give the same texts.
-    cohort = cohort.sort_by("tree")
-    places, trees = batches.numbered(cohort["tree"].combine_chunks())
-    pages = [Page(*json.loads(zstandard.decompress(tree))) for tree in trees.to_pylist()]
-    sites = [pages] if cohort["host"][0].as_py() else [[page] for page in pages]
-    texts = ["\n\n".join(blocks) for site in sites for blocks in Wrapper(site).contents()]
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()).take(places))
+    A page without a host becomes a host of its own.
+    """
+    rows = pick(pages, page_id="page_id", url="url", html="html")
+    parts = batches.over_texts("html", _parse, _PARSED).alias("parts")
+    host = F.coalesce(F.nullif(host_of("url"), F.lit("")), F.concat(F.lit("/"), F.hex("parts.digest"))).alias("host")
+    parsed = rows.select("page_id", "url", parts).select("page_id", "url", host, "parts.*")
+    return materialize(parsed, "parsed-pages", compression="zstd", **{"parquet.block.size": 16 << 20})
 
 
-def _salted(rows: DataFrame, cohort_pages: int) -> DataFrame:
-    """Add a ``salt`` that tells often repeated rows apart by the partition they come from, and is 0 for others."""
-    rows = rows.withColumn("identity", F.xxhash64("page_id", "url"))
-    repeated = find_hot_keys(rows, ["identity"], above=cohort_pages)
-    if not repeated:
-        return rows.withColumn("salt", F.lit(0))
-    marked = rows.join(F.broadcast(repeated.keys.withColumn("repeated", F.lit(True))), "identity", "left")
-    return marked.withColumn("salt", F.when(F.col("repeated"), F.spark_partition_id()).otherwise(0))
+def _deal(parsed: DataFrame, cohort_pages: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct pages in their cohorts, and the hosts that have more than one cohort."""
+    sizes = parsed.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
+    large = materialize(sizes.where("n_cohorts > 1"), "large-hosts")
+    markups = parsed.groupBy("host", "wording").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+    restyled = materialize(markups.where("first != last"), "restyled-pages")
+    placed = parsed.join(restyled, ["host", "wording"], "left").join(large, "host", "left")
+    cohort = F.expr("coalesce(pmod(xxhash64(digest), n_cohorts), 0) AS cohort")
+    # Sets are formed before the shuffle too, so the copies of a page never meet in one task.
+    members = F.expr("collect_set(struct(digest, outline, coalesce(digest = first, true) AS counted)) AS members")
+    return placed.groupBy("host", cohort).agg(members).selectExpr("host", "cohort", "inline(members)"), large
 
 
 def deal_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
-    """Each row's ``page_id``, ``url``, ``host`` and compressed ``tree``, and its ``cohort`` within the host."""
-    rows = pick(pages, page_id="page_id", url="url", html="html").withColumn("host", host_of("url"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    parsed = _salted(rows, cohort_pages).withColumn("tree", batches.over_texts("html", _parse, "binary"))
-    sized = parsed.join(materialize(sizes.where("n_cohorts > 1"), "large-hosts"), "host", "left")
-    cohort = "coalesce((pmod(xxhash64(page_id, url, tree), n_cohorts) + salt) % n_cohorts, 0) AS cohort"
-    return sized.selectExpr("page_id", "url", "host", "tree", cohort)
+    """Each distinct page's ``host``, ``cohort``, ``digest`` and ``outline``. One per text and host is ``counted``."""
+    return _deal(_parsed(pages), cohort_pages)[0]
+
+
+def _merge(groups: pa.Array) -> pa.Array:
+    return pa.array([merge_layouts(layouts.as_py()) for layouts in groups], pa.string())
+
+
+def _wrappers(parsed: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """Each host's ``wrapper``, merged from all its layouts."""
+    layouts, finished, level = scratch.materialize(parsed.select("host", "layout").distinct(), "layouts"), None, 0
+    merged = F.arrow_udf(_merge, "string")(F.collect_list("layout")).alias("layout")
+    part = F.expr("pmod(xxhash64(layout), n_parts) AS part")
+    while True:
+        sizes = layouts.groupBy("host").agg(F.ceil(F.count("*") / LAYOUTS_PER_MERGE).alias("n_parts"))
+        sized = layouts.join(scratch.materialize(sizes, f"parts-{level}"), "host")
+        wrappers = scratch.materialize(sized.groupBy("host", "n_parts", part).agg(merged), f"wrappers-{level}")
+        whole = wrappers.where("n_parts = 1").selectExpr("host", "layout AS wrapper")
+        finished = whole if finished is None else finished.union(whole)
+        layouts, level = wrappers.where("n_parts > 1").select("host", "layout").distinct(), level + 1
+        if layouts.isEmpty():
+            return finished
+
+
+def _rows(tables: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (table.slice(number, 1).to_pylist()[0] for table in tables for number in range(len(table)))
+
+
+def _align(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(tables):
+        digests, outlines, counted = zip(*sorted(tuple(member.values()) for member in row["members"]), strict=True)
+        aligned = outlines, align(list(map(_unpacked, outlines)), row["wrapper"], row["host"]), counted
+        values = row["host"], row["cohort"], row["wrapper"] is not None, digests, pickle.dumps(aligned)
+        yield pa.record_batch([[value] for value in values], ["host", "cohort", "large", "digests", "aligned"])
+
+
+def _learnt(row: dict, n_counts: int | None = None) -> Cohort:
+    outlines, slots, counted = pickle.loads(row["aligned"])
+    return Cohort(list(map(_unpacked, outlines)), slots, counted).learn(dict(row.get("shared") or ()), n_counts)
+
+
+def _count(tables: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(tables):
+        sums = Cohort.COUNTS[step](_learnt(row, step))
+        columns = [pa.repeat(row[name], len(sums)) for name in ("host", "cohort")]
+        columns += [pa.array(list(values), pa.int64()) for values in (sums, sums.values())]
+        yield pa.record_batch(columns, ["host", "cohort", "key", "amount"])
+
+
+def _choose(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(tables):
+        kept = pa.array(_learnt(row).contents(), pa.list_(pa.int32()))
+        yield pa.record_batch({"host": [row["host"]] * len(kept), "digest": row["digests"], "kept": kept})
+
+
+def _with_host_sums(cohorts: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """Give each cohort the map ``shared``: the host's totals of those of its sums that other cohorts have too."""
+    informed, shared = cohorts, None
+    for step in range(len(Cohort.COUNTS)):
+        columns = "host string, cohort bigint, key bigint, amount bigint"
+        own = informed.where("large").drop("digests").mapInArrow(partial(_count, step=step), columns)
+        # The first count is by far the longest and the cheapest, so it is taken twice rather than stored.
+        own = scratch.materialize(own, f"counts-{step}") if step else own
+        totals = own.groupBy("key").agg(F.sum("amount").alias("total"), F.count("*").alias("n_cohorts"))
+        totals = scratch.materialize(totals.where("n_cohorts > 1").select("key", "total"), f"totals-{step}")
+        found = scratch.materialize(own.drop("amount").join(totals, "key"), f"shared-{step}")
+        shared = found if shared is None else shared.union(found)
+        entries = F.expr("map_from_entries(collect_list(struct(key, total))) AS shared")
+        informed = cohorts.join(shared.groupBy("host", "cohort").agg(entries), ["host", "cohort"], "left")
+    return informed
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the id, the URL and ``text``, its blocks joined by blank lines."""
-    dealt = deal_cohorts(pages, cohort_pages)
-    columns = dealt.selectExpr("page_id", "url", "string(NULL) AS text").schema
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract, columns)
+    parsed = _parsed(pages)
+    dealt, large = _deal(parsed, cohort_pages)
+    with ScratchFolder(pages.sparkSession, "wrappers") as scratch:
+        wrappers = _wrappers(parsed.join(large, "host", "left_semi"), scratch)
+        members = F.expr("collect_list(struct(digest, outline, counted)) AS members")
+        gathered = dealt.groupBy("host", "cohort").agg(members).join(wrappers, "host", "left")
+        columns = "host string, cohort bigint, large boolean, digests array<binary>, aligned binary"
+        cohorts = scratch.materialize(gathered.mapInArrow(_align, columns), "cohorts", compression="zstd")
+        chosen = _with_host_sums(cohorts, scratch).mapInArrow(_choose, "host string, digest binary, kept array<int>")
+        chosen = materialize(chosen, "content-blocks")
+    text = F.array_join(F.expr("transform(kept, number -> texts[number])"), "\n\n")
+    return parsed.join(chosen, ["host", "digest"], "left").select("page_id", "url", text.alias("text"))

@@ -1,15 +1,21 @@
-"""Inducing the wrapper that some pages of one host share, and reading their content through it.
+"""Inducing the wrapper that the pages of one host share, and reading their content through it.
 
 Each page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and what doesn't match is added as an
 optional part (Zhai and Liu, 2005). Text that a *slot* of the wrapper shows on nearly all pages is template. The content
 is the varying text in the slot where most of it gathers.
+
+Every decision rests on sums over the host's pages, so the pages can be counted in *cohorts* and the sums added up.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import xxhash
 
 from lapledger.llm.dom import FURNITURE_TAGS, FURNITURE_WORDS, HIDDEN, PROSE, Page
 
@@ -36,18 +42,20 @@ class Shape:
     children: Sequence[Shape]
 
 
-@dataclass(eq=False)
-class Slot(Shape):
-    """A node of the wrapper, with how many pages have it and show each text in it, and the characters below it."""
+class Block(NamedTuple):
+    """A block of a page, with the length and the hash of its text."""
+
+    element: int
+    size: int
+    linked: bool
+    text: int
+
 
-    n_pages: int = 0
-    texts: Counter = field(default_factory=Counter)
-    total: int = 0
-    varying: int = 0
+class Outline(NamedTuple):
+    """A page without its text, which is all it takes to choose the content."""
 
-    def is_constant(self, text: str, min_pages: int) -> bool:
-        """Whether the text belongs to the template."""
-        return self.texts[text] >= max(min_pages, CONSTANT_SHARE * self.n_pages)
+    elements: list[tuple[int, str, str]]
+    blocks: list[Block]
 
 
 def simple_tree_matching(one: Shape, other: Shape, memo: dict) -> tuple[int, dict[int, int]]:
@@ -104,107 +112,224 @@ def _layout_names(page: Page) -> list[str]:
     return [names if variety[parent, tag] <= MAX_LAYOUT_PARTS else "" for parent, tag, names in page.elements]
 
 
-def _amounts(page: Page, blocks: Iterable[tuple[int, str, bool]]) -> list[int]:
-    """How many characters of these blocks lie below each element."""
-    amounts = [0] * len(page.elements)
-    for element, text, _ in blocks:
-        amounts[element] += len(text)
-    for element in range(len(amounts) - 1, 0, -1):
-        amounts[page.elements[element][0]] += amounts[element]
-    return amounts
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 4
 
 
-def _varying(page: Page, slots: list[Slot]) -> list[int]:
-    """How many characters below each element are neither template nor links."""
-    unlinked = (block for block in page.blocks if not block[2])
-    return _amounts(page, (block for block in unlinked if not slots[block[0]].is_constant(block[1], min_pages=2)))
+def outlined(page: Page) -> tuple[Outline, list[str]]:
+    """The outline of a page and the texts of its blocks, both without the marked surroundings."""
+    marked, names = _furniture(page), _layout_names(page)
+    shown = [block for block in page.blocks if not marked[block[0]]]
+    elements = [(parent, tag, own) for (parent, tag, _), own in zip(page.elements, names, strict=True)]
+    blocks = [Block(element, len(text), linked, _hash(text)) for element, text, linked in shown]
+    return Outline(elements, blocks), [text for _, text, _ in shown]
 
 
-class Wrapper:
-    """The merged tree of some pages. Pages with the same text count once, so copies don't pass for template."""
+def _shapes(outline: Outline, known: dict[tuple, Shape]) -> list[Shape]:
+    """The shape of each element. Equal shapes are one object, kept in ``known``."""
+    below: list[list[Shape]] = [[] for _ in outline.elements]
+    shapes = []
+    for (parent, tag, names), own in zip(reversed(outline.elements), reversed(below), strict=True):
+        key = tag, names, tuple(dict.fromkeys(reversed(own))) if own else ()
+        shapes.append(known.get(key) or known.setdefault(key, Shape(*key)))
+        if parent >= 0:
+            below[parent].append(shapes[-1])
+    return shapes[::-1]
 
-    def __init__(self, pages: Sequence[Page]):
-        self._root = Slot("body", "", [])
-        self._shapes: dict[tuple, Shape] = {}
-        self._alignments: dict[tuple[Slot, Shape], dict[Shape, Slot]] = {}
-        self._pages, distinct = [], {}
-        for page in pages:
-            marked = _furniture(page)
-            page = page._replace(blocks=[block for block in page.blocks if not marked[block[0]]])
-            self._pages.append((page, self._align(page)))
-            distinct.setdefault(tuple(text for _, text, _ in page.blocks), self._pages[-1])
-
-        for page, slots in distinct.values():
-            for slot in set(slots):
-                slot.n_pages += 1
-            for slot, text in {(slots[element], text) for element, text, _ in page.blocks}:
-                slot.texts[text] += 1
-        for page, slots in distinct.values():
-            for slot, total, varying in zip(slots, _amounts(page, page.blocks), _varying(page, slots), strict=True):
-                slot.total += total
-                slot.varying += varying
-
-    def _align(self, page: Page) -> list[Slot]:
-        """The slot of each element of the page."""
-        below: list[list[Shape]] = [[] for _ in page.elements]
-        shapes = []
-        for (parent, tag, _), names, own in reversed(list(zip(page.elements, _layout_names(page), below, strict=True))):
-            key = tag, names, tuple(dict.fromkeys(reversed(own)))
-            shapes.append(self._shapes.get(key) or self._shapes.setdefault(key, Shape(*key)))
-            if parent >= 0:
-                below[parent].append(shapes[-1])
-        shapes.reverse()
-        slots, memo = [self._root], {}
-        for (parent, _, _), shape in zip(page.elements[1:], shapes[1:], strict=True):
+
+def _written(shape: Shape) -> str:
+    return json.dumps(shape, default=vars)
+
+
+def _read(layout: str) -> Shape:
+    return json.loads(layout, object_hook=lambda fields: Shape(**fields))
+
+
+def layout_of(outline: Outline) -> str:
+    """The shape of a whole page, as text."""
+    return _written(_shapes(outline, {})[0])
+
+
+def _merge(slot: Shape, shape: Shape, memo: dict) -> None:
+    pairs = simple_tree_matching(slot, shape, memo)[1]
+    inserted, place = 0, -1
+    for number, child in enumerate(shape.children):
+        if number in pairs:
+            place = pairs[number] + inserted
+            _merge(slot.children[place], child, memo)
+        else:
+            place, inserted = place + 1, inserted + 1
+            slot.children.insert(place, child)
+
+
+def merge_layouts(layouts: Iterable[str]) -> str:
+    """The wrapper of some layouts, whatever their order. It is a layout itself, so wrappers can be merged in turn."""
+    root = Shape("body", "", [])
+    for layout in sorted(set(layouts), key=lambda layout: (-len(layout), layout)):
+        _merge(root, _read(layout), {})
+    return _written(root)
+
+
+class _Aligner:
+    """Gives elements the keys of their slots. The wrapper stays as it is, so the keys hold for the whole host."""
+
+    def __init__(self, wrapper: str, host: str):
+        self._root = _hash(host)
+        self._slots = {self._root: _read(wrapper)}
+        self._known, self._alignments, self._memo = {}, {}, {}
+
+    def slots(self, outline: Outline) -> list[int]:
+        shapes, slots = _shapes(outline, self._known), [self._root]
+        for (parent, _, _), shape in zip(outline.elements[1:], shapes[1:], strict=True):
             above = slots[parent], shapes[parent]
             if above not in self._alignments:
-                self._alignments[above] = self._merge_children(*above, memo)
+                self._alignments[above] = self._place_children(*above)
             slots.append(self._alignments[above][shape])
         return slots
 
-    @staticmethod
-    def _merge_children(slot: Slot, shape: Shape, memo: dict) -> dict[Shape, Slot]:
-        pairs = simple_tree_matching(slot, shape, memo)[1]
-        placed, inserted, place = {}, 0, -1
+    def _place_children(self, key: int, shape: Shape) -> dict[Shape, int]:
+        slot, placed = self._slots[key], {}
+        pairs = simple_tree_matching(slot, shape, self._memo)[1]
         for number, child in enumerate(shape.children):
-            place = pairs[number] + inserted if number in pairs else place + 1
-            if number not in pairs:
-                slot.children.insert(place, Slot(child.tag, child.names, []))
-                inserted += 1
-            placed[child] = slot.children[place]
+            place = pairs.get(number, (number, child.tag, child.names))
+            placed[child] = own = _hash(f"{key} {place}")
+            self._slots[own] = slot.children[place] if number in pairs else Shape(child.tag, child.names, ())
         return placed
 
-    def _content_slot(self, page: Page, slots: list[Slot]) -> Slot:
+
+def align(outlines: Sequence[Outline], wrapper: str | None = None, host: str = "") -> list[list[int]]:
+    """The slot of each element of each page, in the host's wrapper or else in that of just these pages."""
+    return list(map(_Aligner(wrapper or merge_layouts(map(layout_of, outlines)), host).slots, outlines))
+
+
+class _Aligned(NamedTuple):
+    """An outline with the slot of each element."""
+
+    elements: list[tuple[int, str, str]]
+    blocks: list[Block]
+    slots: list[int]
+
+    def amounts(self, blocks: Iterable[Block]) -> dict[int, int]:
+        """How many characters of these blocks lie below each slot that has any."""
+        below, amounts = [0] * len(self.elements), {}
+        for block in blocks:
+            below[block.element] += block.size
+        for element in range(len(below) - 1, 0, -1):
+            below[self.elements[element][0]] += below[element]
+        for slot, amount in zip(self.slots, below, strict=True):
+            if amount:
+                amounts[slot] = amounts.get(slot, 0) + amount
+        return amounts
+
+    def within(self, *slots: int) -> list[bool]:
+        """Which elements lie in or below one of these slots."""
+        wanted, inside = set(slots), []
+        for (parent, _, _), slot in zip(self.elements, self.slots, strict=True):
+            inside.append(slot in wanted or (parent >= 0 and inside[parent]))
+        return inside
+
+
+# A slot's number of pages is summed under its own key. Any other sum's key is the hash of its kind and the integers
+# that say what it is about; unlike that of strings, this hash is the same in every process.
+_TEXT, _TOTAL, _VARYING = range(3)
+
+
+class Cohort:
+    """Some pages of a host, with the slots of their elements.
+
+    Pages that aren't ``counted`` add zero to their sums, so a count names every sum that the cohort needs.
+    """
+
+    def __init__(self, outlines: Sequence[Outline], slots: Sequence[list[int]], counted: Sequence[bool]):
+        self._pages = [_Aligned(*outline, own) for outline, own in zip(outlines, slots, strict=True)]
+        self._counted = list(zip(self._pages, map(int, counted), strict=True))
+        self._sums: dict[int, int] = {}
+
+    def _count_pages(self) -> Counter:
+        """How many pages have each slot, and show each text in it."""
+        sums = Counter()
+        for (_, blocks, slots), counted in self._counted:
+            keys = {hash((_TEXT, slots[block.element], block.text)) for block in blocks}.union(slots)
+            sums.update(keys if counted else dict.fromkeys(keys, 0))
+        return sums
+
+    def _count_characters(self) -> Counter:
+        """How much text lies below each slot."""
+        sums = Counter()
+        for page, counted in self._counted:
+            for kind, blocks in ((_TOTAL, page.blocks), (_VARYING, self._varying(page))):
+                for slot, amount in page.amounts(blocks).items():
+                    sums[hash((kind, slot))] += counted * amount
+        return sums
+
+    # Each of these needs the whole host's sums of those before it.
+    COUNTS = (_count_pages, _count_characters)
+
+    def learn(self, shared: Mapping[int, int], n_counts: int | None = None) -> Cohort:
+        """Take the first ``COUNTS``, or all. ``shared`` has the host's sums wherever other cohorts add to them."""
+        self._sums = dict(shared)
+        for count in self.COUNTS[:n_counts]:
+            self._sums = {**count(self), **self._sums}
+        return self
+
+    def _sum(self, *key: int) -> int:
+        return self._sums.get(hash(key), 0)
+
+    def _is_constant(self, slot: int, text: int, min_pages: int = 2) -> bool:
+        n_pages = self._sum(_TEXT, slot, text)
+        return n_pages >= min_pages and n_pages >= CONSTANT_SHARE * self._sums[slot]
+
+    def _varying(self, page: _Aligned) -> list[Block]:
+        """The blocks that are neither constant nor links."""
+        unlinked = (block for block in page.blocks if not block.linked)
+        return [block for block in unlinked if not self._is_constant(page.slots[block.element], block.text)]
+
+    def _content_slot(self, page: _Aligned) -> int:
         """Descend towards the varying text until it is spread out, or running text would be left behind."""
-        amounts, present = Counter(), {}
-        for (parent, _, _), slot, amount in zip(page.elements, slots, _varying(page, slots), strict=True):
-            amounts[slot] += amount
-            if parent >= 0 and amount:
-                present.setdefault(slots[parent], {})[slot] = None
-        slot = self._root
-        while slot.tag != "article" and (children := present.get(slot)):
-            heaviest = max(children, key=lambda child: child.varying)
-            on_average, here = heaviest.varying / slot.varying, amounts[heaviest] / amounts[slot]
-            if any(child.tag in PROSE for child in children) or max(on_average, here == 1) < DOMINANT_SHARE:
+        amounts, present = page.amounts(self._varying(page)), {}
+        usual = {slot: self._sum(_VARYING, slot) for slot in amounts}
+        for (parent, tag, _), slot in zip(page.elements, page.slots, strict=True):
+            if parent >= 0 and slot in amounts:
+                present.setdefault(page.slots[parent], {})[slot] = tag
+        slot, tag = page.slots[0], "body"
+        while tag != "article" and (children := present.get(slot)):
+            heaviest, tags = max(children, key=usual.get), list(children.values())
+            dominant = usual[heaviest] >= DOMINANT_SHARE * usual[slot] > 0 or amounts[heaviest] == amounts[slot]
+            if not dominant or not PROSE.isdisjoint(tags):
                 break
-            if heaviest.tag == "section" and sum(child.tag == "section" for child in children) > 1:
+            if children[heaviest] == "section" and tags.count("section") > 1:
                 break
-            slot = heaviest
+            slot, tag = heaviest, children[heaviest]
         return slot
 
-    def _is_template(self, text: str, slot: Slot, content: Slot) -> bool:
-        if content is self._root:
-            return slot.is_constant(text, min_pages=2)
-        mostly_varying = 2 * content.varying > content.total
-        return mostly_varying and slot.tag != "h1" and slot.is_constant(text, MIN_PAGES_WITHIN_CONTENT)
+    def _is_template(self, page: _Aligned, block: Block, content: int) -> bool:
+        slot, tag = page.slots[block.element], page.elements[block.element][1]
+        if content == page.slots[0]:
+            return self._is_constant(slot, block.text)
+        mostly_varying = 2 * self._sum(_VARYING, content) > self._sum(_TOTAL, content)
+        return mostly_varying and tag != "h1" and self._is_constant(slot, block.text, MIN_PAGES_WITHIN_CONTENT)
+
+    def _kept(self, page: _Aligned) -> list[int]:
+        inside = page.within(content := self._content_slot(page))
+        blocks = ((number, block) for number, block in enumerate(page.blocks) if inside[block.element])
+        return [number for number, block in blocks if not self._is_template(page, block, content)]
+
+    def contents(self) -> list[list[int]]:
+        """The numbers of each page's content blocks, ascending."""
+        return [self._kept(page) for page in self._pages]
+
+
+class Wrapper:
+    """All pages of a host, in memory. Pages with the same text count once, so copies don't pass for template."""
+
+    def __init__(self, pages: Sequence[Page]):
+        pairs, firsts = list(map(outlined, pages)), {}
+        self._texts = [texts for _, texts in pairs]
+        counted = [firsts.setdefault(tuple(texts), number) == number for number, texts in enumerate(self._texts)]
+        outlines = [outline for outline, _ in pairs]
+        self._cohort = Cohort(outlines, align(outlines), counted).learn({})
 
     def contents(self) -> list[list[str]]:
         """The content blocks of each page, in page order."""
-        found = []
-        for page, slots in self._pages:
-            content, inside = self._content_slot(page, slots), []
-            for (parent, _, _), slot in zip(page.elements, slots, strict=True):
-                inside.append(slot is content or (parent >= 0 and inside[parent]))
-            blocks = ((slots[element], text) for element, text, _ in page.blocks if inside[element])
-            found.append([text for slot, text in blocks if not self._is_template(text, slot, content)])
-        return found
+        pages = zip(self._texts, self._cohort.contents(), strict=True)
+        return [[texts[number] for number in kept] for texts, kept in pages]

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lapledger.llm import queries
+from lapledger.llm import html_extraction, queries
 from lapledger.llm.dom import parse_page
 from lapledger.llm.html_extraction import deal_cohorts, extract_main_text
 from lapledger.llm.wrappers import Shape, Wrapper, simple_tree_matching
@@ -35,6 +35,10 @@ def unmarked_page(seed):
     )
 
 
+def plain_page(texts, more="", tag="article"):
+    return f"<div>Our site</div><{tag}>{''.join(f'<p>{text}</p>' for text in texts)}{more}</{tag}>"
+
+
 def test_matching_keeps_order_and_prefers_the_larger_common_subtree():
     def node(tag, *children):
         return Shape(tag, "", children)
@@ -144,6 +148,32 @@ def test_an_often_repeated_row_is_spread_over_cohorts(spark):
     assert_same_rows(extract_main_text(given), expected)
 
 
+def assert_host_gives(spark, cases, **options):
+    rows = [(number, f"https://big.test/{number}", page) for number, (page, _) in enumerate(cases)]
+    expected = [(*row[:2], "\n\n".join(blocks)) for row, (_, blocks) in zip(rows, cases, strict=True)]
+    assert_same_rows(extract_main_text(frame(spark, rows, COLUMNS), **options), expected)
+
+
+def rare_templates():
+    """A host in which four articles carry a notice, and three others have a layout of their own."""
+    cases = [(plain_page(article(seed), f"<div>{NOTICE}</div>" * (seed < 4)), article(seed)) for seed in range(600)]
+    for seed in range(600, 603):
+        cases.append((f"<table><tr><td><pre>{prose(-1, 400)}</pre><td><p>{'<p>'.join(article(seed))}", article(seed)))
+    return cases
+
+
+def test_rare_templates_are_learnt_across_cohorts(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "LAYOUTS_PER_MERGE", 2)
+    assert_host_gives(spark, rare_templates())
+
+
+def test_copies_in_other_markup_count_once_across_cohorts(spark):
+    cases = [(plain_page(article(seed), f"<p>{NOTICE}"), article(seed)) for seed in range(1, 30)]
+    for name in "abcdefghij":
+        cases.append((plain_page(article(0), f"<p>{NOTICE}<ul class={name}><li>Point</ul>"), [*article(0), "Point"]))
+    assert_host_gives(spark, cases, cohort_pages=2)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], COLUMNS)).collect() == []
 
