@@ -23,9 +23,19 @@ from lapledger.llm.dom import FURNITURE_TAGS, FURNITURE_WORDS, HIDDEN, PROSE, Pa
 CONSTANT_SHARE = 0.8
 
 # Within the content, where two pages may well quote the same, it also takes this many pages to be template.
-# If most of the content is constant, the pages are near copies and none of it is.
+# Near copies count as one page. If most of the content is constant even so, none of it is template.
 MIN_PAGES_WITHIN_CONTENT = 4
 
+# A page is one of n near copies if over this share of its content is on n pages. It takes more where the content is
+# the whole page, since the template is then part of it.
+NEAR_COPY_SHARE, NEAR_COPY_SHARE_OF_PAGE = 0.5, 0.8
+
+# An edited block is recognised by this many characters at either end.
+END_CHARS = 32
+
+# Less text than this may be a mere label, date or counter.
+MIN_RUNNING_CHARS = 80
+
 # The content slot is narrowed to a child that holds this share of its varying text.
 DOMINANT_SHARE = 0.7
 
@@ -43,12 +53,14 @@ class Shape:
 
 
 class Block(NamedTuple):
-    """A block of a page, with the length and the hash of its text."""
+    """A block of a page, with the length of its text and the hashes of that text and its two ends."""
 
     element: int
     size: int
     linked: bool
     text: int
+    opening: int
+    ending: int
 
 
 class Outline(NamedTuple):
@@ -121,7 +133,10 @@ def outlined(page: Page) -> tuple[Outline, list[str]]:
     marked, names = _furniture(page), _layout_names(page)
     shown = [block for block in page.blocks if not marked[block[0]]]
     elements = [(parent, tag, own) for (parent, tag, _), own in zip(page.elements, names, strict=True)]
-    blocks = [Block(element, len(text), linked, _hash(text)) for element, text, linked in shown]
+    blocks = [
+        Block(element, len(text), linked, _hash(text), _hash(text[:END_CHARS]), _hash(text[-END_CHARS:]))
+        for element, text, linked in shown
+    ]
     return Outline(elements, blocks), [text for _, text, _ in shown]
 
 
@@ -209,6 +224,11 @@ class _Aligned(NamedTuple):
     blocks: list[Block]
     slots: list[int]
 
+    @property
+    def unlinked(self) -> list[Block]:
+        """The blocks that aren't mostly links."""
+        return [block for block in self.blocks if not block.linked]
+
     def amounts(self, blocks: Iterable[Block]) -> dict[int, int]:
         """How many characters of these blocks lie below each slot that has any."""
         below, amounts = [0] * len(self.elements), {}
@@ -231,7 +251,14 @@ class _Aligned(NamedTuple):
 
 # A slot's number of pages is summed under its own key. Any other sum's key is the hash of its kind and the integers
 # that say what it is about; unlike that of strings, this hash is the same in every process.
-_TEXT, _TOTAL, _VARYING = range(3)
+_TEXT, _END, _VARYING, _ORIGINALS, _BALANCE = range(5)
+
+# The weight of a page without near copies. Weights are integers so that the order of adding them doesn't matter.
+_WHOLE = 1 << 32
+
+
+def _size(blocks: Iterable[Block]) -> int:
+    return sum(block.size for block in blocks)
 
 
 class Cohort:
@@ -246,24 +273,41 @@ class Cohort:
         self._sums: dict[int, int] = {}
 
     def _count_pages(self) -> Counter:
-        """How many pages have each slot, and show each text in it."""
+        """How many pages have each slot, and show each text and each end of a text in it."""
         sums = Counter()
         for (_, blocks, slots), counted in self._counted:
-            keys = {hash((_TEXT, slots[block.element], block.text)) for block in blocks}.union(slots)
+            keys = set(slots)
+            for element, _, _, text, opening, ending in blocks:
+                slot = slots[element]
+                keys.update((hash((_TEXT, slot, text)), hash((_END, slot, opening)), hash((_END, slot, ending))))
             sums.update(keys if counted else dict.fromkeys(keys, 0))
         return sums
 
     def _count_characters(self) -> Counter:
-        """How much text lies below each slot."""
+        """How much varying text lies below each slot."""
+        sums = Counter()
+        for page, counted in self._counted:
+            amounts = page.amounts(self._varying(page))
+            for slot in set(page.slots):
+                sums[hash((_VARYING, slot))] += counted * amounts.get(slot, 0)
+        return sums
+
+    def _count_originals(self) -> Counter:
+        """The weight of the pages with each slot and repeated text, and how far varying content outweighs the rest."""
         sums = Counter()
         for page, counted in self._counted:
-            for kind, blocks in ((_TOTAL, page.blocks), (_VARYING, self._varying(page))):
-                for slot, amount in page.amounts(blocks).items():
-                    sums[hash((kind, slot))] += counted * amount
+            inside = page.within(content := self._content_slot(page))
+            weight = counted * -(-_WHOLE // self._n_near_copies(page, inside))
+            texts = {(page.slots[block.element], block.text) for block in page.blocks}
+            for key in (*zip(set(page.slots)), *(key for key in texts if self._sum(_TEXT, *key) > 1)):
+                sums[hash((_ORIGINALS, *key))] += weight
+            total = _size(block for block in page.blocks if inside[block.element])
+            varying = _size(block for block in self._varying(page) if inside[block.element])
+            sums[hash((_BALANCE, content))] += weight * (2 * varying - total) // max(total, 1)
         return sums
 
     # Each of these needs the whole host's sums of those before it.
-    COUNTS = (_count_pages, _count_characters)
+    COUNTS = (_count_pages, _count_characters, _count_originals)
 
     def learn(self, shared: Mapping[int, int], n_counts: int | None = None) -> Cohort:
         """Take the first ``COUNTS``, or all. ``shared`` has the host's sums wherever other cohorts add to them."""
@@ -275,18 +319,46 @@ class Cohort:
     def _sum(self, *key: int) -> int:
         return self._sums.get(hash(key), 0)
 
-    def _is_constant(self, slot: int, text: int, min_pages: int = 2) -> bool:
+    def _is_constant(self, slot: int, text: int) -> bool:
         n_pages = self._sum(_TEXT, slot, text)
-        return n_pages >= min_pages and n_pages >= CONSTANT_SHARE * self._sums[slot]
+        return n_pages >= 2 and n_pages >= CONSTANT_SHARE * self._sums[slot]
 
     def _varying(self, page: _Aligned) -> list[Block]:
         """The blocks that are neither constant nor links."""
         unlinked = (block for block in page.blocks if not block.linked)
         return [block for block in unlinked if not self._is_constant(page.slots[block.element], block.text)]
 
+    def _n_near_copies(self, page: _Aligned, inside: list[bool]) -> int:
+        """On how many pages most of this page's content is found, leaving aside slots that never vary."""
+        blocks = [block for block in page.unlinked if inside[block.element]]
+        telling = [block for block in blocks if self._sum(_VARYING, page.slots[block.element])]
+        if _size(telling) >= (1 if inside[0] else MIN_RUNNING_CHARS):
+            blocks = telling
+        spread = Counter()
+        for element, size, _, _, opening, ending in blocks:
+            slot = page.slots[element]
+            spread[max(1, self._sum(_END, slot, opening), self._sum(_END, slot, ending))] += size
+        needed = (NEAR_COPY_SHARE_OF_PAGE if inside[0] else NEAR_COPY_SHARE) * spread.total()
+        for n_pages in sorted(spread, reverse=True):
+            if (needed := needed - spread[n_pages]) < 0:
+                return n_pages
+        return 1
+
     def _content_slot(self, page: _Aligned) -> int:
-        """Descend towards the varying text until it is spread out, or running text would be left behind."""
-        amounts, present = page.amounts(self._varying(page)), {}
+        """Where the varying text gathers. A page with next to none uses its article, or the host's usual slot."""
+        varying = self._varying(page)
+        if (size := _size(varying)) >= MIN_RUNNING_CHARS:
+            return self._descend(page, varying)
+        shown = page.amounts(page.unlinked)
+        tagged = zip(page.slots, page.elements, strict=True)
+        if articles := [slot for slot, (_, tag, _) in tagged if tag == "article" and shown.get(slot, 0) > size]:
+            return max(articles, key=lambda slot: (self._sum(_VARYING, slot), shown[slot]))
+        usual = [block for block in page.unlinked if self._sum(_VARYING, page.slots[block.element])]
+        return self._descend(page, usual or varying)
+
+    def _descend(self, page: _Aligned, blocks: list[Block]) -> int:
+        """Descend towards these blocks until they are spread out, or running text would be left behind."""
+        amounts, present = page.amounts(blocks), {}
         usual = {slot: self._sum(_VARYING, slot) for slot in amounts}
         for (parent, tag, _), slot in zip(page.elements, page.slots, strict=True):
             if parent >= 0 and slot in amounts:
@@ -304,10 +376,12 @@ class Cohort:
 
     def _is_template(self, page: _Aligned, block: Block, content: int) -> bool:
         slot, tag = page.slots[block.element], page.elements[block.element][1]
+        weight = self._sum(_ORIGINALS, slot, block.text)
+        if weight < 2 * _WHOLE or weight < CONSTANT_SHARE * self._sum(_ORIGINALS, slot):
+            return False
         if content == page.slots[0]:
-            return self._is_constant(slot, block.text)
-        mostly_varying = 2 * self._sum(_VARYING, content) > self._sum(_TOTAL, content)
-        return mostly_varying and tag != "h1" and self._is_constant(slot, block.text, MIN_PAGES_WITHIN_CONTENT)
+            return True
+        return self._sum(_BALANCE, content) > 0 and tag != "h1" and weight >= MIN_PAGES_WITHIN_CONTENT * _WHOLE
 
     def _kept(self, page: _Aligned) -> list[int]:
         inside = page.within(content := self._content_slot(page))

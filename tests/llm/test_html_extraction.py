@@ -9,7 +9,7 @@ from lapledger.llm import html_extraction, queries
 from lapledger.llm.dom import parse_page
 from lapledger.llm.html_extraction import deal_cohorts, extract_main_text
 from lapledger.llm.wrappers import Shape, Wrapper, simple_tree_matching
-from tests.llm.corpus import frame, prose, with_clashes
+from tests.llm.corpus import edited, frame, prose, with_clashes
 from tests.support.compare import assert_same_rows
 
 COLUMNS = "page_id bigint, url string, html string"
@@ -64,6 +64,43 @@ def test_near_copies_keep_the_paragraphs_they_share():
     assert contents(*pages) == texts
 
 
+def editions(tag):
+    """An original and ten near copies, which leave it no text of its own."""
+    texts = [article(3), *([*article(3), f"Edition {number}"] for number in range(10))]
+    return [(plain_page(own, tag=tag), own) for own in texts]
+
+
+def near_copies_with_a_list(n_edits):
+    """Six near copies, the only pages with a subheading and a list, among twelve other articles."""
+    cases = [(plain_page(article(seed), f"<p>{NOTICE}"), article(seed)) for seed in range(10, 22)]
+    for number in range(6):
+        own = [" ".join(edited(prose(seed, 60), 10 * number + seed, n_edits).split()) for seed in range(5)]
+        own.append(f"Edition {number}")
+        page = plain_page(own, f"<h2>Steps</h2><ul><li>One<li>Two</ul><p>{NOTICE}")
+        cases.append((page, [*own, "Steps", "One", "Two"]))
+    return cases
+
+
+def assert_contents(cases):
+    assert contents(*(page for page, _ in cases)) == [blocks for _, blocks in cases]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_the_original_of_near_copies_keeps_its_article(tag):
+    assert_contents(editions(tag))
+    assert_contents([(plain_page(own, tag=tag), own) for own in (article(3), article(3), article(3) + article(7))])
+
+
+@pytest.mark.parametrize("n_edits", [0, 2])
+def test_near_copies_keep_their_lists_and_subheadings(n_edits):
+    assert_contents(near_copies_with_a_list(n_edits))
+
+
+def test_a_notice_goes_even_if_most_pages_are_near_copies():
+    texts = [*([*article(3), f"Edition {number}"] for number in range(40)), *map(article, range(10, 15))]
+    assert_contents([(plain_page(own, f"<p>{NOTICE}"), own) for own in texts])
+
+
 def test_marked_surroundings_go_even_though_they_vary():
     def page(seed):
         return (
@@ -174,6 +211,13 @@ def test_copies_in_other_markup_count_once_across_cohorts(spark):
     assert_host_gives(spark, cases, cohort_pages=2)
 
 
+def test_near_copies_count_once_across_cohorts(spark):
+    hosts = {"one": editions("article"), "two": editions("div"), "three": near_copies_with_a_list(2)}
+    cases = [(None, f"https://{host}.test/", *case) for host, own in hosts.items() for case in own]
+    found = extract_main_text(frame(spark, [case[:3] for case in cases], COLUMNS), cohort_pages=2)
+    assert_same_rows(found, [(*case[:2], "\n\n".join(case[3])) for case in cases])
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], COLUMNS)).collect() == []
 
