@@ -2,7 +2,7 @@
 
 Each page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and what doesn't match is added as an
 optional part (Zhai and Liu, 2005). Text that a *slot* of the wrapper shows on nearly all pages is template. The content
-is the varying text in the slot where most of it gathers.
+is the varying text in the slot where most of it gathers, with the title and running text beside that slot.
 
 Every decision rests on sums over the host's pages, so the pages can be counted in *cohorts* and the sums added up.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -229,6 +229,10 @@ class _Aligned(NamedTuple):
         """The blocks that aren't mostly links."""
         return [block for block in self.blocks if not block.linked]
 
+    def slots_of(self, tags: Container[str]) -> list[int]:
+        """The slots of the elements with one of these tags."""
+        return [slot for slot, (_, tag, _) in zip(self.slots, self.elements, strict=True) if tag in tags]
+
     def amounts(self, blocks: Iterable[Block]) -> dict[int, int]:
         """How many characters of these blocks lie below each slot that has any."""
         below, amounts = [0] * len(self.elements), {}
@@ -350,8 +354,7 @@ class Cohort:
         if (size := _size(varying)) >= MIN_RUNNING_CHARS:
             return self._descend(page, varying)
         shown = page.amounts(page.unlinked)
-        tagged = zip(page.slots, page.elements, strict=True)
-        if articles := [slot for slot, (_, tag, _) in tagged if tag == "article" and shown.get(slot, 0) > size]:
+        if articles := [slot for slot in page.slots_of({"article"}) if shown.get(slot, 0) > size]:
             return max(articles, key=lambda slot: (self._sum(_VARYING, slot), shown[slot]))
         usual = [block for block in page.unlinked if self._sum(_VARYING, page.slots[block.element])]
         return self._descend(page, usual or varying)
@@ -383,10 +386,42 @@ class Cohort:
             return True
         return self._sum(_BALANCE, content) > 0 and tag != "h1" and weight >= MIN_PAGES_WITHIN_CONTENT * _WHOLE
 
+    def _title(self, page: _Aligned, body: list[int]) -> list[int]:
+        """The last main heading before a body that has none, unless it is template."""
+        headings = [number for number, block in enumerate(page.blocks) if page.elements[block.element][1] == "h1"]
+        if not set(body).isdisjoint(headings):
+            return []
+        before = (number for number in headings if number < body[0])
+        return [number for number in before if not self._is_template(page, page.blocks[number], page.slots[0])][-1:]
+
+    def _beside(self, page: _Aligned, content: int, body: list[int]) -> list[int]:
+        """The blocks that belong with the body: its title and, unless it is an ``article``, the page's own text.
+
+        Labels and counters vary too, so short bare text counts only before the body, where titles and bylines are.
+        """
+        found = self._title(page, body)
+        if page.elements[page.slots.index(content)][1] == "article":
+            return found
+        lead = range(found[0] if found else body[0], body[0])
+        prose = page.within(*page.slots_of(PROSE))
+        for number, (element, size, linked, text, _, _) in enumerate(page.blocks):
+            slot = page.slots[element]
+            if linked or self._sum(_ORIGINALS, slot, text) >= 2 * _WHOLE:
+                continue
+            varies = self._sum(_VARYING, slot) or not self._is_constant(slot, text)
+            running = size >= MIN_RUNNING_CHARS or page.elements[element][1] in PROSE
+            compared = self._sums[slot] > 1 and (prose[element] or number < body[0])
+            if number in lead or (varies and (running or compared)):
+                found.append(number)
+        return found
+
     def _kept(self, page: _Aligned) -> list[int]:
         inside = page.within(content := self._content_slot(page))
-        blocks = ((number, block) for number, block in enumerate(page.blocks) if inside[block.element])
-        return [number for number, block in blocks if not self._is_template(page, block, content)]
+        body = [number for number, block in enumerate(page.blocks) if inside[block.element]]
+        kept = {number for number in body if not self._is_template(page, page.blocks[number], content)}
+        if 0 < len(body) < len(page.blocks):
+            kept.update(self._beside(page, content, body))
+        return sorted(kept)
 
     def contents(self) -> list[list[int]]:
         """The numbers of each page's content blocks, ascending."""

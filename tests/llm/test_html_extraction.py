@@ -101,6 +101,25 @@ def test_a_notice_goes_even_if_most_pages_are_near_copies():
     assert_contents([(plain_page(own, f"<p>{NOTICE}"), own) for own in texts])
 
 
+def articles_in_sibling_parts(title_tag):
+    cases = []
+    for seed in range(6):
+        title, lead, ending = prose(seed, 4), prose(50 + seed, 20), prose(70 + seed, 8)
+        body = [prose(100 * seed + number, 30) for number in range(100, 110)]
+        page = (
+            f"<div>Our site</div><div class=top><{title_tag}>{title}</{title_tag}></div><div class=lead>{lead}</div>"
+            f"<div class=text><p>{'<p>'.join(body)}</div><div class=end><p>{ending}</div>"
+            f"<div class=more><p><a href=x>{prose(90 + seed, 20)}</a><p>{NOTICE}</div><div id=hits>Visitor {seed}</div>"
+        )
+        cases.append((page, [title, lead, *body, ending]))
+    return cases
+
+
+@pytest.mark.parametrize("title_tag", ["h1", "span"])
+def test_title_and_running_text_beside_the_body_stay(title_tag):
+    assert_contents(articles_in_sibling_parts(title_tag))
+
+
 def test_marked_surroundings_go_even_though_they_vary():
     def page(seed):
         return (
