@@ -1,7 +1,8 @@
 """Unpacking one ZIP file on storage, however large it or its members are.
 
-Each member is streamed to shared storage by a task of its own, since a deflated stream can't be split. Tasks open the
-files through Arrow, so both addresses must be local or of a kind that Arrow knows, such as ``hdfs``, ``s3`` or ``gs``.
+A table file that lists its pieces (see ``zip_pieces``) is inflated by one task per piece. Any other member is streamed
+to shared storage by a task of its own, since a plain deflated stream can't be split. Tasks open the files through
+Arrow, so both addresses must be local or of a kind that Arrow knows, such as ``hdfs``, ``s3`` or ``gs``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import shutil
 import sys
 import uuid
 import zipfile
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,38 +23,74 @@ from pyspark.sql import SparkSession
 from lapledger.runtime import storage
 from lapledger.runtime.task_files import COPY_BYTES, located
 from lapledger.sources.exports import TABLE_PATH, TABLE_SUFFIX
+from lapledger.sources.zip_pieces import inflate_piece, joined_checksum, piece_ranges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _count_entries(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _list_entries(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     system, path = located(uri)
     with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-        yield from (pa.record_batch({"n_entries": [len(archive.infolist())]}) for _ in batches)
+        for entry in (entry for _ in batches for entry in archive.infolist()):
+            is_last = archive.getinfo(entry.filename) is entry
+            is_table = is_last and entry.file_size and re.fullmatch(TABLE_PATH, entry.filename)
+            table = entry.filename.removesuffix(TABLE_SUFFIX) if is_table else ""
+            values = table, len(piece_ranges(entry)) if is_table else 0, entry.CRC, entry.file_size
+            yield pa.record_batch([[value] for value in values], ["table_name", "n_pieces", "crc", "length"])
+
 
+def _unpack(uri: str, folder: str, number: int, piece: int | None, wanted: bool) -> tuple[int, int]:
+    """Read a piece of the numbered entry, or all of it, and return its checksum and length.
 
-def _unpack_entries(batches: Iterable[pa.RecordBatch], uri: str, folder: str) -> Iterator[pa.RecordBatch]:
-    """Check the numbered entries, and copy out the table files. Each attempt writes under new names."""
-    (system, path), (target_system, target_folder) = located(uri), located(folder)
+    If wanted, it becomes a part file with a header in the entry's own folder.
+    """
+    (system, path), (target_system, parts) = located(uri), located(f"{folder}/{number}")
+    # Readers ignore this name, so an attempt that dies midway leaves nothing that counts as data.
+    unfinished = f"{parts}/_unpacking-{uuid.uuid4().hex}"
+    if wanted:
+        target_system.create_dir(parts)
     with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-        for entry in (archive.infolist()[number] for batch in batches for number in batch["id"].to_pylist()):
-            is_last = archive.getinfo(entry.filename) is entry
-            is_table, copy = is_last and entry.file_size and re.fullmatch(TABLE_PATH, entry.filename), uuid.uuid4().hex
-            target = target_system.open_output_stream(f"{target_folder}/{copy}") if is_table else pa.MockOutputStream()
-            with target, archive.open(entry) as member:
+        entry = archive.infolist()[number]
+        target = target_system.open_output_stream(unfinished) if wanted else pa.MockOutputStream()
+        with target, archive.open(entry) as member:
+            if piece is None:
                 shutil.copyfileobj(member, target, COPY_BYTES)
-            if is_table:
-                yield pa.record_batch({"table_name": [entry.filename.removesuffix(TABLE_SUFFIX)], "copy": [copy]})
+                checksum = entry.CRC, entry.file_size
+            else:
+                ranges = piece_ranges(entry)
+                inflate_piece(file, entry, *ranges[0], target)
+                checksum = inflate_piece(file, entry, *ranges[piece], target)
+    if wanted:
+        target_system.move(unfinished, f"{parts}/part-{piece or 0:05}{TABLE_SUFFIX}")
+    return checksum
+
+
+def _unpack_each(batches: Iterable[pa.RecordBatch], work: list[tuple]) -> Iterator[pa.RecordBatch]:
+    for task in (task for batch in batches for task in batch["id"].to_pylist()):
+        crc, length = _unpack(*work[task])
+        yield pa.record_batch({"task": [task], "crc": [crc], "length": [length]})
 
 
 def unpack_large_archive(spark: SparkSession, uri: str, folder: str) -> dict[str, str]:
-    """Unpack an archive's table files into a folder, and return their addresses by table name.
+    """Unpack an archive's table files into a folder, and return each table's file or folder of parts by its name.
 
     Fails unless every entry, table or not, unpacks with the right checksum.
     """
     uri, folder = storage.qualified(spark, uri), storage.qualified(spark, folder)
-    one_task = spark.range(1, numPartitions=1)
-    [(n_entries,)] = one_task.mapInArrow(partial(_count_entries, uri=uri), "n_entries bigint").collect()
-    entries = spark.range(n_entries, numPartitions=max(n_entries, 1))
-    copies = entries.mapInArrow(partial(_unpack_entries, uri=uri, folder=folder), "table_name string, copy string")
-    return {table: storage.child(folder, copy) for table, copy in copies.collect()}
+    columns = "table_name string, n_pieces bigint, crc bigint, length bigint"
+    entries = spark.range(1, numPartitions=1).mapInArrow(partial(_list_entries, uri=uri), columns).collect()
+    folder, work, found = storage.child(folder, uuid.uuid4().hex), [], {}
+    for number, (table, n_pieces, _, _) in enumerate(entries):
+        pieces = range(n_pieces) if n_pieces > 1 else [None]
+        work += [(uri, folder, number, piece, bool(table) and piece != 0) for piece in pieces]
+        if table:
+            parts = storage.child(folder, str(number))
+            found[table] = parts if n_pieces > 1 else storage.child(parts, f"part-00000{TABLE_SUFFIX}")
+    tasks, checksums = spark.range(len(work), numPartitions=max(len(work), 1)), defaultdict(list)
+    done = tasks.mapInArrow(partial(_unpack_each, work=work), "task bigint, crc bigint, length bigint").collect()
+    for (_, _, number, _, _), (_, crc, length) in zip(work, sorted(done), strict=True):
+        checksums[number].append((crc, length))
+    for number, entry in enumerate(entries):
+        if joined_checksum(checksums[number]) != (entry.crc, entry.length):
+            raise zipfile.BadZipFile(f"bad checksum for table {entry.table_name!r}")
+    return found
