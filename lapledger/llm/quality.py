@@ -30,7 +30,8 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 STATISTICS = tuple("n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals n_digits".split())
 
-# Each statistic under a transformation that evens out its variance, and the smallest difference worth noticing in it.
+# Each statistic under a transformation that evens out its variance, and the unit in which the first fit sees it.
+# The differences that count in the verdict are measured from each language's own spread.
 FEATURES = {
     "ln(word_chars / n_words)": 0.07,
     "sqrt(n_symbols / n_words)": 0.06,
@@ -40,6 +41,9 @@ FEATURES = {
     "asin(sqrt(n_digits / word_chars))": 0.12,
 }
 
+# The least variance in those units: just enough that one stray symbol in fifty words doesn't reject a text by itself.
+RIDGE = 0.16
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -138,10 +142,15 @@ def _fit_norms(measured: DataFrame, rules: QualityRules) -> Callable[[DataFrame]
         priors = scratch.materialize(sources.join(languages, "language"), "priors")
 
         def leaning_on_language(fits: DataFrame) -> DataFrame:
-            return estimator.inverted(shrink(fits, priors, rules.language_weight)).select("group", "center", "inverse")
-
-        initial = scratch.materialize(leaning_on_language(raw), "initial")
-        norms = materialize(leaning_on_language(estimator.reweight(attach(vectors, initial))), "quality-norms")
+            return shrink(fits, priors, rules.language_weight)
+
+        inverted = "group", "center", "inverse"
+        coarse = scratch.materialize(estimator.inverted(raw).select(*inverted), "coarse")
+        floors = estimator.variance_floors(attach(vectors.selectExpr("language AS group", "vector"), coarse))
+        floors = sources.join(floors.withColumnRenamed("group", "language"), "language")
+        initial = scratch.materialize(estimator.inverted(leaning_on_language(raw)).select(*inverted), "initial")
+        final = leaning_on_language(estimator.reweight(attach(vectors, initial))).join(floors, "group", "left")
+        norms = materialize(estimator.floored(final, RIDGE).select(*inverted), "quality-norms")
     return lambda rows: attach(rows, norms)
 
 

@@ -4,6 +4,7 @@
 ``center`` and ``scatter`` (row by row). Vectors must be scaled so that a difference of 1 is barely worth noticing:
 the identity is added to every scatter before it is inverted, which keeps distances finite where most points agree
 exactly (Boudt et al., "The minimum regularized covariance determinant estimator", 2020).
+That is a coarse floor for finding the bulk of the points; ``variance_floors`` then measures a finer one from them.
 
 Fits stay in tables and points are summed before every shuffle, so neither the number nor the size of groups matters.
 """
@@ -28,6 +29,9 @@ SHELLS_PER_DOUBLING = 8
 
 REWEIGHTING_SHARE = 0.975
 
+# Spread is measured at this quantile of the deviations. Their median is zero for a statistic that few points show.
+SPREAD_SHARE = 0.99
+
 # The fits of up to this many groups, a kilobyte or so each, are broadcast whole.
 MAX_BROADCAST_GROUPS = 20_000
 
@@ -68,12 +72,12 @@ class MinimumCovarianceDeterminant:
         terms = (f"{1 + (i < j)} * inverse[{i * len(gap) + j}] * {gap[i]} * {gap[j]}" for i, j in self._pairs)
         return F.expr(f"abs({' + '.join(terms)})")
 
-    def inverted(self, fits: DataFrame) -> DataFrame:
+    def inverted(self, fits: DataFrame, ridge: float = 1.0) -> DataFrame:
         """Add the ``inverse`` and the ``log_determinant`` of each fit's regularised scatter."""
         size = len(self._axes)
 
         def invert(scatters: pa.Array) -> pa.Array:
-            matrices = scatters.flatten().to_numpy().reshape(-1, size, size) + np.eye(size)
+            matrices = scatters.flatten().to_numpy().reshape(-1, size, size) + ridge * np.eye(size)
             offsets = np.arange(len(matrices) + 1, dtype=np.int32) * size * size
             inverses = pa.ListArray.from_arrays(offsets, np.linalg.inv(matrices).ravel())
             log_determinants = np.linalg.slogdet(matrices)[1]
@@ -98,10 +102,28 @@ class MinimumCovarianceDeterminant:
 
     def reweight(self, fitted_points: DataFrame) -> DataFrame:
         """Fit again to all points that their inverted fits find ordinary. A group without any is left out."""
-        limit = chi_square.quantile(REWEIGHTING_SHARE, len(self._axes))
-        ordinary = fitted_points.where(self.squared_distance() <= limit)
+        ordinary = self._ordinary(fitted_points)
         return ordinary.groupBy("group").agg(*self._sums()).selectExpr("group", *self._fit(REWEIGHTING_SHARE))
 
+    def variance_floors(self, fitted_points: DataFrame) -> DataFrame:
+        """Each group's ``floors``: per axis, the variance of a normal with the spread of all its ordinary points."""
+        gaps = "posexplode(zip_with(vector, center, (value, middle) -> abs(value - middle))) AS (axis, gap)"
+        cells = self._ordinary(fitted_points).selectExpr("group", gaps)
+        counts = cells.groupBy("group", "axis", F.expr("rint(32 * gap) / 32 AS gap")).count()
+        spreads = (f"percentile(gap, {SPREAD_SHARE}, count) FILTER (WHERE axis = {i})" for i in self._axes)
+        variances = (f"pow({spread}, 2) / {chi_square.quantile(SPREAD_SHARE, 1)}D" for spread in spreads)
+        return counts.groupBy("group").agg(F.expr(f"array({', '.join(variances)}) AS floors"))
+
+    def floored(self, fits: DataFrame, ridge: float) -> DataFrame:
+        """Invert fits with their ``floors`` plus ``ridge`` in place of the identity, wherever that is finer."""
+        step = len(self._axes) + 1
+        floor = f"IF(place % {step} = 0, least(floors[int(place / {step})], {1 - ridge}D), 0D)"
+        raised = fits.withColumn("scatter", F.expr(f"transform(scatter, (cell, place) -> cell + {floor})"))
+        return self.inverted(raised, ridge)
+
+    def _ordinary(self, fitted_points: DataFrame) -> DataFrame:
+        return fitted_points.where(self.squared_distance() <= chi_square.quantile(REWEIGHTING_SHARE, len(self._axes)))
+
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._terms.items()]
 

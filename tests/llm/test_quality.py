@@ -36,15 +36,30 @@ def table_like(seed):
     return prose(seed, 120).replace(" ", " | ")
 
 
+def with_digits(seed, percent):
+    # Deliberately corrupted for the test.
+    text = prose(seed, 200)
+    n_numbers = len("".join(text.split())) * percent // (100 - percent) // 5
+    return " ".join([text, *(str(10_000 + number) for number in range(n_numbers))])
+
+
+def with_repeated_lines(seed):
+    # Deliberately corrupted for the test: nearly half of the lines repeat an earlier one.
+    return prose(seed, 600).replace("\n", "\nagain\n")
+
+
 KINDS = {
     "clean": [(prose(seed, 60 + 7 * seed), "en", "news") for seed in range(500)],
     "long": [(prose(1, 200_000), "en", "news")],
     "table": [(table_like(seed), "en", "news") for seed in range(40)],
     "shouting": [(prose(seed, 100).upper(), "en", "news") for seed in range(5)],
+    "digits": [(with_digits(seed, 40), "en", "news") for seed in range(3)],
+    "repeated lines": [(with_repeated_lines(seed), "en", "news") for seed in range(3)],
     "copied junk": [(table_like(99), "en", "mirror")] * 700,
     "among copies": [(prose(seed, 90), "en", "mirror") for seed in range(3)],
     "lone junk": [(table_like(98), "en", None)],
-    "usual here": [(table_like(seed), "tables", "wiki") for seed in range(30)],
+    "usual here": [(table_like(seed), "tables", "wiki") for seed in range(30)]
+    + [(with_digits(seed, 15 * (seed % 10 == 0)), "figures", "news") for seed in range(100)],
     "no language": [(prose(7, 80), None, None)],
     "odd": [(text, "en", "news") for text in ODD_TEXTS],
 }
