@@ -27,7 +27,8 @@ def _winners(raw: DataFrame, table: str, per: Sequence[str]) -> tuple[DataFrame,
     schema = ROW_TABLES[table]
     typed = {name: f"typed_{name}" for name in NATURAL_KEYS[table] if is_text(raw.schema[name])}
     key = [typed.get(name, name) for name in NATURAL_KEYS[table]]
-    precedence = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in [ARRIVAL, *schema])
+    compared = [ARRIVAL, *(name for name in schema if name in raw.columns)]
+    precedence = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in compared)
     winners = (
         raw.selectExpr("*", *(f"{convert(name, schema[name])} AS {added}" for name, added in typed.items()))
         .where(" AND ".join(f"{name} IS NOT NULL" for name in key))
@@ -46,7 +47,8 @@ def latest_versions(raw: DataFrame, table: str) -> DataFrame:
 def current_rows(raw: DataFrame, table: str, per: Sequence[str] = ()) -> DataFrame:
     """The current version of every fact, or one for each value of ``per``, typed.
 
-    Rows with a null in the natural key are left out.
+    Rows with a null in the natural key are left out. ``raw`` may lack the table's last columns, since those only
+    decide between versions that agree in all the others.
     """
     winners, typed = _winners(raw, table, per)
     keyed = winners.selectExpr(*(f"{identifier(typed.get(name, name))} AS {identifier(name)}" for name in raw.columns))

@@ -1,16 +1,29 @@
-"""Passes on the track, counted without ever pairing up the cars of a race."""
+"""Passes on the track.
+
+A race of ordinary size is shuffled once and counted within its task. Larger ones are spread over the cluster, and
+counted without ever pairing up their cars.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.catalog import ENTRY
+from lapledger.catalog import ARRIVAL, ENTRY
+from lapledger.operators.membership import KeyFilter
 from lapledger.operators.ordered import OrderedGroups, group_sum, min_before, previous, sum_before
 from lapledger.operators.skew import HotKeys
+from lapledger.operators.versions import current_rows
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import shuffle_partitions
 from lapledger.sources.landed import Landing
 
+# A race is of ordinary size up to this many cars, delivered laps and delivered pit stops.
+MAX_ORDINARY_CARS, MAX_ORDINARY_LAPS, MAX_ORDINARY_STOPS = 64, 50_000, 2_000
+
+# About this many laps are sorted by one task, which fits its memory.
+LAPS_PER_TASK = 1_000_000
+
 _FIELD = ["race_id", "lap"]
 _MOVE = [*_FIELD, "start_place", "position"]
 
@@ -37,26 +50,74 @@ def _passes(moves: DataFrame, hot_races: HotKeys) -> DataFrame:
     )
 
 
+def _driven(laps: DataFrame, hot_entries: HotKeys) -> DataFrame:
+    """The current laps that have a ``position``, and a ``start_place`` from the lap before."""
+    placed = current_rows(laps, "lap_times").select(*ENTRY, "lap", "position").where("position > 0")
+    ordered = OrderedGroups(ENTRY, ["lap"], hot_entries).annotate(
+        placed, lap_before=previous("lap"), start_place=previous("position")
+    )
+    return ordered.where("lap_before >= 1 AND lap_before + 1 = lap").drop("lap_before")
+
+
+def _totals(contested: DataFrame) -> DataFrame:
+    return contested.groupBy(*ENTRY).agg(
+        F.expr("count(*) AS laps_contested"),
+        F.expr("sum(made) AS passes_made"),
+        F.expr("sum(suffered) AS passes_suffered"),
+    )
+
+
+def _in_ordinary_races(laps: DataFrame, stops: DataFrame, tasks: int) -> DataFrame:
+    """The totals of each entry, by comparing each car with its field. All steps share one shuffle by race."""
+    driven = _driven(laps.repartition(tasks, "race_id"), HotKeys(list(ENTRY), MAX_ORDINARY_LAPS))
+    stopped = (
+        current_rows(stops.repartition(tasks, "race_id"), "pit_stops")
+        .groupBy(F.col("race_id").alias("stopped_in"))
+        .agg(F.expr("collect_set(struct(lap, driver_id)) AS stops"))
+    )
+    in_pits = F.expr("race_id = stopped_in AND array_contains(stops, struct(lap, driver_id))")
+    cars = F.expr("collect_list(struct(driver_id, start_place, position)) AS cars")
+    fields = driven.join(stopped, in_pits, "left_anti").groupBy(*_FIELD).agg(cars)
+    made = "size(filter(cars, rival -> car.start_place > rival.start_place AND car.position < rival.position))"
+    suffered = "size(filter(cars, rival -> car.start_place < rival.start_place AND car.position > rival.position))"
+    counted = f"struct(car.driver_id AS driver_id, {made} AS made, {suffered} AS suffered)"
+    return _totals(fields.selectExpr("race_id", f"inline(transform(cars, car -> {counted}))"))
+
+
+def _in_large_races(laps: DataFrame, stops: DataFrame, hot_races: HotKeys, hot_entries: HotKeys) -> DataFrame:
+    """The totals of each entry, without gathering a race, a field or an entry in one task."""
+    driven = _driven(hot_entries.gather(laps), hot_entries)
+    contested = driven.join(current_rows(stops, "pit_stops"), [*ENTRY, "lap"], "left_anti")
+    contested = materialize(contested, "contested-laps")
+    moves = materialize(contested.groupBy(*_MOVE).agg(F.count("*").alias("n_cars")), "moves")
+    return _totals(contested.join(materialize(_passes(moves, hot_races), "passes"), _MOVE))
+
+
+def _large_races(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """The ids of the races that exceed the ordinary size."""
+    entries = laps.groupBy(*ENTRY).agg(F.count("*").alias("n_laps"))
+    sizes = entries.groupBy("race_id").agg(F.count("driver_id").alias("n_cars"), F.sum("n_laps").alias("n_laps"))
+    by_laps = sizes.where(f"n_cars > {MAX_ORDINARY_CARS} OR n_laps > {MAX_ORDINARY_LAPS}")
+    by_stops = stops.groupBy("race_id").count().where(F.col("count") > MAX_ORDINARY_STOPS)
+    return materialize(by_laps.select("race_id").union(by_stops.select("race_id")), "large-races")
+
+
 def on_track_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the passes each driver made and suffered in each race, leaving out pit stops and retirements.
 
     A driver contests a lap if they have a position before and after it, and don't stop on it.
     """
-    landing = Landing(spark, data_dir)
+    landing, race = Landing(spark, data_dir), F.col("race_id")
+    laps = landing.raw("lap_times").select(*ENTRY, "lap", "position", ARRIVAL)
+    stops = landing.raw("pit_stops").select(*ENTRY, "stop", "lap", ARRIVAL)
+    tasks = max(shuffle_partitions(spark), laps.count() // LAPS_PER_TASK)
     hot_races, hot_entries = landing.hot_races_and_entries("lap_times")
-    placed = landing.current("lap_times", hot_entries).select(*ENTRY, "lap", "position").where("position > 0")
-    laps = OrderedGroups(ENTRY, ["lap"], hot_entries).annotate(
-        placed, lap_before=previous("lap"), start_place=previous("position")
-    )
-    driven = laps.where("lap_before >= 1 AND lap_before + 1 = lap").drop("lap_before")
-    contested = materialize(driven.join(landing.current("pit_stops"), [*ENTRY, "lap"], "left_anti"), "contested-laps")
-    passes = materialize(_passes(contested.groupBy(*_MOVE).agg(F.count("*").alias("n_cars")), hot_races), "passes")
-    return (
-        contested.join(passes, _MOVE)
-        .groupBy(*ENTRY)
-        .agg(
-            F.expr("count(*) AS laps_contested"),
-            F.expr("sum(made) AS passes_made"),
-            F.expr("sum(suffered) AS passes_suffered"),
-        )
+    large_races = _large_races(laps, stops)
+    if hot_races:
+        large_races = large_races.union(hot_races.keys)
+    if large_races.isEmpty():
+        return _in_ordinary_races(laps, stops, tasks)
+    large = KeyFilter(large_races, race)
+    return _in_ordinary_races(large.absent(laps, race), large.absent(stops, race), tasks).union(
+        _in_large_races(large.possible(laps, race), large.possible(stops, race), hot_races, hot_entries)
     )

@@ -1,11 +1,13 @@
 """Properties of the physical plans that the jobs' speed at scale rests on."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from lapledger.catalog import CATALOG, ROW_TABLES
+from lapledger.crosscheck import statements
 from lapledger.operators import selection
 from lapledger.operators.conform import conform_schema
 from lapledger.plans.ingest import refresh
@@ -124,6 +126,30 @@ def test_gaps_take_one_shuffle_per_entry_and_one_per_lap(sample):
     assert physical_plan(sample.run("gap_to_leader")).count("Exchange") == 2
 
 
+def races_in_random_order(*field_sizes):
+    """Four laps of each race, with tied places, corrections that arrive together with the original, and stops."""
+    draw, laps, stops = random.Random(1).randint, [], []
+    for race, n_cars in enumerate(field_sizes):
+        for driver in range(n_cars):
+            entry = {"race_id": race, "driver_id": driver, "delivered_at": MOMENTS[0]}
+            for lap in ("1", "2", "3", "3", "4"):
+                laps.append({**entry, "lap": lap, "position": str(draw(0, n_cars)), "milliseconds": str(draw(1, 9))})
+            stops += [{**entry, "stop": "1", "lap": str(draw(1, 6)), "milliseconds": ms} for ms in ("1", "2")]
+    return {"lap_times": laps, "pit_stops": stops}
+
+
+def test_passes_in_ordinary_races_take_one_narrow_shuffle_per_table(no_broadcast, tmp_path):
+    landed = write_landing(no_broadcast, tmp_path, **races_in_random_order(20, 60))
+    plan = physical_plan(landed.run("on_track_overtakes"))
+    assert shuffles(plan) == plan.count("FileScan") == 2
+    assert "position:string,delivered_at" in plan and "milliseconds" not in plan
+
+
+def test_passes_are_right_on_both_sides_of_the_ordinary_size(no_broadcast, tmp_path):
+    landed = write_landing(no_broadcast, tmp_path, **races_in_random_order(1, 64, 65, 300))
+    assert_same_rows(landed.run("on_track_overtakes"), landed.duck.sql(statements()["on_track_overtakes"]).fetchall())
+
+
 def test_a_preview_never_sorts_or_shuffles_the_table(sample):
     plan = physical_plan(sample.run("preview_rows"))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
