@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 22
 
 
-def _place(key: Column) -> tuple[Column, Column]:
+def _place(key: Column, n_words: int) -> tuple[Column, Column]:
     """The word of the filter that a key falls in, and the four bits that it sets there."""
     hashed = F.xxhash64(key)
     bits = [F.call_function("shiftleft", F.expr("1L"), F.shiftright(hashed, at).cast("int")) for at in (34, 40, 46, 52)]
-    return hashed.bitwiseAND(FILTER_WORDS - 1), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
+    return hashed.bitwiseAND(n_words - 1), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
 
 
 class KeyFilter:
     """A blocked Bloom filter of the values of ``key`` in ``rows``, held as a table of its non-empty 64-bit words.
 
     It is probed with keys of the same type. ``possible`` and ``absent`` split a frame into two disjoint parts.
+    ``n_words`` is a power of two, by default ``FILTER_WORDS``.
     """
 
-    def __init__(self, rows: DataFrame, key: Column):
-        word, bits = _place(key)
+    def __init__(self, rows: DataFrame, key: Column, n_words: int | None = None):
+        self._n_words = n_words or FILTER_WORDS
+        word, bits = _place(key, self._n_words)
         self._words = rows.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
 
     def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        word, bits = _place(key)
+        word, bits = _place(key, self._n_words)
         found = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.bitwise_not("_filter_bits")) == 0)
         return rows.join(F.broadcast(self._words), found, how)
 

@@ -27,6 +27,10 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # With this limit Spark generates several short methods for such tables.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Before a partitioned write each task sorts all its rows, which spills them if they are many. With this it keeps a
+# file open per partition instead, and sorts only once it meets more partitions.
+UNSORTED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # Settings that make the jobs faster. Results never depend on them.
 RECOMMENDED_SETTINGS = {
     **WIDE_TABLE_SETTINGS,

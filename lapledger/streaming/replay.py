@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import ScratchFolder
-from lapledger.runtime.session import concurrently
+from lapledger.runtime.session import UNSORTED_WRITE_SETTINGS, concurrently, temporary_settings
 from lapledger.sources.landed import Landing
 
 DELIVERIES = 3
@@ -38,10 +38,12 @@ def replay(
         def hold(table: str) -> None:
             rows = history.raw(table)
             part = F.pmod(F.xxhash64(*rows.drop("content").columns), F.lit(deliveries))
-            rows.withColumn("part", part).write.parquet(scratch.child("held", table), partitionBy="part")
+            dealt = rows.withColumn("part", part)
+            dealt.write.parquet(scratch.child("held", table), partitionBy="part", compression="zstd")
             storage.make_folder(spark, inbox.path(table))
 
-        concurrently(spark, hold, tables)
+        with temporary_settings(spark, UNSORTED_WRITE_SETTINGS):
+            concurrently(spark, hold, tables)
         for part in range(deliveries):
             for table in tables:
                 if storage.exists(spark, scratch.child("held", table, f"part={part}")):

@@ -2,6 +2,7 @@
 
 A watermarked stream join would drop rows that reach the stream out of order, and would hold every lap in
 executor state. Here both sides are kept as Parquet, by week, and each batch lists only the weeks it can match.
+Few laps have a stop, so the others are discarded where they are read, before the join shuffles them.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql.types import StructType
 from lapledger.catalog import ARRIVAL, ENTRY, ROW_TABLES, struct_type
 from lapledger.functions import wall_clock
 from lapledger.operators.conform import conform_schema
+from lapledger.operators.membership import KeyFilter
 from lapledger.runtime import storage
 from lapledger.runtime.scratch import output_folder
-from lapledger.runtime.session import no_rows, temporary_settings, together
+from lapledger.runtime.session import UNSORTED_WRITE_SETTINGS, no_rows, temporary_settings, together
 from lapledger.sinks.partitions import BucketedTable, Layout, range_layout
 from lapledger.sinks.snapshots import table_folder
 from lapledger.sources.landed import Landing
@@ -37,6 +39,10 @@ _MATCHES = struct_type(
 # Spread the copies of a much-repeated lap over many tasks, even though that costs the matches a shuffle.
 _SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Every batch broadcasts two Bloom filters of stops, so they are kept small. With 6 million stops, one of this size
+# lets about 1 in 60 other laps through to the join.
+_STOP_FILTER_WORDS = 1 << 20
+
 # Time is cut into slots as long as MAX_APART, so a row matches only rows of its own slot and the two beside it.
 _SLOT = f"floor({wall_clock.seconds_between(wall_clock.EPOCH, ARRIVAL)} / {int(MAX_APART.total_seconds())})"
 
@@ -87,14 +93,16 @@ def _open_periods(stops: DataFrame) -> DataFrame:
 def _remember(rows: DataFrame, folder: str, batch_id: int) -> _Side:
     """Store one side of a batch, replacing what an earlier try of that batch stored."""
     spark, numbered = rows.sparkSession, rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-    numbered.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", ["slot", "batch"])
+    writer = numbered.write.options(partitionOverwriteMode="dynamic", compression="zstd")
+    writer.parquet(folder, "overwrite", ["slot", "batch"])
     written = storage.all_matches(spark, storage.child(storage.exactly(folder), "slot=*", f"batch={batch_id}"))
     return _Side(spark, numbered.schema, folder, {int(uri.split("/")[-2].removeprefix("slot=")) for uri in written})
 
 
 def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
+    lap = F.xxhash64(*_LAP)
     return (
-        stops.join(laps, _LAP)
+        stops.join(KeyFilter(stops, lap, _STOP_FILTER_WORDS).possible(laps, lap), _LAP)
         .where(f"{ARRIVAL} BETWEEN open_from AND open_to")
         .selectExpr(*_LAP, "stop", "stop_ms", "milliseconds AS lap_ms", "bigint(milliseconds) - stop_ms AS driving_ms")
     )
@@ -107,11 +115,12 @@ def append_matches(stops: DataFrame, laps: DataFrame, root: str, buckets: int |
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         periods = _open_periods(_typed(batch, "pit_stops", "stop", "milliseconds"))
         timed = _typed(batch, "lap_times", "milliseconds")
-        stop_side, lap_side = together(
-            batch.sparkSession,
-            lambda: _remember(periods, storage.child(root, "_stops_seen"), batch_id),
-            lambda: _remember(timed, storage.child(root, "_laps_seen"), batch_id),
-        )
+        with temporary_settings(batch.sparkSession, UNSORTED_WRITE_SETTINGS):
+            stop_side, lap_side = together(
+                batch.sparkSession,
+                lambda: _remember(periods, storage.child(root, "_stops_seen"), batch_id),
+                lambda: _remember(timed, storage.child(root, "_laps_seen"), batch_id),
+            )
         new_stops, waiting_stops = stop_side.new(batch_id), stop_side.near(lap_side).where(F.col("batch") != batch_id)
         found = _matches(new_stops, lap_side.near(stop_side)).union(_matches(waiting_stops, lap_side.new(batch_id)))
         with temporary_settings(batch.sparkSession, _SPLIT_SKEWED_JOINS):

@@ -150,6 +150,15 @@ def test_passes_are_right_on_both_sides_of_the_ordinary_size(no_broadcast, tmp_p
     assert_same_rows(landed.run("on_track_overtakes"), landed.duck.sql(statements()["on_track_overtakes"]).fetchall())
 
 
+def test_laps_without_a_stop_are_dropped_before_the_shuffle(no_broadcast, written, tmp_path):
+    landed = write_landing(no_broadcast, tmp_path, **races_in_random_order(20))
+
+    matches = landed.run("stream_stops_with_laps")
+
+    assert len(re.findall(r"\bExchange\b.*\n.*BroadcastHashJoin.*_filter_word", written["stops_with_laps"])) == 2
+    assert_same_rows(matches, landed.duck.sql(statements()["stream_stops_with_laps"]).fetchall())
+
+
 def test_a_preview_never_sorts_or_shuffles_the_table(sample):
     plan = physical_plan(sample.run("preview_rows"))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
