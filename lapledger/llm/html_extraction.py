@@ -3,6 +3,7 @@
 Pages are parsed once, where they are read, and compared by their outlines, which hold no text. A host's distinct pages
 are dealt into *cohorts* of bounded size, so a huge host spreads over the cluster. Cohorts only share out the work: they
 all use one wrapper, induced from every layout of the host, and what is template is decided by sums over all of them.
+Texts are stored once and never shuffled: the numbers of the chosen blocks are brought to them.
 
 Null or empty HTML gives empty text. Pages without a host, and the only page of a host, have nothing to be compared
 with and are judged by their markup and the amount of text alone. Every row gives one row, repeated or not, and an empty
@@ -25,11 +26,17 @@ from lapledger.llm.dom import parse_page
 from lapledger.llm.frames import pick
 from lapledger.llm.url_filter import host_of
 from lapledger.llm.wrappers import Block, Cohort, Outline, align, layout_of, merge_layouts, outlined
+from lapledger.operators.membership import KeyFilter
+from lapledger.operators.numbered import NumberedTable
 from lapledger.runtime.scratch import ScratchFolder, materialize
+from lapledger.runtime.session import SHORT_LIVED_SHUFFLE_SETTINGS, temporary_settings
 
 # About this many layouts or wrappers are merged at a time, until one is left for the host.
 LAYOUTS_PER_MERGE = 64
 
+# The results for this many stored pages, or stored cohorts, travel to them as one row.
+PAGES_PER_LOT, COHORTS_PER_LOT = 2048, 16
+
 _PARSED = "texts array<string>, outline binary, layout string, digest binary, wording binary"
 
 
@@ -56,7 +63,7 @@ def _parse(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(list(map(_parse_one, batches.as_list(texts))), fields)
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame) -> NumberedTable:
     """Each row's ``page_id``, ``url``, ``host`` and parts. ``digest`` names its outline, and ``wording`` its texts.
 
     A page without a host becomes a host of its own.
@@ -65,7 +72,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
     parts = batches.over_texts("html", _parse, _PARSED).alias("parts")
     host = F.coalesce(F.nullif(host_of("url"), F.lit("")), F.concat(F.lit("/"), F.hex("parts.digest"))).alias("host")
     parsed = rows.select("page_id", "url", parts).select("page_id", "url", host, "parts.*")
-    return materialize(parsed, "parsed-pages", compression="zstd", **{"parquet.block.size": 16 << 20})
+    scratch = ScratchFolder(pages.sparkSession, "parsed-pages")
+    return NumberedTable(scratch, parsed, "rows", PAGES_PER_LOT, compression="zstd", **{"parquet.block.size": 16 << 20})
 
 
 def _deal(parsed: DataFrame, cohort_pages: int) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +91,7 @@ def _deal(parsed: DataFrame, cohort_pages: int) -> tuple[DataFrame, DataFrame]:
 
 def deal_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
     """Each distinct page's ``host``, ``cohort``, ``digest`` and ``outline``. One per text and host is ``counted``."""
-    return _deal(_parsed(pages), cohort_pages)[0]
+    return _deal(_parsed(pages).rows, cohort_pages)[0]
 
 
 def _merge(groups: pa.Array) -> pa.Array:
@@ -114,8 +122,8 @@ def _align(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(tables):
         digests, outlines, counted = zip(*sorted(tuple(member.values()) for member in row["members"]), strict=True)
         aligned = outlines, align(list(map(_unpacked, outlines)), row["wrapper"], row["host"]), counted
-        values = row["host"], row["cohort"], row["wrapper"] is not None, digests, pickle.dumps(aligned)
-        yield pa.record_batch([[value] for value in values], ["host", "cohort", "large", "digests", "aligned"])
+        values = row["host"], row["wrapper"] is not None, digests, pickle.dumps(aligned)
+        yield pa.record_batch([[value] for value in values], ["host", "large", "digests", "aligned"])
 
 
 def _learnt(row: dict, n_counts: int | None = None) -> Cohort:
@@ -126,9 +134,8 @@ def _learnt(row: dict, n_counts: int | None = None) -> Cohort:
 def _count(tables: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     for row in _rows(tables):
         sums = Cohort.COUNTS[step](_learnt(row, step))
-        columns = [pa.repeat(row[name], len(sums)) for name in ("host", "cohort")]
-        columns += [pa.array(list(values), pa.int64()) for values in (sums, sums.values())]
-        yield pa.record_batch(columns, ["host", "cohort", "key", "amount"])
+        columns = [pa.array(list(values), pa.int64()) for values in (sums, sums.values())]
+        yield pa.record_batch([pa.repeat(row["row_id"], len(sums)), *columns], ["row_id", "key", "amount"])
 
 
 def _choose(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,34 +144,41 @@ def _choose(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"host": [row["host"]] * len(kept), "digest": row["digests"], "kept": kept})
 
 
-def _with_host_sums(cohorts: DataFrame, scratch: ScratchFolder) -> DataFrame:
+def _with_host_sums(cohorts: NumberedTable, scratch: ScratchFolder) -> DataFrame:
     """Give each cohort the map ``shared``: the host's totals of those of its sums that other cohorts have too."""
-    informed, shared = cohorts, None
+    informed, shared, key = cohorts.rows, None, F.col("key")
     for step in range(len(Cohort.COUNTS)):
-        columns = "host string, cohort bigint, key bigint, amount bigint"
+        columns = "row_id bigint, key bigint, amount bigint"
         own = informed.where("large").drop("digests").mapInArrow(partial(_count, step=step), columns)
         # The first count is by far the longest and the cheapest, so it is taken twice rather than stored.
         own = scratch.materialize(own, f"counts-{step}") if step else own
         totals = own.groupBy("key").agg(F.sum("amount").alias("total"), F.count("*").alias("n_cohorts"))
         totals = scratch.materialize(totals.where("n_cohorts > 1").select("key", "total"), f"totals-{step}")
+        # Most of its keys are texts that only one page has, which needn't be shuffled again.
+        own = own if step else KeyFilter(totals, key).possible(own, key)
         found = scratch.materialize(own.drop("amount").join(totals, "key"), f"shared-{step}")
         shared = found if shared is None else shared.union(found)
         entries = F.expr("map_from_entries(collect_list(struct(key, total))) AS shared")
-        informed = cohorts.join(shared.groupBy("host", "cohort").agg(entries), ["host", "cohort"], "left")
+        informed = cohorts.joined(shared.groupBy("row_id").agg(entries), "shared")
     return informed
 
 
+def _content_blocks(parsed: DataFrame, cohort_pages: int, scratch: ScratchFolder) -> DataFrame:
+    """Each parsed page's ``row_id`` and the numbers of the blocks that are ``kept``."""
+    dealt, large = _deal(parsed, cohort_pages)
+    wrappers = _wrappers(parsed.join(large, "host", "left_semi"), scratch)
+    members = F.expr("collect_list(struct(digest, outline, counted)) AS members")
+    gathered = dealt.groupBy("host", "cohort").agg(members).join(wrappers, "host", "left")
+    aligned = gathered.mapInArrow(_align, "host string, large boolean, digests array<binary>, aligned binary")
+    cohorts = NumberedTable(scratch, aligned, "cohorts", COHORTS_PER_LOT, compression="zstd")
+    chosen = _with_host_sums(cohorts, scratch).mapInArrow(_choose, "host string, digest binary, kept array<int>")
+    return parsed.join(scratch.materialize(chosen, "chosen"), ["host", "digest"]).select("row_id", "kept")
+
+
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the id, the URL and ``text``, its blocks joined by blank lines."""
-    parsed = _parsed(pages)
-    dealt, large = _deal(parsed, cohort_pages)
-    with ScratchFolder(pages.sparkSession, "wrappers") as scratch:
-        wrappers = _wrappers(parsed.join(large, "host", "left_semi"), scratch)
-        members = F.expr("collect_list(struct(digest, outline, counted)) AS members")
-        gathered = dealt.groupBy("host", "cohort").agg(members).join(wrappers, "host", "left")
-        columns = "host string, cohort bigint, large boolean, digests array<binary>, aligned binary"
-        cohorts = scratch.materialize(gathered.mapInArrow(_align, columns), "cohorts", compression="zstd")
-        chosen = _with_host_sums(cohorts, scratch).mapInArrow(_choose, "host string, digest binary, kept array<int>")
-        chosen = materialize(chosen, "content-blocks")
+    spark, parsed = pages.sparkSession, _parsed(pages)
+    with ScratchFolder(spark, "wrappers") as scratch, temporary_settings(spark, SHORT_LIVED_SHUFFLE_SETTINGS):
+        blocks = materialize(_content_blocks(parsed.rows, cohort_pages, scratch), "content-blocks")
     text = F.array_join(F.expr("transform(kept, number -> texts[number])"), "\n\n")
-    return parsed.join(chosen, ["host", "digest"], "left").select("page_id", "url", text.alias("text"))
+    return parsed.joined(blocks, "kept").select("page_id", "url", text.alias("text"))

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.runtime import storage
+from lapledger.runtime.session import UNSORTED_WRITE_SETTINGS, shuffle_partitions, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +55,20 @@ class ScratchFolder:
         rows.write.options(**parquet_options).parquet(self.child(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.child(name))
 
+    def materialize_bucketed(self, rows: DataFrame, name: str, key: str, **parquet_options) -> DataFrame:
+        """Like :meth:`materialize`, but a join on ``key`` doesn't shuffle the stored rows.
+
+        Spark knows buckets only from its catalog, so the files are an external table there until they are opened.
+        """
+        spark, table = rows.sparkSession, f"spark_catalog.default.lapledger_{uuid.uuid4().hex}"
+        writer = rows.write.options(**parquet_options).bucketBy(shuffle_partitions(spark), key)
+        try:
+            with temporary_settings(spark, UNSORTED_WRITE_SETTINGS):
+                writer.saveAsTable(table, "parquet", path=self.child(name))
+            return spark.table(table)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def rename(self, old: str, new: str) -> None:
         """Give something inside the folder another path inside the folder."""
         target = self._path.suffix("/" + new)

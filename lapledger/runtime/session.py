@@ -31,6 +31,10 @@ WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # file open per partition instead, and sorts only once it meets more partitions.
 UNSORTED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+# Shuffle files stay on disk until a garbage collection happens to find them unused. With this they go as soon as the
+# action that made them has ended, which suits a chain of steps that each store their result.
+SHORT_LIVED_SHUFFLE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Settings that make the jobs faster. Results never depend on them.
 RECOMMENDED_SETTINGS = {
     **WIDE_TABLE_SETTINGS,

@@ -10,7 +10,8 @@ from lapledger.llm.dom import parse_page
 from lapledger.llm.html_extraction import deal_cohorts, extract_main_text
 from lapledger.llm.wrappers import Shape, Wrapper, simple_tree_matching
 from tests.llm.corpus import edited, frame, prose, with_clashes
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
+from tests.support.datasets import fork_session
 
 COLUMNS = "page_id bigint, url string, html string"
 NOTICE = "Sign up for more like this."
@@ -237,6 +238,19 @@ def test_near_copies_count_once_across_cohorts(spark):
     assert_same_rows(found, [(*case[:2], "\n\n".join(case[3])) for case in cases])
 
 
+def test_texts_are_not_shuffled_even_if_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "PAGES_PER_LOT", 4, raising=False)
+    session = fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(seed, f"https://big.test/{seed}", unmarked_page(seed)) for seed in (*range(60), 7, 7)]
+
+    found = extract_main_text(frame(session, rows, COLUMNS), cohort_pages=8)
+
+    above_shuffles, *below_shuffles = physical_plan(found).split("Exchange")
+    assert re.search("FileScan.*texts", above_shuffles) and "texts" not in "".join(below_shuffles)
+    assert_same_rows(found, [(seed, url, "\n\n".join(article(seed))) for seed, url, _ in rows])
+    assert session.catalog.listTables() == []
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], COLUMNS)).collect() == []
 
