@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from lapledger.catalog import ARRIVAL, ENTRY
 from lapledger.operators.membership import KeyFilter
 from lapledger.operators.ordered import OrderedGroups, group_sum, min_before, previous, sum_before
-from lapledger.operators.skew import HotKeys
+from lapledger.operators.skew import HotKeys, find_hot_keys
 from lapledger.operators.versions import current_rows
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.session import shuffle_partitions
+from lapledger.runtime.session import shuffle_partitions, temporary_settings
 from lapledger.sources.landed import Landing
 
 # A race is of ordinary size up to this many cars, delivered laps and delivered pit stops.
@@ -24,6 +24,9 @@ MAX_ORDINARY_CARS, MAX_ORDINARY_LAPS, MAX_ORDINARY_STOPS = 64, 50_000, 2_000
 # About this many laps are sorted by one task, which fits its memory.
 LAPS_PER_TASK = 1_000_000
 
+# Spark shuffles rows again for a join unless they are partitioned by all its keys. With this, some of them will do.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 _FIELD = ["race_id", "lap"]
 _MOVE = [*_FIELD, "start_place", "position"]
 
@@ -88,7 +91,10 @@ def _in_large_races(laps: DataFrame, stops: DataFrame, hot_races: HotKeys, hot_e
     """The totals of each entry, without gathering a race, a field or an entry in one task."""
     driven = _driven(hot_entries.gather(laps), hot_entries)
     contested = driven.join(current_rows(stops, "pit_stops"), [*ENTRY, "lap"], "left_anti")
-    contested = materialize(contested, "contested-laps")
+    # The laps stay in their entry's task and the stops come to them, unless an entry has too many stops for that.
+    hot_stops = find_hot_keys(stops, ENTRY, hot_entries.above)
+    with temporary_settings(laps.sparkSession, {} if hot_stops else _JOIN_IN_PLACE):
+        contested = materialize(contested, "contested-laps")
     moves = materialize(contested.groupBy(*_MOVE).agg(F.count("*").alias("n_cars")), "moves")
     return _totals(contested.join(materialize(_passes(moves, hot_races), "passes"), _MOVE))
 

@@ -10,7 +10,10 @@ from lapledger.catalog import CATALOG, ROW_TABLES
 from lapledger.crosscheck import statements
 from lapledger.operators import selection
 from lapledger.operators.conform import conform_schema
+from lapledger.operators.skew import HOT_ROWS_SETTING
 from lapledger.plans.ingest import refresh
+from lapledger.plans.racing import overtakes
+from lapledger.runtime.scratch import ScratchFolder
 from lapledger.sources import unzip
 from lapledger.sources.csv_folders import csv_scan
 from lapledger.sources.csv_text import typed_rows
@@ -150,6 +153,42 @@ def test_passes_are_right_on_both_sides_of_the_ordinary_size(no_broadcast, tmp_p
     assert_same_rows(landed.run("on_track_overtakes"), landed.duck.sql(statements()["on_track_overtakes"]).fetchall())
 
 
+def with_odd_rows(tables):
+    """The same tables, in which some rows come twice and others again with one cell missing or spelled otherwise."""
+    rng = random.Random(2)
+
+    def odd(row):
+        name = rng.choice([name for name in row if name not in ("race_id", "delivered_at")])
+        spellings = [form.format(row[name]) for form in ("0{}", " {}", "+{}", "{}.5", "{} ", "{}x", "", "\\N")]
+        return {**row, name: rng.choice([None, row[name], *(spellings if name != "driver_id" else [])])}
+
+    return {table: [*rows, *map(odd, rows)] for table, rows in tables.items()}
+
+
+@pytest.mark.parametrize(("n_stops", "lap_shuffles"), [(3, 1), (2000, 2)])
+def test_laps_of_large_races_are_shuffled_again_only_for_a_car_with_too_many_stops(
+    no_broadcast, written, tmp_path, monkeypatch, n_stops, lap_shuffles
+):
+    session = fork_session(no_broadcast, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "1000"})
+    tables, settings = races_in_random_order(100), session.conf.getAll
+    tables["pit_stops"] += [{**tables["pit_stops"][0], "stop": str(n), "lap": str(n)} for n in range(n_stops)]
+    landed = write_landing(session, tmp_path, **tables)
+    monkeypatch.setattr(overtakes, "materialize", ScratchFolder(session, "steps").materialize)
+
+    landed.run("on_track_overtakes")
+
+    above_laps, _, _ = written["contested-laps"].partition("FileScan")
+    assert "lag(position" in above_laps and shuffles(above_laps) == lap_shuffles
+    assert session.conf.getAll == settings
+
+
+@pytest.mark.parametrize("hot_rows", ["100000", "9"], ids=["no hot key", "hot entries"])
+def test_passes_are_right_with_repeated_missing_and_oddly_spelled_cells(no_broadcast, tmp_path, hot_rows):
+    session = fork_session(no_broadcast, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: hot_rows})
+    landed = write_landing(session, tmp_path, **with_odd_rows(races_in_random_order(1, 30, 60, 100)))
+    assert_same_rows(landed.run("on_track_overtakes"), landed.duck.sql(statements()["on_track_overtakes"]).fetchall())
+
+
 def test_laps_without_a_stop_are_dropped_before_the_shuffle(no_broadcast, written, tmp_path):
     landed = write_landing(no_broadcast, tmp_path, **races_in_random_order(20))
 
