@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.catalog import ARRIVAL, NATURAL_KEYS, ROW_TABLES
 from lapledger.functions.conversions import convert
@@ -18,6 +19,14 @@ from lapledger.operators.conform import conform_schema, is_text
 AS_DELIVERED = "as_delivered"
 
 
+def _compared(rows: DataFrame, table: str) -> list[str]:
+    """SQL for what decides between the versions of a fact: the arrival, then the cells as delivered."""
+    return [
+        f"coalesce(spelled_{name}, string({name}))" if f"spelled_{name}" in rows.columns else identifier(name)
+        for name in [ARRIVAL, *(name for name in ROW_TABLES[table] if name in rows.columns)]
+    ]
+
+
 def _winners(raw: DataFrame, table: str, per: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
     """The winning rows with their key's text parts also in typed form, and the names of those added columns.
 
@@ -27,8 +36,7 @@ def _winners(raw: DataFrame, table: str, per: Sequence[str]) -> tuple[DataFrame,
     schema = ROW_TABLES[table]
     typed = {name: f"typed_{name}" for name in NATURAL_KEYS[table] if is_text(raw.schema[name])}
     key = [typed.get(name, name) for name in NATURAL_KEYS[table]]
-    compared = [ARRIVAL, *(name for name in schema if name in raw.columns)]
-    precedence = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in compared)
+    precedence = ", ".join(f"{cell} DESC NULLS LAST" for cell in _compared(raw, table))
     winners = (
         raw.selectExpr("*", *(f"{convert(name, schema[name])} AS {added}" for name, added in typed.items()))
         .where(" AND ".join(f"{name} IS NOT NULL" for name in key))
@@ -55,6 +63,21 @@ def current_rows(raw: DataFrame, table: str, per: Sequence[str] = ()) -> DataFra
     return conform_schema(keyed, ROW_TABLES[table])
 
 
+def repartition_typed(raw: DataFrame, table: str, n_partitions: int, by: str) -> DataFrame:
+    """Shuffle delivered rows for :func:`current_rows` by a column of their key, typed, since text takes more room.
+
+    Ties are broken by text, so a cell that isn't simply its value written out, such as ``007`` or junk, keeps its text
+    in an added ``spelled_<name>`` column.
+    """
+    schema = ROW_TABLES[table]
+    values = {field.name: F.expr(convert(field.name, schema[field.name])) for field in raw.schema if is_text(field)}
+    spellings = {f"spelled_{name}": F.nullif(name, value.cast("string")) for name, value in values.items()}
+    shuffled = raw.withColumns(values | spellings).repartition(n_partitions, by)
+    # The window's own sort would hold the texts of every row. This one replaces it and spells them out only on a tie.
+    latest_first = [F.expr(cell).desc_nulls_last() for cell in _compared(shuffled, table)]
+    return shuffled.sortWithinPartitions(*NATURAL_KEYS[table], *latest_first)
+
+
 def to_mergeable(raw: DataFrame, table: str) -> DataFrame:
     """Type rows for storing, keeping what a later merge needs to break a tie against them.
 

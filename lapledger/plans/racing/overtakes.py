@@ -13,7 +13,7 @@ from lapledger.catalog import ARRIVAL, ENTRY
 from lapledger.operators.membership import KeyFilter
 from lapledger.operators.ordered import OrderedGroups, group_sum, min_before, previous, sum_before
 from lapledger.operators.skew import HotKeys, find_hot_keys
-from lapledger.operators.versions import current_rows
+from lapledger.operators.versions import current_rows, repartition_typed
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import shuffle_partitions, temporary_settings
 from lapledger.sources.landed import Landing
@@ -72,9 +72,9 @@ def _totals(contested: DataFrame) -> DataFrame:
 
 def _in_ordinary_races(laps: DataFrame, stops: DataFrame, tasks: int) -> DataFrame:
     """The totals of each entry, by comparing each car with its field. All steps share one shuffle by race."""
-    driven = _driven(laps.repartition(tasks, "race_id"), HotKeys(list(ENTRY), MAX_ORDINARY_LAPS))
+    driven = _driven(repartition_typed(laps, "lap_times", tasks, "race_id"), HotKeys(list(ENTRY), MAX_ORDINARY_LAPS))
     stopped = (
-        current_rows(stops.repartition(tasks, "race_id"), "pit_stops")
+        current_rows(repartition_typed(stops, "pit_stops", tasks, "race_id"), "pit_stops")
         .groupBy(F.col("race_id").alias("stopped_in"))
         .agg(F.expr("collect_set(struct(lap, driver_id)) AS stops"))
     )

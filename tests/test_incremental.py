@@ -135,6 +135,13 @@ def test_a_sync_that_died_after_writing_is_undone_by_syncing_the_old_export(spar
     assert_same_rows(dataset.read()["seasons"], [("a", 1950)])
 
 
+@pytest.mark.parametrize("table", ["lap_times", "pit_stops"])
+def test_rows_shuffled_as_numbers_have_the_same_current_versions(messy, table):
+    raw = Landing(messy.spark, messy.folder).raw(table)
+    shuffled = versions.repartition_typed(raw, table, 3, "race_id")
+    assert_same_rows(versions.current_rows(shuffled, table).select(raw.columns), versions.current_rows(raw, table))
+
+
 def test_stored_rows_give_back_exactly_what_was_delivered(messy):
     for table in ("results", "pit_stops"):
         raw = Landing(messy.spark, messy.folder).raw(table)

@@ -148,6 +148,14 @@ def test_passes_in_ordinary_races_take_one_narrow_shuffle_per_table(no_broadcast
     assert "position:string,delivered_at" in plan and "milliseconds" not in plan
 
 
+def test_ordinary_races_are_shuffled_and_sorted_as_numbers(no_broadcast, tmp_path):
+    plan = physical_plan(write_landing(no_broadcast, tmp_path, **races_in_random_order(20)).run("on_track_overtakes"))
+
+    assert len(re.findall(r"\bSort\b.*\n.*\bExchange\b.*\n.*Project.*try_cast", plan)) == 2
+    after_shuffle_of_laps, _, _ = plan.partition("Exchange")
+    assert after_shuffle_of_laps.count("Sort [") == 1 and "try_cast" not in after_shuffle_of_laps
+
+
 def test_passes_are_right_on_both_sides_of_the_ordinary_size(no_broadcast, tmp_path):
     landed = write_landing(no_broadcast, tmp_path, **races_in_random_order(1, 64, 65, 300))
     assert_same_rows(landed.run("on_track_overtakes"), landed.duck.sql(statements()["on_track_overtakes"]).fetchall())
