ingest_large_csv_tables: read multi-line CSV files once

Symptom: Every CSV file was scanned twice on its way to Parquet.
Evidence: A first job per table read all 6.8 million lines only to learn whether any split begins inside a quoted field; none did.
Fix: Take each split to begin between records, and have the parsing tasks prove it by how they end. Tables with a quoted line break at a cut still get the first pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 850 -> 826 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 4.62 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2658 -> 2846 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 26.62 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 625 -> 819 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 4.63 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,13 +29,15 @@ from lapledger.runtime.session import (
     with_retries,
 )
 from lapledger.sinks import calendars, snapshots
-from lapledger.sources import csv_folders, exports
+from lapledger.sources import csv_folders, exports, multiline_files
 from lapledger.sources.archives import newest_table_files
 from lapledger.sources.landed import Landing
 from lapledger.sources.large_archives import unpack_large_archive
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Times:
@@ -138,8 +141,9 @@ def ingest_files(
     their types. Files without even a header are passed over. ``options`` are those of :func:`csv_folders.csv_scan`.
     """
 
-    def store(table: str) -> DataFrame | None:
-        text, declared = csv_folders.csv_scan(spark, found[table], **options), catalog.get(table, {})
+    def attempt(table: str, optimistic: bool) -> DataFrame | None:
+        text = csv_folders.csv_scan(spark, found[table], optimistic=optimistic, **options)
+        declared = catalog.get(table, {})
         if not text.columns:
             return None
         inferred = infer_types(text, [name for name in text.columns if name not in declared])
@@ -147,7 +151,16 @@ def ingest_files(
         typed = conform_schema(text, {column.header: column.kind for column in columns}, times.anchor_date)
         return times.write(name_columns(typed, columns), destination, table)
 
-    # Both passes over a multi-line file must split it alike, even if executors come or go between them.
+    def store(table: str) -> DataFrame | None:
+        try:
+            return attempt(table, optimistic=True)
+        except Exception as failure:
+            if not multiline_files.is_cut_in_quotes(failure):
+                raise
+        log.warning("a record of %s spans two splits, so the table is read again", table)
+        return attempt(table, optimistic=False)
+
+    # A multi-line file must be split alike every time it is planned, even if executors come or go in between.
     splits = {_MIN_SPLITS: spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)}
     with temporary_settings(spark, times.settings | splits):
         return {table: stored for table, stored in concurrently(spark, store, found).items() if stored is not None}

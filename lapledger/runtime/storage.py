@@ -1,6 +1,6 @@
 """Folder metadata on any storage that Spark can address (``file:``, ``hdfs:``, ``gs:``, ``s3a:``).
 
-Only names, sizes, headers and empty marker files go through here. Executors read and write all data.
+Only names, sizes, headers, short excerpts and empty marker files go through here. Executors read and write all data.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -21,6 +21,15 @@ class Entry(NamedTuple):
     size: int
 
 
+class FileSplit(NamedTuple):
+    """The stretch of a file that one task reads."""
+
+    uri: str
+    start: int
+    end: int
+    file_size: int
+
+
 def resolve(spark: SparkSession, uri: str):
     """The Hadoop file system and path for an address."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
@@ -61,6 +70,26 @@ def growing_heads(spark: SparkSession, uri: str) -> Iterator[bytes]:
         stream.close()
 
 
+def excerpt(spark: SparkSession, uri: str, start: int, n_bytes: int) -> bytes:
+    """Up to so many bytes of a file, as stored."""
+    system, path = resolve(spark, uri)
+    stream = system.open(path)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
+def planned_splits(scan: DataFrame) -> list[FileSplit]:
+    """How Spark will cut up the files of a plain scan. Nothing is read."""
+    return [
+        FileSplit(part.toPath().toString(), part.start(), part.start() + part.length(), part.fileSize())
+        for task in scan._jdf.queryExecution().toRdd().partitions()
+        for part in task.files()
+    ]
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder is there."""
     system, path = resolve(spark, uri)

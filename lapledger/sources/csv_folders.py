@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from contextlib import closing
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +63,17 @@ def _cells(records: DataFrame, header: Sequence[str], names: Sequence[str], mult
     return fields.selectExpr(*(swapped(delimited.field_at("fields", str(place))) for place in places))
 
 
-def csv_scan(spark: SparkSession, uri: str, multiline: bool = False, sep: str = ",") -> DataFrame:
+def csv_scan(
+    spark: SparkSession, uri: str, multiline: bool = False, sep: str = ",", optimistic: bool = False
+) -> DataFrame:
     """Read one table as text, binding the columns of its files by exact header name.
 
     Records end at LF, CRLF or CR, and blank ones are skipped. By default a backslash escapes a quote, and the files
     are read in one pass without a shuffle. With ``multiline``, quotes are doubled and quoted fields may hold line
     breaks, which takes an unparsed pass first. Either way a large file is read by many tasks.
+
+    ``optimistic`` skips that pass where it seems needless; see :mod:`lapledger.sources.multiline_files`. The rows can
+    then be trusted only in a job that reads them all, and such a job fails if the pass was needed after all.
     """
     if len(sep.encode()) != 1 or sep in '"\\\r\n':
         raise ValueError(f"{sep!r} can't separate fields")
@@ -78,7 +83,7 @@ def csv_scan(spark: SparkSession, uri: str, multiline: bool = False, sep: str =
         if header:
             alike.setdefault(header, {})[file] = head
     names = list(dict.fromkeys(name for header in alike for name in header))
-    read = multiline_files.read_records if multiline else _lines
+    read = partial(multiline_files.read_records, optimistic=optimistic) if multiline else _lines
     parts = [_cells(read(spark, heads), header, names, multiline, sep) for header, heads in alike.items()]
     return reduce(DataFrame.union, parts).toDF(*names) if parts else spark.range(0).select()
 

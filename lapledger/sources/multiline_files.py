@@ -3,6 +3,9 @@
 A first pass notes how each split would end if it began outside a quoted field, and if it began inside. Following these
 few notes from the start of a file tells how every split really begins. The second pass then joins lines where they are
 read, and only the parts of a record that spans two splits are shuffled.
+
+Usually no record does. An *optimistic* read therefore skips the first pass and takes every split to begin outside a
+quoted field. That is certain if every split before it ends outside one, so a task fails if its split doesn't.
 """
 
 from __future__ import annotations
@@ -11,18 +14,24 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions import delimited
 from lapledger.runtime import storage
-from lapledger.runtime.session import literal_rows
+from lapledger.runtime.session import concurrently, literal_rows
 from lapledger.sources import quoted_lines
 
 cloudpickle.register_pickle_by_value(quoted_lines)
 
 _ENDING = "file bigint, start bigint, end bigint, ends_inside array<boolean>, closes boolean"
 
+# The ``ends_inside`` and ``closes`` that an optimistic read assumes for every split.
+_ENDS_OUTSIDE = [False, False], True
+
+# A quoted line break within this many bytes of a cut between two splits rules out an optimistic read.
+_NEAR_BYTES = 16 << 10
+
 
 def _header_bytes(head: bytes, start: int) -> int:
     """How much of a file's head lies from the first line of a split on. A split skips the line that it starts in."""
@@ -31,7 +40,7 @@ def _header_bytes(head: bytes, start: int) -> int:
     return len(head) - head.index(b"\n", start) - 1 if b"\n" in head[start:] else 0
 
 
-def _entries(endings: list[Row], heads: Mapping[int, bytes]) -> dict[quoted_lines.Split, quoted_lines.Entry]:
+def _entries(endings: list[tuple], heads: Mapping[int, bytes]) -> dict[quoted_lines.Split, quoted_lines.Entry]:
     entries, record = {}, None
     for number, (file, start, end, ends_inside, closes) in enumerate(sorted(endings)):
         record, skipped = record if start else None, _header_bytes(heads[file], start)
@@ -42,7 +51,23 @@ def _entries(endings: list[Row], heads: Mapping[int, bytes]) -> dict[quoted_line
     return entries
 
 
-def read_records(spark: SparkSession, heads: Mapping[str, bytes]) -> DataFrame:
+def _cuts_look_clean(spark: SparkSession, splits: list[storage.FileSplit]) -> bool:
+    """Whether the lines around each cut seem to be whole records. This only spares attempts that would likely fail."""
+
+    def starts_clean(split: storage.FileSplit) -> bool:
+        around = storage.excerpt(spark, split.uri, max(split.start - _NEAR_BYTES, 0), 2 * _NEAR_BYTES)
+        whole_lines = around.split(b"\n")[1:-1]
+        return bool(whole_lines) and not quoted_lines.opens_field(whole_lines)
+
+    return all(concurrently(spark, starts_clean, (split for split in splits if split.start)).values())
+
+
+def is_cut_in_quotes(failure: Exception) -> bool:
+    """Whether a job failed only because its files need the first pass."""
+    return quoted_lines.CUT_IN_QUOTES in str(failure)
+
+
+def read_records(spark: SparkSession, heads: Mapping[str, bytes], optimistic: bool = False) -> DataFrame:
     """The ``text`` of each record after the header, given the files' addresses and their bytes up to there."""
     lines = spark.read.text(list(map(storage.exactly, heads)), lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path) AS file",
@@ -51,12 +76,19 @@ def read_records(spark: SparkSession, heads: Mapping[str, bytes]) -> DataFrame:
         "binary(value) AS line",
     )
     spelled = literal_rows(spark, [(storage.as_url(spark, uri), uri) for uri in heads], "url string, uri string")
-    numbered = {file: heads[uri] for file, uri in spelled.select(F.xxhash64("url"), "uri").collect()}
-    # One row per split, of which Spark itself already keeps a list.
-    endings = lines.mapInArrow(quoted_lines.endings, _ENDING).collect()
-    entries = _entries(endings, numbered)
+    files = spelled.select(F.xxhash64("url"), "url", "uri").collect()
+    if optimistic and _cuts_look_clean(spark, splits := storage.planned_splits(lines)):
+        hashes = {url: file for file, url, _ in files}
+        sizes = {(hashes[storage.as_url(spark, uri)], start, end): size for uri, start, end, size in splits}
+        endings = [(*split, *_ENDS_OUTSIDE) for split in sizes]
+        must_close = {(file, start, end) for (file, start, end), size in sizes.items() if end < size}
+    else:
+        # One row per split, of which Spark itself already keeps a list.
+        endings, must_close = lines.mapInArrow(quoted_lines.endings, _ENDING).collect(), set()
+    entries = _entries(endings, {file: heads[uri] for file, _, uri in files})
 
-    found = lines.mapInArrow(partial(quoted_lines.records, entries=entries), "record bigint, split bigint, text binary")
+    join_lines = partial(quoted_lines.records, entries=entries, must_close=must_close)
+    found = lines.mapInArrow(join_lines, "record bigint, split bigint, text binary")
     texts = found.where("record IS NULL").select("text")
     if any(entry.leaves_open for entry in entries.values()):
         in_order = "sort_array(collect_list(struct(split, string(text) AS text))).text"

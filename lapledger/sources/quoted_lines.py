@@ -5,7 +5,7 @@ This module travels to executors with the task, so it must not import the rest o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -22,6 +22,8 @@ _STAYS_OPEN = rf'{_QUOTED}(?:"{_REST}[,\r]{_OPENS})?'
 # A hash of the file's address, and the offsets at which the split starts and ends.
 Split = tuple[int, int, int]
 
+CUT_IN_QUOTES = "a split ends inside a quoted field"
+
 
 class Entry(NamedTuple):
     """How a split begins: with so many bytes of the header, and within which record that spans splits, if any.
@@ -60,6 +62,11 @@ def _spans(lines: pa.Array, inside: bool) -> Iterator[tuple[int, int]]:
                 yield max(first, 0), last
 
 
+def opens_field(lines: list[bytes]) -> bool:
+    """Whether any of these lines ends inside a quoted field if it begins outside one."""
+    return any(_spans(pa.array(lines, pa.binary()), inside=False))
+
+
 def endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each split, whether it ends inside a quoted field if it begins outside one, and if it begins inside.
 
@@ -85,8 +92,13 @@ def _without_first_bytes(parts: Iterator[pa.Array], n_bytes: int) -> Iterator[pa
         yield lines
 
 
-def records(batches: Iterable[pa.RecordBatch], entries: Mapping[Split, Entry]) -> Iterator[pa.RecordBatch]:
-    """The ``text`` of the records after the header. A part of one that spans splits names its ``record``."""
+def records(
+    batches: Iterable[pa.RecordBatch], entries: Mapping[Split, Entry], must_close: Container[Split] = ()
+) -> Iterator[pa.RecordBatch]:
+    """The ``text`` of the records after the header. A part of one that spans splits names its ``record``.
+
+    Fails if a split in ``must_close`` ends inside a quoted field, since the next one was taken to begin outside.
+    """
 
     def rows(texts: pa.Array | list[bytes], record: int | None = None) -> pa.RecordBatch:
         numbers = (pa.repeat(pa.scalar(number, pa.int64()), len(texts)) for number in (record, entry.number))
@@ -110,5 +122,7 @@ def records(batches: Iterable[pa.RecordBatch], entries: Mapping[Split, Entry]) -
                     yield rows([b"\n".join(pending)], record)
                 record, pending = None, []
             yield from (rows(lines.filter(alone)), rows(joined))
+        if pending and split in must_close:
+            raise RuntimeError(CUT_IN_QUOTES)
         if pending:
-            yield rows([b"\n".join(pending)], entry.number if record is None else record)
+            yield rows([b"\n".join(pending)], entry.number if record is None and entry.leaves_open else record)

@@ -1,7 +1,11 @@
 """Properties of the physical plans that the jobs' speed at scale rests on."""
 
+import csv
+import io
 import random
 import re
+import uuid
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -109,6 +113,66 @@ def test_declared_parts_are_read_once_and_multiline_files_by_many_tasks(no_broad
     assert_same_rows(notes, [("1", "a\n\nb")] * 3000)
 
 
+NOTES = {"notes": {"id": "int", "text": "string"}}
+
+# Made-up rows: repeats, missing cells and quotes, with a line break in the first one only.
+NOTE_ROWS = [(0, "a\nb"), *[(1, 'c, "d"'), (1, 'c, "d"'), (None, "e"), (2, None), (None, None)] * 5000]
+
+
+def notes_file(rows):
+    text = io.StringIO()
+    csv.writer(text).writerows([NOTES["notes"], *rows])
+    return text.getvalue()
+
+
+@pytest.fixture(scope="module")
+def few_splits(spark):
+    return fork_session(spark, {"spark.sql.files.maxPartitionBytes": "64k"})
+
+
+@contextmanager
+def started_jobs(spark):
+    """A list that holds, once the block has ended, the ids of the Spark jobs started in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def test_a_multiline_file_that_is_cut_between_records_is_read_once(few_splits, written, tmp_path):
+    source = tmp_path / "one + 100% [a]"
+    source.mkdir()
+    # Made-up damage: the last quote is never closed.
+    (source / "notes.csv").write_text(notes_file(NOTE_ROWS) + ' \n\n3,"open\nend', newline="")
+
+    with started_jobs(few_splits) as jobs:
+        tables = refresh.ingest_folder(few_splits, str(source), str(tmp_path / "out"), NOTES, multiline=True)
+
+    assert (len(jobs), written["notes"].count("FileScan"), shuffles(written["notes"])) == (1, 1, 0)
+    assert len(tables["notes"].inputFiles()) > 2
+    assert_same_rows(tables["notes"], [*NOTE_ROWS, (3, "open\nend")])
+
+
+@pytest.mark.parametrize("catalog", [NOTES, {}], ids=["declared", "inferred"])
+@pytest.mark.parametrize(
+    ("rows", "is_read_again"),
+    [([(1, "a\n\n\n\nb")] * 8000, False), ([(1, "2,looks like a row\n" * 5000), (3, None)], True)],
+    ids=["quotes near the cut", "quotes far from the cut"],
+)
+def test_records_that_span_splits_are_published_whole(few_splits, tmp_path, caplog, catalog, rows, is_read_again):
+    (tmp_path / "notes.csv").write_text(notes_file(rows), newline="")
+    few_splits.range(1).write.parquet(str(tmp_path / "out" / "notes"))
+
+    tables = refresh.ingest_folder(few_splits, str(tmp_path), str(tmp_path / "out"), catalog, multiline=True)
+
+    assert_same_rows(tables["notes"], rows)
+    assert ("is read again" in caplog.text) == is_read_again
+
+
 @pytest.mark.parametrize("job", ["null_counts", "profile_tables", "approx_distinct_profile", "suggest_column_types"])
 def test_profiles_scan_each_table_once(sample, job):
     assert physical_plan(sample.run(job)).count("FileScan") == len(ROW_TABLES)
