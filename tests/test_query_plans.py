@@ -23,6 +23,7 @@ from lapledger.sources.csv_folders import csv_scan
 from lapledger.sources.csv_text import typed_rows
 from lapledger.sources.exports import newest_exports, table_files
 from lapledger.sources.landed import Landing
+from lapledger.sources.large_archives import unpack_large_archive
 from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.datasets import fork_session, write_landing
 from tests.support.messy_data import MOMENTS, zip_bytes
@@ -173,6 +174,27 @@ def test_records_that_span_splits_are_published_whole(few_splits, tmp_path, capl
     assert ("is read again" in caplog.text) == is_read_again
 
 
+def test_an_unpacked_member_is_read_once(few_splits, written, tmp_path):
+    archive = tmp_path / "export.zip"
+    archive.write_bytes(zip_bytes([("notes.csv", notes_file(NOTE_ROWS))]))
+    with started_jobs(few_splits) as unpacking:
+        unpack_large_archive(few_splits, str(archive), str(tmp_path / "unpacked"))
+
+    with started_jobs(few_splits) as jobs:
+        tables = refresh.ingest_archive(few_splits, str(archive), str(tmp_path / "out"), NOTES)
+
+    assert (len(jobs) - len(unpacking), written["notes"].count("FileScan")) == (1, 1)
+    assert len(tables["notes"].inputFiles()) > 2
+    assert_same_rows(tables["notes"], NOTE_ROWS)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "2,looks like a row\n" * 5000), (3, None)]], ids=["no rows", "long field"])
+def test_odd_members_are_published_whole(few_splits, tmp_path, rows):
+    archive = tmp_path / "export.zip"
+    archive.write_bytes(zip_bytes([("notes.csv", notes_file(rows))]))
+    assert_same_rows(refresh.ingest_archive(few_splits, str(archive), str(tmp_path / "out"), NOTES)["notes"], rows)
+
+
 @pytest.mark.parametrize("job", ["null_counts", "profile_tables", "approx_distinct_profile", "suggest_column_types"])
 def test_profiles_scan_each_table_once(sample, job):
     assert physical_plan(sample.run(job)).count("FileScan") == len(ROW_TABLES)
