@@ -41,9 +41,14 @@ class HotKeys:
         """The rows that don't."""
         return rows.join(F.broadcast(self.keys), self.columns, "left_anti") if self else rows
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """If no key is hot, shuffle by the key now, so that all later steps within a key share that one shuffle."""
-        return rows if self else rows.repartition(*self.columns)
+    def gather(self, rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
+        """If no key is hot, shuffle by the key now, so that all later steps within a key share that one shuffle.
+
+        Without ``n_partitions`` Spark merges partitions by their compressed size, which says little about memory.
+        """
+        if self:
+            return rows
+        return rows.repartition(n_partitions, *self.columns) if n_partitions else rows.repartition(*self.columns)
 
     def narrow(self, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """The hot values of more columns. These lie within the present keys, so usually nothing is counted."""

@@ -87,9 +87,11 @@ def _in_ordinary_races(laps: DataFrame, stops: DataFrame, tasks: int) -> DataFra
     return _totals(fields.selectExpr("race_id", f"inline(transform(cars, car -> {counted}))"))
 
 
-def _in_large_races(laps: DataFrame, stops: DataFrame, hot_races: HotKeys, hot_entries: HotKeys) -> DataFrame:
+def _in_large_races(
+    laps: DataFrame, stops: DataFrame, tasks: int, hot_races: HotKeys, hot_entries: HotKeys
+) -> DataFrame:
     """The totals of each entry, without gathering a race, a field or an entry in one task."""
-    driven = _driven(hot_entries.gather(laps), hot_entries)
+    driven = _driven(hot_entries.gather(laps, tasks), hot_entries)
     contested = driven.join(current_rows(stops, "pit_stops"), [*ENTRY, "lap"], "left_anti")
     # The laps stay in their entry's task and the stops come to them, unless an entry has too many stops for that.
     hot_stops = find_hot_keys(stops, ENTRY, hot_entries.above)
@@ -125,5 +127,5 @@ def on_track_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
         return _in_ordinary_races(laps, stops, tasks)
     large = KeyFilter(large_races, race)
     return _in_ordinary_races(large.absent(laps, race), large.absent(stops, race), tasks).union(
-        _in_large_races(large.possible(laps, race), large.possible(stops, race), hot_races, hot_entries)
+        _in_large_races(large.possible(laps, race), large.possible(stops, race), tasks, hot_races, hot_entries)
     )

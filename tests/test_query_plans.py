@@ -276,6 +276,15 @@ def test_laps_of_large_races_are_shuffled_again_only_for_a_car_with_too_many_sto
     assert session.conf.getAll == settings
 
 
+def test_the_tasks_for_large_races_grow_with_the_laps(no_broadcast, written, tmp_path, monkeypatch):
+    monkeypatch.setattr(overtakes, "materialize", ScratchFolder(no_broadcast, "steps").materialize)
+    monkeypatch.setattr(overtakes, "LAPS_PER_TASK", 50)
+
+    write_landing(no_broadcast, tmp_path, **races_in_random_order(100)).run("on_track_overtakes")
+
+    assert len(re.findall(r"hashpartitioning\(race_id#\w+, driver_id#\w+, 10\)", written["contested-laps"])) == 2
+
+
 @pytest.mark.parametrize("hot_rows", ["100000", "9"], ids=["no hot key", "hot entries"])
 def test_passes_are_right_with_repeated_missing_and_oddly_spelled_cells(no_broadcast, tmp_path, hot_rows):
     session = fork_session(no_broadcast, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: hot_rows})
